@@ -1,0 +1,42 @@
+"""The two steps of a safe write: put the rows in a new folder, then note it in a journal.
+
+Spark cannot overwrite a Parquet folder that it is reading, and a write that stops while
+committing leaves part of its files behind. So rows always go to a folder of their own, and count
+only once a journal entry names it.
+"""
+
+import json
+from collections.abc import Iterator
+
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
+
+from reelmart.sources.paths import StoragePath
+
+
+def write_counted(rows: DataFrame, folder: StoragePath, *partition_by: str) -> int:
+    """Write Parquet to a folder that must not exist yet, counting the rows on the way."""
+    written = Observation()
+    rows = rows.observe(written, F.count("*").alias("rows"))
+    rows.write.parquet(folder.path, partitionBy=list(partition_by) or None)
+    return written.get["rows"]
+
+
+class Journal:
+    """A table's JSON notes, numbered from 1."""
+
+    def __init__(self, table: StoragePath):
+        self._folder = table / "_journal"
+
+    def newest_first(self) -> Iterator[tuple[int, dict]]:
+        """Yield numbers and entries, reading no further back than the caller goes."""
+        for name in reversed(self._folder.names()):
+            yield int(name.removesuffix(".json")), json.loads((self._folder / name).read_text())
+
+    def latest(self) -> tuple[int, dict]:
+        """The newest number and entry, or 0 and nothing."""
+        return next(self.newest_first(), (0, {}))
+
+    def add(self, number: int, entry: dict) -> None:
+        """Store an entry. It fails if another writer has taken the number in the meantime."""
+        (self._folder / f"{number:010d}.json").create_text(json.dumps(entry))

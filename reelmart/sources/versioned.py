@@ -1,0 +1,106 @@
+"""Parquet tables that are replaced, in whole or in part, in one step: silver, gold and reports."""
+
+import uuid
+from collections.abc import Collection
+from dataclasses import dataclass, field, replace
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from reelmart.schemas import widen
+from reelmart.sources.journal import Journal, write_counted
+from reelmart.sources.paths import StoragePath
+
+# Rows that have this integer column are stored in one folder per value.
+PART = "_part"
+
+_WHOLE = "all"
+_DATA_PREFIX = "data-"
+
+
+@dataclass(frozen=True)
+class Version:
+    """One state of a table. Number 0 is the table that does not exist yet."""
+
+    number: int = 0
+    schema: StructType = field(default_factory=StructType)
+    parts: dict[str, str] = field(default_factory=dict)
+    rows: int = 0
+    layout: dict = field(default_factory=dict)
+
+    def folders(self, parts: Collection[int] | None = None) -> list[str]:
+        """The folders, relative to the table, that hold the given parts or all of them."""
+        names = self.parts if parts is None else map(str, parts)
+        return [self.parts[name] for name in names if name in self.parts]
+
+
+class VersionedTable:
+    """A table whose journal names the Parquet folders that are current.
+
+    Stored files never change, so a DataFrame from ``read`` keeps describing one state while later
+    versions are written. Nothing is deleted; ``superseded`` lists what may go.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self._root = StoragePath(spark, path)
+        self._journal = Journal(self._root)
+        self.path = self._root.path
+
+    def current(self) -> Version:
+        """The latest version. A path that holds anything else is an error, not an empty table."""
+        number, entry = self._journal.latest()
+        if number:
+            return Version(**{**entry, "schema": StructType.fromJson(entry["schema"])})
+        if not all(name.startswith(_DATA_PREFIX) for name in self._root.names()):
+            raise OSError(f"{self.path} exists but is not a readable table")
+        return Version()
+
+    def read(self, parts: Collection[int] | None = None) -> DataFrame:
+        """The current rows, or those of some parts. A missing table is an error."""
+        version = self.current()
+        if not version.number:
+            raise FileNotFoundError(f"no table at {self.path}")
+        return self.read_version(version, parts)
+
+    def read_version(self, version: Version, parts: Collection[int] | None = None) -> DataFrame:
+        folders = [f"{self.path}/{folder}" for folder in version.folders(parts)]
+        if not folders:
+            nulls = (F.lit(None).cast(item.dataType).alias(item.name) for item in version.schema)
+            return self.spark.range(1).select(*nulls).limit(0)
+        return self.spark.read.schema(version.schema).parquet(*folders)
+
+    def size(self, version: Version, parts: Collection[int] | None = None) -> int:
+        """The stored bytes of a version, or of some of its parts."""
+        return sum((self._root / folder).size() for folder in version.folders(parts))
+
+    def stage(self, rows: DataFrame) -> Version:
+        """Write rows where no reader sees them yet, and describe what was written."""
+        name = _DATA_PREFIX + uuid.uuid4().hex
+        folder = self._root / name
+        if PART in rows.columns:
+            count = write_counted(rows, folder, PART)
+            parts = {part.removeprefix(f"{PART}="): f"{name}/{part}" for part in folder.names()}
+        else:
+            count = write_counted(rows, folder)
+            parts = {_WHOLE: name}
+        return Version(schema=widen(StructType(), rows.drop(PART).schema), parts=parts, rows=count)
+
+    def commit(self, version: Version) -> None:
+        """Make a version current. It fails if another writer has committed that number."""
+        self._journal.add(version.number, {**vars(version), "schema": version.schema.jsonValue()})
+
+    def replace(self, rows: DataFrame) -> int:
+        """Replace the table in full and return its new number of rows."""
+        number = self.current().number + 1
+        staged = self.stage(rows)
+        self.commit(replace(staged, number=number))
+        return staged.rows
+
+    def superseded(self) -> list[str]:
+        """Folders that only earlier versions use, for a retention job to remove after a while."""
+        versions = [entry["parts"].values() for _, entry in self._journal.newest_first()]
+        unused = set().union(*versions[1:]).difference(*versions[:1])
+        folders = (self._root / name for name in sorted(unused))
+        return [folder.path for folder in folders if folder.exists()]
