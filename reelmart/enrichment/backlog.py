@@ -4,8 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.enrichment.answers import hits, with_outcome
+from reelmart.functions.aggregates import total
+from reelmart.functions.dates import utc_day
 from reelmart.functions.payloads import NOT_FOUND, RATE_LIMITED
 from reelmart.operators.ranking import with_position
+from reelmart.schemas import STAMP
 from reelmart.session import checkpoint
 from reelmart.sources.lookup import LookupService, latest_answers
 
@@ -77,3 +80,18 @@ def lookup_schedule(titles: DataFrame, responses: DataFrame, quota: int = DAILY_
     answers = with_outcome(latest_answers(responses)).withColumnRenamed("requested_title", "title")
     pending = titles.join(answers.where(F.col("outcome") == NOT_FOUND), "title", "left_anti")
     return with_position(pending, "title").withColumn("run_no", F.ceil(F.col("position") / quota))
+
+
+def stale_metadata(rows: DataFrame, metadata: DataFrame, max_age_days: int = 28) -> DataFrame:
+    """The titles worth asking for again: those that ran on long after their last lookup.
+
+    Stored titles are never looked up again by themselves, although scores and grosses keep moving.
+    """
+    lookups = metadata.groupBy("title").agg(utc_day(F.max(STAMP)).alias("looked_up_on"))
+    return (
+        rows.join(lookups, "title")
+        .where("date > looked_up_on")
+        .groupBy("title", "looked_up_on")
+        .agg(F.max("date").alias("last_date"), total("revenue").alias("revenue_since"))
+        .where(F.datediff("last_date", "looked_up_on") > max_age_days)
+    )

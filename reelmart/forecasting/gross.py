@@ -40,12 +40,13 @@ def _first_weeks(rows: DataFrame) -> DataFrame:
 def _features() -> dict[str, Column]:
     """What a first week tells: whether the movie still runs, how it holds up and how big it is."""
     running = (F.col("last_age") == OPENING_DAYS - 1).cast("double")
+    dominated = (F.col("best_day") > 0.8 * F.col("opening_revenue")).cast("double")
     return {
         "running": running,
         "nearly_running": (F.col("last_age") == OPENING_DAYS - 2).cast("double"),
         "reported_share": running * (F.col("days") / OPENING_DAYS - 1),
         "weekly_trend": running * clip(F.col("slope") * OPENING_DAYS, 3.0),
-        "one_day_dominates": running * (F.col("best_day") > 0.8 * F.col("opening_revenue")).cast("int"),
+        "one_day_dominates": running * dominated,
         "size": running * (F.log10("opening_revenue") - 5),
     }
 

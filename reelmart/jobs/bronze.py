@@ -68,7 +68,7 @@ def land_lookups(spark: SparkSession, job: JobSettings) -> dict[str, int]:
         if not unlanded:
             return 0
         found = answers.read().where(F.col(STAMP).isin(unlanded) & (F.col("outcome") == FOUND))
-        return bronze.append(hits(found).select(*job.schema.names, "requested_title"), LOOKUP)
+        return bronze.append(hits(found).select(*job.schema.names), LOOKUP)
 
     asked, landed = 0, land_hits()
     if stamp not in answers.stamps_from(LOOKUP):

@@ -14,6 +14,7 @@ from reelmart.sources.journal import Journal
 from reelmart.sources.paths import StoragePath
 from reelmart.star import Star
 
+_DAILY_COLUMNS = ("date", "title", "distributor", "revenue", "theaters")
 _ATTRIBUTES = ("genre", "imdb_rating", "is_enriched")
 _KPIS = ("total_revenue", "unique_movies", "avg_theaters", "avg_rating", "enrichment_pct")
 
@@ -56,8 +57,7 @@ class Dashboard:
         """Store the headline figures and all charts, reading and joining the gold tables once."""
         number = self._journal.latest()[0] + 1
         selected = star.wide().where(selection.condition())
-        narrow = selected.select("date", "title", "distributor", "revenue", "theaters", *_ATTRIBUTES)
-        with cached(narrow) as rows:
+        with cached(selected.select(*_DAILY_COLUMNS, *_ATTRIBUTES)) as rows:
             sums = map_concurrently(self.spark, checkpoint, (by(rows) for by in _GRAINS.values()))
         grains = dict(zip(_GRAINS, sums))
 
@@ -70,7 +70,8 @@ class Dashboard:
             reports,
         )
         schemas = {name: report.schema.jsonValue() for name, report in reports.items()}
-        self._journal.add(number, {"folder": folder, "selection": repr(selection), "reports": schemas})
+        entry = {"folder": folder, "selection": repr(selection), "reports": schemas}
+        self._journal.add(number, entry)
 
     def reports(self) -> dict[str, DataFrame]:
         """The reports of the latest refresh by name, with all their columns."""

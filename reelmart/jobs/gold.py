@@ -8,7 +8,9 @@ from reelmart.jobs.settings import JobSettings
 from reelmart.sources.versioned import VersionedTable
 
 
-def rebuild(build: Callable[..., DataFrame], spark: SparkSession, job: JobSettings) -> dict[str, int]:
+def rebuild(
+    build: Callable[..., DataFrame], spark: SparkSession, job: JobSettings
+) -> dict[str, int]:
     """Replace the target with what ``build`` makes of the job's silver ``sources``."""
     sources = [VersionedTable(spark, job.resolve(path)).read() for path in job["sources"]]
     return {"total": VersionedTable(spark, job.path("target")).replace(build(*sources))}

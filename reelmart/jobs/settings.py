@@ -9,14 +9,14 @@ from urllib.parse import urlparse
 
 from pyspark.sql.types import StructType
 
-from reelmart.schemas import METADATA_LOADS, REVENUE_LOADS
+from reelmart.schemas import LOOKUP_HITS, METADATA_LOADS, REVENUE_LOADS
 
 Overrides = Mapping[str, Mapping[str, Any]]
 Choice = TypeVar("Choice")
 
 RUN_LOG = "runs"
 
-_SCHEMAS = {"revenues": REVENUE_LOADS, "metadata": METADATA_LOADS}
+_SCHEMAS = {"revenues": REVENUE_LOADS, "metadata": METADATA_LOADS, "lookup_hits": LOOKUP_HITS}
 
 
 class SettingsError(ValueError):

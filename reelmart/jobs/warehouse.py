@@ -30,7 +30,7 @@ TASKS = {
 
 
 class Warehouse:
-    """The tables below ``root`` and the jobs that fill them. Each table has one writer at a time."""
+    """The tables below ``root`` and the jobs that fill them. A table has one writer at a time."""
 
     def __init__(self, spark: SparkSession, root: str, *overrides: Overrides):
         self.spark = spark
@@ -58,7 +58,7 @@ class Warehouse:
             for job in order:
                 upstream = [runs[other] for other in needs[job.job_id]]
                 work = inheritable_thread_target(self.spark)(self._run_after)
-                runs[job.job_id] = pool.submit(work, upstream, job if job.job_id in chosen else None)
+                runs[job.job_id] = pool.submit(work, upstream, job, job.job_id in chosen)
         return {job_id: run.result() for job_id, run in runs.items() if job_id in chosen}
 
     def table(self, job_id: str) -> LoadTable | VersionedTable:
@@ -85,14 +85,14 @@ class Warehouse:
             raise SettingsError(f"no settings for job {job_id!r}; known are {list(self.jobs)}")
         return self.jobs[job_id]
 
-    def _run_after(self, upstream: list[Future], job: JobSettings | None) -> dict:
-        """Wait for ``upstream`` and run the job. Without a job, only pass their failure on."""
+    def _run_after(self, upstream: list[Future], job: JobSettings, is_chosen: bool) -> dict:
+        """Wait for ``upstream`` and run the job. One not chosen only passes failures on."""
         failures = [error for error in (run.exception() for run in upstream) if error]
         if failures:
-            if job:
+            if is_chosen:
                 self.log.record(job.job_id, SKIPPED)
             raise failures[0]
-        if not job:
+        if not is_chosen:
             return {}
         try:
             task = job.choose("mode", job.choose("task", TASKS))

@@ -50,7 +50,7 @@ def _representatives(edges: DataFrame, seed: int) -> DataFrame:
     """Map each node to the lowest-priority node that it reaches within one batch of edges."""
 
     # Nested, so that Spark ships it by value and workers need only NumPy and pandas.
-    def contract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def merge_locally(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             ends = [batch[[end, f"{end}_priority"]] for end in "ab"]
             nodes = pd.concat([end.set_axis(["node", "priority"], axis=1) for end in ends])
@@ -67,7 +67,7 @@ def _representatives(edges: DataFrame, seed: int) -> DataFrame:
     node_type = edges.schema["a"].dataType.simpleString()
     return (
         edges.withColumns({f"{end}_priority": F.xxhash64(F.lit(seed), end) for end in "ab"})
-        .mapInPandas(contract, f"component {node_type}, priority bigint, node {node_type}")
+        .mapInPandas(merge_locally, f"component {node_type}, priority bigint, node {node_type}")
         .groupBy("node")
         .agg(F.min(F.struct("priority", "component"))["component"].alias("component"))
     )

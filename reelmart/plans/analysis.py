@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmart.plans.export import JANUARY_1_2025, Export
-from reelmart.reports import distributors, genres, history, movies, overview, runs, sketches
+from reelmart.reports import charts, distributors, genres, history, movies, overview, runs, sketches
 from reelmart.session import scratch_path
 from reelmart.sources.versioned import VersionedTable
 
@@ -25,6 +25,13 @@ def fill_run_gaps(
     return runs.fill_run_gaps(Export(spark, data_dir).days("revenue"), longest_gap)
 
 
+def release_runs(
+    spark: SparkSession, data_dir: str, longest_gap: int = runs.LONGEST_REPORTING_GAP
+) -> DataFrame:
+    """Each movie's separate runs, which keeps re-releases apart from the first release."""
+    return runs.release_runs(Export(spark, data_dir).days("revenue"), longest_gap)
+
+
 def opening_week(spark: SparkSession, data_dir: str) -> DataFrame:
     """Movies compared like for like by their first seven days."""
     return runs.opening_week(Export(spark, data_dir).days("revenue"))
@@ -32,7 +39,12 @@ def opening_week(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_chart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each movie's place on each day, its revenue per theater and its gross to date."""
-    return overview.daily_chart(Export(spark, data_dir).days("revenue", "theaters"))
+    return charts.daily_chart(Export(spark, data_dir).days("revenue", "theaters"))
+
+
+def weekend_chart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each movie's gross and place on each weekend, and how well it held from the one before."""
+    return charts.weekend_chart(Export(spark, data_dir).days("revenue"))
 
 
 def rating_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,7 +100,9 @@ def rating_revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return genres.rating_revenue_trend(totals)
 
 
-def approx_unique_movies(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def approx_unique_movies(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """Store a sketch of titles per day, and estimate from them the movies of each period."""
     daily = VersionedTable(spark, target or scratch_path(spark, "movie-sketches"))
     daily.replace(sketches.daily_movie_sketches(Export(spark, data_dir).table("revenue_loads")))

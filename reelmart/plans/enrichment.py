@@ -59,6 +59,13 @@ def lookup_schedule(
     return backlog.lookup_schedule(new_titles(spark, data_dir), responses, quota)
 
 
+def stale_metadata(spark: SparkSession, data_dir: str, max_age_days: int = 28) -> DataFrame:
+    """The movies whose metadata dates from early in their run, with the revenue earned since."""
+    export = Export(spark, data_dir)
+    metadata = export.table("metadata_loads")
+    return backlog.stale_metadata(export.days("revenue"), metadata, max_age_days)
+
+
 def title_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The titles that the service returns in another spelling, which cost quota on every run."""
     return spellings.title_mismatches(Export(spark, data_dir).table("lookup_responses"))

@@ -1,4 +1,4 @@
-"""Estimates, forecasts and alerts, each shown beside the true figures that it can be judged by."""
+"""Estimates, forecasts and alerts, each shown beside the true figures for comparison."""
 
 from collections.abc import Sequence
 from datetime import date

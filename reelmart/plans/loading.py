@@ -75,8 +75,8 @@ def merge_upsert(spark: SparkSession, data_dir: str, target: str | None = None)
     export = Export(spark, data_dir)
     silver = VersionedTable(spark, target or scratch_path(spark, "silver"))
     for name in ("revenue_loads", "revenue_corrections"):
-        batch = export.table(name)
-        done = merge(silver, batch, REVENUE_KEY, [STAMP], monthly_by="date", incoming_wins_ties=True)
+        rows = export.table(name)
+        done = merge(silver, rows, REVENUE_KEY, [STAMP], monthly_by="date", incoming_wins_ties=True)
         logger.info("merged %s: %s", name, done)
     return silver.read()
 

@@ -9,6 +9,7 @@ from reelmart.functions.keys import hash_key
 from reelmart.operators.dedup import dedup_counts
 from reelmart.plans.export import OCTOBER_1_2025, Export
 from reelmart.quality import gold, loads, profile
+from reelmart.reports import distributors
 from reelmart.schemas import FEED_RECORD, METADATA_KEY, REVENUE_KEY, STAMP
 from reelmart.sources.feed import data_lines, text_records
 from reelmart.star import FACT_COLUMNS, build_facts
@@ -100,3 +101,16 @@ def orphan_facts(spark: SparkSession, data_dir: str, built_at: int = OCTOBER_1_2
 def gross_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each movie's reported lifetime gross the daily feed accounts for."""
     return gold.gross_reconciliation(Export(spark, data_dir).movies("revenue", "box_office"))
+
+
+def correction_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rows and how much revenue the waiting corrections would change."""
+    export = Export(spark, data_dir)
+    current = export.revenues("revenue", STAMP)
+    return loads.correction_preview(current, export.table("revenue_corrections"))
+
+
+def distributor_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The variant spellings of distributors, and the revenue that reports credit to them."""
+    rows = Export(spark, data_dir).revenues("revenue", "distributor")
+    return distributors.distributor_spellings(rows)

@@ -5,7 +5,7 @@ FROM (
     SELECT *,
         regexp_full_match(line || ',', '(("([^"]|"")*"|[^",]*),){6}') AS well_formed,
         [
-            nullif(CASE WHEN field LIKE '"%' THEN replace(field[2:-2], '""', '"') ELSE field END, '')
+            nullif(if(field LIKE '"%', replace(field[2:-2], '""', '"'), field), '')
             FOR field IN regexp_extract_all(line || ',', '("(?:[^"]|"")*"|[^",]*),', 1)
         ] AS fields
     FROM revenue_feed

@@ -1,5 +1,6 @@
 SELECT requested_title, title AS returned_title,
-    (SELECT count(*) FROM lookup_responses r WHERE r.requested_title = h.requested_title) AS requests
+    (SELECT count(*) FROM lookup_responses r WHERE r.requested_title = h.requested_title)
+        AS requests
 FROM (
     SELECT *
     FROM flat_hits

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from reelmart.functions.aggregates import count_nulls, total
 from reelmart.functions.dates import parse_day, utc_day
+from reelmart.operators.dedup import one_per_key
 from reelmart.quality.profile import key_occurrences
 from reelmart.schemas import FEED_RECORD, REVENUE_KEY, STAMP
 
@@ -12,7 +13,7 @@ CANDIDATE_KEYS = {"id": ("id",), "title": ("title",), "title_date": ("title", "d
 
 
 def delivery_profile(records: DataFrame) -> DataFrame:
-    """Per ``batch_time``, the records, the repeated values of each candidate key, and null dates."""
+    """Per ``batch_time``: its records, the repeated values of each candidate key, null dates."""
 
     def repeated(key_name: str) -> Column:
         return F.count_if(F.expr(f"key_name = '{key_name}' AND complete AND occurrences > 1"))
@@ -66,3 +67,27 @@ def merge_stats(loads: DataFrame) -> DataFrame:
         .withColumn("updated", F.col("batch_keys") - F.col("inserted"))
         .withColumn("total", F.sum("inserted").over(Window.orderBy(STAMP)))
     )
+
+
+def correction_preview(current: DataFrame, corrections: DataFrame) -> DataFrame:
+    """What merging a correction batch would do to the current rows, before anything is written.
+
+    Each key of the batch is ``new``, ``stale`` if the stored row is newer, and otherwise
+    ``restated`` or ``confirmed``, depending on whether its revenue changes.
+    """
+    incoming = one_per_key(corrections, REVENUE_KEY, STAMP, columns=["revenue", STAMP]).alias("new")
+    same_key = [F.col(f"new.{name}").eqNullSafe(F.col(f"old.{name}")) for name in REVENUE_KEY]
+    new, old = F.col("new.revenue"), F.col("old.revenue")
+    effect = (
+        F.when(F.isnull(f"old.{STAMP}"), "new")
+        .when(F.col(f"old.{STAMP}") > F.col(f"new.{STAMP}"), "stale")
+        .when(new.eqNullSafe(old), "confirmed")
+        .otherwise("restated")
+    )
+    change = F.when(F.col("effect") != "stale", F.zeroifnull(new) - F.zeroifnull(old))
+    return (
+        incoming.join(current.alias("old"), same_key, "left")
+        .withColumn("effect", effect)
+        .groupBy("effect")
+        .agg(F.count("*").alias("records"), total(change).alias("revenue_change"))
+    )

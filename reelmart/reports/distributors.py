@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from reelmart.functions.aggregates import percent, total
 from reelmart.functions.keys import key_text
+from reelmart.functions.text import fold_name
 from reelmart.operators.ranking import top_k, top_k_per_group, top_k_with_share
 from reelmart.session import checkpoint
 
@@ -63,3 +64,23 @@ def distributor_monthly_share(rows: DataFrame) -> DataFrame:
     return monthly.join(market, ["year", "month"]).select(
         *monthly.columns, percent("revenue", "market").alias("share_pct")
     )
+
+
+def distributor_spellings(rows: DataFrame) -> DataFrame:
+    """The spellings that split a distributor's figures, each beside its most frequent one.
+
+    Spellings belong together if they differ only in ASCII case, spaces and punctuation.
+    """
+    spellings = checkpoint(
+        _distributed(rows)
+        .groupBy("distributor")
+        .agg(F.count("*").alias("records"), total("revenue").alias("revenue"))
+        .withColumn("folded", fold_name("distributor"))
+    ).where("folded <> ''")
+    most_frequent = F.min(F.struct(-F.col("records"), "distributor"))["distributor"]
+    usual = spellings.groupBy("folded").agg(most_frequent.alias("usual_spelling"))
+    return (
+        spellings.join(usual, "folded")
+        .where("distributor <> usual_spelling")
+        .select("distributor", "usual_spelling", "records", "revenue")
+    )

@@ -45,11 +45,12 @@ def restated_monthly_revenue(loads: DataFrame, before: int) -> DataFrame:
     One aggregation finds each key's winning row for both points in time.
     """
     version = F.struct(*precedence(loads, REVENUE_KEY, [STAMP], ["revenue"]))
+    earlier_version = F.when(F.col(STAMP) < before, version)
     return (
         loads.withColumn("date", parse_day("date"))
         .where(F.isnotnull("date"))
         .groupBy("date", "title")
-        .agg(F.max(F.when(F.col(STAMP) < before, version)).alias("then"), F.max(version).alias("now"))
+        .agg(F.max(earlier_version).alias("then"), F.max(version).alias("now"))
         .groupBy(F.year("date").alias("year"), F.month("date").alias("month"))
         .agg(
             F.count("then").alias("records_then"),

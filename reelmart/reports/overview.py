@@ -1,11 +1,11 @@
-"""Views across all dimensions: the preview, the cube and the daily chart."""
+"""Views across all dimensions: the preview and the cube."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.functions.aggregates import total, weighted_mean
 from reelmart.functions.keys import key_text
-from reelmart.operators.ranking import top_k, value_ranks
+from reelmart.operators.ranking import top_k
 from reelmart.star import with_metadata
 
 
@@ -42,21 +42,3 @@ def revenue_cube(rows: DataFrame, metadata: DataFrame) -> DataFrame:
             weighted_mean("imdb_rating", "days").alias("avg_rating"),
         )
     )
-
-
-def daily_chart(rows: DataFrame) -> DataFrame:
-    """Every movie's place on each day, its revenue per theater and its gross to date.
-
-    A title's window is bounded by the calendar. A day can hold any number of movies, so places
-    come from ``value_ranks`` and not from a window per day.
-    """
-    days = rows.select("date", "title", "revenue", "theaters")
-    days = days.where(F.isnotnull("date") & F.isnotnull("title") & F.isnotnull("revenue"))
-    run_so_far = Window.partitionBy("title").orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
-    per_theater = F.when(F.col("theaters") > 0, F.col("revenue") / F.col("theaters"))
-    return (
-        days.withColumn("gross_to_date", F.sum("revenue").over(run_so_far))
-        .join(value_ranks(days, "date", "revenue"), ["date", "revenue"])
-        .withColumn("per_theater", per_theater)
-        .select("date", "title", "revenue", "rank", "per_theater", "gross_to_date")
-    )

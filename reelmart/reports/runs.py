@@ -20,6 +20,11 @@ def run_order() -> WindowSpec:
     return Window.partitionBy("title").orderBy("date")
 
 
+def run_so_far() -> WindowSpec:
+    """A title's days up to and including the current one."""
+    return run_order().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+
 def run_days(rows: DataFrame) -> DataFrame:
     """The rows that belong to a run: those with a title and a valid date."""
     return rows.where(F.isnotnull("title") & F.isnotnull("date"))
@@ -100,3 +105,21 @@ def opening_week(rows: DataFrame) -> DataFrame:
         )
         .withColumn("multiple", F.when(opening > 0, F.col("total_revenue") / opening))
     )
+
+
+def release_runs(rows: DataFrame, longest_gap: int = LONGEST_REPORTING_GAP) -> DataFrame:
+    """Split each title's days at its pauses, so that a re-release is a run of its own."""
+    pause = F.datediff("date", F.lag("date").over(run_order())) - 1
+    return (
+        run_days(rows)
+        .withColumn("pause", F.when(pause > longest_gap, pause))
+        .withColumn("run_no", (F.count("pause").over(run_so_far()) + 1).cast("int"))
+        .groupBy("title", "run_no")
+        .agg(
+            F.min("date").alias("first_date"),
+            F.max("date").alias("last_date"),
+            F.count("*").alias("reported_days"),
+            total("revenue").alias("revenue"),
+            F.max("pause").cast("bigint").alias("pause_before"),
+        )
+    )

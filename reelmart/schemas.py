@@ -37,6 +37,7 @@ METADATA_LOADS = StructType(_texts(*METADATA_COLUMNS) + _STAMPS)
 LOOKUP_RESPONSES = StructType(
     _longs("response_id") + _texts("requested_title") + _longs("requested_at") + _texts("payload")
 )
+LOOKUP_HITS = StructType(METADATA_LOADS.fields + _texts("requested_title"))
 LOOKUP_ANSWERS = StructType(_texts("requested_title", "payload", "outcome") + _STAMPS)
 QUARANTINE = StructType(_texts("file_name", "line", "reasons") + _STAMPS)
 JOB_RUNS = StructType(

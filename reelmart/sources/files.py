@@ -8,23 +8,24 @@ from pyspark.sql.types import StructType
 
 from reelmart.schemas import widen
 
-# Left to its defaults, Spark's CSV writer trims values and escapes quotes with backslashes.
-_CSV = {
-    "header": True,
-    "encoding": "UTF-8",
-    "escape": '"',
-    "lineSep": "\n",
-    "multiLine": True,
-    "quoteAll": True,
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-    "enforceSchema": False,
-}
-
+# Left to its defaults, Spark's CSV code trims values, escapes quotes with backslashes, drops NUL
+# characters beside quotes and ends a record at any line break.
 FORMAT_OPTIONS = {
     "parquet": {},
-    "csv": {**_CSV, "mode": "FAILFAST"},
     "json": {"mode": "FAILFAST"},
+    "csv": {
+        "mode": "FAILFAST",
+        "header": True,
+        "enforceSchema": False,
+        "encoding": "UTF-8",
+        "quoteAll": True,
+        "escape": '"',
+        "charToEscapeQuoteEscaping": '"',
+        "lineSep": "\n",
+        "multiLine": True,
+        "ignoreLeadingWhiteSpace": False,
+        "ignoreTrailingWhiteSpace": False,
+    },
 }
 
 

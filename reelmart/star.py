@@ -70,8 +70,8 @@ def _with_dimension(facts: DataFrame, dimension: DataFrame, key: str, name: str)
 
 
 def with_movie(facts: DataFrame, movies: DataFrame) -> DataFrame:
-    """Attach each fact's row of the movie dimension; nulls if the dimension is behind."""
-    return _with_dimension(facts, movies, "_sk_movie", "title")
+    """Attach each fact's row of the movie dimension. A fact that it lacks is not enriched."""
+    return _with_dimension(facts, movies, "_sk_movie", "title").fillna({"is_enriched": 0})
 
 
 def with_distributor(facts: DataFrame, distributors: DataFrame) -> DataFrame:
