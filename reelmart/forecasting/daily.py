@@ -25,11 +25,11 @@ _PAST = (-1, -2, -3, -4, -5, -6, -7)
 
 
 def _with_following_days(days: DataFrame, count: Column) -> DataFrame:
-    """After each day, add ``count`` days without revenue. ``count`` may use the ``gap`` column."""
+    """After each day, add ``count`` days without revenue."""
     step = F.col("step")
     return (
-        with_gap_after(days)
-        .withColumn("step", F.explode(F.sequence(F.lit(0), count)))
+        days.withColumn("added", count.cast("int"))
+        .withColumn("step", F.explode(F.sequence(F.lit(0), "added")))
         .select(
             "title",
             F.date_add("date", step).alias("date"),
@@ -49,7 +49,7 @@ def estimate_missing_days(
     bridged = F.when(F.col("gap") <= longest_gap, F.col("gap")).otherwise(0)
     kind = F.when(F.isnull("revenue"), UNREPORTED).when(held_out, HELD_OUT)
     timeline = (
-        _with_following_days(earning_days(rows), bridged)
+        _with_following_days(with_gap_after(earning_days(rows)), bridged)
         .withColumn("kind", kind)
         .withColumn("known", F.when(F.isnull("kind"), F.log("revenue")))
     )
@@ -65,11 +65,9 @@ def forecast_next_days(rows: DataFrame, train_before: date) -> DataFrame:
     ``revenue`` is what the day really earned, and null where that is not known yet. Rows with it
     measure the model; a title's last row is its forecast for tomorrow.
     """
-    is_last = F.isnull(F.lead("date").over(run_order()))
-    days = earning_days(rows).withColumn("is_last", is_last)
-    timeline = _with_following_days(days, (F.col("is_last") | (F.col("gap") > 0)).cast("int"))
-    # Every earning day is followed by the next calendar day, so the row before is yesterday's.
-    timeline = timeline.withColumns(
+    lacks_next_day = ~F.lead("date").over(run_order()).eqNullSafe(F.date_add("date", 1))
+    # Every earning day is now followed by the next calendar day, so a lag is yesterday's revenue.
+    timeline = _with_following_days(earning_days(rows), lacks_next_day).withColumns(
         {"previous_revenue": F.lag("revenue").over(run_order()), "known": F.log("revenue")}
     )
     training = F.col("date") < train_before
@@ -84,7 +82,7 @@ def revenue_anomalies(rows: DataFrame, factor: float = 4.0, least_support: int =
 
     A figure is a ``spike`` or a ``drop`` if it is ``factor`` times above or below the expected
     one, and a ``unit_error`` if it is close to 100 or 1,000 times off, as with cents for dollars.
-    At least ``least_support`` neighbouring days, and most of them, must agree on the expectation,
+    At least ``least_support`` neighbouring days, and all but one, must agree on the expectation,
     which keeps erratic titles and the neighbours of a wrong figure quiet. ``zero`` needs the same
     support; ``negative`` revenue is always reported.
     """

@@ -35,11 +35,6 @@ def utc_day(epoch_seconds: ColumnOrName) -> Column:
     return F.date_from_unix_date(F.floor(as_column(epoch_seconds) / SECONDS_PER_DAY).cast("int"))
 
 
-def month_number(day: ColumnOrName) -> Column:
-    """A date's month as the number yyyyMM."""
-    return F.year(day) * 100 + F.month(day)
-
-
 def month_name(month: ColumnOrName) -> Column:
     """The English name of a month numbered from 1."""
     return F.get(F.lit(list(MONTH_NAMES)), as_column(month) - 1)

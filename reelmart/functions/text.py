@@ -1,6 +1,7 @@
 """Splitting, searching and folding of text."""
 
 import re
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,8 +14,7 @@ WHITE_SPACE = (
     "\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
 )
 
-_UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-_ASCII_SYMBOLS = r"[\x00-\x7F&&[^A-Za-z0-9]]+"
+_ASCII_SYMBOLS = "".join(char for char in map(chr, range(128)) if not char.isalnum())
 
 
 def split_list(text: ColumnOrName) -> Column:
@@ -29,4 +29,4 @@ def contains_in_any_case(text: ColumnOrName, fragment: str) -> Column:
 
 def fold_name(text: ColumnOrName) -> Column:
     """Lower-case A to Z and drop ASCII spaces and punctuation. Other scripts stay as they are."""
-    return F.translate(F.regexp_replace(text, _ASCII_SYMBOLS, ""), _UPPER, _UPPER.lower())
+    return F.translate(text, ascii_uppercase + _ASCII_SYMBOLS, ascii_lowercase)

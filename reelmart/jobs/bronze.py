@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from reelmart.enrichment.answers import hits
 from reelmart.enrichment.backlog import look_up, new_titles
 from reelmart.functions.dates import SECONDS_PER_DAY
-from reelmart.functions.payloads import FOUND
+from reelmart.functions.payloads import FOUND, NOT_FOUND
 from reelmart.jobs.settings import JobSettings
 from reelmart.schemas import LOOKUP_ANSWERS, LOOKUP_RESPONSES, QUARANTINE, REVENUE_LOADS, STAMP
 from reelmart.sources.feed import read_lines, sort_out
@@ -72,19 +72,26 @@ def land_lookups(spark: SparkSession, job: JobSettings) -> dict[str, int]:
 
     asked, landed = 0, land_hits()
     if stamp not in answers.stamps_from(LOOKUP):
-        fetched = look_up(_pending_titles(spark, job), _service(spark, job), job["stop_at_refusal"])
+        titles = _pending_titles(spark, job, answers)
+        fetched = look_up(titles, _service(spark, job), job["stop_at_refusal"])
         asked = answers.append(with_stamp(fetched, stamp), LOOKUP)
         landed += land_hits()
     return {"asked": asked, "landed": landed}
 
 
-def _pending_titles(spark: SparkSession, job: JobSettings) -> DataFrame:
-    """The titles in the job's source that neither its target nor an ``also_known`` table has."""
+def _pending_titles(spark: SparkSession, job: JobSettings, answers: LoadTable) -> DataFrame:
+    """The titles in the job's source that neither its target nor an ``also_known`` table has.
+
+    Misses, and hits in another spelling, stay pending and can crowd out new titles day after day.
+    Turning ``ask_again`` off leaves out every title that has had a definite answer.
+    """
     revenues = LoadTable(spark, job.path("source"), REVENUE_LOADS).read()
-    paths = [job["target"], *job.get("also_known", [])]
-    tables = (LoadTable(spark, job.resolve(path), job.schema) for path in paths)
-    known = reduce(DataFrame.union, (table.read().select("title") for table in tables))
-    return new_titles(revenues, known)
+    paths = map(job.resolve, [job["target"], *job.get("also_known", [])])
+    known = [LoadTable(spark, path, job.schema).read().select("title") for path in paths]
+    if not job["ask_again"]:
+        settled = answers.read().where(F.col("outcome").isin(FOUND, NOT_FOUND))
+        known.append(settled.select("requested_title"))
+    return new_titles(revenues, reduce(DataFrame.union, known))
 
 
 def _service(spark: SparkSession, job: JobSettings) -> LookupService:

@@ -11,27 +11,33 @@ from reelmart.sources.run_log import Progress, RunLog
 from reelmart.sources.versioned import VersionedTable
 
 
-def merge_loads(spark: SparkSession, job: JobSettings) -> dict[str, int | None]:
+def merge_loads(
+    spark: SparkSession, job: JobSettings, afresh: bool = False
+) -> dict[str, int | None]:
     """Merge the loads after the last success's watermark, and return the progress to record.
 
     The watermark is the highest stamp read, not the clock, so a load that lands during the run is
     left for the next. If a load has since landed under an older stamp, reading starts there;
-    merging rows again is harmless. ``up_to`` ends the run at a stamp, to backfill in slices.
+    merging rows again is harmless. All loads are read when ``afresh`` or if the table is missing.
+    The setting ``up_to`` ends the run at a stamp, to backfill in slices.
     """
     bronze = LoadTable(spark, job.path("source"), job.schema)
     silver = VersionedTable(spark, job.path("target"))
     keys, order_by = job["keys"], job["order_by"]
     stored = silver.current()
+    afresh = afresh or not stored.number
 
-    done = RunLog(spark, job.run_log).progress(job.job_id) if stored.number else Progress()
+    logged = RunLog(spark, job.run_log).progress(job.job_id)
+    done = Progress() if afresh else logged
     landing, stamps = bronze.landed_since(done.landing)
     loads = bronze.read(after=min([done.watermark, *(stamp - 1 for stamp in stamps)]))
     if job.get("up_to") is not None:
-        loads, landing = loads.where(F.col(STAMP) <= job["up_to"]), None
+        # The watermark never moves back, so no run may stop short of it.
+        loads = loads.where(F.col(STAMP) <= max(job["up_to"], logged.watermark))
 
     watermark = loads.agg(F.max(STAMP)).first()[0]
-    if watermark is None and stored.number:
+    if watermark is None and not afresh:
         return {"inserted": 0, "updated": 0, "total": stored.rows}
-    result = merge(silver, loads, keys, order_by, monthly_by=job.get("monthly_by"))
+    result = merge(silver, loads, keys, order_by, monthly_by=job.get("monthly_by"), afresh=afresh)
     counts = {"inserted": result.inserted, "updated": result.updated, "total": result.total}
     return {"watermark": watermark, "landing": landing, **counts}

@@ -22,7 +22,10 @@ logger = logging.getLogger(__name__)
 TASKS = {
     "land_feed": {"append": bronze.land_feed},
     "land_lookups": {"append": bronze.land_lookups},
-    "merge_loads": {"merge": silver.merge_loads},
+    "merge_loads": {
+        "merge": silver.merge_loads,
+        "replace": partial(silver.merge_loads, afresh=True),
+    },
     "build_facts": {"replace": partial(gold.rebuild, build_facts)},
     "build_movies": {"replace": partial(gold.rebuild, build_movies)},
     "build_distributors": {"replace": partial(gold.rebuild, build_distributors)},

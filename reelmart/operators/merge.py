@@ -1,20 +1,31 @@
 """Newest-wins upsert into a stored table."""
 
+import json
 import math
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from reelmart.functions.dates import month_number, parse_day
+from reelmart.functions import ColumnOrName
+from reelmart.functions.dates import parse_day
 from reelmart.operators.dedup import one_per_key
 from reelmart.schemas import widen
 from reelmart.sources.versioned import PART, Version, VersionedTable
 
-# A month is rewritten by one task, into one file, for each such amount of stored or incoming data.
-STORED_BYTES_PER_TASK = 128 * 2**20
-INCOMING_ROWS_PER_TASK = 3_000_000
+# A full task's worth of data. A small merge uses smaller tasks, down to the given fraction of that.
+STORED_BYTES_PER_TASK = 64 * 2**20
+INCOMING_ROWS_PER_TASK = 2_000_000
+_SMALLEST_TASK = 0.005
+
+# Dates outside these years are stored with the undated rows, which bounds the number of months.
+_YEARS = (1900, 2099)
+
+# A batch is measured in this many hash buckets per month.
+_BUCKETS = 32
 
 
 @dataclass(frozen=True)
@@ -27,11 +38,6 @@ class MergeResult:
     months: tuple[int, ...] = ()
 
 
-def _month_of(date_text: str) -> Column:
-    """The partition of a date text: yyyyMM, or 0 for everything that is not a valid date."""
-    return F.coalesce(month_number(parse_day(date_text)), F.lit(0))
-
-
 def merge(
     table: VersionedTable,
     batch: DataFrame,
@@ -40,63 +46,122 @@ def merge(
     *,
     monthly_by: str | None = None,
     incoming_wins_ties: bool = False,
+    afresh: bool = False,
 ) -> MergeResult:
     """Upsert ``batch``: per key, the whole row with the highest ``order_by`` values stays.
 
-    Ties go to the highest other columns, which makes the table independent of how rows are split
-    into batches, unless ``incoming_wins_ties``. New columns widen the table and nothing is
-    deleted. Merging a batch again changes nothing, and a merge that stops part-way leaves the
-    previous version current.
+    Ties go to the highest other columns in the table's order, which makes the result independent
+    of how rows are split into batches. With ``incoming_wins_ties`` they go to the batch, and within
+    it by its own column order. New columns widen the table and nothing is deleted. Merging a batch
+    again changes nothing, and a merge that stops part-way leaves the previous version current.
 
     ``monthly_by`` names a date column of the key. The table is then stored by month, and only the
-    months that the batch touches are read and rewritten. Stored rows are shuffled once, straight
-    to the task that writes their file.
+    months that the batch touches are read and rewritten. Their rows are shuffled once, straight to
+    the task that writes their file; only a batch with a dominant key is reduced beforehand.
+
+    ``afresh`` disregards what is stored, which is also the way to change keys or layout.
     """
     if monthly_by and monthly_by not in keys:
         raise ValueError(f"{monthly_by} must be part of the key, or rows could change month")
     layout = {"keys": list(keys), "monthly_by": monthly_by}
     base = table.current()
-    if base.number and base.layout != layout:
+    if afresh:
+        base = Version(base.number)
+    elif base.number and base.layout != layout:
         raise ValueError(f"{table.path} is laid out as {base.layout}, not {layout}")
     schema = widen(base.schema, batch.schema)
+    ties = ["_incoming", *batch.columns] if incoming_wins_ties else []
+    ranked = [name for name in dict.fromkeys([*order_by, *ties, *schema.names]) if name not in keys]
 
-    months = dict(batch.groupBy(_month_of(monthly_by)).count().collect()) if monthly_by else None
-    if base.number and months == {} and schema == base.schema:
-        return MergeResult(0, 0, base.rows)
-
-    # Reducing the batch first leaves two rows per key at most, so no key can overload a task.
-    rows = one_per_key(batch, keys, order_by).withColumn("_incoming", F.lit(True))
-    stored = table.read_version(base, months).withColumn("_incoming", F.lit(False))
-    rows = rows.unionByName(stored, allowMissingColumns=True).select(*schema.names, "_incoming")
+    sizes, placement = None, []
     if monthly_by:
-        rows = rows.withColumn(PART, _month_of(monthly_by))
-        rows = rows.withColumn("_task", F.pmod(F.xxhash64(*keys), _tasks(table, base, months)))
-        rows, placed_keys = rows.repartition(PART, "_task"), [PART, "_task", *keys]
-    else:
-        rows, placed_keys = rows.repartition(*keys), list(keys)
-
-    read = Observation()
-    rows = rows.observe(read, F.count("*").alias("all"), F.count_if("_incoming").alias("incoming"))
-    if base.folders(months):
-        order = [*order_by, "_incoming"] if incoming_wins_ties else order_by
-        rows = one_per_key(rows, placed_keys, order)
-    staged = table.stage(rows.drop("_incoming", "_task"))
-
-    counts = read.get if staged.rows else {"all": 0, "incoming": 0}
-    updated = counts["all"] - staged.rows
-    inserted = counts["incoming"] - updated
-    parts = base.parts | staged.parts
-    table.commit(Version(base.number + 1, schema, parts, base.rows + inserted, layout))
-    return MergeResult(inserted, updated, base.rows + inserted, tuple(sorted(months or ())))
-
-
-def _tasks(table: VersionedTable, base: Version, incoming_rows: dict[int, int]) -> Column:
-    """The number of tasks that share each row's month: more for a month that holds more data."""
-    tasks = {
-        month: math.ceil(
-            rows / INCOMING_ROWS_PER_TASK + table.size(base, [month]) / STORED_BYTES_PER_TASK
+        sizes, is_skewed = _measure(_with_month(batch, keys, monthly_by))
+        if is_skewed:
+            batch = one_per_key(batch, keys, [name for name in ranked if name in batch.columns])
+    stored = table.read_version(base, sizes).withColumn("_incoming", F.lit(False))
+    rows = batch.withColumn("_incoming", F.lit(True)).unionByName(stored, allowMissingColumns=True)
+    if monthly_by:
+        for month in sizes:
+            sizes[month] += table.size(base, [month]) / STORED_BYTES_PER_TASK
+        rows = _deal_to_tasks(_with_month(rows, keys, monthly_by), sizes)
+        placement = ["_hash", "_task", PART]
+
+    changes = Observation()
+    winners = (
+        rows.groupBy(*placement, *keys)
+        .agg(
+            F.max(F.struct(*ranked)).alias("_winner"),
+            F.bool_or("_incoming").alias("_in_batch"),
+            F.bool_and("_incoming").alias("_is_new"),
         )
-        for month, rows in incoming_rows.items()
-    }
-    large = ", ".join(f"{month}, {count}" for month, count in tasks.items() if count > 1)
-    return F.expr(f"coalesce(try_element_at(map({large}), {PART}), 1)") if large else F.lit(1)
+        .observe(changes, F.count_if("_is_new").alias("new"), F.count_if("_in_batch").alias("all"))
+        .select(*placement, *keys, "_winner.*")
+    )
+    staged = table.stage(winners.drop("_hash", "_task"))
+
+    counts = changes.get if staged.rows else {"new": 0, "all": 0}
+    total = base.rows + counts["new"]
+    table.commit(Version(base.number + 1, schema, base.parts | staged.parts, total, layout))
+    return MergeResult(counts["new"], counts["all"] - counts["new"], total, tuple(sizes or ()))
+
+
+def stored_month(day: ColumnOrName) -> Column:
+    """The part of a monthly table that holds a date: yyyyMM, or 0 for the undated rows."""
+    return F.when(F.year(day).between(*_YEARS), F.year(day) * 100 + F.month(day)).otherwise(0)
+
+
+def _with_month(rows: DataFrame, keys: Sequence[str], date_text: str) -> DataFrame:
+    """Add the month, and a hash that scatters its rows over tasks.
+
+    The hash leaves a valid date out. A title's days then end up side by side in one file, where
+    they compress well and later totals per title shrink before their shuffle.
+    """
+    others = [name for name in keys if name != date_text]
+    return (
+        rows.withColumn("_day", parse_day(date_text))
+        .withColumn(PART, stored_month("_day"))
+        .withColumn("_hash", F.xxhash64(*others, F.when(F.col(PART) == 0, F.col(date_text))))
+    )
+
+
+def _task_count(rows: DataFrame, size: float) -> int:
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return max(1, math.ceil(size), min(cores, math.ceil(size / _SMALLEST_TASK)))
+
+
+def _measure(batch: DataFrame) -> tuple[dict[int, float], bool]:
+    """Each month's size in tasks, and whether the copies of one key could overload a task.
+
+    Keys spread evenly over hash buckets, so a bucket far above its month's mean holds such a key.
+    """
+    buckets = defaultdict(list)
+    for month, _, count in batch.groupBy(PART, F.pmod("_hash", _BUCKETS)).count().collect():
+        buckets[month].append(count / INCOMING_ROWS_PER_TASK)
+    sizes = {month: sum(buckets[month]) for month in sorted(buckets)}
+    excess = max((max(month) - sum(month) / _BUCKETS for month in buckets.values()), default=0)
+    size = sum(sizes.values())
+    return sizes, excess > max(_SMALLEST_TASK, size / _task_count(batch, size) / 2)
+
+
+def _deal_to_tasks(rows: DataFrame, sizes: Mapping[int, float]) -> DataFrame:
+    """Lay the months end to end and cut them into equal tasks, given in the column ``_task``.
+
+    A large month gets many tasks and small ones share one. This is range partitioning without its
+    sampling pass over the data, since the sizes are known.
+    """
+    size = sum(sizes.values())
+    tasks = _task_count(rows, size)
+    starts = accumulate(sizes.values(), initial=0)
+    spans = [
+        {"month": month, "span": [start * tasks / size, length * tasks / size]}
+        for (month, length), start in zip(sizes.items(), starts)
+    ]
+    span_by_month = F.map_from_entries(
+        F.from_json(F.lit(json.dumps(spans)), "array<struct<month: int, span: array<double>>>")
+    )
+    place = F.col("_span")[0] + F.col("_span")[1] * F.pmod("_hash", 2**30) / 2**30
+    return (
+        rows.withColumn("_span", span_by_month[F.col(PART)])
+        .withColumn("_task", F.least(place.cast("int"), F.lit(tasks - 1)))
+        .repartitionById(tasks, "_task")
+    )

@@ -1,60 +1,80 @@
 """Finding the nearest name within one edit, without comparing pairs of names."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.functions.text import fold_name
+from reelmart.session import checkpoint
 
 # Stands for any one character. Folding removes it from the names themselves.
 _ANY = "?"
 
-
-def _cuts(names: DataFrame, column: str) -> DataFrame:
-    """Cut each folded name at every position, its very end included.
-
-    ``head`` is the text before the position, ``rest`` the text from it, ``tail`` that after it.
-    """
-    folded, at = F.col("folded"), F.col("at")
-    return (
-        names.select(F.col(column).alias("name"), fold_name(column).alias("folded"))
-        .where(folded != "")
-        .withColumn("at", F.explode(F.sequence(F.lit(0), F.length(folded))))
-        .select(
-            "name",
-            F.left(folded, at).alias("head"),
-            F.substr(folded, at + 1).alias("rest"),
-            F.substr(folded, at + 2).alias("tail"),
-        )
-    )
+# The position that stands for no edit at all.
+_UNCHANGED = -1
 
 
 def nearest_within_one_edit(names: DataFrame, candidates: DataFrame, column: str) -> DataFrame:
     """Return ``(column, match, distance)`` for the names that have a candidate 0 or 1 edits away.
 
     Both sides hold distinct names, which are compared after folding; ties take the lowest
-    candidate. Each candidate is filed under its own text and under every pattern with one
-    character blanked out. A name looks up the patterns that one substitution, insertion or
-    deletion would give. An equal pattern proves the distance, so only the lowest candidate per
-    pattern is kept and a lookup finds at most one row, however many names resemble each other.
+    candidate. A candidate is filed under its own text and under patterns with one character
+    blanked out. A name looks up the patterns that one substitution, insertion or deletion would
+    give. An equal pattern proves the distance, so only the lowest candidate per pattern is kept
+    and a lookup finds at most one row, however many names resemble each other.
     """
-    at_end = F.col("rest") == ""
-    substituted = F.concat("head", F.lit(_ANY), "tail")
-    inserted = F.concat("head", F.lit(_ANY), "rest")
-    deleted = F.concat("head", "tail")
-    index = (
-        _cuts(candidates, column)
-        .groupBy(F.when(at_end, F.col("head")).otherwise(substituted).alias("pattern"))
-        .agg(F.min("name").alias("match"))
-    )
-    unchanged = at_end & (F.col("pattern") == F.col("head"))
-    lookups = (
-        _cuts(names, column)
-        .withColumn("pattern", F.explode(F.array(substituted, inserted, deleted)))
-        .select("name", "pattern", (~unchanged).cast("int").alias("distance"))
-    )
+    sides = [
+        rows.select(F.col(column).alias("name"), F.lit(is_candidate).alias("is_candidate"))
+        for rows, is_candidate in ((names, False), (candidates, True))
+    ]
+    folded = sides[0].union(sides[1]).withColumn("folded", fold_name("name"))
+    patterns = _patterns(_editable_spans(checkpoint(folded).where("folded <> ''")))
+    index = patterns.where("is_candidate").groupBy("pattern").agg(F.min("name").alias("match"))
     return (
-        lookups.join(index, "pattern")
+        patterns.where("NOT is_candidate")
+        .join(index, "pattern")
         .groupBy(F.col("name").alias(column))
         .agg(F.min(F.struct("distance", "match")).alias("nearest"))
         .select(column, "nearest.match", "nearest.distance")
     )
+
+
+def _editable_spans(texts: DataFrame) -> DataFrame:
+    """The positions ``first`` to ``last`` at which an edit could lead to the other side.
+
+    One edit leaves one half of a candidate intact. So a text needs patterns only in one half, only
+    for the candidate ``length``, and only if the other side has the remaining half too.
+    """
+    folded, own_length, length = F.col("folded"), F.length("folded"), F.col("length")
+    lengths = F.when(F.col("is_candidate"), F.array(own_length)).otherwise(
+        F.sequence(own_length - 1, own_length + 1)
+    )
+    front = F.shiftright(length, 1)
+    back = length - front
+
+    def span(intact: Column, first: Column, last: Column) -> Column:
+        half = F.xxhash64(length, intact, first > 0).alias("half")
+        return F.struct(half, first.alias("first"), last.alias("last"))
+
+    halves = F.array(
+        span(F.left(folded, front), front, own_length),
+        span(F.right(folded, back), F.lit(0), own_length - back),
+    )
+    spans = texts.withColumn("length", F.explode(lengths)).select("*", F.inline(halves))
+    on_both_sides = F.min("is_candidate") != F.max("is_candidate")
+    shared = spans.groupBy("half").agg(on_both_sides.alias("is_shared")).where("is_shared")
+    return checkpoint(spans.join(shared, "half", "left_semi").repartition("name"))
+
+
+def _patterns(spans: DataFrame) -> DataFrame:
+    """One ``pattern`` of the wanted length per position, and the unchanged text at distance 0."""
+    folded, at, growth = F.col("folded"), F.col("at"), F.col("length") - F.length("folded")
+    blank = F.when(growth >= 0, _ANY).otherwise("")
+    resume = F.when(growth > 0, at + 1).otherwise(at + 2)
+    edited = F.concat(F.left(folded, at), blank, F.substr(folded, resume))
+    positions = F.array_append(F.sequence("first", "last"), _UNCHANGED)
+    return spans.withColumn("at", F.explode(positions)).select(
+        "name",
+        "is_candidate",
+        F.when(at == _UNCHANGED, folded).otherwise(edited).alias("pattern"),
+        (at != _UNCHANGED).cast("int").alias("distance"),
+    )

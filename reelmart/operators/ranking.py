@@ -75,7 +75,6 @@ def value_ranks(rows: DataFrame, group: str, value: str) -> DataFrame:
         rows.groupBy(group, value)
         .agg(F.count("*").alias("_rows"))
         .withColumn("_band", F.shiftright(value, _BAND_BITS))
-        .repartition(group, "_band")
     )
     across_bands = Window.partitionBy(group).orderBy(F.desc("_band"))
     within_band = Window.partitionBy(group, "_band").orderBy(F.desc(value))
@@ -84,8 +83,9 @@ def value_ranks(rows: DataFrame, group: str, value: str) -> DataFrame:
         .agg(F.sum("_rows").alias("_rows"))
         .select(group, "_band", _rows_before(across_bands).alias("_in_higher_bands"))
     )
+    # An inner join would push a null check into one use of the counts and end their sharing.
     return (
         counts.withColumn("_higher_in_band", _rows_before(within_band))
-        .join(bands, [group, "_band"])
+        .join(bands, [group, "_band"], "left")
         .selectExpr(group, value, "_in_higher_bands + _higher_in_band + 1 AS rank")
     )

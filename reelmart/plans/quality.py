@@ -25,13 +25,13 @@ def _feed_records(export: Export) -> DataFrame:
     return text_records(data_lines(export.table("revenue_feed")))
 
 
-def _movie_keys(rows: DataFrame) -> DataFrame:
-    return rows.select(hash_key("title").alias("_sk_movie"))
+def _with_movie_key(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("_sk_movie", hash_key("title"))
 
 
 def _movies_known_before(export: Export, stamp: int) -> DataFrame:
     earlier = export.table("revenue_loads").where(F.col(STAMP) < stamp)
-    return _movie_keys(earlier.select("title").distinct())
+    return _with_movie_key(earlier.select("title").distinct())
 
 
 def feed_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,14 +88,16 @@ def dedup_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def join_audit(spark: SparkSession, data_dir: str, built_at: int = OCTOBER_1_2025) -> DataFrame:
     """How many facts find their movie in a dimension that was last built at a given time."""
     export = Export(spark, data_dir)
-    return gold.join_audit(_movie_keys(export.revenues()), _movies_known_before(export, built_at))
+    facts = _with_movie_key(export.revenues())
+    return gold.join_audit(facts, _movies_known_before(export, built_at))
 
 
 def orphan_facts(spark: SparkSession, data_dir: str, built_at: int = OCTOBER_1_2025) -> DataFrame:
     """The facts whose movie is missing from a dimension that was last built at a given time."""
     export = Export(spark, data_dir)
-    facts = build_facts(export.revenues("revenue", "theaters", "distributor"))
-    return gold.orphan_facts(facts.select(*FACT_COLUMNS), _movies_known_before(export, built_at))
+    rows = _with_movie_key(export.revenues("revenue", "theaters", "distributor"))
+    orphans = gold.orphan_facts(rows, _movies_known_before(export, built_at))
+    return build_facts(orphans).select(*FACT_COLUMNS)
 
 
 def gross_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,7 +19,11 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Ten years of monthly folders are listed faster directly than by a Spark job.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
+    # Jobs repeat the same steps, so generated code is worth keeping, under one class loader.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
@@ -73,6 +77,20 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def temporary_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change a session setting for the length of a ``with`` block."""
+    original = spark.conf.get(name, None)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        if original is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, original)
+
+
 def map_concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

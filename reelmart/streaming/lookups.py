@@ -11,6 +11,7 @@ from reelmart.functions.dates import utc_day
 from reelmart.functions.payloads import ERROR, FOUND, NOT_FOUND, RATE_LIMITED
 from reelmart.operators.merge import merge
 from reelmart.schemas import LOOKUP_RESPONSES, METADATA_COLUMNS, METADATA_KEY, REVENUE_LOADS
+from reelmart.session import temporary_setting
 from reelmart.sources.files import FileTable
 from reelmart.sources.paths import StoragePath
 from reelmart.sources.versioned import VersionedTable
@@ -62,7 +63,10 @@ def upsert_metadata(spark: SparkSession, stream: FileStream, target: str) -> Str
 def track_quota(
     spark: SparkSession, stream: FileStream, target: str, quota: int = DAILY_QUOTA
 ) -> StreamingQuery:
-    """Keep each UTC day's requests and outcomes current. The state is one row per day."""
+    """Keep each UTC day's requests and outcomes current.
+
+    Tasks count their own answers first, so the shuffle and the state hold one row per day.
+    """
     table = VersionedTable(spark, target)
     outcomes = [
         F.count_if(F.col("outcome") == outcome).alias(name)
@@ -74,4 +78,6 @@ def track_quota(
         .agg(F.count("*").alias("requests"), *outcomes)
         .withColumn("over_quota", F.col("requests") > quota)
     )
-    return stream.start(days, lambda counts, _: table.replace(counts), mode="complete")
+    # A stream keeps one state store per shuffle partition, fixed when it first starts.
+    with temporary_setting(spark, "spark.sql.shuffle.partitions", "2"):
+        return stream.start(days, lambda counts, _: table.replace(counts), mode="complete")

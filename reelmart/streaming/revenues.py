@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from reelmart.functions.aggregates import total
-from reelmart.functions.dates import month_number, parse_day
+from reelmart.functions.dates import parse_day
 from reelmart.jobs.bronze import land_lines
 from reelmart.operators.dedup import precedence
-from reelmart.operators.merge import merge
+from reelmart.operators.merge import merge, stored_month
 from reelmart.schemas import QUARANTINE, REVENUE_KEY, REVENUE_LOADS, STAMP
 from reelmart.sources.feed import scan_lines
 from reelmart.sources.loads import LoadTable
@@ -81,7 +81,7 @@ def track_daily_revenue(
             .withColumn("date", parse_day("date"))
         )
         if totals.current().number:
-            days = days.unionByName(totals.read().where(~month_number("date").isin(list(months))))
+            days = days.unionByName(totals.read().where(~stored_month("date").isin(list(months))))
         totals.replace(days.hint("rebalance"))
 
     loads = stream.parquet(spark, REVENUE_LOADS).where(parse_day("date").isNotNull())

@@ -1,9 +1,10 @@
 import os
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
 
-from reelmart.session import build_session
+from reelmart.session import build_session, temporary_setting
 from tests import exports
 
 
@@ -28,19 +29,13 @@ def spark(tmp_path_factory):
 @pytest.fixture
 def configure(spark):
     """Change session settings for the length of one test."""
-    originals = {}
-
-    def change(settings):
-        for name, value in settings.items():
-            originals.setdefault(name, spark.conf.get(name, None))
-            spark.conf.set(name, value)
-
-    yield change
-    for name, value in originals.items():
-        if value is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, value)
+    with ExitStack() as changes:
+
+        def change(settings):
+            for name, value in settings.items():
+                changes.enter_context(temporary_setting(spark, name, value))
+
+        yield change
 
 
 @pytest.fixture

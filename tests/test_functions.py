@@ -82,7 +82,7 @@ def test_search_is_literal_and_ignores_case(check):
 
 
 def test_folding_touches_only_ascii(check):
-    check(fold_name("x"), {"The É-Team: 2!": "theÉteam2", "?!": "", "Мост_": "Мост"})
+    check(fold_name("x"), {"The É-Team: 2!": "theÉteam2", "?!\0\n": "", "Мост_": "Мост"})
 
 
 def test_display_texts_send_halves_to_the_even_digit_and_keep_the_sign(check):

@@ -2,7 +2,10 @@
 
 import random
 from pathlib import Path
+from unittest.mock import Mock
+from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
 
@@ -67,16 +70,34 @@ def test_only_touched_months_are_rewritten_even_when_the_table_widens(table):
     assert [Path(folder).name for folder in table.superseded()] == ["_part=202402"]
 
 
+def rows_per_file(table):
+    return [pq.read_metadata(urlparse(file).path).num_rows for file in table.read().inputFiles()]
+
+
 def test_a_large_month_is_shared_among_tasks(table, monkeypatch, spread_out):
     monkeypatch.setattr(merging, "INCOMING_ROWS_PER_TASK", 20)
     rows = [(JANUARY, str(n), n, 1) for n in range(200)] + [(FEBRUARY, t, 0, 1) for t in "abc"]
     upsert(table, rows)
+    assert max(rows_per_file(table)) < 40
     assert upsert(table, rows[100:]) == (0, 103, 203)
     assert len(table.read([202401]).inputFiles()) > 2
     assert len(table.read([202402]).inputFiles()) == 1
     assert_rows(table.read(), rows)
 
 
+@pytest.mark.parametrize(("copies", "shuffled"), [(2, 2_002), (1_000, 2_001)])
+def test_only_a_dominant_key_is_reduced_before_the_shuffle(table, monkeypatch, copies, shuffled):
+    monkeypatch.setattr(merging, "INCOMING_ROWS_PER_TASK", 500)
+    monkeypatch.setattr(merging, "_SMALLEST_TASK", 1)
+    deal = Mock(wraps=merging._deal_to_tasks)
+    monkeypatch.setattr(merging, "_deal_to_tasks", deal)
+    others = [(JANUARY, str(n), n, 1) for n in range(2_000)]
+    repeated = [(JANUARY, "placeholder", n, 1) for n in range(copies)]
+    assert upsert(table, others + repeated) == (2_001, 0, 2_001)
+    assert deal.call_args.args[0].count() == shuffled
+    assert_rows(table.read(), [*others, repeated[-1]])
+
+
 def test_a_stop_before_the_commit_loses_nothing(table, monkeypatch):
     def stop(*_):
         raise InterruptedError

@@ -43,6 +43,13 @@ def test_an_unknown_format_is_rejected_whether_or_not_the_target_exists(spark, t
         FileTable(spark, tmp_path / folder, "xlsx", TEXTS)
 
 
+def test_a_partition_column_keeps_its_declared_type_and_place(spark, tmp_path):
+    table = FileTable(spark, tmp_path, "parquet", TEXTS, partition_by=["a"])
+    table.append(spark.createDataFrame([("007", "x", 1)], TEXTS))
+    assert (tmp_path / "a=007").is_dir()
+    assert_rows(table.read(), [("007", "x", 1)])
+
+
 def test_an_undeclared_column_is_not_dropped_silently(spark, tmp_path):
     with pytest.raises(ValueError, match="not in the table's schema"):
         FileTable(spark, tmp_path, "csv", TEXTS).append(spark.range(1))

@@ -147,6 +147,18 @@ def test_later_deliveries_are_merged_alone_and_backdated_ones_are_not_lost(wareh
     assert_rows(latest.select("id"), [("r7",), ("r8",), ("r0",)])
 
 
+def test_a_backfill_reads_each_load_once_and_a_rebuild_may_change_the_key(warehouse):
+    def merged(**values):
+        counts = warehouse.with_settings("silver_revenues", **values).run("silver_revenues")
+        return [counts["silver_revenues"][name] for name in ("watermark", "inserted", "updated")]
+
+    warehouse.run("bronze_revenues")
+    assert merged(up_to=150) == [100, 4, 0]
+    assert merged() == [200, 1, 1]
+    assert merged(mode="replace", keys=["id"], monthly_by=None) == [200, 6, 0]
+    assert warehouse.read("silver_revenues").count() == 6
+
+
 def test_a_failed_job_stops_its_dependants_only(warehouse):
     broken = warehouse.with_settings("bronze_metadata", service={"recorded": "nowhere"})
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
@@ -182,6 +194,8 @@ def test_stored_answers_are_landed_after_a_stop_without_asking_again(warehouse,
 
     next_day = warehouse.with_settings("bronze_metadata", batch_time=86_700)
     assert next_day.run("bronze_metadata") == {"bronze_metadata": {"asked": 2, "landed": 1}}
+    thrifty = warehouse.with_settings("bronze_metadata", batch_time=173_100, ask_again=False)
+    assert thrifty.run("bronze_metadata") == {"bronze_metadata": {"asked": 0, "landed": 0}}
 
 
 def test_without_a_service_key_the_refresh_succeeds_unenriched(warehouse, monkeypatch):
