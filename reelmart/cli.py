@@ -18,7 +18,7 @@ from reelmart.schemas import METADATA_LOADS
 from reelmart.session import build_session
 from reelmart.sources.loads import LoadTable
 from reelmart.sources.run_log import job_states
-from reelmart.sources.versioned import VersionedTable
+from reelmart.sources.versioned import superseded
 from reelmart.streaming import lookups, revenues
 from reelmart.streaming.file_stream import FileStream
 
@@ -65,12 +65,10 @@ def _table(options: Namespace) -> None:
 
 
 def _superseded(options: Namespace) -> None:
-    """List the folders that no current table uses any more."""
-    warehouse = _warehouse(options)
-    for table in map(warehouse.table, warehouse.jobs):
-        if isinstance(table, VersionedTable):
-            for folder in table.superseded():
-                print(folder)
+    """List the folders that stored tables or dashboards no longer use."""
+    for table in options.tables:
+        for folder in superseded(build_session(), table):
+            print(folder)
 
 
 def _dashboard(options: Namespace) -> None:
@@ -126,7 +124,7 @@ def _parser() -> ArgumentParser:
     command(_status, warehouse, result)
     command(_reconcile, warehouse, result)
     command(_table, warehouse, result).add_argument("job")
-    command(_superseded, warehouse)
+    command(_superseded).add_argument("tables", nargs="+", metavar="TABLE")
 
     dashboard = command(_dashboard, warehouse)
     dashboard.add_argument("--target", help="where to store the reports; ROOT/dashboard by default")

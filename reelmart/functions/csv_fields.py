@@ -5,6 +5,7 @@ line into a plausible record. These expressions accept a line only if it is well
 """
 
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -34,7 +35,8 @@ def split_fields(line: ColumnOrName, delimiter: str = ",") -> Column:
     return F.when(line.contains('"'), quoted).otherwise(F.split(line, separator))
 
 
-def field_value(field: Column) -> Column:
-    """The text of a field without its quoting; null if it is empty. Nothing is trimmed."""
+def field_value(field: Column, null_tokens: Sequence[str] = ()) -> Column:
+    """The text of a field without its quoting, untrimmed; null if it is empty or a null token."""
+    nulls = [form for token in ("", *null_tokens) for form in (token, f'"{token}"')]
     inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)
+    return F.when(field.isin(nulls), None).when(field.startswith('"'), inner).otherwise(field)

@@ -12,8 +12,15 @@ from reelmart.enrichment.backlog import look_up, new_titles
 from reelmart.functions.dates import SECONDS_PER_DAY
 from reelmart.functions.payloads import FOUND, NOT_FOUND
 from reelmart.jobs.settings import JobSettings
-from reelmart.schemas import LOOKUP_ANSWERS, LOOKUP_RESPONSES, QUARANTINE, REVENUE_LOADS, STAMP
-from reelmart.sources.feed import read_lines, sort_out
+from reelmart.schemas import (
+    LOOKUP_ANSWERS,
+    LOOKUP_HITS,
+    LOOKUP_RESPONSES,
+    QUARANTINE,
+    REVENUE_LOADS,
+    STAMP,
+)
+from reelmart.sources.feed import FeedFormat
 from reelmart.sources.loads import LoadTable, with_stamp
 from reelmart.sources.lookup import HttpLookup, LookupService, RecordedLookup
 
@@ -23,11 +30,9 @@ LOOKUP = "lookup"
 
 def land_lines(
     lines: DataFrame,
+    feed: FeedFormat,
     bronze: LoadTable,
     quarantine: LoadTable,
-    *,
-    delimiter: str = ",",
-    validate: bool = False,
     source: str = FEED,
     batch_id: int | None = None,
 ) -> dict[str, int]:
@@ -35,7 +40,7 @@ def land_lines(
 
     The quarantine goes first, so that whatever has reached bronze is completely dealt with.
     """
-    records, rejects = sort_out(lines, delimiter, validate)
+    records, rejects = feed.sort_out(lines)
     quarantined = quarantine.append_once(rejects, source, batch_id)
     landed = bronze.append_once(records, source, batch_id)
     return {"checked": landed + quarantined, "landed": landed, "quarantined": quarantined}
@@ -45,11 +50,10 @@ def land_feed(spark: SparkSession, job: JobSettings) -> dict[str, int]:
     """Land each CSV delivery that bronze does not have yet as one load."""
     bronze = LoadTable(spark, job.path("target"), job.schema)
     quarantine = LoadTable(spark, job.path("quarantine"), QUARANTINE)
-    lines = read_lines(spark, job.path("source"), job["encoding"])
+    feed = FeedFormat(job["delimiter"], job["encoding"], job["null_tokens"], job["validate"])
+    lines = feed.read_lines(spark, job.path("source"))
     pending = lines.where(~F.col("batch_time").isin(bronze.stamps_from(FEED)))
-    return land_lines(
-        pending, bronze, quarantine, delimiter=job["delimiter"], validate=job["validate"]
-    )
+    return land_lines(pending, feed, bronze, quarantine)
 
 
 def land_lookups(spark: SparkSession, job: JobSettings) -> dict[str, int]:
@@ -62,23 +66,26 @@ def land_lookups(spark: SparkSession, job: JobSettings) -> dict[str, int]:
     stamp = job.get("batch_time", int(time.time()) // SECONDS_PER_DAY * SECONDS_PER_DAY)
     bronze = LoadTable(spark, job.path("target"), job.schema)
     answers = LoadTable(spark, job.path("answers"), LOOKUP_ANSWERS)
+    bronze.prepare()
+    answers.prepare()
 
-    def land_hits() -> int:
-        unlanded = set(answers.stamps_from(LOOKUP)).difference(bronze.stamps_from(LOOKUP))
-        if not unlanded:
-            return 0
-        found = answers.read().where(F.col(STAMP).isin(unlanded) & (F.col("outcome") == FOUND))
-        return bronze.append(hits(found).select(*job.schema.names), LOOKUP)
-
-    asked, landed = 0, land_hits()
+    asked, landed = 0, _land_hits(answers, bronze)
     if stamp not in answers.stamps_from(LOOKUP):
         titles = _pending_titles(spark, job, answers)
         fetched = look_up(titles, _service(spark, job), job["stop_at_refusal"])
         asked = answers.append(with_stamp(fetched, stamp), LOOKUP)
-        landed += land_hits()
+        landed += _land_hits(answers, bronze)
     return {"asked": asked, "landed": landed}
 
 
+def _land_hits(answers: LoadTable, bronze: LoadTable) -> int:
+    unlanded = set(answers.stamps_from(LOOKUP)).difference(bronze.stamps_from(LOOKUP))
+    if not unlanded:
+        return 0
+    found = answers.read().where(F.col(STAMP).isin(unlanded) & (F.col("outcome") == FOUND))
+    return bronze.append(hits(found).select(*LOOKUP_HITS.names), LOOKUP)
+
+
 def _pending_titles(spark: SparkSession, job: JobSettings, answers: LoadTable) -> DataFrame:
     """The titles in the job's source that neither its target nor an ``also_known`` table has.
 
@@ -87,7 +94,7 @@ def _pending_titles(spark: SparkSession, job: JobSettings, answers: LoadTable) -
     """
     revenues = LoadTable(spark, job.path("source"), REVENUE_LOADS).read()
     paths = map(job.resolve, [job["target"], *job.get("also_known", [])])
-    known = [LoadTable(spark, path, job.schema).read().select("title") for path in paths]
+    known = [LoadTable(spark, path, job.schema).read_or_empty().select("title") for path in paths]
     if not job["ask_again"]:
         settled = answers.read().where(F.col("outcome").isin(FOUND, NOT_FOUND))
         known.append(settled.select("requested_title"))

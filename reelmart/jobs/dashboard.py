@@ -64,13 +64,14 @@ class Dashboard:
         reports = {report.__name__: report(grains[grain]) for report, grain, _, _ in _CHARTS}
         reports["kpi_summary"] = movies.kpi_texts(movies.kpi_summary(grains["movies"]))
         folder = f"refresh-{uuid.uuid4().hex}"
+        parts = {name: f"{folder}/{name}" for name in reports}
         map_concurrently(
             self.spark,
-            lambda name: reports[name].write.parquet(f"{self._root}/{folder}/{name}"),
+            lambda name: reports[name].write.parquet(f"{self._root}/{parts[name]}"),
             reports,
         )
         schemas = {name: report.schema.jsonValue() for name, report in reports.items()}
-        entry = {"folder": folder, "selection": repr(selection), "reports": schemas}
+        entry = {"parts": parts, "schemas": schemas, "selection": repr(selection)}
         self._journal.add(number, entry)
 
     def reports(self) -> dict[str, DataFrame]:
@@ -78,10 +79,10 @@ class Dashboard:
         number, entry = self._journal.latest()
         if not number:
             raise FileNotFoundError(f"no dashboard at {self._root}")
-        folder = self._root / entry["folder"]
+        schemas = {name: StructType.fromJson(schema) for name, schema in entry["schemas"].items()}
         return {
-            name: self.spark.read.schema(StructType.fromJson(schema)).parquet(f"{folder}/{name}")
-            for name, schema in entry["reports"].items()
+            name: self.spark.read.schema(schemas[name]).parquet(f"{self._root}/{folder}")
+            for name, folder in entry["parts"].items()
         }
 
     def points(self) -> DataFrame:

@@ -7,7 +7,7 @@ from reelmart.jobs.settings import JobSettings
 from reelmart.operators.merge import merge
 from reelmart.schemas import STAMP
 from reelmart.sources.loads import LoadTable
-from reelmart.sources.run_log import Progress, RunLog
+from reelmart.sources.run_log import RunLog
 from reelmart.sources.versioned import VersionedTable
 
 
@@ -27,13 +27,13 @@ def merge_loads(
     stored = silver.current()
     afresh = afresh or not stored.number
 
-    logged = RunLog(spark, job.run_log).progress(job.job_id)
-    done = Progress() if afresh else logged
+    done = RunLog(spark, job.run_log).progress(job.job_id)
     landing, stamps = bronze.landed_since(done.landing)
-    loads = bronze.read(after=min([done.watermark, *(stamp - 1 for stamp in stamps)]))
+    cursor = min([done.watermark, *(stamp - 1 for stamp in stamps)])
+    loads = bronze.read(after=None if afresh else cursor)
     if job.get("up_to") is not None:
         # The watermark never moves back, so no run may stop short of it.
-        loads = loads.where(F.col(STAMP) <= max(job["up_to"], logged.watermark))
+        loads = loads.where(F.col(STAMP) <= max(job["up_to"], done.watermark))
 
     watermark = loads.agg(F.max(STAMP)).first()[0]
     if watermark is None and not afresh:

@@ -1,32 +1,16 @@
 """Newest-wins upsert into a stored table."""
 
-import json
-import math
-from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from reelmart.functions import ColumnOrName
-from reelmart.functions.dates import parse_day
 from reelmart.operators.dedup import one_per_key
+from reelmart.operators.months import BYTES_PER_TASK, deal_to_tasks, measure, with_month
 from reelmart.schemas import widen
 from reelmart.sources.versioned import PART, Version, VersionedTable
 
-# A full task's worth of data. A small merge uses smaller tasks, down to the given fraction of that.
-STORED_BYTES_PER_TASK = 64 * 2**20
-INCOMING_ROWS_PER_TASK = 2_000_000
-_SMALLEST_TASK = 0.005
-
-# Dates outside these years are stored with the undated rows, which bounds the number of months.
-_YEARS = (1900, 2099)
-
-# A batch is measured in this many hash buckets per month.
-_BUCKETS = 32
-
 
 @dataclass(frozen=True)
 class MergeResult:
@@ -75,15 +59,15 @@ def merge(
 
     sizes, placement = None, []
     if monthly_by:
-        sizes, is_skewed = _measure(_with_month(batch, keys, monthly_by))
+        sizes, is_skewed = measure(with_month(batch, keys, monthly_by))
         if is_skewed:
             batch = one_per_key(batch, keys, [name for name in ranked if name in batch.columns])
     stored = table.read_version(base, sizes).withColumn("_incoming", F.lit(False))
     rows = batch.withColumn("_incoming", F.lit(True)).unionByName(stored, allowMissingColumns=True)
     if monthly_by:
         for month in sizes:
-            sizes[month] += table.size(base, [month]) / STORED_BYTES_PER_TASK
-        rows = _deal_to_tasks(_with_month(rows, keys, monthly_by), sizes)
+            sizes[month] += table.size(base, [month]) / BYTES_PER_TASK
+        rows = deal_to_tasks(with_month(rows, keys, monthly_by), sizes)
         placement = ["_hash", "_task", PART]
 
     changes = Observation()
@@ -103,65 +87,3 @@ def merge(
     total = base.rows + counts["new"]
     table.commit(Version(base.number + 1, schema, base.parts | staged.parts, total, layout))
     return MergeResult(counts["new"], counts["all"] - counts["new"], total, tuple(sizes or ()))
-
-
-def stored_month(day: ColumnOrName) -> Column:
-    """The part of a monthly table that holds a date: yyyyMM, or 0 for the undated rows."""
-    return F.when(F.year(day).between(*_YEARS), F.year(day) * 100 + F.month(day)).otherwise(0)
-
-
-def _with_month(rows: DataFrame, keys: Sequence[str], date_text: str) -> DataFrame:
-    """Add the month, and a hash that scatters its rows over tasks.
-
-    The hash leaves a valid date out. A title's days then end up side by side in one file, where
-    they compress well and later totals per title shrink before their shuffle.
-    """
-    others = [name for name in keys if name != date_text]
-    return (
-        rows.withColumn("_day", parse_day(date_text))
-        .withColumn(PART, stored_month("_day"))
-        .withColumn("_hash", F.xxhash64(*others, F.when(F.col(PART) == 0, F.col(date_text))))
-    )
-
-
-def _task_count(rows: DataFrame, size: float) -> int:
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return max(1, math.ceil(size), min(cores, math.ceil(size / _SMALLEST_TASK)))
-
-
-def _measure(batch: DataFrame) -> tuple[dict[int, float], bool]:
-    """Each month's size in tasks, and whether the copies of one key could overload a task.
-
-    Keys spread evenly over hash buckets, so a bucket far above its month's mean holds such a key.
-    """
-    buckets = defaultdict(list)
-    for month, _, count in batch.groupBy(PART, F.pmod("_hash", _BUCKETS)).count().collect():
-        buckets[month].append(count / INCOMING_ROWS_PER_TASK)
-    sizes = {month: sum(buckets[month]) for month in sorted(buckets)}
-    excess = max((max(month) - sum(month) / _BUCKETS for month in buckets.values()), default=0)
-    size = sum(sizes.values())
-    return sizes, excess > max(_SMALLEST_TASK, size / _task_count(batch, size) / 2)
-
-
-def _deal_to_tasks(rows: DataFrame, sizes: Mapping[int, float]) -> DataFrame:
-    """Lay the months end to end and cut them into equal tasks, given in the column ``_task``.
-
-    A large month gets many tasks and small ones share one. This is range partitioning without its
-    sampling pass over the data, since the sizes are known.
-    """
-    size = sum(sizes.values())
-    tasks = _task_count(rows, size)
-    starts = accumulate(sizes.values(), initial=0)
-    spans = [
-        {"month": month, "span": [start * tasks / size, length * tasks / size]}
-        for (month, length), start in zip(sizes.items(), starts)
-    ]
-    span_by_month = F.map_from_entries(
-        F.from_json(F.lit(json.dumps(spans)), "array<struct<month: int, span: array<double>>>")
-    )
-    place = F.col("_span")[0] + F.col("_span")[1] * F.pmod("_hash", 2**30) / 2**30
-    return (
-        rows.withColumn("_span", span_by_month[F.col(PART)])
-        .withColumn("_task", F.least(place.cast("int"), F.lit(tasks - 1)))
-        .repartitionById(tasks, "_task")
-    )

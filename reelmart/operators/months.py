@@ -1,0 +1,95 @@
+"""Dealing the rows of a table that is stored by month to the tasks that write its files.
+
+Hashing by key would scatter every month over every task and leave a mass of small files. Hashing
+by month would put a whole month into one task. Sizes here are measured in full tasks.
+"""
+
+import json
+import math
+from collections.abc import Mapping, Sequence
+from itertools import accumulate
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from reelmart.functions import ColumnOrName
+from reelmart.functions.dates import parse_day
+from reelmart.sources.versioned import PART
+
+# What a full task handles, in rows or in stored Parquet.
+ROWS_PER_TASK = 2_000_000
+BYTES_PER_TASK = 64 * 2**20
+
+# Little data is spread over the cores in smaller tasks, down to this fraction of a full one.
+SMALLEST_TASK = 0.005
+
+# Dates outside these years are stored with the undated rows, which bounds the number of months.
+_YEARS = (1900, 2099)
+
+_BUCKETS_PER_MONTH = 512
+
+
+def stored_month(day: ColumnOrName) -> Column:
+    """The part of a monthly table that holds a date: yyyyMM, or 0 for the undated rows."""
+    return F.when(F.year(day).between(*_YEARS), F.year(day) * 100 + F.month(day)).otherwise(0)
+
+
+def with_month(rows: DataFrame, keys: Sequence[str], date_text: str) -> DataFrame:
+    """Add each row's month, and a ``_hash`` of its key that scatters the month over tasks.
+
+    The hash leaves a valid date out. A title's days then end up side by side in one file, where
+    they compress well and later totals per title shrink before their shuffle.
+    """
+    others = [name for name in keys if name != date_text]
+    return (
+        rows.withColumn("_day", parse_day(date_text))
+        .withColumn(PART, stored_month("_day"))
+        .withColumn("_hash", F.xxhash64(*others, F.when(F.col(PART) == 0, F.col(date_text))))
+    )
+
+
+def measure(rows: DataFrame) -> tuple[dict[int, float], bool]:
+    """Each month's size, and whether the copies of one key could overload a task.
+
+    Keys spread evenly over hash buckets, so a bucket far above its month's mean holds such a key.
+    """
+    size = F.col("count") / ROWS_PER_TASK
+    months = (
+        rows.groupBy(PART, F.pmod("_hash", _BUCKETS_PER_MONTH))
+        .count()
+        .groupBy(PART)
+        .agg(F.sum(size).alias("size"), F.max(size).alias("largest_bucket"))
+        .collect()
+    )
+    total = sum(month.size for month in months)
+    tolerated = max(SMALLEST_TASK, total / _task_count(rows, total) / 2)
+    excess = (month.largest_bucket - month.size / _BUCKETS_PER_MONTH for month in months)
+    return {month[PART]: month.size for month in sorted(months)}, max(excess, default=0) > tolerated
+
+
+def deal_to_tasks(rows: DataFrame, sizes: Mapping[int, float]) -> DataFrame:
+    """Lay the months end to end and cut them into equal tasks, given in the column ``_task``.
+
+    A large month gets many tasks and small ones share one. This is range partitioning without its
+    sampling pass over the data, since the sizes are known.
+    """
+    total = sum(sizes.values())
+    tasks = _task_count(rows, total)
+    starts = accumulate(sizes.values(), initial=0)
+    spans = [
+        {"month": month, "span": {"start": start * tasks / total, "length": size * tasks / total}}
+        for (month, size), start in zip(sizes.items(), starts)
+    ]
+    layout = "array<struct<month: int, span: struct<start: double, length: double>>>"
+    span_by_month = F.map_from_entries(F.from_json(F.lit(json.dumps(spans)), layout))
+    place = F.col("_span.start") + F.col("_span.length") * F.pmod("_hash", 2**30) / 2**30
+    return (
+        rows.withColumn("_span", span_by_month[F.col(PART)])
+        .withColumn("_task", F.least(place.cast("int"), F.lit(tasks - 1)))
+        .repartitionById(tasks, "_task")
+    )
+
+
+def _task_count(rows: DataFrame, size: float) -> int:
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return max(1, math.ceil(size), min(cores, math.ceil(size / SMALLEST_TASK)))

@@ -12,7 +12,7 @@ from reelmart.sources.lookup import LookupService
 def new_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The revenue titles without stored metadata. A missing metadata table counts as empty."""
     export = Export(spark, data_dir)
-    stored = LoadTable(spark, export.path("metadata_loads"), METADATA_LOADS).read()
+    stored = LoadTable(spark, export.path("metadata_loads"), METADATA_LOADS).read_or_empty()
     return backlog.new_titles(export.table("revenue_loads"), stored)
 
 

@@ -12,7 +12,7 @@ from reelmart.plans.export import JANUARY_1_2025, Export
 from reelmart.schemas import QUARANTINE, REVENUE_KEY, REVENUE_LOADS, STAMP
 from reelmart.session import scratch_path
 from reelmart.sources import run_log
-from reelmart.sources.feed import data_lines
+from reelmart.sources.feed import FeedFormat, data_lines
 from reelmart.sources.files import FileTable
 from reelmart.sources.loads import LoadTable
 from reelmart.sources.versioned import VersionedTable
@@ -93,7 +93,7 @@ def validate_revenue_feed(spark: SparkSession, data_dir: str, root: str | None =
     bronze = LoadTable(spark, f"{root}/revenues", REVENUE_LOADS)
     quarantine = LoadTable(spark, f"{root}/quarantine", QUARANTINE)
     lines = data_lines(Export(spark, data_dir).table("revenue_feed"))
-    counts = land_lines(lines, bronze, quarantine, validate=True)
+    counts = land_lines(lines, FeedFormat(validate=True), bronze, quarantine)
     logger.info("validated the feed: %s", counts)
     return quarantine.read().select("file_name", "line_no", "line", "reasons")
 

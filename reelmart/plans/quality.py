@@ -11,7 +11,7 @@ from reelmart.plans.export import OCTOBER_1_2025, Export
 from reelmart.quality import gold, loads, profile
 from reelmart.reports import distributors
 from reelmart.schemas import FEED_RECORD, METADATA_KEY, REVENUE_KEY, STAMP
-from reelmart.sources.feed import data_lines, text_records
+from reelmart.sources.feed import FeedFormat, data_lines
 from reelmart.star import FACT_COLUMNS, build_facts
 
 _BUSINESS_KEYS = {
@@ -22,7 +22,7 @@ _BUSINESS_KEYS = {
 
 
 def _feed_records(export: Export) -> DataFrame:
-    return text_records(data_lines(export.table("revenue_feed")))
+    return FeedFormat().text_records(data_lines(export.table("revenue_feed")))
 
 
 def _with_movie_key(rows: DataFrame) -> DataFrame:

@@ -75,6 +75,7 @@ def lookup_to_dim_movies(spark: SparkSession, data_dir: str, root: str | None =
     warehouse = export.warehouse(root)
     bronze = warehouse.table("bronze_metadata")
     bronze.append_once(export.table("metadata_loads").hint("rebalance", STAMP), source="export")
+    warehouse = warehouse.with_settings("bronze_metadata", also_known=[])
     warehouse = warehouse.with_settings("silver_metadata", source=bronze.path)
     warehouse.run("silver_metadata")
     warehouse.run("silver_revenues", "bronze_metadata", "silver_metadata", "dim_movies")

@@ -9,6 +9,7 @@ from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -61,6 +62,11 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty table. The limit tells the optimizer so, and no task is spent on it."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)
@@ -69,8 +75,10 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` cached for the length of a ``with`` block."""
-    rows.persist()
+    """Keep ``rows`` cached for the length of a ``with`` block, in partitions sized to the data."""
+    adaptive = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+    with temporary_setting(rows.sparkSession, adaptive, "true"):
+        rows.persist()
     try:
         yield rows
     finally:

@@ -4,6 +4,9 @@ A delivery is a folder ``batch_time=<epoch seconds>`` of CSV files. A feed witho
 works too: each file is then a delivery, stamped with the time at which it was last modified.
 """
 
+from collections.abc import Sequence
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -23,25 +26,7 @@ MALFORMED = "malformed"
 # that no line can hold, it hands over each line whole, so a broken one cannot swallow the next.
 _WHOLE_LINES = {"header": True, "lineSep": "\n", "sep": "\n", "quote": "", "escape": ""}
 
-
-def scan_lines(
-    reader: DataFrameReader | DataStreamReader, path: str, encoding: str, in_folders: bool
-) -> DataFrame:
-    """The ``file_name``, ``batch_time`` and ``line`` of every non-blank line below a header."""
-    schema = "line string, batch_time bigint" if in_folders else "line string"
-    modified = F.unix_seconds("_metadata.file_modification_time").alias("batch_time")
-    files = reader.schema(schema).options(encoding=encoding, **_WHOLE_LINES).csv(path)
-    return files.select(
-        "_metadata.file_name",
-        "batch_time" if in_folders else modified,
-        F.rtrim("line", F.lit("\r")).alias("line"),
-    )
-
-
-def read_lines(spark: SparkSession, path: str, encoding: str = "UTF-8") -> DataFrame:
-    """The data lines of all deliveries. A filter on ``batch_time`` skips whole files."""
-    in_folders = any(name.startswith("batch_time=") for name in StoragePath(spark, path).names())
-    return scan_lines(spark.read, path, encoding, in_folders)
+_NUMBERS = [field.name for field in FEED_RECORD if field.dataType == LongType()]
 
 
 def data_lines(numbered_lines: DataFrame) -> DataFrame:
@@ -49,49 +34,81 @@ def data_lines(numbered_lines: DataFrame) -> DataFrame:
     return numbered_lines.where((F.col("line_no") > 1) & (F.col("line") != ""))
 
 
-def _with_fields(lines: DataFrame, fields: Column) -> DataFrame:
-    values = {
-        name: field_value(F.get("_fields", index)) for index, name in enumerate(FEED_RECORD.names)
-    }
-    return lines.withColumn("_fields", fields).withColumns(values)
+@dataclass(frozen=True)
+class FeedFormat:
+    """How the feed's files are written, and how strictly their lines are checked.
 
+    A line that is not six well-formed fields is always rejected. With ``validate``, so is a record
+    that lacks an id, a valid date or a title. A field is null if it is empty or one of the
+    ``null_tokens``, and so is an unreadable number.
+    """
 
-def text_records(lines: DataFrame, delimiter: str = ",") -> DataFrame:
-    """The well-formed lines, each with its six fields as text."""
-    well_formed = lines.where(has_fields("line", len(FEED_RECORD), delimiter))
-    return _with_fields(well_formed, split_fields("line", delimiter)).drop("_fields")
+    delimiter: str = ","
+    encoding: str = "UTF-8"
+    null_tokens: Sequence[str] = ()
+    validate: bool = False
+
+    def read_lines(self, spark: SparkSession, path: str) -> DataFrame:
+        """The ``file_name``, ``batch_time`` and ``line`` of every non-blank line below a header.
+
+        A filter on ``batch_time`` skips whole files.
+        """
+        names = StoragePath(spark, path).names()
+        return self._lines(spark.read, path, any(name.startswith("batch_time=") for name in names))
+
+    def stream_lines(self, reader: DataStreamReader, path: str) -> DataFrame:
+        """The same for files that arrive in delivery folders."""
+        return self._lines(reader, path, in_folders=True)
+
+    def text_records(self, lines: DataFrame) -> DataFrame:
+        """The well-formed lines, each with its six fields as text."""
+        well_formed = lines.where(self._is_well_formed())
+        return self._with_fields(well_formed, split_fields("line", self.delimiter)).drop("_fields")
+
+    def sort_out(self, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Split lines into stamped bronze rows and stamped rejects with their ``reasons``."""
+        if self.validate:
+            checked = self._with_reasons(lines)
+            records, rejects = checked.where("reasons = ''"), checked.where("reasons <> ''")
+        else:
+            records = self.text_records(lines)
+            rejects = lines.where(~self._is_well_formed()).withColumn("reasons", F.lit(MALFORMED))
+        typed = records.withColumns({name: parse_integer(name) for name in _NUMBERS})
+        stamp = F.col("batch_time")
+        return (
+            with_stamp(typed, stamp).select(*REVENUE_LOADS.names),
+            with_stamp(rejects.select(*lines.columns, "reasons"), stamp).drop("batch_time"),
+        )
 
+    def _lines(
+        self, reader: DataFrameReader | DataStreamReader, path: str, in_folders: bool
+    ) -> DataFrame:
+        schema = "line string, batch_time bigint" if in_folders else "line string"
+        modified = F.unix_seconds("_metadata.file_modification_time").alias("batch_time")
+        files = reader.schema(schema).options(encoding=self.encoding, **_WHOLE_LINES).csv(path)
+        return files.select(
+            "_metadata.file_name",
+            "batch_time" if in_folders else modified,
+            F.rtrim("line", F.lit("\r")).alias("line"),
+        )
 
-def sort_out(
-    lines: DataFrame, delimiter: str = ",", validate: bool = False
-) -> tuple[DataFrame, DataFrame]:
-    """Split lines into stamped bronze rows and stamped rejects, which carry their ``reasons``.
+    def _is_well_formed(self) -> Column:
+        return has_fields("line", len(FEED_RECORD), self.delimiter)
 
-    A line that is not six well-formed fields is always rejected. With ``validate``, so is a record
-    that lacks an id, a valid date or a title. An unreadable number only becomes null.
-    """
-    well_formed = has_fields("line", len(FEED_RECORD), delimiter)
-    if validate:
+    def _with_fields(self, lines: DataFrame, fields: Column) -> DataFrame:
+        values = {
+            name: field_value(F.get("_fields", index), null_tokens=self.null_tokens)
+            for index, name in enumerate(FEED_RECORD.names)
+        }
+        return lines.withColumn("_fields", fields).withColumns(values)
+
+    def _with_reasons(self, lines: DataFrame) -> DataFrame:
+        fields = F.when(self._is_well_formed(), split_fields("line", self.delimiter))
         faults = F.concat_ws(
             ",",
             F.when(F.isnull("id"), "missing_id"),
             F.when(F.isnull("date"), "missing_date").when(parse_day("date").isNull(), "bad_date"),
             F.when(F.isnull("title"), "missing_title"),
         )
-        checked = _with_fields(lines, F.when(well_formed, split_fields("line", delimiter)))
         reasons = F.when(F.isnull("_fields"), MALFORMED).otherwise(faults)
-        checked = computed_once(checked, "reasons", reasons)
-        records, rejects = checked.where("reasons = ''"), checked.where("reasons <> ''")
-    else:
-        records = text_records(lines, delimiter)
-        rejects = lines.where(~well_formed).withColumn("reasons", F.lit(MALFORMED))
-    numbers = {
-        field.name: parse_integer(field.name)
-        for field in FEED_RECORD
-        if field.dataType == LongType()
-    }
-    stamp = F.col("batch_time")
-    return (
-        with_stamp(records.withColumns(numbers), stamp).select(*REVENUE_LOADS.names),
-        with_stamp(rejects.select(*lines.columns, "reasons"), stamp).drop("batch_time"),
-    )
+        return computed_once(self._with_fields(lines, fields), "reasons", reasons)

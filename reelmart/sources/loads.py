@@ -1,6 +1,7 @@
 """Append-only Parquet tables of stamped loads: the bronze layer."""
 
 import uuid
+from collections.abc import Iterator
 from itertools import takewhile
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from reelmart.functions.dates import utc_day
 from reelmart.schemas import STAMP, STAMP_DATE, widen
+from reelmart.session import no_rows
 from reelmart.sources.journal import Journal, write_counted
 from reelmart.sources.paths import StoragePath
 
@@ -41,27 +43,38 @@ class LoadTable:
         return widen(self._declared, added)
 
     def read(self, after: int | None = None) -> DataFrame:
-        """All loads, or those stamped after a cursor; the files of the others stay unopened.
-
-        A table that does not exist yet is empty.
-        """
-        schema = self.schema()
+        """All loads, or those stamped after a cursor; the files of the others stay unopened."""
         if not self._root.exists():
-            return self.spark.createDataFrame([], schema).limit(0)
+            raise FileNotFoundError(f"no table at {self.path}")
+        schema = self.schema()
         rows = self.spark.read.schema(schema).parquet(self.path).select(*schema.names)
         return rows if after is None else rows.where(F.col(STAMP) > after)
 
+    def read_or_empty(self) -> DataFrame:
+        """All loads, or no rows if the table does not exist yet."""
+        return self.read() if self._root.exists() else no_rows(self.spark, self._declared)
+
+    def prepare(self) -> int:
+        """Create the table or finish its interrupted landing; return the last landing's number."""
+        self._root.create_folder()
+        number, entry = self._journal.latest()
+        if number:
+            folder = self._root / entry["folder"]
+            for load in folder.names():
+                _move_load(folder / load, self._root / load)
+        return number
+
     def append(self, rows: DataFrame, source: str = "", batch_id: int | None = None) -> int:
         """Land stamped rows, matching columns by name, and return how many there were."""
-        number = self._finish_last_landing() + 1
-        schema = widen(self.schema(), rows.schema)
+        number, stored_schema = self.prepare() + 1, self.schema()
+        schema = widen(stored_schema, rows.schema)
         folder = f"_landing/{uuid.uuid4().hex}"
         count = write_counted(rows, self._root / folder, STAMP)
-        if count or schema != self.schema():
+        if count or schema != stored_schema:
             stamps = [int(name.partition("=")[2]) for name in (self._root / folder).names()]
             entry = {"folder": folder, "stamps": stamps, "source": source, "batch_id": batch_id}
             self._journal.add(number, {**entry, "schema": schema.jsonValue()})
-            self._finish_last_landing()
+            self.prepare()
         return count
 
     def append_once(self, rows: DataFrame, source: str, batch_id: int | None = None) -> int:
@@ -71,39 +84,34 @@ class LoadTable:
         """
         if batch_id is None:
             return self.append(rows.where(~F.col(STAMP).isin(self.stamps_from(source))), source)
-        self._finish_last_landing()
-        own = (entry for _, entry in self._journal.newest_first() if entry["source"] == source)
-        last = next(own, None)
+        self.prepare()
+        last = next(self._landings_from(source), None)
         return 0 if last and last["batch_id"] >= batch_id else self.append(rows, source, batch_id)
 
     def stamps_from(self, source: str) -> list[int]:
         """The stamps of the loads that ``source`` has landed."""
-        self._finish_last_landing()
-        entries = (entry for _, entry in self._journal.newest_first() if entry["source"] == source)
-        return sorted({stamp for entry in entries for stamp in entry["stamps"]})
+        return sorted({stamp for entry in self._landings_from(source) for stamp in entry["stamps"]})
 
     def landed_since(self, landing: int) -> tuple[int, list[int]]:
         """The number of the last complete landing, and the stamps landed after ``landing``."""
         number, last = self._journal.latest()
-        if number and self._unmoved(last):
+        if number and self._is_unfinished(last):
             number -= 1
         newer = takewhile(lambda item: item[0] > landing, self._journal.newest_first())
         return number, [stamp for _, entry in newer for stamp in entry["stamps"]]
 
-    def _unmoved(self, entry: dict) -> list[str]:
+    def _landings_from(self, source: str) -> Iterator[dict]:
+        return (entry for _, entry in self._journal.newest_first() if entry["source"] == source)
+
+    def _is_unfinished(self, entry: dict) -> bool:
         folder = self._root / entry["folder"]
-        return [load for load in folder.names() if (folder / load).names()]
+        return any((folder / load).names() for load in folder.names())
 
-    def _finish_last_landing(self) -> int:
-        """Move whatever the last landing has left in its hidden folder; return its number."""
-        number, entry = self._journal.latest()
-        if not number:
-            return 0
-        folder, stored = self._root / entry["folder"], set(self._root.names())
-        for load in folder.names():
-            if load in stored:
-                for name in (folder / load).names():
-                    (folder / f"{load}/{name}").move_to(self._root / f"{load}/{name}")
-            else:
-                (folder / load).move_to(self._root / load)
-        return number
+
+def _move_load(staged: StoragePath, partition: StoragePath) -> None:
+    """Move a load in one step, or file by file if its stamp already has a partition."""
+    if not partition.exists():
+        staged.move_to(partition)
+        return
+    for name in staged.names():
+        (staged / name).move_to(partition / name)

@@ -13,10 +13,14 @@ from urllib.request import urlopen
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from reelmart.functions.payloads import FAILED_RESPONSE, QUOTA_WORD
 from reelmart.operators.dedup import one_per_key
 from reelmart.operators.ranking import with_position
+from reelmart.session import no_rows
+
+_ANSWER = StructType().add("requested_title", "string").add("payload", "string")
 
 
 class LookupService(Protocol):
@@ -86,15 +90,14 @@ class HttpLookup:
             raise ValueError("the request rate and the number of workers must be positive")
 
     def ask(self, titles: DataFrame, stop_at_refusal: bool) -> DataFrame:
-        schema = "requested_title string, payload string"
         if not self.key:
-            return titles.sparkSession.createDataFrame([], schema).limit(0)
+            return no_rows(titles.sparkSession, _ANSWER)
         worker = F.pmod("position", F.lit(self.workers)).cast("int")
         return (
             with_position(titles.select("title"), "title")
             .repartitionById(self.workers, worker)
             .sortWithinPartitions("position")
-            .mapInPandas(lambda batches: self._work(batches, stop_at_refusal), schema)
+            .mapInPandas(lambda batches: self._work(batches, stop_at_refusal), _ANSWER)
         )
 
     def _work(self, batches: Iterator[pd.DataFrame], stop: bool) -> Iterator[pd.DataFrame]:

@@ -39,6 +39,9 @@ class StoragePath:
         names = (entries[index].getPath().getName() for index in range(len(entries)))
         return sorted(name for name in names if not name.startswith(("_", ".")) or "=" in name)
 
+    def create_folder(self) -> None:
+        self._file_system.mkdirs(self._hadoop_path)
+
     def move_to(self, target: "StoragePath") -> None:
         """Rename in one step, never replacing anything."""
         self._file_system.mkdirs(target._hadoop_path.getParent())

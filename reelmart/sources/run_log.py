@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from reelmart.functions.dates import utc_day
 from reelmart.schemas import JOB_RUNS
+from reelmart.session import no_rows
 from reelmart.sources.paths import StoragePath
 
 SUCCESS = "success"
@@ -92,7 +93,7 @@ class RunLog:
         """The runs of all jobs, or of one."""
         folder = self._root if job_id is None else self._folder(job_id)
         if not folder.exists():
-            return self.spark.createDataFrame([], _SCHEMA).limit(0)
+            return no_rows(self.spark, _SCHEMA)
         return self.spark.read.json(folder.path, _SCHEMA, mode="FAILFAST", recursiveFileLookup=True)
 
     def progress(self, job_id: str) -> Progress:

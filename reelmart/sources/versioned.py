@@ -5,10 +5,10 @@ from collections.abc import Collection
 from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reelmart.schemas import widen
+from reelmart.session import no_rows
 from reelmart.sources.journal import Journal, write_counted
 from reelmart.sources.paths import StoragePath
 
@@ -67,8 +67,7 @@ class VersionedTable:
     def read_version(self, version: Version, parts: Collection[int] | None = None) -> DataFrame:
         folders = [f"{self.path}/{folder}" for folder in version.folders(parts)]
         if not folders:
-            nulls = (F.lit(None).cast(item.dataType).alias(item.name) for item in version.schema)
-            return self.spark.range(1).select(*nulls).limit(0)
+            return no_rows(self.spark, version.schema)
         return self.spark.read.schema(version.schema).parquet(*folders)
 
     def size(self, version: Version, parts: Collection[int] | None = None) -> int:
@@ -98,9 +97,10 @@ class VersionedTable:
         self.commit(replace(staged, number=number))
         return staged.rows
 
-    def superseded(self) -> list[str]:
-        """Folders that only earlier versions use, for a retention job to remove after a while."""
-        versions = [entry["parts"].values() for _, entry in self._journal.newest_first()]
-        unused = set().union(*versions[1:]).difference(*versions[:1])
-        folders = (self._root / name for name in sorted(unused))
-        return [folder.path for folder in folders if folder.exists()]
+
+def superseded(spark: SparkSession, path: str) -> list[str]:
+    """The folders of a table or dashboard that only earlier versions use, for a retention job."""
+    root = StoragePath(spark, path)
+    versions = [entry.get("parts", {}).values() for _, entry in Journal(root).newest_first()]
+    unused = set().union(*versions[1:]).difference(*versions[:1])
+    return [folder.path for name in sorted(unused) if (folder := root / name).exists()]

@@ -10,9 +10,10 @@ from reelmart.functions.aggregates import total
 from reelmart.functions.dates import parse_day
 from reelmart.jobs.bronze import land_lines
 from reelmart.operators.dedup import precedence
-from reelmart.operators.merge import merge, stored_month
+from reelmart.operators.merge import merge
+from reelmart.operators.months import stored_month
 from reelmart.schemas import QUARANTINE, REVENUE_KEY, REVENUE_LOADS, STAMP
-from reelmart.sources.feed import scan_lines
+from reelmart.sources.feed import FeedFormat
 from reelmart.sources.loads import LoadTable
 from reelmart.sources.versioned import VersionedTable
 from reelmart.streaming.file_stream import FileStream
@@ -25,29 +26,18 @@ def ingest_feed(
     stream: FileStream,
     target: str,
     quarantine: str | None = None,
-    *,
-    delimiter: str = ",",
-    encoding: str = "UTF-8",
-    validate: bool = False,
+    feed: FeedFormat = FeedFormat(),
 ) -> StreamingQuery:
     """Land the records of CSV files arriving in ``batch_time=`` folders, each exactly once."""
     bronze = LoadTable(spark, target, REVENUE_LOADS)
-    rejects = LoadTable(spark, quarantine or f"{target}_quarantine", QUARANTINE)
+    rejects = LoadTable(spark, quarantine or f"{bronze.path}_quarantine", QUARANTINE)
+    bronze.prepare()
 
     def store(lines: DataFrame, batch_id: int) -> None:
-        counts = land_lines(
-            lines,
-            bronze,
-            rejects,
-            delimiter=delimiter,
-            validate=validate,
-            source=stream.identity(spark),
-            batch_id=batch_id,
-        )
+        counts = land_lines(lines, feed, bronze, rejects, stream.identity(spark), batch_id)
         logger.info("feed batch %s: %s", batch_id, counts)
 
-    lines = scan_lines(stream.reader(spark), stream.source, encoding, in_folders=True)
-    return stream.start(lines, store)
+    return stream.start(feed.stream_lines(stream.reader(spark), stream.source), store)
 
 
 def upsert_revenues(spark: SparkSession, stream: FileStream, target: str) -> StreamingQuery:
@@ -69,8 +59,8 @@ def track_daily_revenue(
     A running sum could not take an amount back. So the current amount of each title and day is
     kept in the ``state`` table, and the months that a batch touches are summed again from it.
     """
-    amounts = VersionedTable(spark, state or f"{target}_amounts")
     totals = VersionedTable(spark, target)
+    amounts = VersionedTable(spark, state or f"{totals.path}_amounts")
 
     def store(loads: DataFrame, _: int) -> None:
         months = merge(amounts, loads, REVENUE_KEY, [STAMP], monthly_by="date").months

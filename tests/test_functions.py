@@ -110,7 +110,7 @@ def test_csv_fields_read_back_what_the_csv_module_writes(check, delimiter):
         line = io.StringIO()
         csv.writer(line, delimiter=delimiter, quoting=quoting, lineterminator="").writerow(values)
         cases[line.getvalue()] = [value or None for value in values]
-    values = F.transform(split_fields("x", delimiter), field_value)
+    values = F.array(*(field_value(split_fields("x", delimiter)[index]) for index in range(3)))
     check(F.when(has_fields("x", 3, delimiter), values), cases)
 
 

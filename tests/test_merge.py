@@ -10,9 +10,10 @@ import pytest
 from py4j.protocol import Py4JJavaError
 
 from reelmart.operators import merge as merging
+from reelmart.operators import months
 from reelmart.operators.dedup import one_per_key
 from reelmart.operators.merge import merge
-from reelmart.sources.versioned import Version, VersionedTable
+from reelmart.sources.versioned import Version, VersionedTable, superseded
 from tests.compare import assert_rows, rows_of
 
 LAYOUT = "date string, title string, revenue long, stamp long"
@@ -67,7 +68,7 @@ def test_only_touched_months_are_rewritten_even_when_the_table_widens(table):
     assert table.read([202401]).inputFiles() == january
     assert_rows(table.read(), [(JANUARY, "a", 1, 1, None), (FEBRUARY, "a", None, 2, 7)])
     assert_rows(before, [(JANUARY, "a", 1, 1), (FEBRUARY, "a", 2, 1)])
-    assert [Path(folder).name for folder in table.superseded()] == ["_part=202402"]
+    assert [Path(old).name for old in superseded(table.spark, table.path)] == ["_part=202402"]
 
 
 def rows_per_file(table):
@@ -75,7 +76,7 @@ def rows_per_file(table):
 
 
 def test_a_large_month_is_shared_among_tasks(table, monkeypatch, spread_out):
-    monkeypatch.setattr(merging, "INCOMING_ROWS_PER_TASK", 20)
+    monkeypatch.setattr(months, "ROWS_PER_TASK", 20)
     rows = [(JANUARY, str(n), n, 1) for n in range(200)] + [(FEBRUARY, t, 0, 1) for t in "abc"]
     upsert(table, rows)
     assert max(rows_per_file(table)) < 40
@@ -87,10 +88,10 @@ def test_a_large_month_is_shared_among_tasks(table, monkeypatch, spread_out):
 
 @pytest.mark.parametrize(("copies", "shuffled"), [(2, 2_002), (1_000, 2_001)])
 def test_only_a_dominant_key_is_reduced_before_the_shuffle(table, monkeypatch, copies, shuffled):
-    monkeypatch.setattr(merging, "INCOMING_ROWS_PER_TASK", 500)
-    monkeypatch.setattr(merging, "_SMALLEST_TASK", 1)
-    deal = Mock(wraps=merging._deal_to_tasks)
-    monkeypatch.setattr(merging, "_deal_to_tasks", deal)
+    monkeypatch.setattr(months, "ROWS_PER_TASK", 500)
+    monkeypatch.setattr(months, "SMALLEST_TASK", 1)
+    deal = Mock(wraps=months.deal_to_tasks)
+    monkeypatch.setattr(merging, "deal_to_tasks", deal)
     others = [(JANUARY, str(n), n, 1) for n in range(2_000)]
     repeated = [(JANUARY, "placeholder", n, 1) for n in range(copies)]
     assert upsert(table, others + repeated) == (2_001, 0, 2_001)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reelmart.schemas import REVENUE_LOADS, STAMP
-from reelmart.sources.feed import read_lines, sort_out
+from reelmart.sources.feed import FeedFormat
 from reelmart.sources.files import FileTable
 from reelmart.sources.loads import LoadTable
 from reelmart.sources.paths import StoragePath
@@ -69,7 +69,7 @@ def stamps_in(rows):
 
 
 def test_a_source_lands_each_stamp_once(spark, bronze):
-    assert bronze.read().count() == 0
+    assert bronze.read_or_empty().count() == 0
     assert bronze.append_once(loads(spark, 1, 1, 2), "feed") == 3
     first_files = set(bronze.read().inputFiles())
     assert bronze.append_once(loads(spark, 1, 2, 3), "feed") == 1
@@ -122,11 +122,16 @@ def test_replacing_a_table_leaves_no_old_rows(spark, tmp_path):
     assert_rows(table.read(), [(0,), (1,)])
 
 
+def read_feed(spark, path, **options):
+    feed = FeedFormat(**options)
+    return feed.sort_out(feed.read_lines(spark, str(path)))
+
+
 def test_a_broken_line_does_not_affect_its_neighbours(spark, tmp_path):
     # The cut-off line is made up for the test.
     lines = ['1,d,"a ""q"", b",12.0,,NA', '2,d,"cut of', '#3,d," x\r",n/a,"7",-', HEADER]
     deliver(tmp_path, 86_400, *lines)
-    records, rejects = sort_out(read_lines(spark, str(tmp_path)))
+    records, rejects = read_feed(spark, tmp_path)
     expected = [
         ("1", "d", 'a "q", b', 12, None, "NA"),
         ("#3", "d", " x\r", None, 7, "-"),
@@ -136,18 +141,18 @@ def test_a_broken_line_does_not_affect_its_neighbours(spark, tmp_path):
     assert_rows(rejects, [("takings.csv", lines[1], "malformed", 86_400, "1970-01-02")])
 
 
-def test_a_single_file_with_its_own_delimiter_and_encoding(spark, tmp_path):
+def test_a_single_file_with_a_format_of_its_own(spark, tmp_path):
     file = tmp_path / "takings.csv"
-    file.write_bytes('any;header\r\n1;d;"Amé;lie";5;6;x,y\r\n'.encode("latin-1"))
+    file.write_bytes('any;header\r\nNA;"NA";"Amé;lie";5;6;x,y\r\n'.encode("latin-1"))
     os.utime(file, (90_000, 90_000))
-    records, _ = sort_out(read_lines(spark, str(file), "ISO-8859-1"), delimiter=";")
-    assert_rows(records, [("1", "d", "Amé;lie", 5, 6, "x,y", 90_000, "1970-01-02")])
+    records, _ = read_feed(spark, file, delimiter=";", encoding="ISO-8859-1", null_tokens=["NA"])
+    assert_rows(records, [(None, None, "Amé;lie", 5, 6, "x,y", 90_000, "1970-01-02")])
 
 
 def test_a_file_read_by_many_tasks_loses_only_its_header(spark, tmp_path, configure):
     configure({"spark.sql.files.maxPartitionBytes": "1000"})
     deliver(tmp_path, 1, *(f"{n},d,t,{n},1,x" for n in range(500)))
-    records, _ = sort_out(read_lines(spark, str(tmp_path)))
+    records, _ = read_feed(spark, tmp_path)
     assert records.select(F.spark_partition_id()).distinct().count() > 5
     assert_rows(records.select("revenue"), zip(range(500)))
 

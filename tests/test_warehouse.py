@@ -214,6 +214,11 @@ def test_missing_or_unusable_settings_fail_the_run(warehouse, values):
         warehouse.run("platinum")
 
 
+def test_a_mistyped_source_fails_and_does_not_pass_for_an_empty_one(warehouse):
+    with pytest.raises(FileNotFoundError, match="bronce"):
+        warehouse.with_settings("silver_revenues", source="bronce").run("silver_revenues")
+
+
 def test_a_stale_dimension_and_a_malformed_date_show_up(warehouse, tmp_path):
     warehouse.run()
     deliver(tmp_path / "feed", 400, "r7,2024-02-30,Echo,1,1,Acme")
@@ -232,7 +237,7 @@ def test_command_line(spark, refreshed, sample, tmp_path, capsys):
     expected_output = {
         ("run", refreshed.root, "dim_distributor", "--settings", str(settings)): '"total": 4',
         ("run", refreshed.root, "dim_movies"): '"total": 4',
-        ("superseded", refreshed.root): "gold/dim_movies/data-",
+        ("superseded", refreshed.table("dim_movies").path): "gold/dim_movies/data-",
         ("status", refreshed.root): "success",
         ("reconcile", refreshed.root): "900",
         ("table", refreshed.root, "dim_distributor", "--settings", str(settings)): "Bolt",
