@@ -1,5 +1,7 @@
 """Finding the nearest name within one edit, without comparing pairs of names."""
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,8 +11,8 @@ from reelmart.session import checkpoint
 # Stands for any one character. Folding removes it from the names themselves.
 _ANY = "?"
 
-# The position that stands for no edit at all.
-_UNCHANGED = -1
+# A longer span is halved again before a pattern is made for each of its positions.
+LONGEST_SPAN = 256
 
 
 def nearest_within_one_edit(names: DataFrame, candidates: DataFrame, column: str) -> DataFrame:
@@ -22,12 +24,10 @@ def nearest_within_one_edit(names: DataFrame, candidates: DataFrame, column: str
     give. An equal pattern proves the distance, so only the lowest candidate per pattern is kept
     and a lookup finds at most one row, however many names resemble each other.
     """
-    sides = [
-        rows.select(F.col(column).alias("name"), F.lit(is_candidate).alias("is_candidate"))
-        for rows, is_candidate in ((names, False), (candidates, True))
-    ]
-    folded = sides[0].union(sides[1]).withColumn("folded", fold_name("name"))
-    patterns = _patterns(_editable_spans(checkpoint(folded).where("folded <> ''")))
+    both = _side(names, column, is_candidate=False).union(_side(candidates, column, True))
+    texts = checkpoint(both).where("folded <> ''")
+    unchanged = texts.selectExpr("name", "is_candidate", "folded AS pattern", "0 AS distance")
+    patterns = unchanged.unionByName(_edits(_editable_spans(texts)))
     index = patterns.where("is_candidate").groupBy("pattern").agg(F.min("name").alias("match"))
     return (
         patterns.where("NOT is_candidate")
@@ -38,43 +38,57 @@ def nearest_within_one_edit(names: DataFrame, candidates: DataFrame, column: str
     )
 
 
+def _side(rows: DataFrame, column: str, is_candidate: bool) -> DataFrame:
+    return rows.select(
+        F.col(column).alias("name"),
+        fold_name(column).alias("folded"),
+        F.lit(is_candidate).alias("is_candidate"),
+    )
+
+
 def _editable_spans(texts: DataFrame) -> DataFrame:
-    """The positions ``first`` to ``last`` at which an edit could lead to the other side.
+    """Where an edit could lead to the other side: ``start`` to ``end`` of a candidate's ``length``.
 
-    One edit leaves one half of a candidate intact. So a text needs patterns only in one half, only
-    for the candidate ``length``, and only if the other side has the remaining half too.
+    One edit leaves everything before and after it intact. Starting from the whole text, spans are
+    halved, and a half stays only if the other side has the same text around it.
     """
-    folded, own_length, length = F.col("folded"), F.length("folded"), F.col("length")
-    lengths = F.when(F.col("is_candidate"), F.array(own_length)).otherwise(
-        F.sequence(own_length - 1, own_length + 1)
-    )
-    front = F.shiftright(length, 1)
-    back = length - front
+    own_length = F.length("folded")
+    reach = F.when(F.col("is_candidate"), 0).otherwise(1)
+    lengths = F.explode(F.sequence(own_length - reach, own_length + reach))
+    spans = texts.withColumn("length", lengths).selectExpr("*", "0 AS start", "length AS end")
+    is_long = F.col("end") - F.col("start") > LONGEST_SPAN
+    short_enough = []
+    while not short_enough or not spans.isEmpty():
+        halves = checkpoint(_shared_halves(spans).repartition("name"))
+        short_enough.append(halves.where(~is_long))
+        spans = halves.where(is_long)
+    return reduce(DataFrame.union, short_enough)
 
-    def span(intact: Column, first: Column, last: Column) -> Column:
-        half = F.xxhash64(length, intact, first > 0).alias("half")
-        return F.struct(half, first.alias("first"), last.alias("last"))
 
-    halves = F.array(
-        span(F.left(folded, front), front, own_length),
-        span(F.right(folded, back), F.lit(0), own_length - back),
-    )
-    spans = texts.withColumn("length", F.explode(lengths)).select("*", F.inline(halves))
+def _shared_halves(spans: DataFrame) -> DataFrame:
+    def half(start: Column, end: Column) -> Column:
+        around = F.left("folded", start), F.right("folded", F.col("length") - end)
+        context = F.xxhash64("length", start, end, *around).alias("context")
+        return F.struct(start.alias("start"), end.alias("end"), context)
+
+    start, end = F.col("start"), F.col("end")
+    middle = F.shiftright(start + end, 1)
+    both_halves = F.inline(F.array(half(start, middle), half(middle, end)))
+    halves = spans.select("name", "folded", "is_candidate", "length", both_halves)
     on_both_sides = F.min("is_candidate") != F.max("is_candidate")
-    shared = spans.groupBy("half").agg(on_both_sides.alias("is_shared")).where("is_shared")
-    return checkpoint(spans.join(shared, "half", "left_semi").repartition("name"))
+    texts_differ = F.min(F.xxhash64("folded")) != F.max(F.xxhash64("folded"))
+    contexts = halves.groupBy("context").agg((on_both_sides & texts_differ).alias("is_shared"))
+    return halves.join(contexts.where("is_shared"), "context", "left_semi").drop("context")
 
 
-def _patterns(spans: DataFrame) -> DataFrame:
-    """One ``pattern`` of the wanted length per position, and the unchanged text at distance 0."""
+def _edits(spans: DataFrame) -> DataFrame:
+    """For each position of a span, the one edit that gives a pattern of the candidate's length."""
     folded, at, growth = F.col("folded"), F.col("at"), F.col("length") - F.length("folded")
     blank = F.when(growth >= 0, _ANY).otherwise("")
     resume = F.when(growth > 0, at + 1).otherwise(at + 2)
-    edited = F.concat(F.left(folded, at), blank, F.substr(folded, resume))
-    positions = F.array_append(F.sequence("first", "last"), _UNCHANGED)
-    return spans.withColumn("at", F.explode(positions)).select(
+    return spans.withColumn("at", F.explode(F.sequence("start", "end"))).select(
         "name",
         "is_candidate",
-        F.when(at == _UNCHANGED, folded).otherwise(edited).alias("pattern"),
-        (at != _UNCHANGED).cast("int").alias("distance"),
+        F.concat(F.left(folded, at), blank, F.substr(folded, resume)).alias("pattern"),
+        F.lit(1).alias("distance"),
     )

@@ -4,7 +4,9 @@ from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from reelmart.enrichment.backlog import distinct_titles
 from reelmart.plans.export import Export
 from reelmart.quality import gold
 from reelmart.reports import distributors, genres, movies, overview, trends
@@ -57,8 +59,13 @@ def enrichment_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sample_rows(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
-    """The first rows of the wide view. They are picked before the metadata is joined."""
+    """The first rows of the wide view, by date and title.
+
+    A pass over the dates alone shows which days can hold them, and only those are deduplicated.
+    """
     export = Export(spark, data_dir)
+    early = overview.could_be_previewed(export.table("revenue_loads"), k)
+    export = export.where(revenue_loads=early)
     first = overview.preview(export.days("revenue", "theaters", "distributor"), k)
     return with_metadata(first, export.metadata("imdb_rating")).select(
         "position", "date", "title", "revenue", "theaters", "distributor",
@@ -127,9 +134,16 @@ def top_movies_by_revenue(spark: SparkSession, data_dir: str, k: int = 10) -> Da
 
 
 def top_movies_by_rating(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    """The best-rated movies, with revenue, genre and first year of revenue."""
-    totals = Export(spark, data_dir).movies("revenue", "genre", "imdb_rating")
-    return movies.top_movies_by_rating(totals, k)
+    """The best-rated movies, with revenue, genre and first year of revenue.
+
+    Ranking all titles needs no revenue, so only the winners' rows are deduplicated and summed.
+    """
+    export = Export(spark, data_dir)
+    titles = distinct_titles(export.table("revenue_loads"))
+    winners = movies.best_rated(with_metadata(titles, export.metadata("imdb_rating")), k)
+    has_won = F.col("title").isin([row.title for row in winners.collect()])
+    export = export.where(revenue_loads=has_won, metadata_loads=has_won)
+    return movies.top_movies_by_rating(export.movies("revenue", "genre", "imdb_rating"), k)
 
 
 def revenue_vs_rating(spark: SparkSession, data_dir: str) -> DataFrame:

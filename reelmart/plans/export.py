@@ -1,8 +1,9 @@
 """Reading the tables of an export."""
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart import schemas
@@ -34,13 +35,19 @@ class Export:
 
     spark: SparkSession
     folder: str
+    conditions: Mapping[str, Column] = field(default_factory=dict)
+
+    def where(self, **conditions: Column) -> "Export":
+        """The same export with the named tables filtered as they are read."""
+        return replace(self, conditions=conditions)
 
     def path(self, table: str) -> str:
         return StoragePath(self.spark, f"{self.folder}/{table}.parquet").qualified()
 
     def table(self, name: str) -> DataFrame:
         """A table as it was landed."""
-        return self.spark.read.schema(TABLES[name]).parquet(self.path(name))
+        rows = self.spark.read.schema(TABLES[name]).parquet(self.path(name))
+        return rows.where(self.conditions[name]) if name in self.conditions else rows
 
     def revenues(self, *columns: str) -> DataFrame:
         """The latest row per date text and title."""

@@ -32,7 +32,7 @@ def _copy_in_two_appends(
 
 def _bronze_copy(export: Export, target: str | None) -> LoadTable:
     bronze = LoadTable(export.spark, target or scratch_path(export.spark, "bronze"), REVENUE_LOADS)
-    bronze.append_once(export.table("revenue_loads").hint("rebalance", STAMP), source="export")
+    bronze.append_once(export.table("revenue_loads"), source="export")
     return bronze
 
 
@@ -56,6 +56,7 @@ def append_parquet(spark: SparkSession, data_dir: str, target: str | None = None
     """Bronze revenues widened by the corrections, which come in another layout."""
     export = Export(spark, data_dir)
     bronze = _bronze_copy(export, target)
+    # Corrections mix many stamps, and would otherwise leave a small file per task and stamp.
     corrections = export.table("revenue_corrections").hint("rebalance", STAMP)
     bronze.append_once(corrections, source="corrections")
     return bronze.read()

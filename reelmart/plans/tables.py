@@ -8,7 +8,7 @@ from reelmart.jobs.dashboard import Dashboard
 from reelmart.jobs.warehouse import Warehouse
 from reelmart.plans.export import JANUARY_1_2025, Export
 from reelmart.reports.selection import Selection
-from reelmart.schemas import METADATA_LOADS, STAMP
+from reelmart.schemas import METADATA_LOADS
 from reelmart.star import FACT_COLUMNS
 
 DRAMA_IN_2024 = Selection(first_day=date(2024, 1, 1), last_day=date(2024, 12, 31), genre="drama")
@@ -74,7 +74,7 @@ def lookup_to_dim_movies(spark: SparkSession, data_dir: str, root: str | None =
     export = Export(spark, data_dir)
     warehouse = export.warehouse(root)
     bronze = warehouse.table("bronze_metadata")
-    bronze.append_once(export.table("metadata_loads").hint("rebalance", STAMP), source="export")
+    bronze.append_once(export.table("metadata_loads"), source="export")
     warehouse = warehouse.with_settings("bronze_metadata", also_known=[])
     warehouse = warehouse.with_settings("silver_metadata", source=bronze.path)
     warehouse.run("silver_metadata")

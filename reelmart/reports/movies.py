@@ -80,12 +80,16 @@ def top_movies_by_revenue(movies: DataFrame, k: int = 10) -> DataFrame:
     return top_k(shown, k, F.desc("revenue"), "title")
 
 
+def best_rated(movies: DataFrame, k: int) -> DataFrame:
+    """The enriched movies with the highest ratings, ranked; unrated ones come last."""
+    return top_k(movies.where("is_enriched = 1"), k, F.desc("imdb_rating"), "title")
+
+
 def top_movies_by_rating(movies: DataFrame, k: int = 10) -> DataFrame:
     """The best-rated enriched movies. ``year`` is the year of their first revenue."""
-    shown = movies.where("is_enriched = 1").select(
-        "title", "imdb_rating", "revenue", "genre", F.year("first_date").alias("year")
+    return best_rated(movies, k).select(
+        "rank", "title", "imdb_rating", "revenue", "genre", F.year("first_date").alias("year")
     )
-    return top_k(shown, k, F.desc("imdb_rating"), "title")
 
 
 def revenue_vs_rating(movies: DataFrame) -> DataFrame:

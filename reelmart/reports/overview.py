@@ -1,9 +1,10 @@
 """Views across all dimensions: the preview and the cube."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.functions.aggregates import total, weighted_mean
+from reelmart.functions.dates import parse_day
 from reelmart.functions.keys import key_text
 from reelmart.operators.ranking import top_k
 from reelmart.star import with_metadata
@@ -15,6 +16,16 @@ def preview(rows: DataFrame, k: int = 20) -> DataFrame:
     return top_k(rows, k, *order, name="position")
 
 
+def could_be_previewed(loads: DataFrame, k: int) -> Column:
+    """A condition on the stored date text that every row of the preview is sure to meet.
+
+    Each date has at least one row, so the first ``k`` rows fall on the first ``k`` valid dates.
+    """
+    valid = loads.select("date").distinct().where(parse_day("date").isNotNull())
+    first = valid.orderBy("date").take(k)
+    return F.col("date") <= first[-1][0] if first and len(first) == k else F.lit(True)
+
+
 def revenue_cube(rows: DataFrame, metadata: DataFrame) -> DataFrame:
     """The headline figures for every year, distributor and enrichment; null stands for all.
 

@@ -85,4 +85,5 @@ def filter_options(rows: DataFrame, selection: Selection) -> DataFrame:
     kind = F.col("kind")
     bound = F.when(kind == "date_max", F.max("value")).otherwise(F.min("value"))
     listed = F.when(kind.isin("distributor", "genre"), F.col("value")).alias("listed")
-    return choices.groupBy(kind, listed).agg(bound.alias("value")).drop("listed")
+    options = choices.groupBy(kind, listed).agg(bound.alias("value"))
+    return options.select(kind, "value").orderBy(kind, "value")

@@ -1,4 +1,4 @@
-"""Revenue over time. The monthly and weekday reports can also be fed with the daily one."""
+"""Revenue over time, in calendar order. The other reports can also be fed with the daily one."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +9,8 @@ from reelmart.functions.dates import DAY_NAMES, month_name
 
 def daily_revenue(rows: DataFrame) -> DataFrame:
     """Revenue per valid date. Days without rows are not filled in."""
-    return rows.where(F.isnotnull("date")).groupBy("date").agg(total("revenue").alias("revenue"))
+    days = rows.where(F.isnotnull("date")).groupBy("date")
+    return days.agg(total("revenue").alias("revenue")).orderBy("date")
 
 
 def monthly_revenue(rows: DataFrame) -> DataFrame:
@@ -21,6 +22,7 @@ def monthly_revenue(rows: DataFrame) -> DataFrame:
         .withColumn("month_name", month_name("month"))
         .withColumn("period", F.concat_ws(" ", "month_name", "year"))
         .select("year", "month", "month_name", "period", "revenue")
+        .orderBy("year", "month")
     )
 
 

@@ -7,10 +7,14 @@ import pytest
 from reelmart.session import build_session, temporary_setting
 from tests import exports
 
+_QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     """A session far from UTC, so that any dependence on the time zone shows."""
+    # The tests run many tiny jobs, on which the JVM's optimizing compiler never pays off.
+    os.environ.setdefault("JAVA_TOOL_OPTIONS", _QUICK_JVM)
     session = build_session(
         "local[*]",
         {

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from reelmart.operators import near_match
 from reelmart.operators.as_of import as_of_join
 from reelmart.operators.components import connected_components
 from reelmart.operators.dedup import one_per_key
@@ -86,7 +87,9 @@ def nearest(spark, names, candidates):
     return nearest_within_one_edit(*sides, "name")
 
 
-def test_near_matches_equal_those_of_comparing_every_pair(spark):
+@pytest.mark.parametrize("longest_span", [1, near_match.LONGEST_SPAN])
+def test_near_matches_equal_those_of_comparing_every_pair(spark, monkeypatch, longest_span):
+    monkeypatch.setattr(near_match, "LONGEST_SPAN", longest_span)
     generator = random.Random(3)
     alphabet = "abB?É\N{CLAPPER BOARD}"
     words = ["".join(word) for size in range(5) for word in product(alphabet, repeat=size)]
@@ -101,6 +104,16 @@ def test_near_matches_equal_those_of_comparing_every_pair(spark):
     assert_rows(nearest(spark, names, candidates), expected)
 
 
+def test_one_edit_is_found_anywhere_in_a_very_long_name(spark):
+    text = "".join(random.Random(6).choices("abcdé", k=40_000))
+    distances = {text.upper().replace("É", "é"): 0, text[:-1]: 1, text + "x": 1, "x" + text: 1}
+    for at in (0, 12_345, 20_000):
+        distances |= {text[:at] + new + text[at + 1 :]: 1 for new in ("", "x", "x" + text[at])}
+    names = [*distances, text[:100] + "xx" + text[102:]]
+    expected = [(name, text, distance) for name, distance in distances.items()]
+    assert_rows(nearest(spark, names, [text]), expected)
+
+
 def test_components_of_a_long_chain_a_hub_and_small_groups(spark, configure):
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "20"})
     nodes = [f"n{n}" for n in random.Random(4).sample(range(700), 700)]

@@ -32,7 +32,7 @@ def plan(spark, sample, configure, spread_out):
         ("dedup_earliest", 1),
         ("duplicate_keys", 1),
         ("flatten_payloads", 0),
-        ("daily_revenue", 2),
+        ("daily_revenue", 3),
         ("restated_monthly_revenue", 2),
         ("opening_week", 2),
         ("release_runs", 2),
@@ -40,7 +40,7 @@ def plan(spark, sample, configure, spread_out):
         ("top_movies_by_revenue", 3),
         ("revenue_with_rating_as_of", 3),
         ("filter_cascade", 4),
-        ("filter_options", 5),
+        ("filter_options", 6),
         ("daily_chart", 9),
     ],
 )
