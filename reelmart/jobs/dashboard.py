@@ -58,8 +58,7 @@ class Dashboard:
         number = self._journal.latest()[0] + 1
         selected = star.wide().where(selection.condition())
         with cached(selected.select(*_DAILY_COLUMNS, *_ATTRIBUTES)) as rows:
-            sums = map_concurrently(self.spark, checkpoint, (by(rows) for by in _GRAINS.values()))
-        grains = dict(zip(_GRAINS, sums))
+            grains = {grain: checkpoint(sum_up(rows)) for grain, sum_up in _GRAINS.items()}
 
         reports = {report.__name__: report(grains[grain]) for report, grain, _, _ in _CHARTS}
         reports["kpi_summary"] = movies.kpi_texts(movies.kpi_summary(grains["movies"]))

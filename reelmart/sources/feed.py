@@ -83,13 +83,15 @@ class FeedFormat:
     def _lines(
         self, reader: DataFrameReader | DataStreamReader, path: str, in_folders: bool
     ) -> DataFrame:
-        schema = "line string, batch_time bigint" if in_folders else "line string"
+        # Named after the declared header, the column makes Spark warn of files that have another.
+        line = f"`{self.delimiter.join(FEED_RECORD.names)}`"
+        schema = f"{line} string, batch_time bigint" if in_folders else f"{line} string"
         modified = F.unix_seconds("_metadata.file_modification_time").alias("batch_time")
         files = reader.schema(schema).options(encoding=self.encoding, **_WHOLE_LINES).csv(path)
         return files.select(
             "_metadata.file_name",
             "batch_time" if in_folders else modified,
-            F.rtrim("line", F.lit("\r")).alias("line"),
+            F.rtrim(line, F.lit("\r")).alias("line"),
         )
 
     def _is_well_formed(self) -> Column:

@@ -12,11 +12,11 @@ _QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UsePar
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session far from UTC, so that any dependence on the time zone shows."""
+    """A session that retries tasks, and is far from UTC so that time zone slips show."""
     # The tests run many tiny jobs, on which the JVM's optimizing compiler never pays off.
     os.environ.setdefault("JAVA_TOOL_OPTIONS", _QUICK_JVM)
     session = build_session(
-        "local[*]",
+        "local[*, 2]",
         {
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.executorEnv.PYTHONPATH": str(Path(__file__).parents[1]),

@@ -4,6 +4,7 @@ import os
 import random
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -167,3 +168,14 @@ def test_only_a_success_moves_the_watermark_and_only_forwards(spark, tmp_path):
     assert log.progress(job).watermark == 5
     states = job_states(log.read()).select("job_id", "last_run_status", "watermark")
     assert_rows(states, [(job, "failed", 5), ("other", "success", 99)])
+
+
+def test_a_task_that_dies_while_writing_is_repeated_without_loss_or_copies(spark, bronze):
+    def die_on_the_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            os._exit(1)
+
+    rows = loads(spark, *[1, 2] * 50).mapInArrow(die_on_the_first_attempt, REVENUE_LOADS)
+    assert bronze.append(rows) == 100
+    assert stamps_in(bronze.read()) == [1] * 50 + [2] * 50
