@@ -1,5 +1,6 @@
 """Run the warehouse's jobs, streams and queries from the command line."""
 
+import inspect
 import json
 import logging
 from argparse import ArgumentParser, Namespace
@@ -31,12 +32,19 @@ _STREAMS = {
     "quota": lookups.track_quota,
 }
 
+# How a query parameter is read from the command line, by the type of its default.
+_PARSERS = {int: int, float: float, date: date.fromisoformat, bool: json.loads, tuple: json.loads}
+
 
 def _warehouse(options: Namespace) -> Warehouse:
     overrides = json.loads(options.settings.read_text("utf-8")) if options.settings else {}
     return Warehouse(build_session(), options.root, overrides)
 
 
+def _selection(options: Namespace) -> Selection:
+    return Selection(*(getattr(options, field.name) for field in fields(Selection)))
+
+
 def _deliver(rows: DataFrame, options: Namespace) -> None:
     if options.output:
         rows.write.parquet(options.output)
@@ -74,9 +82,8 @@ def _superseded(options: Namespace) -> None:
 def _dashboard(options: Namespace) -> None:
     """Store every dashboard report for one selection, and show the headline figures."""
     warehouse = _warehouse(options)
-    selection = Selection(*(getattr(options, field.name) for field in fields(Selection)))
     dashboard = Dashboard(warehouse.spark, options.target or f"{warehouse.root}/dashboard")
-    dashboard.refresh(warehouse.star(), selection)
+    dashboard.refresh(warehouse.star(), _selection(options))
     dashboard.reports()["kpi_summary"].show(vertical=True)
 
 
@@ -93,8 +100,22 @@ def _stream(options: Namespace) -> None:
 
 
 def _query(options: Namespace) -> None:
-    """Run a ready-made query over a folder of landed tables."""
-    _deliver(queries()[options.name](build_session(), options.data_dir), options)
+    """Run a ready-made query over a warehouse or a folder of landed tables."""
+    query = queries()[options.name]
+    defaults = {
+        parameter.name: parameter.default
+        for parameter in inspect.signature(query).parameters.values()
+        if parameter.default is not parameter.empty
+    }
+    arguments = {}
+    for assignment in options.set:
+        name, _, text = assignment.partition("=")
+        arguments[name] = _PARSERS.get(type(defaults.get(name)), str)(text)
+    if _selection(options) != Selection():
+        arguments["selection"] = _selection(options)
+    if arguments.keys() - defaults.keys():
+        raise SystemExit(f"{options.name} takes only these parameters: {list(defaults)}")
+    _deliver(query(build_session(), options.data_dir, **arguments), options)
 
 
 def _queries(_: Namespace) -> None:
@@ -110,6 +131,12 @@ def _parser() -> ArgumentParser:
     result = ArgumentParser(add_help=False)
     result.add_argument("--rows", type=int, default=20, help="how many rows to show")
     result.add_argument("--output", help="write all rows to this new Parquet folder instead")
+    filters = ArgumentParser(add_help=False)
+    filters.add_argument("--enriched-only", action="store_true")
+    filters.add_argument("--first-day", type=date.fromisoformat)
+    filters.add_argument("--last-day", type=date.fromisoformat)
+    filters.add_argument("--distributor")
+    filters.add_argument("--genre")
 
     parser = ArgumentParser("reelmart", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -126,13 +153,8 @@ def _parser() -> ArgumentParser:
     command(_table, warehouse, result).add_argument("job")
     command(_superseded).add_argument("tables", nargs="+", metavar="TABLE")
 
-    dashboard = command(_dashboard, warehouse)
+    dashboard = command(_dashboard, warehouse, filters)
     dashboard.add_argument("--target", help="where to store the reports; ROOT/dashboard by default")
-    dashboard.add_argument("--enriched-only", action="store_true")
-    dashboard.add_argument("--first-day", type=date.fromisoformat)
-    dashboard.add_argument("--last-day", type=date.fromisoformat)
-    dashboard.add_argument("--distributor")
-    dashboard.add_argument("--genre")
 
     stream = command(_stream)
     stream.add_argument("name", choices=_STREAMS)
@@ -143,9 +165,10 @@ def _parser() -> ArgumentParser:
     stream.add_argument("--interval", help="keep running, with batches such as '5 minutes' apart")
     stream.add_argument("--metadata", help="for new-titles, the bronze metadata table")
 
-    query = command(_query, result)
+    query = command(_query, result, filters)
     query.add_argument("name", choices=queries(), metavar="NAME")
     query.add_argument("data_dir")
+    query.add_argument("--set", action="append", default=[], metavar="PARAMETER=VALUE")
     command(_queries)
     return parser
 

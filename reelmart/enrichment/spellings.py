@@ -8,6 +8,7 @@ from reelmart.enrichment.backlog import distinct_titles, new_titles
 from reelmart.functions.display import UNKNOWN
 from reelmart.functions.payloads import FOUND
 from reelmart.operators.components import connected_components
+from reelmart.operators.joins import splittable_join
 from reelmart.operators.near_match import nearest_within_one_edit
 from reelmart.session import checkpoint
 
@@ -42,7 +43,7 @@ def title_alias_groups(metadata: DataFrame, responses: DataFrame) -> DataFrame:
 
     identified = mentions.where(~F.col("imdb_id").isin("", UNKNOWN)).select("imdb_id", "title")
     lowest = identified.groupBy("imdb_id").agg(F.min("title").alias("lowest"))
-    by_id = identified.join(lowest, "imdb_id").select("title", "lowest")
+    by_id = splittable_join(identified, lowest, "imdb_id").select("title", "lowest")
     by_lookup = mentions.select("requested_title", "title")
     components = connected_components(by_id.union(by_lookup).toDF("a", "b"))
 
@@ -55,4 +56,4 @@ def title_alias_groups(metadata: DataFrame, responses: DataFrame) -> DataFrame:
     groups = members.groupBy("component").agg(
         F.min("title").alias("group_title"), F.count("*").alias("group_size")
     )
-    return members.join(groups, "component").drop("component")
+    return splittable_join(members, groups, "component").drop("component")

@@ -115,7 +115,7 @@ def with_expected(
 ) -> DataFrame:
     """Add the ``expected`` revenue, from a model fitted to the known days that meet ``training``.
 
-    The timeline is read three times, so callers cache it ``in_run_order``.
+    The timeline is read three times, so callers cache it, partitioned and sorted by run.
     """
     pattern = WeeklyPattern.fit(timeline.where(training))
     anchor = F.col("anchor")

@@ -61,7 +61,7 @@ def land_lookups(spark: SparkSession, job: JobSettings) -> dict[str, int]:
 
     Quotas are daily, so the load is stamped with the start of the UTC day unless ``batch_time``
     is set. Answers are stored before they are flattened, and a run that finds answers under its
-    stamp only finishes landing them: a restart spends no quota.
+    stamp only finishes landing them, without spending quota again.
     """
     stamp = job.get("batch_time", int(time.time()) // SECONDS_PER_DAY * SECONDS_PER_DAY)
     bronze = LoadTable(spark, job.path("target"), job.schema)

@@ -52,6 +52,7 @@ def measure(rows: DataFrame) -> tuple[dict[int, float], bool]:
     """Each month's size, and whether the copies of one key could overload a task.
 
     Keys spread evenly over hash buckets, so a bucket far above its month's mean holds such a key.
+    One row per month is collected.
     """
     size = F.col("count") / ROWS_PER_TASK
     months = (

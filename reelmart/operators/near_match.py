@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.functions.text import fold_name
+from reelmart.operators.joins import splittable_join
 from reelmart.session import checkpoint
 
 # Stands for any one character. Folding removes it from the names themselves.
@@ -30,8 +31,7 @@ def nearest_within_one_edit(names: DataFrame, candidates: DataFrame, column: str
     patterns = unchanged.unionByName(_edits(_editable_spans(texts)))
     index = patterns.where("is_candidate").groupBy("pattern").agg(F.min("name").alias("match"))
     return (
-        patterns.where("NOT is_candidate")
-        .join(index, "pattern")
+        splittable_join(patterns.where("NOT is_candidate"), index, "pattern")
         .groupBy(F.col("name").alias(column))
         .agg(F.min(F.struct("distance", "match")).alias("nearest"))
         .select(column, "nearest.match", "nearest.distance")
@@ -78,7 +78,8 @@ def _shared_halves(spans: DataFrame) -> DataFrame:
     on_both_sides = F.min("is_candidate") != F.max("is_candidate")
     texts_differ = F.min(F.xxhash64("folded")) != F.max(F.xxhash64("folded"))
     contexts = halves.groupBy("context").agg((on_both_sides & texts_differ).alias("is_shared"))
-    return halves.join(contexts.where("is_shared"), "context", "left_semi").drop("context")
+    shared = contexts.where("is_shared")
+    return splittable_join(halves, shared, "context", "left_semi").drop("context")
 
 
 def _edits(spans: DataFrame) -> DataFrame:

@@ -29,8 +29,7 @@ def filter_cascade(
     spark: SparkSession, data_dir: str, selection: Selection = ALL_FILTERS
 ) -> DataFrame:
     """The records and revenue that each of the four filters leaves."""
-    export = Export(spark, data_dir)
-    rows = with_metadata(export.days("revenue", "distributor"), export.metadata("genre"))
+    rows = Export(spark, data_dir).days_with_metadata("revenue", "distributor", "genre")
     return filters.filter_cascade(rows, selection)
 
 
@@ -38,8 +37,7 @@ def filter_options(
     spark: SparkSession, data_dir: str, selection: Selection = ALL_FILTERS
 ) -> DataFrame:
     """The date bounds, distributors and genres on offer, given the filters before each."""
-    export = Export(spark, data_dir)
-    rows = with_metadata(export.days("distributor"), export.metadata("genre"))
+    rows = Export(spark, data_dir).days_with_metadata("distributor", "genre")
     return filters.filter_options(rows, selection)
 
 
@@ -47,9 +45,8 @@ def data_quality_report(
     spark: SparkSession, data_dir: str, selection: Selection = EIGHTEEN_MONTHS
 ) -> DataFrame:
     """Gold table sizes, and enrichment and missing values within a selection."""
-    export = Export(spark, data_dir)
-    metadata = export.metadata() if selection.genre is None else export.metadata("genre")
-    rows = with_metadata(export.days("revenue", "theaters", "distributor"), metadata)
+    genre = [] if selection.genre is None else ["genre"]
+    rows = Export(spark, data_dir).days_with_metadata("revenue", "theaters", "distributor", *genre)
     return gold.data_quality_report(rows, selection)
 
 

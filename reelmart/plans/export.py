@@ -1,6 +1,6 @@
 """Reading the tables of an export."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,6 +23,12 @@ TABLES = {
     "job_runs": schemas.JOB_RUNS,
 }
 
+_IN_A_WAREHOUSE = {
+    "revenue_loads": "bronze/revenues",
+    "metadata_loads": "bronze/metadata",
+    "lookup_responses": "lookup_responses",
+}
+
 # Default points in time for the queries, as epoch seconds at midnight UTC.
 JANUARY_1_2025 = 1_735_689_600
 OCTOBER_1_2025 = 1_759_276_800
@@ -42,11 +48,19 @@ class Export:
         return replace(self, conditions=conditions)
 
     def path(self, table: str) -> str:
-        return StoragePath(self.spark, f"{self.folder}/{table}.parquet").qualified()
+        """Where a table lies. A warehouse's root serves as an export of the tables that it has."""
+        folder = StoragePath(self.spark, self.folder)
+        exported = folder / f"{table}.parquet"
+        if table in _IN_A_WAREHOUSE and not exported.exists():
+            stored = folder / _IN_A_WAREHOUSE[table]
+            if stored.exists():
+                return stored.qualified()
+        return exported.qualified()
 
     def table(self, name: str) -> DataFrame:
         """A table as it was landed."""
-        rows = self.spark.read.schema(TABLES[name]).parquet(self.path(name))
+        schema = TABLES[name]
+        rows = self.spark.read.schema(schema).parquet(self.path(name)).selectExpr(*schema.names)
         return rows.where(self.conditions[name]) if name in self.conditions else rows
 
     def revenues(self, *columns: str) -> DataFrame:
@@ -63,10 +77,14 @@ class Export:
         loads = self.table("metadata_loads").where(F.isnotnull("title"))
         return one_per_key(loads, schemas.METADATA_KEY, schemas.STAMP, columns=columns)
 
+    def days_with_metadata(self, *columns: str) -> DataFrame:
+        """The daily rows with the named revenue and metadata columns."""
+        daily, attributes = _by_table(columns)
+        return with_metadata(self.days(*daily), self.metadata(*attributes), skewed=True)
+
     def movies(self, *columns: str) -> DataFrame:
         """Totals per title of the named revenue columns, with the named metadata columns."""
-        daily = [name for name in columns if name in schemas.REVENUE_LOADS.names]
-        attributes = [name for name in columns if name not in daily]
+        daily, attributes = _by_table(columns)
         return with_metadata(movie_totals(self.days(*daily)), self.metadata(*attributes))
 
     def warehouse(self, root: str | None = None) -> Warehouse:
@@ -87,3 +105,8 @@ class Export:
         """Warehouse settings under which the export's log answers all lookups."""
         service = {"recorded": self.path("lookup_responses")}
         return {"bronze_metadata": {"service": service, "batch_time": batch_time}}
+
+
+def _by_table(columns: Sequence[str]) -> tuple[list[str], list[str]]:
+    daily = [name for name in columns if name in schemas.REVENUE_LOADS.names]
+    return daily, [name for name in columns if name not in daily]

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from reelmart.functions.aggregates import percent, total
 from reelmart.functions.numbers import parse_grouped
+from reelmart.operators.joins import splittable_join
 from reelmart.reports.selection import Selection
 
 _MAY_BE_MISSING = ("revenue", "theaters", "distributor")
@@ -68,7 +69,8 @@ def join_audit(facts: DataFrame, dimension: DataFrame, key: str = "_sk_movie") -
 
 def orphan_facts(facts: DataFrame, dimension: DataFrame, key: str = "_sk_movie") -> DataFrame:
     """The facts whose key the dimension lacks."""
-    return facts.join(dimension.select(key).distinct(), key, "left_anti").select(*facts.columns)
+    present = dimension.select(key).distinct()
+    return splittable_join(facts, present, key, "left_anti").select(*facts.columns)
 
 
 def gross_reconciliation(movies: DataFrame) -> DataFrame:

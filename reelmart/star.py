@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from reelmart.functions.dates import calendar_columns, parse_day
 from reelmart.functions.keys import hash_key
 from reelmart.functions.numbers import parse_rating
+from reelmart.operators.joins import splittable_join
 from reelmart.schemas import METADATA_COLUMNS
 
 FACT_COLUMNS = ("_sk_revenue_id", "_sk_movie", "_sk_distributor", "date", "revenue", "theaters")
@@ -46,15 +47,18 @@ def build_movies(revenues: DataFrame, metadata: DataFrame) -> DataFrame:
     )
 
 
-def with_metadata(rows: DataFrame, metadata: DataFrame) -> DataFrame:
+def with_metadata(rows: DataFrame, metadata: DataFrame, skewed: bool = False) -> DataFrame:
     """Attach metadata, given as one row per title, with a numeric rating and ``is_enriched``.
 
-    Titles must match exactly, and a null title matches nothing.
+    Titles must match exactly, and a null title matches nothing. ``skewed`` is for rows that are
+    not yet summed up, of which one title may have any number.
     """
     if "imdb_rating" in metadata.columns:
         metadata = metadata.withColumn("imdb_rating", parse_rating("imdb_rating"))
-    joined = rows.join(metadata.withColumn("is_enriched", F.lit(1)), "title", "left")
-    return joined.fillna({"is_enriched": 0})
+    metadata = metadata.withColumn("is_enriched", F.lit(1))
+    if skewed:
+        return splittable_join(rows, metadata, "title", "left").fillna({"is_enriched": 0})
+    return rows.join(metadata, "title", "left").fillna({"is_enriched": 0})
 
 
 def with_dates(rows: DataFrame, strict: bool = False) -> DataFrame:

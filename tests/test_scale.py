@@ -7,11 +7,13 @@ from unittest.mock import Mock
 import pytest
 from pyspark.sql import DataFrame
 
+from reelmart.operators.joins import splittable_join
 from reelmart.plans.catalog import queries
 from reelmart.plans.export import Export
+from reelmart.reports.charts import daily_chart
 from reelmart.reports.selection import Selection
 from reelmart.session import scratch_path, shared_folder
-from reelmart.star import build_distributors, build_facts, with_distributor
+from reelmart.star import build_distributors, build_facts, with_dates, with_distributor
 
 
 def executed_plan(frame: DataFrame) -> str:
@@ -39,8 +41,8 @@ def plan(spark, sample, configure, spread_out):
         ("rating_history", 2),
         ("top_movies_by_revenue", 3),
         ("revenue_with_rating_as_of", 3),
-        ("filter_cascade", 4),
-        ("filter_options", 6),
+        ("filter_cascade", 5),
+        ("filter_options", 7),
         ("daily_chart", 9),
     ],
 )
@@ -94,25 +96,41 @@ def test_a_date_range_reaches_the_scan_of_the_facts(spark, sample, configure):
     assert "GreaterThanOrEqual(date,2024-03-01), LessThanOrEqual(date,2024-03-31)" in text
 
 
-def test_the_join_partition_of_a_dominant_distributor_is_split(spark, configure, spread_out):
+@pytest.fixture
+def lopsided(spark, configure, spread_out):
+    """Revenue rows, a third of them from one distributor, in a session that finds them large."""
     configure(
         {
             "spark.sql.shuffle.partitions": "24",
+            "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
         }
     )
-    revenues = spark.range(9_000, numPartitions=6).selectExpr(
+    return spark.range(18_000, numPartitions=6).selectExpr(
         "'2024-01-05' AS date",
-        "string(id) AS title",
-        "id AS revenue",
+        "md5(string(id)) AS title",
+        "if(id % 3 = 0, 0, id) AS revenue",
         "id AS theaters",
         "if(id % 3 = 0, 'Major', string(id)) AS distributor",
     )
-    joined = with_distributor(build_facts(revenues), build_distributors(revenues))
+
+
+def test_the_join_of_a_dominant_distributor_is_split(lopsided):
+    joined = with_distributor(build_facts(lopsided), build_distributors(lopsided))
     assert "skew=true" in executed_plan(joined)
 
 
+def test_the_join_of_a_dominant_group_to_its_summary_is_split(lopsided):
+    sizes = lopsided.groupBy("distributor").count()
+    assert "skew=true" not in executed_plan(lopsided.join(sizes, "distributor"))
+    assert "skew=true" in executed_plan(splittable_join(lopsided, sizes, "distributor"))
+
+
+def test_a_place_shared_by_a_third_of_the_chart_is_split(lopsided):
+    assert "skew=true" in executed_plan(daily_chart(with_dates(lopsided)))
+
+
 def test_intermediate_data_goes_to_the_folder_that_the_session_names(spark):
     assert scratch_path(spark, "x").startswith(spark.conf.get("spark.checkpoint.dir") + "/")
 

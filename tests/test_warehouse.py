@@ -243,10 +243,15 @@ def test_command_line(spark, refreshed, sample, tmp_path, capsys):
         ("table", refreshed.root, "dim_distributor", "--settings", str(settings)): "Bolt",
         ("dashboard", refreshed.root, "--distributor", "Acme"): "350",
         ("query", "weekday_revenue", sample): "Wednesday",
+        ("query", "title_history", refreshed.root, "--set", "title=Delta"): "r6",
+        ("query", "top_distributors_by_revenue", refreshed.root, "--set", "k=1"): "Bolt",
+        ("query", "filter_cascade", refreshed.root, "--distributor", "Acme"): "350",
         ("queries",): "Total revenue per day.",
     }
     for arguments, text in expected_output.items():
         main(arguments)
         assert text in capsys.readouterr().out
+    with pytest.raises(SystemExit, match="takes only"):
+        main(["query", "daily_revenue", sample, "--genre", "Drama"])
     main(["table", refreshed.root, "fact_revenues", "--output", str(tmp_path / "facts")])
     assert spark.read.parquet(str(tmp_path / "facts")).count() == 5
