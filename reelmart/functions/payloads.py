@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from reelmart.functions import ColumnOrName
 from reelmart.functions.text import contains_in_any_case
-from reelmart.schemas import METADATA_COLUMNS
 
 FOUND = "found"
 NOT_FOUND = "not_found"
@@ -42,11 +41,13 @@ FIELDS = {
 
 # The texts in a rating's Source that send it to a column. The first column that matches takes it.
 RATING_SOURCES = {
-    "imdb_rating": "Internet Movie Database|IMDb",
-    "rotten_tomatoes": "Rotten Tomatoes",
-    "metacritic": "Metacritic",
+    "imdb_rating": ("Internet Movie Database", "IMDb"),
+    "rotten_tomatoes": ("Rotten Tomatoes",),
+    "metacritic": ("Metacritic",),
 }
 
+_RATING_ENTRIES = "array<struct<Source: string, Value: string>>"
+
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -85,24 +86,18 @@ def outcome(parsed: Column) -> Column:
 
 def metadata_value(parsed: Column, column: str) -> Column:
     """One metadata column of a parsed payload, as text; null if the answer lacks it."""
-    if column not in METADATA_COLUMNS:
-        raise ValueError(f"unknown metadata column: {column}")
     body = parsed["body"]
     if column in FIELDS:
         return body[FIELDS[column]]
-    rating = _last_rating(body["Ratings"], column)
+    entries = F.try_variant_get(body["Ratings"], "$", _RATING_ENTRIES)
+    own = F.filter(entries, lambda entry: _rating_column(entry["Source"]) == column)
     if column == "imdb_rating":
-        return F.coalesce(F.nullif(rating, F.lit("")), body["imdbRating"])
-    return rating
+        values = F.transform(own, lambda entry: F.when(entry["Value"] != "", entry["Value"]))
+        return F.coalesce(F.try_element_at(values, F.lit(-1)), body["imdbRating"])
+    values = F.transform(own, lambda entry: F.coalesce(entry["Value"], F.lit("")))
+    return F.try_element_at(values, F.lit(-1))
 
 
 def _rating_column(source: Column) -> Column:
-    matches = (F.when(source.rlike(texts), column) for column, texts in RATING_SOURCES.items())
-    return F.coalesce(*matches)
-
-
-def _last_rating(ratings: Column, column: str) -> Column:
-    entries = F.try_variant_get(ratings, "$", "array<struct<Source: string, Value: string>>")
-    own = F.filter(entries, lambda entry: _rating_column(entry["Source"]) == column)
-    values = F.transform(own, lambda entry: F.coalesce(entry["Value"], F.lit("")))
-    return F.try_element_at(values, F.lit(-1))
+    pairs = ((text, column) for column, texts in RATING_SOURCES.items() for text in texts)
+    return F.coalesce(*(F.when(source.contains(text), column) for text, column in pairs))

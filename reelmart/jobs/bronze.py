@@ -51,8 +51,7 @@ def land_feed(spark: SparkSession, job: JobSettings) -> dict[str, int]:
     bronze = LoadTable(spark, job.path("target"), job.schema)
     quarantine = LoadTable(spark, job.path("quarantine"), QUARANTINE)
     feed = FeedFormat(job["delimiter"], job["encoding"], job["null_tokens"], job["validate"])
-    lines = feed.read_lines(spark, job.path("source"))
-    pending = lines.where(~F.col("batch_time").isin(bronze.stamps_from(FEED)))
+    pending = feed.read_lines(spark, job.path("source"), skip=bronze.stamps_from(FEED))
     return land_lines(pending, feed, bronze, quarantine)
 
 

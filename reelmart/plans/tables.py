@@ -73,10 +73,10 @@ def lookup_to_dim_movies(spark: SparkSession, data_dir: str, root: str | None =
     """Take over the export's metadata, then carry new lookups through to the movie dimension."""
     export = Export(spark, data_dir)
     warehouse = export.warehouse(root)
-    bronze = warehouse.table("bronze_metadata")
-    bronze.append_once(export.table("metadata_loads"), source="export")
+    warehouse.table("bronze_metadata").append_once(export.table("metadata_loads"), source="export")
+    own_bronze = warehouse.jobs["bronze_metadata"]["target"]
     warehouse = warehouse.with_settings("bronze_metadata", also_known=[])
-    warehouse = warehouse.with_settings("silver_metadata", source=bronze.path)
+    warehouse = warehouse.with_settings("silver_metadata", source=own_bronze)
     warehouse.run("silver_metadata")
     warehouse.run("silver_revenues", "bronze_metadata", "silver_metadata", "dim_movies")
     return warehouse.read("dim_movies")

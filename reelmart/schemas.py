@@ -2,12 +2,14 @@
 
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+# The columns that mark a row's load: its time in epoch seconds, and that time's UTC day.
 STAMP = "_tf_ingestion_time"
 STAMP_DATE = "_tf_ingestion_date"
 
 REVENUE_KEY = ("date", "title")
 METADATA_KEY = ("title",)
 
+# The movie attributes that are kept from the lookup service's answers, in table order.
 METADATA_COLUMNS = (
     "title", "year", "rated", "released", "runtime", "genre", "director", "writer", "actors",
     "plot", "language", "country", "awards", "poster", "imdb_rating", "rotten_tomatoes",

@@ -4,7 +4,7 @@ A delivery is a folder ``batch_time=<epoch seconds>`` of CSV files. A feed witho
 works too: each file is then a delivery, stamped with the time at which it was last modified.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
@@ -16,15 +16,16 @@ from reelmart.functions.csv_fields import field_value, has_fields, split_fields
 from reelmart.functions.dates import parse_day
 from reelmart.functions.numbers import parse_integer
 from reelmart.operators.columns import computed_once
-from reelmart.schemas import FEED_RECORD, REVENUE_LOADS
+from reelmart.schemas import FEED_LINES, FEED_RECORD, REVENUE_LOADS
+from reelmart.session import no_rows
 from reelmart.sources.loads import with_stamp
 from reelmart.sources.paths import StoragePath
 
 MALFORMED = "malformed"
 
-# The CSV reader decodes the files and skips their headers. With no quote character and a separator
-# that no line can hold, it hands over each line whole, so a broken one cannot swallow the next.
-_WHOLE_LINES = {"header": True, "lineSep": "\n", "sep": "\n", "quote": "", "escape": ""}
+# The CSV reader decodes the files and skips their headers. With a separator and a quote that no
+# line can hold, it hands over each line whole, so a broken one cannot swallow the next.
+_WHOLE_LINES = {"header": True, "lineSep": "\n", "sep": "\n", "quote": "\n", "escape": "\n"}
 
 _NUMBERS = [field.name for field in FEED_RECORD if field.dataType == LongType()]
 
@@ -48,13 +49,19 @@ class FeedFormat:
     null_tokens: Sequence[str] = ()
     validate: bool = False
 
-    def read_lines(self, spark: SparkSession, path: str) -> DataFrame:
+    def read_lines(self, spark: SparkSession, path: str, skip: Collection[int] = ()) -> DataFrame:
         """The ``file_name``, ``batch_time`` and ``line`` of every non-blank line below a header.
 
-        A filter on ``batch_time`` skips whole files.
+        The files of the deliveries whose stamps are in ``skip`` stay unopened.
         """
-        names = StoragePath(spark, path).names()
-        return self._lines(spark.read, path, any(name.startswith("batch_time=") for name in names))
+        deliveries = StoragePath(spark, path).partitions("batch_time")
+        if not deliveries:
+            lines = self._lines(spark.read, path, in_folders=False)
+            return lines.where(~F.col("batch_time").isin(list(skip)))
+        pending = [deliveries[stamp] for stamp in deliveries.keys() - set(skip)]
+        if not pending:
+            return no_rows(spark, FEED_LINES).drop("line_no")
+        return self._lines(spark.read.option("basePath", path), pending, in_folders=True)
 
     def stream_lines(self, reader: DataStreamReader, path: str) -> DataFrame:
         """The same for files that arrive in delivery folders."""
@@ -81,7 +88,7 @@ class FeedFormat:
         )
 
     def _lines(
-        self, reader: DataFrameReader | DataStreamReader, path: str, in_folders: bool
+        self, reader: DataFrameReader | DataStreamReader, path: str | list[str], in_folders: bool
     ) -> DataFrame:
         # Named after the declared header, the column makes Spark warn of files that have another.
         line = f"`{self.delimiter.join(FEED_RECORD.names)}`"

@@ -43,11 +43,17 @@ class LoadTable:
         return widen(self._declared, added)
 
     def read(self, after: int | None = None) -> DataFrame:
-        """All loads, or those stamped after a cursor; the files of the others stay unopened."""
+        """All loads, or those stamped after a cursor, whose partitions alone are then listed."""
         if not self._root.exists():
             raise FileNotFoundError(f"no table at {self.path}")
         schema = self.schema()
-        rows = self.spark.read.schema(schema).parquet(self.path).select(*schema.names)
+        reader, folders = self.spark.read.schema(schema), [self.path]
+        if after is not None and (partitions := self._root.partitions(STAMP)):
+            reader = reader.option("basePath", self.path)
+            folders = [folder for stamp, folder in partitions.items() if stamp > after]
+        if not folders:
+            return no_rows(self.spark, schema)
+        rows = reader.parquet(*folders).select(*schema.names)
         return rows if after is None else rows.where(F.col(STAMP) > after)
 
     def read_or_empty(self) -> DataFrame:
@@ -71,7 +77,7 @@ class LoadTable:
         folder = f"_landing/{uuid.uuid4().hex}"
         count = write_counted(rows, self._root / folder, STAMP)
         if count or schema != stored_schema:
-            stamps = [int(name.partition("=")[2]) for name in (self._root / folder).names()]
+            stamps = list((self._root / folder).partitions(STAMP))
             entry = {"folder": folder, "stamps": stamps, "source": source, "batch_id": batch_id}
             self._journal.add(number, {**entry, "schema": schema.jsonValue()})
             self.prepare()

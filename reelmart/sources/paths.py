@@ -39,6 +39,11 @@ class StoragePath:
         names = (entries[index].getPath().getName() for index in range(len(entries)))
         return sorted(name for name in names if not name.startswith(("_", ".")) or "=" in name)
 
+    def partitions(self, column: str) -> dict[int, str]:
+        """The paths of the subfolders named ``column=<number>``, by that number."""
+        named = (name.partition("=") for name in self.names())
+        return {int(value): f"{self}/{key}={value}" for key, _, value in named if key == column}
+
     def create_folder(self) -> None:
         self._file_system.mkdirs(self._hadoop_path)
 

@@ -62,6 +62,8 @@ ATTRIBUTES = {
     "imdb_id": [None, "", "N/A"] * 6 + ["zz1", "zz2", "zz3"],
     "box_office": [None, "$1,234,567", "$0", "1,000", "$12.50", "$900"],
 }
+
+# The corrupted lines and answers are made up for the tests.
 BROKEN_LINES = [
     "", " ", "a,b,c,d,e", "a,b,c,d,e,f,g", 'a,b,"unclosed,d,e,f', 'a,b,c,d,e,"unclosed',
     'a,b,c"d,1,2,e', 'a,b,"c"d,1,2,e', 'a,b, "c",1,2,e',

@@ -1,4 +1,4 @@
-"""The live lookup client, with a function in place of the network. Keys and answers are made up."""
+"""The live lookup client, with a function in place of the network."""
 
 import json
 import time
@@ -12,6 +12,7 @@ from reelmart.sources.lookup import HttpLookup
 from tests.compare import assert_rows, rows_of
 
 
+# The key and the answers are made up for the test.
 def transport(url: str, timeout: float) -> str:
     query = {name: values[0] for name, values in parse_qs(urlparse(url).query).items()}
     assert (query["apikey"], query["type"]) == ("made-up-key", "movie")

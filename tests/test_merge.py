@@ -123,6 +123,7 @@ def test_the_slower_of_two_writers_fails(table):
 def test_a_foreign_target_fails_and_stays_untouched(table, tmp_path, name):
     foreign = tmp_path / name
     foreign.parent.mkdir(exist_ok=True)
+    # The unreadable content is made up for the test.
     foreign.write_text("not Parquet")
     with pytest.raises(OSError, match="not a readable table"):
         upsert(table, [(JANUARY, "a", 1, 1)])

@@ -1,5 +1,7 @@
 """Every query against its plain SQL: on generated data, on awkward rows and on empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from reelmart.plans.catalog import queries
@@ -9,11 +11,27 @@ from tests.compare import assert_matches_sql
 STATEMENTS = statements()
 
 
+@pytest.fixture(scope="module")
+def comparisons(spark, request):
+    """Start the selected comparisons side by side, since each is too small to fill the cores."""
+
+    def compare(name, folder):
+        assert_matches_sql(queries()[name](spark, folder), folder, STATEMENTS[name])
+
+    selected = [item for item in request.session.items if "comparisons" in item.fixturenames]
+    cases = [(item.callspec.params["name"], item.callspec.params["export"]) for item in selected]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (name, export): pool.submit(compare, name, request.getfixturevalue(export))
+        for name, export in cases
+    }
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("export", ["sample", "awkward", "empty"])
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_matches_its_sql(spark, request, name, export):
-    folder = request.getfixturevalue(export)
-    assert_matches_sql(queries()[name](spark, folder), folder, STATEMENTS[name])
+def test_query_matches_its_sql(comparisons, name, export):
+    comparisons[name, export].result()
 
 
 def test_only_estimates_go_without_sql():

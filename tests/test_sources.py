@@ -2,6 +2,8 @@
 
 import os
 import random
+from functools import partial
+from itertools import product
 
 import pytest
 from pyspark import TaskContext
@@ -150,6 +152,21 @@ def test_a_single_file_with_a_format_of_its_own(spark, tmp_path):
     assert_rows(records, [(None, None, "Amé;lie", 5, 6, "x,y", 90_000, "1970-01-02")])
 
 
+def test_lines_arrive_unchanged_whatever_they_hold(spark, tmp_path):
+    characters = ',"\\ \t\0#é\N{BYTE ORDER MARK}'
+    lines = ["".join(start) + "x" + start[0] for start in product(characters, repeat=3)]
+    deliver(tmp_path, 1, *lines)
+    assert_rows(FeedFormat().read_lines(spark, str(tmp_path)).select("line"), zip(lines))
+
+
+@pytest.mark.parametrize("path", ["", "batch_time=1/takings.csv"])
+def test_landed_deliveries_are_skipped(spark, tmp_path, path):
+    deliver(tmp_path, 1, "a line")
+    os.utime(tmp_path / "batch_time=1" / "takings.csv", (1, 1))
+    read = partial(FeedFormat().read_lines, spark, str(tmp_path / path))
+    assert (read(skip=[2]).count(), read(skip=[1]).count()) == (1, 0)
+
+
 def test_a_file_read_by_many_tasks_loses_only_its_header(spark, tmp_path, configure):
     configure({"spark.sql.files.maxPartitionBytes": "1000"})
     deliver(tmp_path, 1, *(f"{n},d,t,{n},1,x" for n in range(500)))

@@ -44,6 +44,7 @@ RECONCILED = [
 
 
 def prepare(spark, root) -> Warehouse:
+    # The deliveries, with their one malformed line, are made up for the test.
     feed = root / "feed"
     deliver(
         feed,
