@@ -7,10 +7,14 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from reelmart.operators.dedup import one_per_key
-from reelmart.operators.months import BYTES_PER_TASK, deal_to_tasks, measure, with_month
+from reelmart.operators.months import PLACEMENT, deal_to_tasks, measure, with_month
 from reelmart.schemas import widen
 from reelmart.sources.versioned import PART, Version, VersionedTable
 
+# Up to this many 8-byte key hashes are broadcast, if the table has at least this many rows.
+SMALL_BATCH_ROWS = 1_000_000
+LARGE_TABLE_ROWS = 2_000_000
+
 
 @dataclass(frozen=True)
 class MergeResult:
@@ -40,50 +44,92 @@ def merge(
     again changes nothing, and a merge that stops part-way leaves the previous version current.
 
     ``monthly_by`` names a date column of the key. The table is then stored by month, and only the
-    months that the batch touches are read and rewritten. Their rows are shuffled once, straight to
-    the task that writes their file; only a batch with a dominant key is reduced beforehand.
+    months that the batch touches are read and rewritten. Rows are shuffled once, straight to the
+    task that writes their file; only a batch with a dominant key is reduced beforehand. When a
+    small batch meets a large table, the stored rows that it cannot affect are not shuffled at all.
 
     ``afresh`` disregards what is stored, which is also the way to change keys or layout.
     """
-    if monthly_by and monthly_by not in keys:
-        raise ValueError(f"{monthly_by} must be part of the key, or rows could change month")
-    layout = {"keys": list(keys), "monthly_by": monthly_by}
-    base = table.current()
-    if afresh:
-        base = Version(base.number)
-    elif base.number and base.layout != layout:
-        raise ValueError(f"{table.path} is laid out as {base.layout}, not {layout}")
+    base = _base_version(table, keys, monthly_by, afresh)
     schema = widen(base.schema, batch.schema)
     ties = ["_incoming", *batch.columns] if incoming_wins_ties else []
     ranked = [name for name in dict.fromkeys([*order_by, *ties, *schema.names]) if name not in keys]
 
-    sizes, placement = None, []
-    if monthly_by:
-        sizes, is_skewed = measure(with_month(batch, keys, monthly_by))
-        if is_skewed:
-            batch = one_per_key(batch, keys, [name for name in ranked if name in batch.columns])
-    stored = table.read_version(base, sizes).withColumn("_incoming", F.lit(False))
-    rows = batch.withColumn("_incoming", F.lit(True)).unionByName(stored, allowMissingColumns=True)
-    if monthly_by:
-        for month in sizes:
-            sizes[month] += table.size(base, [month]) / BYTES_PER_TASK
-        rows = deal_to_tasks(with_month(rows, keys, monthly_by), sizes)
-        placement = ["_hash", "_task", PART]
+    def dated(rows: DataFrame) -> DataFrame:
+        return with_month(rows, keys, monthly_by) if monthly_by else rows
 
+    months, is_skewed = measure(dated(batch)) if monthly_by else (None, False)
+    stored, untouched = table.read_version(base, months), None
+    if _is_small(batch, months, base):
+        stored, untouched = _split_by_batch(stored, batch, keys)
+    if is_skewed:
+        batch = one_per_key(batch, keys, [name for name in ranked if name in batch.columns])
+
+    rows = batch.withColumn("_incoming", F.lit(True)).unionByName(
+        stored.withColumn("_incoming", F.lit(False)), allowMissingColumns=True
+    )
+    groups, columns = keys, schema.names
+    if monthly_by:
+        stored_bytes = {month: table.size(base, [month]) for month in months if untouched is None}
+        rows = deal_to_tasks(dated(rows), months, stored_bytes)
+        groups, columns = [*PLACEMENT, *keys], [*columns, PART]
     changes = Observation()
-    winners = (
-        rows.groupBy(*placement, *keys)
+    rows = _winners(rows, groups, ranked, changes)
+    if untouched is not None:
+        rows = rows.unionByName(dated(untouched), allowMissingColumns=True)
+    staged = table.stage(rows.select(*columns))
+
+    counts = changes.get if staged.rows else {"inserted": 0, "updated": 0}
+    parts, total = base.parts | staged.parts, base.rows + counts["inserted"]
+    table.commit(Version(base.number + 1, schema, parts, total, base.layout))
+    return MergeResult(**counts, total=total, months=tuple(months or ()))
+
+
+def _base_version(
+    table: VersionedTable, keys: Sequence[str], monthly_by: str | None, afresh: bool
+) -> Version:
+    if monthly_by and monthly_by not in keys:
+        raise ValueError(f"{monthly_by} must be part of the key, or rows could change month")
+    layout = {"keys": list(keys), "monthly_by": monthly_by}
+    current = table.current()
+    if afresh or not current.number:
+        return Version(current.number, layout=layout)
+    if current.layout != layout:
+        raise ValueError(f"{table.path} is laid out as {current.layout}, not {layout}")
+    return current
+
+
+def _is_small(batch: DataFrame, rows_per_month: dict[int, int] | None, base: Version) -> bool:
+    """Whether the batch's keys fit a broadcast, and the table is large enough to gain by it."""
+    if base.rows < LARGE_TABLE_ROWS:
+        return False
+    count = batch.count() if rows_per_month is None else sum(rows_per_month.values())
+    return 0 < count <= SMALL_BATCH_ROWS
+
+
+def _split_by_batch(
+    stored: DataFrame, batch: DataFrame, keys: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """The stored rows whose key may be in a small batch, and those whose key is surely not."""
+    hashes = F.broadcast(batch.select(F.xxhash64(*keys).alias("_batch_key")))
+    matches = F.xxhash64(*keys) == F.col("_batch_key")
+    return stored.join(hashes, matches, "left_semi"), stored.join(hashes, matches, "left_anti")
+
+
+def _winners(
+    rows: DataFrame, keys: Sequence[str], ranked: Sequence[str], changes: Observation
+) -> DataFrame:
+    """Each key's highest row. The same pass counts the inserted and the updated keys."""
+    inserted, updated = F.col("_is_new"), F.col("_in_batch") & ~F.col("_is_new")
+    return (
+        rows.groupBy(*keys)
         .agg(
             F.max(F.struct(*ranked)).alias("_winner"),
             F.bool_or("_incoming").alias("_in_batch"),
             F.bool_and("_incoming").alias("_is_new"),
         )
-        .observe(changes, F.count_if("_is_new").alias("new"), F.count_if("_in_batch").alias("all"))
-        .select(*placement, *keys, "_winner.*")
+        .observe(
+            changes, F.count_if(inserted).alias("inserted"), F.count_if(updated).alias("updated")
+        )
+        .select(*keys, "_winner.*")
     )
-    staged = table.stage(winners.drop("_hash", "_task"))
-
-    counts = changes.get if staged.rows else {"new": 0, "all": 0}
-    total = base.rows + counts["new"]
-    table.commit(Version(base.number + 1, schema, base.parts | staged.parts, total, layout))
-    return MergeResult(counts["new"], counts["all"] - counts["new"], total, tuple(sizes or ()))

@@ -28,6 +28,9 @@ _YEARS = (1900, 2099)
 
 _BUCKETS_PER_MONTH = 512
 
+# Grouping dealt rows by these columns and their key needs no further shuffle, and sorts fast.
+PLACEMENT = ("_hash", "_task", PART)
+
 
 def stored_month(day: ColumnOrName) -> Column:
     """The part of a monthly table that holds a date: yyyyMM, or 0 for the undated rows."""
@@ -48,32 +51,38 @@ def with_month(rows: DataFrame, keys: Sequence[str], date_text: str) -> DataFram
     )
 
 
-def measure(rows: DataFrame) -> tuple[dict[int, float], bool]:
-    """Each month's size, and whether the copies of one key could overload a task.
+def measure(rows: DataFrame) -> tuple[dict[int, int], bool]:
+    """The rows of each month, and whether the copies of one key could overload a task.
 
     Keys spread evenly over hash buckets, so a bucket far above its month's mean holds such a key.
     One row per month is collected.
     """
-    size = F.col("count") / ROWS_PER_TASK
+    excess = F.max("count") - F.sum("count") / _BUCKETS_PER_MONTH
     months = (
         rows.groupBy(PART, F.pmod("_hash", _BUCKETS_PER_MONTH))
         .count()
         .groupBy(PART)
-        .agg(F.sum(size).alias("size"), F.max(size).alias("largest_bucket"))
+        .agg(F.sum("count").alias("rows"), (excess / ROWS_PER_TASK).alias("excess"))
         .collect()
     )
-    total = sum(month.size for month in months)
+    total = sum(month.rows for month in months) / ROWS_PER_TASK
     tolerated = max(SMALLEST_TASK, total / _task_count(rows, total) / 2)
-    excess = (month.largest_bucket - month.size / _BUCKETS_PER_MONTH for month in months)
-    return {month[PART]: month.size for month in sorted(months)}, max(excess, default=0) > tolerated
+    is_skewed = any(month.excess > tolerated for month in months)
+    return {month[PART]: month.rows for month in sorted(months)}, is_skewed
 
 
-def deal_to_tasks(rows: DataFrame, sizes: Mapping[int, float]) -> DataFrame:
+def deal_to_tasks(
+    rows: DataFrame, new_rows: Mapping[int, int], stored_bytes: Mapping[int, int]
+) -> DataFrame:
     """Lay the months end to end and cut them into equal tasks, given in the column ``_task``.
 
     A large month gets many tasks and small ones share one. This is range partitioning without its
-    sampling pass over the data, since the sizes are known.
+    sampling pass over the data, since each month's new rows and stored bytes are known.
     """
+    sizes = {
+        month: count / ROWS_PER_TASK + stored_bytes.get(month, 0) / BYTES_PER_TASK
+        for month, count in new_rows.items()
+    }
     total = sum(sizes.values())
     tasks = _task_count(rows, total)
     starts = accumulate(sizes.values(), initial=0)

@@ -26,12 +26,20 @@ def table(spark, tmp_path):
     return VersionedTable(spark, tmp_path / "table")
 
 
+@pytest.fixture(params=["shuffled", "passed through"])
+def both_ways(request, monkeypatch):
+    """Run once with all stored rows shuffled, and once as a small batch into a large table."""
+    if request.param == "passed through":
+        monkeypatch.setattr(merging, "LARGE_TABLE_ROWS", 1)
+
+
 def upsert(table, rows, layout=LAYOUT, monthly_by="date", **options):
     batch = table.spark.createDataFrame(rows, layout)
     result = merge(table, batch, KEYS, ["stamp"], monthly_by=monthly_by, **options)
     return result.inserted, result.updated, result.total
 
 
+@pytest.mark.usefixtures("both_ways")
 @pytest.mark.parametrize("monthly_by", ["date", None])
 def test_the_newest_whole_row_wins_and_every_match_counts_as_updated(table, monthly_by):
     first = [(JANUARY, "a", 1, 5), (JANUARY, "a", 2, 4), (JANUARY, "b", 1, 5), (None, None, 1, 5)]
@@ -44,13 +52,13 @@ def test_the_newest_whole_row_wins_and_every_match_counts_as_updated(table, mont
 
 
 @pytest.mark.parametrize(("incoming_wins", "revenue"), [(True, 1), (False, 2)])
-def test_equal_stamps(table, incoming_wins, revenue):
+def test_equal_stamps(table, both_ways, incoming_wins, revenue):
     upsert(table, [(JANUARY, "a", 2, 5)])
     upsert(table, [(JANUARY, "a", 1, 5)], incoming_wins_ties=incoming_wins)
     assert_rows(table.read(), [(JANUARY, "a", revenue, 5)])
 
 
-def test_any_split_into_batches_gives_the_same_table(spark, table):
+def test_any_split_into_batches_gives_the_same_table(spark, table, both_ways):
     generator = random.Random(1)
     pools = [JANUARY, FEBRUARY, "bad", None], [None, *"abc"], [None, 1, 2, 3], [1, 2]
     rows = [tuple(map(generator.choice, pools)) for _ in range(90)]
@@ -60,7 +68,7 @@ def test_any_split_into_batches_gives_the_same_table(spark, table):
     assert_rows(table.read(), rows_of(at_once))
 
 
-def test_only_touched_months_are_rewritten_even_when_the_table_widens(table):
+def test_only_touched_months_are_rewritten_even_when_the_table_widens(table, both_ways):
     upsert(table, [(JANUARY, "a", 1, 1), (FEBRUARY, "a", 2, 1)])
     before, january = table.read(), table.read([202401]).inputFiles()
     upsert(table, [(7, "a", 2, FEBRUARY)], "tickets long, title string, stamp long, date string")
@@ -99,6 +107,16 @@ def test_only_a_dominant_key_is_reduced_before_the_shuffle(table, monkeypatch, c
     assert_rows(table.read(), [*others, repeated[-1]])
 
 
+def test_keys_are_broadcast_only_for_a_batch_of_checked_size(table, monkeypatch):
+    monkeypatch.setattr(merging, "LARGE_TABLE_ROWS", 1)
+    monkeypatch.setattr(merging, "SMALL_BATCH_ROWS", 2)
+    split = Mock(wraps=merging._split_by_batch)
+    monkeypatch.setattr(merging, "_split_by_batch", split)
+    for titles, splits in [("a", 0), ("abc", 0), ("ad", 1)]:
+        upsert(table, [(JANUARY, title, 1, 1) for title in titles], monthly_by=None)
+        assert split.call_count == splits
+
+
 def test_a_stop_before_the_commit_loses_nothing(table, monkeypatch):
     def stop(*_):
         raise InterruptedError
