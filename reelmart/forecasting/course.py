@@ -19,6 +19,9 @@ from pyspark.sql import functions as F
 from reelmart.operators.regression import fit_ridge
 from reelmart.reports.runs import run_days, run_order
 
+BOTH_SIDES = (-1, 1, -2, 2, -3, 3)
+PAST_WEEK = (-1, -2, -3, -4, -5, -6, -7)
+
 # A larger change from one day to the next (a factor of about 12) is taken for a faulty figure.
 _PLAUSIBLE_CHANGE = 2.5
 
@@ -30,16 +33,11 @@ _PULL = 0.75
 
 
 def earning_days(rows: DataFrame) -> DataFrame:
-    """The title, date and revenue of the days that earned something, ready for run windows."""
+    """The title, date and revenue of the days that earned something."""
     days = run_days(rows).where(F.col("revenue") > 0)
     return days.select("title", "date", "revenue")
 
 
-def in_run_order(timeline: DataFrame) -> DataFrame:
-    """Arrange a timeline so that, once cached, windows over runs need no shuffle or sort."""
-    return timeline.repartition("title").sortWithinPartitions("title", "date")
-
-
 def clip(value: Column, limit: float) -> Column:
     """Limit a value to plus or minus ``limit``; null becomes 0."""
     return F.least(F.greatest(F.coalesce(value, F.lit(0)), F.lit(-limit)), F.lit(limit))

@@ -1,28 +1,17 @@
-"""Daily revenue that is missing, still to come or hard to believe."""
+"""Daily revenue that is missing or still to come."""
 
-import math
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.forecasting.course import (
-    WeeklyPattern,
-    earning_days,
-    in_run_order,
-    with_expected,
-    with_opinions,
-)
-from reelmart.operators.columns import computed_once
-from reelmart.reports.runs import LONGEST_REPORTING_GAP, run_days, run_order, with_gap_after
+from reelmart.forecasting.course import BOTH_SIDES, PAST_WEEK, earning_days, with_expected
+from reelmart.reports.runs import LONGEST_REPORTING_GAP, run_order, with_gap_after
 from reelmart.session import cached, checkpoint
 
 HELD_OUT = "held_out"
 UNREPORTED = "unreported"
 
-_BOTH_SIDES = (-1, 1, -2, 2, -3, 3)
-_PAST = (-1, -2, -3, -4, -5, -6, -7)
-
 
 def _with_following_days(days: DataFrame, count: Column) -> DataFrame:
     """After each day, add ``count`` days without revenue."""
@@ -54,7 +43,7 @@ def estimate_missing_days(
         .withColumn("known", F.when(F.isnull("kind"), F.log("revenue")))
     )
     with cached(timeline.sortWithinPartitions("title", "date")) as timeline:
-        days = with_expected(timeline, F.lit(True), _BOTH_SIDES, anchored_on=len(_BOTH_SIDES))
+        days = with_expected(timeline, F.lit(True), BOTH_SIDES, anchored_on=len(BOTH_SIDES))
         estimates = checkpoint(days.where(F.isnotnull("kind")).drop("known"))
     return estimates.dropna(subset="expected").withColumnRenamed("expected", "estimated_revenue")
 
@@ -72,48 +61,6 @@ def forecast_next_days(rows: DataFrame, train_before: date) -> DataFrame:
     )
     training = F.col("date") < train_before
     with cached(timeline):
-        days = with_expected(timeline, training, _PAST, anchored_on=5)
+        days = with_expected(timeline, training, PAST_WEEK, anchored_on=5)
         forecasts = days.where(~training & F.isnotnull("previous_revenue")).drop("known")
         return checkpoint(forecasts.withColumnRenamed("expected", "predicted_revenue"))
-
-
-def revenue_anomalies(rows: DataFrame, factor: float = 4.0, least_support: int = 3) -> DataFrame:
-    """The daily figures that depart from what the surrounding days of their run suggest.
-
-    A figure is a ``spike`` or a ``drop`` if it is ``factor`` times above or below the expected
-    one, and a ``unit_error`` if it is close to 100 or 1,000 times off, as with cents for dollars.
-    At least ``least_support`` neighbouring days, and all but one, must agree on the expectation,
-    which keeps erratic titles and the neighbours of a wrong figure quiet. ``zero`` needs the same
-    support; ``negative`` revenue is always reported.
-    """
-    revenue, anchor = F.col("revenue"), F.col("anchor")
-    timeline = run_days(rows).where(revenue.isNotNull()).select("title", "date", "revenue")
-    timeline = timeline.withColumn("known", F.when(revenue > 0, F.log(revenue)))
-
-    tolerance = math.log(2)
-    agreeing = F.size(F.filter("opinions", lambda opinion: F.abs(opinion - anchor) < tolerance))
-    disagreeing = F.size(F.array_compact("opinions")) - agreeing
-    supported = (agreeing >= least_support) & (disagreeing <= 1)
-    miss = F.col("known") - anchor
-    off_by_unit = F.least(*(F.abs(F.abs(miss) - math.log(unit)) for unit in (100, 1_000)))
-    kind = (
-        F.when(revenue < 0, "negative")
-        .when(anchor.isNull() | (F.abs(miss) < math.log(factor)) | ~supported, None)
-        .when(revenue == 0, "zero")
-        .when(off_by_unit < tolerance, "unit_error")
-        .when(miss > 0, "spike")
-        .otherwise("drop")
-    )
-    with cached(in_run_order(timeline)) as timeline:
-        days = with_opinions(timeline, WeeklyPattern.fit(timeline), _BOTH_SIDES, len(_BOTH_SIDES))
-        alerts = computed_once(days, "kind", kind).where(F.isnotnull("kind"))
-        return checkpoint(
-            alerts.select(
-                "title",
-                "date",
-                "kind",
-                "revenue",
-                F.exp(anchor).alias("expected_revenue"),
-                (revenue / F.exp(anchor)).alias("ratio"),
-            )
-        )

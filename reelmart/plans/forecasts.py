@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmart.forecasting import daily, gross
+from reelmart.forecasting import anomalies, daily, gross
 from reelmart.plans.export import Export
 from reelmart.session import scratch_path
 from reelmart.sources.versioned import VersionedTable
@@ -46,4 +46,4 @@ def forecast_four_week_gross(
 
 def revenue_anomalies(spark: SparkSession, data_dir: str, factor: float = 4.0) -> DataFrame:
     """Daily figures that depart from a movie's expected course, such as unit errors."""
-    return daily.revenue_anomalies(Export(spark, data_dir).days("revenue"), factor)
+    return anomalies.revenue_anomalies(Export(spark, data_dir).days("revenue"), factor)

@@ -1,6 +1,7 @@
 """The movie lookup service, live or played back from recorded answers."""
 
 import json
+import logging
 import time
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
@@ -20,6 +21,8 @@ from reelmart.operators.dedup import one_per_key
 from reelmart.operators.ranking import with_position
 from reelmart.session import no_rows
 
+logger = logging.getLogger(__name__)
+
 _ANSWER = StructType().add("requested_title", "string").add("payload", "string")
 
 
@@ -91,6 +94,7 @@ class HttpLookup:
 
     def ask(self, titles: DataFrame, stop_at_refusal: bool) -> DataFrame:
         if not self.key:
+            logger.warning("no key for %s: nothing is looked up", self.url)
             return no_rows(titles.sparkSession, _ANSWER)
         worker = F.pmod("position", F.lit(self.workers)).cast("int")
         return (

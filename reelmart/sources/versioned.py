@@ -68,7 +68,9 @@ class VersionedTable:
         folders = [f"{self.path}/{folder}" for folder in version.folders(parts)]
         if not folders:
             return no_rows(self.spark, version.schema)
-        return self.spark.read.schema(version.schema).parquet(*folders)
+        # Whatever the session allows, skipping a file here would drop its rows from the next merge.
+        reader = self.spark.read.options(ignoreCorruptFiles=False, ignoreMissingFiles=False)
+        return reader.schema(version.schema).parquet(*folders)
 
     def size(self, version: Version, parts: Collection[int] | None = None) -> int:
         """The stored bytes of a version, or of some of its parts."""

@@ -9,7 +9,7 @@ from statistics import fmean, geometric_mean
 import pytest
 from pyspark.sql import functions as F
 
-from reelmart.forecasting import daily, gross
+from reelmart.forecasting import anomalies, daily, gross
 from reelmart.plans import analysis, forecasts, quality
 from reelmart.plans.export import Export
 from reelmart.reports import sketches
@@ -203,6 +203,20 @@ def test_planted_faults_are_named_and_nothing_else_is_flagged(spark):
         rows[age] = (*rows[age][:2], int(rows[age][2] * factor))
     rows += run("clean", NEW_YEAR, 200) + run("clean", date(2026, 1, 2), 20, decay=0.85)
     rows += [("lone", NEW_YEAR, -3), ("pair", NEW_YEAR, 1), ("pair", date(2025, 1, 2), 10**6)]
-    alerts = daily.revenue_anomalies(spark.createDataFrame(rows, DAYS))
+    alerts = anomalies.revenue_anomalies(spark.createDataFrame(rows, DAYS))
     expected = [("a", NEW_YEAR + timedelta(age), kind) for age, (_, kind) in faults.items()]
     assert_rows(alerts.select("title", "date", "kind"), [*expected, ("lone", NEW_YEAR, "negative")])
+
+
+def test_unit_errors_planted_in_generated_data_are_found(spark, larger_sample):
+    # The unit errors are made up for the test: about one figure in 200 is given in cents.
+    rows, revenue = Export(spark, larger_sample).days("revenue").dropna(), F.col("revenue")
+    in_cents = (F.pmod(F.xxhash64("title", "date"), 200) == 0) & (revenue > 0)
+    faulty = rows.withColumn("revenue", F.when(in_cents, revenue * 100).otherwise(revenue))
+
+    def keys(frame):
+        return set(rows_of(frame.select("title", "date")))
+
+    planted = keys(rows.where(in_cents))
+    new_alerts = keys(anomalies.revenue_anomalies(faulty)) - keys(anomalies.revenue_anomalies(rows))
+    assert len(planted & new_alerts) >= 0.9 * max(len(planted), len(new_alerts)) > 50

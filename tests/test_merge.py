@@ -148,7 +148,8 @@ def test_a_foreign_target_fails_and_stays_untouched(table, tmp_path, name):
     assert [path for path in tmp_path.rglob("*") if path.is_file()] == [foreign]
 
 
-def test_a_damaged_target_fails_and_keeps_its_version(table, tmp_path):
+def test_a_damaged_target_fails_and_keeps_its_version(table, tmp_path, configure):
+    configure({"spark.sql.files.ignoreCorruptFiles": "true"})
     upsert(table, [(JANUARY, "a", 1, 1)])
     # The damage is made up for the test.
     next(tmp_path.rglob("part-*.parquet")).write_text("damaged")
