@@ -10,12 +10,12 @@ from reelmart.sources.versioned import VersionedTable
 
 def run_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How completely each movie's run is reported."""
-    return runs.run_coverage(Export(spark, data_dir).days())
+    return runs.run_coverage(Export(spark, data_dir).reported_days())
 
 
 def run_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stretch of missing days inside a movie's run."""
-    return runs.run_gaps(Export(spark, data_dir).days())
+    return runs.run_gaps(Export(spark, data_dir).reported_days())
 
 
 def fill_run_gaps(

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from reelmart import schemas
 from reelmart.jobs.warehouse import Warehouse
+from reelmart.operators.day_sets import count_dates, valid_days
 from reelmart.operators.dedup import one_per_key
 from reelmart.reports.movies import movie_totals
 from reelmart.session import scratch_path
@@ -72,6 +73,10 @@ class Export:
         """The same rows with a parsed date, as reports take them."""
         return with_dates(self.revenues(*columns))
 
+    def reported_days(self) -> DataFrame:
+        """Each title's distinct valid dates. No version has to be chosen for these."""
+        return valid_days(self.table("revenue_loads"), "title", "date")
+
     def metadata(self, *columns: str) -> DataFrame:
         """The latest metadata per non-null title."""
         loads = self.table("metadata_loads").where(F.isnotnull("title"))
@@ -85,7 +90,11 @@ class Export:
     def movies(self, *columns: str) -> DataFrame:
         """Totals per title of the named revenue columns, with the named metadata columns."""
         daily, attributes = _by_table(columns)
-        return with_metadata(movie_totals(self.days(*daily)), self.metadata(*attributes))
+        if daily:
+            totals = movie_totals(self.days(*daily))
+        else:
+            totals = count_dates(self.table("revenue_loads"), "title", "date")
+        return with_metadata(totals, self.metadata(*attributes))
 
     def warehouse(self, root: str | None = None) -> Warehouse:
         """A warehouse that takes the export's loads as its bronze and its log as the service.

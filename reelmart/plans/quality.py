@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart.functions.keys import hash_key
+from reelmart.operators.day_sets import count_dates
 from reelmart.operators.dedup import dedup_counts
 from reelmart.plans.export import OCTOBER_1_2025, Export
 from reelmart.quality import gold, loads, profile
@@ -88,8 +89,8 @@ def dedup_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def join_audit(spark: SparkSession, data_dir: str, built_at: int = OCTOBER_1_2025) -> DataFrame:
     """How many facts find their movie in a dimension that was last built at a given time."""
     export = Export(spark, data_dir)
-    facts = _with_movie_key(export.revenues())
-    return gold.join_audit(facts, _movies_known_before(export, built_at))
+    facts = _with_movie_key(count_dates(export.table("revenue_loads"), "title", "date"))
+    return gold.join_audit(facts, _movies_known_before(export, built_at), weight="records")
 
 
 def orphan_facts(spark: SparkSession, data_dir: str, built_at: int = OCTOBER_1_2025) -> DataFrame:

@@ -48,15 +48,18 @@ def data_quality_report(rows: DataFrame, selection: Selection) -> DataFrame:
     )
 
 
-def join_audit(facts: DataFrame, dimension: DataFrame, key: str = "_sk_movie") -> DataFrame:
+def join_audit(
+    facts: DataFrame, dimension: DataFrame, key: str = "_sk_movie", weight: str | None = None
+) -> DataFrame:
     """Count the facts that find their dimension row (``both``) and those that don't.
 
-    The audited join keeps facts only, so ``right_only`` is always 0.
+    The audited join keeps facts only, so ``right_only`` is always 0. If the facts are already
+    counted, ``weight`` names the column that says how many each row stands for.
     """
     present = dimension.select(key).distinct().withColumn("found", F.lit(True))
     return (
         facts.groupBy(key)
-        .agg(F.count("*").alias("facts"))
+        .agg(F.sum(weight or F.lit(1)).alias("facts"))
         .join(present, key, "left")
         .agg(
             total(F.when(F.isnotnull("found"), F.col("facts"))).alias("both"),

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from reelmart.functions.aggregates import count_nulls, total
 from reelmart.functions.dates import parse_day, utc_day
+from reelmart.operators.day_sets import day_masks
 from reelmart.operators.dedup import one_per_key
 from reelmart.quality.profile import key_occurrences
 from reelmart.schemas import FEED_RECORD, REVENUE_KEY, STAMP
@@ -51,18 +52,21 @@ def load_monitor(loads: DataFrame) -> DataFrame:
 def merge_stats(loads: DataFrame) -> DataFrame:
     """What merging the loads one by one would insert and update, without doing any merge.
 
-    A key is inserted by the first load that has it. Both windows hold one row per load at most.
+    A title's day is inserted by the first load that has it. Each window holds one row per load.
     """
-    first_load = F.min(STAMP).over(Window.partitionBy(F.xxhash64(*REVENUE_KEY), *REVENUE_KEY))
+    earlier_loads = (
+        Window.partitionBy("title", "block", "invalid_text")
+        .orderBy(STAMP)
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
     return (
-        loads.groupBy(*REVENUE_KEY, STAMP)
-        .agg(F.count("*").alias("copies"))
-        .withColumn("is_new", F.col(STAMP) == first_load)
+        day_masks(loads, ["title", STAMP], "date")
+        .withColumn("seen", F.bit_or("mask").over(earlier_loads))
         .groupBy(STAMP)
         .agg(
-            F.sum("copies").alias("batch_rows"),
-            F.count("*").alias("batch_keys"),
-            F.count_if("is_new").alias("inserted"),
+            F.sum("rows").alias("batch_rows"),
+            F.sum(F.bit_count("mask")).alias("batch_keys"),
+            F.sum(F.expr("bit_count(mask & ~coalesce(seen, 0))")).alias("inserted"),
         )
         .withColumn("updated", F.col("batch_keys") - F.col("inserted"))
         .withColumn("total", F.sum("inserted").over(Window.orderBy(STAMP)))

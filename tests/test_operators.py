@@ -1,6 +1,8 @@
 """The general operators, against brute force in plain Python."""
 
 import random
+from collections import Counter
+from datetime import date, timedelta
 from itertools import product
 
 import numpy as np
@@ -10,6 +12,7 @@ from pyspark.sql import functions as F
 from reelmart.operators import near_match
 from reelmart.operators.as_of import as_of_join
 from reelmart.operators.components import connected_components
+from reelmart.operators.day_sets import count_dates, valid_days
 from reelmart.operators.dedup import one_per_key
 from reelmart.operators.near_match import nearest_within_one_edit
 from reelmart.operators.ranking import top_k_with_share, value_ranks, with_position
@@ -35,6 +38,19 @@ def test_one_per_key_picks_by_order_then_by_the_other_columns(spark, ascending):
     assert_rows(narrow, [row[:3] for row in winners])
 
 
+def test_day_masks_equal_plain_sets_across_blocks_and_before_1970(spark):
+    generator = random.Random(7)
+    days = [date(1970, 1, 1) + timedelta(offset) for offset in range(-130, 130)]
+    valid = {str(day): day for day in [*days, date.min, date.max]}
+    texts = [*valid, None, "", "1970-02-30", "1970-1-1"]
+    rows = [(key, text) for key in ("a", None) for text in generator.choices(texts, k=400)]
+    rows += [("every", text) for text in texts]
+    frame = spark.createDataFrame(rows, "key string, text string")
+    assert_rows(count_dates(frame, "key", "text"), Counter(key for key, _ in set(rows)).items())
+    expected = {(key, valid[text]) for key, text in rows if text in valid}
+    assert_rows(valid_days(frame, "key", "text"), expected)
+
+
 def test_shares_are_of_the_rows_shown_and_ties_go_by_name(spark):
     equals = spark.createDataFrame([(name, 5) for name in "ihgfedcba"], "name string, n int")
     expected = [(rank, name, 5, 12.5) for rank, name in enumerate("abcdefgh", 1)]

@@ -36,6 +36,7 @@ def plan(spark, sample, configure, spread_out):
         ("flatten_payloads", 0),
         ("daily_revenue", 3),
         ("restated_monthly_revenue", 2),
+        ("run_coverage", 2),
         ("opening_week", 2),
         ("release_runs", 2),
         ("rating_history", 2),
