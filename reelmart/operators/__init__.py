@@ -1 +1 @@
-"""DataFrame operators that know nothing about movies, each safe when one key is very common."""
+"""General DataFrame operators, each safe when one key holds a large share of the rows."""

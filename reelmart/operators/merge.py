@@ -78,6 +78,9 @@ def merge(
     if untouched is not None:
         rows = rows.unionByName(dated(untouched), allowMissingColumns=True)
     staged = table.stage(rows.select(*columns))
+    if monthly_by and set(map(int, staged.parts)) - months.keys():
+        # Committing would replace a month whose stored rows were never read.
+        raise RuntimeError("the batch changed while it was merged; checkpoint it first")
 
     counts = changes.get if staged.rows else {"inserted": 0, "updated": 0}
     parts, total = base.parts | staged.parts, base.rows + counts["inserted"]

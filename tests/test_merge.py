@@ -130,6 +130,14 @@ def test_a_stop_before_the_commit_loses_nothing(table, monkeypatch):
     assert_rows(table.read(), [(JANUARY, "a", 2, 2)])
 
 
+def test_a_batch_that_gains_a_month_after_it_was_measured_is_refused(table, monkeypatch):
+    upsert(table, [(FEBRUARY, "a", 1, 1)])
+    monkeypatch.setattr(merging, "measure", lambda _: ({202401: 1}, False))
+    with pytest.raises(RuntimeError, match="batch changed"):
+        upsert(table, [(JANUARY, "b", 1, 2), (FEBRUARY, "b", 1, 2)])
+    assert_rows(table.read(), [(FEBRUARY, "a", 1, 1)])
+
+
 def test_the_slower_of_two_writers_fails(table):
     upsert(table, [(JANUARY, "a", 1, 1)])
     with pytest.raises(FileExistsError):
