@@ -1,5 +1,6 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -10,18 +11,21 @@ from pyspark.sql import functions as F
 from reelmart.session import checkpoint
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, edges_per_task: int = 500_000) -> DataFrame:
     """Label every node that ``edges`` (columns ``a`` and ``b``) link to another node.
 
     Returns ``(node, component)``, where the component is an arbitrary member of it. Each pass
     merges nodes into a nearby node of lower random priority, which shrinks the graph by a constant
     factor. Even a long chain therefore takes a logarithmic number of passes, and finished
-    components cost nothing further.
+    components cost nothing further. A task merges ``edges_per_task`` edges completely, so the
+    pass that has no more than these is the last.
     """
     edges = checkpoint(_simple(edges))
     merges: list[DataFrame] = []
-    while not edges.isEmpty():
-        merges.append(checkpoint(_representatives(edges, seed=len(merges))))
+    while tasks := math.ceil(edges.count() / edges_per_task):
+        merges.append(checkpoint(_representatives(edges.repartition(tasks), seed=len(merges))))
+        if tasks == 1:
+            break
         edges = checkpoint(_simple(_relabel(_relabel(edges, "a", merges[-1]), "b", merges[-1])))
     if not merges:
         return edges.toDF("node", "component")
@@ -47,11 +51,12 @@ def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
 
 
 def _representatives(edges: DataFrame, seed: int) -> DataFrame:
-    """Map each node to the lowest-priority node that it reaches within one batch of edges."""
+    """Map each node to the lowest-priority node that it reaches within one partition."""
 
     # Nested, so that Spark ships it by value and workers need only NumPy and pandas.
     def merge_locally(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        if parts := list(batches):
+            batch = pd.concat(parts)
             ends = [batch[[end, f"{end}_priority"]] for end in "ab"]
             nodes = pd.concat([end.set_axis(["node", "priority"], axis=1) for end in ends])
             nodes = nodes.drop_duplicates("node").sort_values("priority", ignore_index=True)
