@@ -12,8 +12,9 @@ _SIDE_BY_SIDE = 256
 
 
 class Graph:
-    """Layers of neighbour tables over unit ``vectors``; -1 marks a free place in a table.
+    """Layers of neighbour tables over ``vectors`` of length up to 1; -1 marks a free place.
 
+    Nearer means a larger inner product, which links long vectors well (Morozov and Babenko, 2018).
     Nodes are numbered from the top layer down: a layer of ``n`` rows holds the nodes below ``n``,
     and every search enters at node 0.
     """

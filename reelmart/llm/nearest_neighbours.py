@@ -117,18 +117,17 @@ def _matrix(rows: pa.Table) -> np.ndarray:
     return flat_lists(rows["vector"])[0].reshape(len(rows), -1)
 
 
-def _onto_sphere(vectors: np.ndarray) -> np.ndarray:
-    """Even out the lengths with one more component, so that nearest means largest inner product."""
+def _into_unit_ball(vectors: np.ndarray) -> np.ndarray:
+    """Scale all alike, which keeps the order of inner products and makes single precision do."""
     scaled = vectors / np.abs(vectors).max()
-    squares = (scaled**2).sum(axis=1)
-    return np.column_stack([scaled, np.sqrt(squares.max() - squares)]) / np.sqrt(squares.max())
+    return scaled / np.linalg.norm(scaled, axis=-1).max()
 
 
 def _build_shard(rows: pa.Table, degree: int, beam: int) -> pa.Table:
     vectors, distinct = np.unique(_matrix(rows), axis=0, return_inverse=True)
     shuffled = np.random.default_rng(0).permutation(len(vectors))
     vectors, node, ids = vectors[shuffled], np.argsort(shuffled)[distinct], rows["vec_id"].to_numpy()
-    layers = Graph.build(_onto_sphere(vectors), degree, beam).layers
+    layers = Graph.build(_into_unit_ball(vectors), degree, beam).layers
     numbers = np.arange(len(vectors), dtype=np.int32)
     level = sum((numbers < len(layer)).astype(np.int32) for layer in layers) - 1
     places = (level + 2) * degree
@@ -159,13 +158,13 @@ def _search_shard(k: int, beam: int, nodes: pa.Table, queries: pa.Table) -> pa.T
         return schema.empty_table()
     nodes = nodes.sort_by("node")
     vectors, (ids, copies) = _matrix(nodes), flat_lists(nodes["vec_ids"])
-    graph, components = Graph(_onto_sphere(vectors), _stored_layers(nodes)), vectors.T.copy()
+    graph, components = Graph(_into_unit_ball(vectors), _stored_layers(nodes)), vectors.T.copy()
     answers = []
     for batch in queries.to_batches(_QUERIES_AT_ONCE):
         asked = _matrix(batch)
         if asked.shape[1] != vectors.shape[1]:
             raise ValueError("the queries and the index differ in dimension")
-        found = graph.search(np.vstack([_onto_sphere(query[None]) for query in asked]), beam)
+        found = graph.search(np.stack([_into_unit_ball(query) for query in asked]), beam)
         scores = sum(stored[found] * own[:, None] for stored, own in zip(components, asked.T))
         taken = np.where(found < 0, 0, np.minimum(copies[found], k))
         query = owners(taken.sum(axis=1))
