@@ -17,19 +17,18 @@ from reelmart.llm.arrays import offsets_of, ranges
 # Ends a text, and as an input starts the next from a clean state.
 END = 0
 _PADDING = -1
-_TRAINING_LANES = 192
-_SCORING_LANES = 256
+_LANES = 256
 # A short stream gets fewer lanes, so that it still makes so many updates.
-_LEAST_UPDATES = 300
+_LEAST_UPDATES = 240
 
 
 @dataclass(frozen=True)
 class Network:
     """The sizes of the network. Symbol ``s`` is in class ``s // class_size``."""
 
-    hidden: int = 24
+    hidden: int = 16
     embedding: int = 16
-    classes: int = 64
+    classes: int = 32
     class_size: int = 32
     window: int = 16
 
@@ -52,7 +51,7 @@ class Network:
 
     def train(self, flat: np.ndarray, stream: np.ndarray, rate: float) -> np.ndarray:
         """The weights after one pass of Adam over ``stream``, at a rate that falls to zero."""
-        lanes = min(_TRAINING_LANES, 1 + len(stream) // (self.window * _LEAST_UPDATES))
+        lanes = min(_LANES, 1 + len(stream) // (self.window * _LEAST_UPDATES))
         grid = np.pad(stream, (0, -len(stream) % lanes), constant_values=_PADDING).reshape(lanes, -1)
         flat, mean, square = flat.copy(), np.zeros_like(flat), np.zeros_like(flat)
         state = np.zeros((self.hidden, lanes), flat.dtype)
@@ -69,7 +68,7 @@ class Network:
     def log_likelihoods(self, flat: np.ndarray, stream: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """The natural log probability of each whole text in ``stream``; each closes with ``END``."""
         weights = self._named(flat)
-        lane, start = _pack(lengths, min(_SCORING_LANES, -(-lengths.sum() // lengths.max())))
+        lane, start = _pack(lengths, min(_LANES, -(-lengths.sum() // lengths.max())))
         grid = np.full((lane.max() + 1, (start + lengths).max()), _PADDING, stream.dtype)
         cells = ranges(lane * grid.shape[1] + start, lengths)
         grid.ravel()[cells] = stream

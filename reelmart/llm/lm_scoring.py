@@ -19,10 +19,12 @@ from reelmart.llm.gru import Network
 from reelmart.llm.staging import settle
 from reelmart.llm.vocabulary import SMOOTHING, Vocabulary, count_tokens
 
-_ENCODING_BYTES = 1 << 22
+_ENCODING_BYTES = 1 << 21
 _SCORING_BYTES = 1 << 25
 # Weights are averaged as multiples of this, so that the order of summation can't matter.
 _GRAIN = 2.0**-20
+# Shards that train side by side learn slower, so that they stay close enough to be averaged.
+_SHARED_PACE = 0.4
 
 
 @dataclass(frozen=True)
@@ -44,7 +46,7 @@ class LanguageModel:
         docs: DataFrame,
         network: Network = Network(),
         shard_tokens: int = 1_000_000,
-        rate: float = 0.02,
+        rate: float = 0.05,
         common_words: int = 200_000,
         seed: int = 0,
     ) -> "LanguageModel":
@@ -66,7 +68,8 @@ class LanguageModel:
         weights, first = network.initial_weights(vocabulary.masses, seed), 0
         while first < shards:
             wave = encoded.where(F.col("shard").between(first, 4 * first))
-            weights, first = _train_wave(wave, network, weights, rate), 4 * first + 1
+            weights = _train_wave(wave, network, weights, rate * _SHARED_PACE if first else rate)
+            first = 4 * first + 1
         return cls(network, weights, vocabulary, counts)
 
     def score(self, docs: DataFrame) -> DataFrame:
