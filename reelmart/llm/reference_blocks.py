@@ -113,13 +113,14 @@ def with_repeated_spans(texts: DataFrame, matcher: Matcher) -> DataFrame:
 
 def _shared_pieces(passages: DataFrame, matcher: Matcher, gram: int) -> DataFrame:
     """``(key, doc_id, offset, length, text)`` of the pieces whose anchor occurs more than once."""
-    outline = "doc_id long, offset int, pieces array<struct<anchor: long, start: int, length: int>>"
+    piece = "struct<anchor: long, start: int, length: int, periodic: boolean>"
+    outline = f"doc_id long, offset int, pieces array<{piece}>"
     outlines = settle(passages.mapInArrow(partial(_outline, matcher, gram), outline))
     pieces = outlines.select("doc_id", "offset", F.inline("pieces"))
     shared = settle(
         pieces.groupBy("anchor")
-        .count()
-        .where(F.col("count") > 1)
+        .agg(F.count("*").alias("count"), F.bool_or("periodic").alias("periodic"))
+        .where((F.col("count") > 1) | F.col("periodic"))
         .select("anchor", F.ceil(F.col("count") / matcher.crowd).alias("salts"))
     )
     salt = F.pmod(F.xxhash64("doc_id", "offset", "start", "salts"), F.col("salts"))
@@ -152,7 +153,8 @@ def _outline(
         tokens = matcher.tokenize(chunk["text"])
         windows = np.maximum(tokens.counts - window + 1, 0)
         firsts = offsets_of(tokens.counts)[:-1]
-        anchors = sliding_minimum(gram_hashes(tokens.hashes(), gram), window - gram + 1)
+        grams = gram_hashes(tokens.hashes(), gram)
+        anchors = sliding_minimum(grams, window - gram + 1)
         cuts = np.unique(np.concatenate([run_starts(anchors), firsts, firsts + windows]))
         text = np.searchsorted(firsts, cuts[:-1], "right") - 1
         whole = cuts[:-1] < (firsts + windows)[text]
@@ -161,10 +163,14 @@ def _outline(
         parts = -((starts - ends) // window)
         run = owners(parts)
         starts, text = starts[run] + ranges(np.zeros_like(parts), parts) * window, text[run]
+        lasts = np.minimum(ends[run], starts + window) - 1
+        # For a piece to repeat within itself, its anchor must leave a window and yet be in the next.
+        recurs = np.flatnonzero(grams[: len(anchors[1:])] == anchors[1:])
         pieces = {
             "anchor": anchors[starts].view(np.int64),
             "start": (starts - firsts[text]).astype(np.int32),
-            "length": (np.minimum(ends[run] - starts, window) + window - 1).astype(np.int32),
+            "length": (lasts - starts + window).astype(np.int32),
+            "periodic": np.searchsorted(recurs, starts) < np.searchsorted(recurs, lasts),
         }
         counts = np.bincount(text, minlength=len(chunk))
         listed = as_lists(pa.record_batch(pieces).to_struct_array(), counts)
