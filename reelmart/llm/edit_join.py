@@ -5,7 +5,6 @@ unchanged, close to its old place (Li, Deng, Wang and Feng, "Pass-Join", 2011).
 under their segments and length, and probe that index with the few substrings that can match.
 """
 
-import operator
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -24,8 +23,8 @@ def edit_join(lines: DataFrame, edits: int, crowd: int = 32) -> DataFrame:
     """
     later, earlier, match = _join_sides(lines, edits, crowd)
     distance = banded_distance(F.col("later.line"), F.col("earlier.line"), edits)
-    ids = F.col("earlier.id").alias("earlier"), F.col("later.id").alias("later")
-    return later.join(earlier, match).select(*ids, distance.alias("distance")).distinct()
+    pairs = later.join(earlier, match).select("earlier.id", "later.id", distance)
+    return pairs.toDF("earlier", "later", "distance").distinct()
 
 
 def near_repeats(lines: DataFrame, edits: int, crowd: int = 32) -> DataFrame:
@@ -82,14 +81,13 @@ def banded_distance(a: Column, b: Column, edits: int) -> Column:
 def _join_sides(lines: DataFrame, edits: int, crowd: int) -> tuple[DataFrame, DataFrame, Column]:
     """The index entries under two names, and the condition under which two of them match."""
     entries = _entries(lines, edits, crowd)
-    later, earlier = (lambda name, side=side: F.col(f"{side}.{name}") for side in ("later", "earlier"))
-    plausible = [
-        earlier("id") < later("id"),
-        earlier("indexed") | later("indexed"),
-        F.bit_count(earlier("parity").bitwiseXOR(later("parity"))) <= 4 * edits,
-    ]
-    verified = banded_distance(later("line"), earlier("line"), edits) <= edits
-    match = (earlier("key") == later("key")) & F.when(reduce(operator.and_, plausible), verified)
+    plausible = (
+        (F.col("earlier.id") < F.col("later.id"))
+        & (F.col("earlier.indexed") | F.col("later.indexed"))
+        & (F.bit_count(F.col("earlier.parity").bitwiseXOR(F.col("later.parity"))) <= 4 * edits)
+    )
+    verified = banded_distance(F.col("later.line"), F.col("earlier.line"), edits) <= edits
+    match = (F.col("earlier.key") == F.col("later.key")) & F.when(plausible, verified)
     return entries.alias("later"), entries.hint("merge").alias("earlier"), match
 
 

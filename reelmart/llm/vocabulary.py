@@ -73,7 +73,7 @@ class Vocabulary:
         count, symbol = common["count"].to_numpy(), own + common["spelling"].to_numpy()
         named = np.arange(min(own, len(common)))
         masses[named] = count[named] + SMOOTHING
-        np.subtract.at(masses, symbol[named], masses[named])
+        np.subtract.at(masses, symbol[named], masses[named] * (count[named] > 0))
         symbol[named] = named
 
         by_mass = np.lexsort((-masses.round(3), np.arange(symbols) != END))
