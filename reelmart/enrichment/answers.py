@@ -5,19 +5,28 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.functions.payloads import FOUND, metadata_value, outcome, parse_payload
+from reelmart.functions.payloads import (
+    FOUND,
+    RATING_SOURCES,
+    metadata_value,
+    outcome,
+    parse_payload,
+    rating_entries,
+)
 from reelmart.operators.columns import computed_once
 from reelmart.schemas import METADATA_COLUMNS
 
 
 def with_outcome(answers: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
     """Add the ``outcome`` of each ``payload``, and metadata columns that are null unless found."""
-    parsed, found = F.col("_parsed"), F.col("outcome") == FOUND
+    body, entries, found = F.col("_body"), F.col("_entries"), F.col("outcome") == FOUND
+    parsed = computed_once(answers, "_body", parse_payload("payload", *columns))
+    if RATING_SOURCES.keys() & columns:
+        parsed = parsed.withColumn("_entries", rating_entries("payload", body))
     return (
-        computed_once(answers, "_parsed", parse_payload("payload", *columns))
-        .withColumn("outcome", outcome(parsed))
-        .withColumns({name: F.when(found, metadata_value(parsed, name)) for name in columns})
-        .drop("_parsed")
+        parsed.withColumn("outcome", outcome(body))
+        .withColumns({name: F.when(found, metadata_value(body, entries, name)) for name in columns})
+        .drop("_body", "_entries")
     )
 
 

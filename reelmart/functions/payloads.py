@@ -2,8 +2,9 @@
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
-from reelmart.functions import ColumnOrName
+from reelmart.functions import ColumnOrName, as_column
 from reelmart.functions.text import contains_in_any_case
 
 FOUND = "found"
@@ -48,48 +49,61 @@ RATING_SOURCES = {
 
 _RATING_ENTRIES = "array<struct<Source: string, Value: string>>"
 
-_STRICT_JSON = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "unreadable",
-}
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+# Read as a string, a list of ratings looks the same as a text that spells one out.
+_RATINGS_AS_TEXT = r'"Ratings"\s*:\s*"\['
 
 
 def parse_payload(payload: ColumnOrName, *columns: str) -> Column:
-    """Parse the fields that decide the outcome and fill the given metadata columns.
+    """The fields that decide the outcome and fill the given columns; null unless one JSON object.
 
-    Spark stops reading at the end of the first JSON value. Inside an envelope that has a last
-    field, a payload with anything after its closing brace is noticed as well.
+    Spark stops reading at the end of the first JSON value. So the payload is read as the first item
+    of a list whose second and last must be a seal. The seal holds the payload's own digest, which
+    no payload can imitate. All fields are read as text, so none can spoil the rest by its shape.
     """
-    fields = ["Response", "Error", *(FIELDS[name] for name in columns if name in FIELDS)]
-    types = dict.fromkeys(fields, "string")
+    fields = ["seal", "Response", "Error", *(FIELDS[name] for name in columns if name in FIELDS)]
     if RATING_SOURCES.keys() & columns:
-        # As a variant, misshapen Ratings don't spoil the rest of the answer.
-        types |= {"imdbRating": "string", "Ratings": "variant"}
-    body = ", ".join(f"{field}: {data_type}" for field, data_type in types.items())
-    envelope = F.concat(F.lit('{"body":'), payload, F.lit(',"complete":true}'))
-    schema = f"body struct<{body}>, complete boolean, unreadable string"
-    return F.from_json(envelope, schema, _STRICT_JSON)
+        fields += ["imdbRating", "Ratings"]
+    schema = ArrayType(StructType([StructField(field, StringType()) for field in fields]))
+
+    def unsealed(seal: Column) -> Column:
+        sealed = F.concat(F.lit("["), payload, F.lit(',{"seal":"'), seal, F.lit('"}]'))
+        intact = F.filter(
+            F.array(F.from_json(sealed, schema, _STRICT_JSON)),
+            lambda items: (F.size(items) == 2) & (F.get(items, 1)["seal"] == seal),
+        )
+        return F.get(F.get(intact, 0), 0)
+
+    # Arrays of one item give the digest and the parsed list a name, so each is computed once.
+    return F.transform(F.array(F.md5(payload)), unsealed)[0]
 
 
-def outcome(parsed: Column) -> Column:
+def outcome(body: Column) -> Column:
     """Label a parsed payload. Whatever is not one JSON object is an error."""
-    body = parsed["body"]
-    broken = body.isNull() | parsed["complete"].isNull() | parsed["unreadable"].isNotNull()
     return (
-        F.when(broken, ERROR)
+        F.when(body.isNull(), ERROR)
         .when(~body["Response"].eqNullSafe(FAILED_RESPONSE), FOUND)
         .when(contains_in_any_case(body["Error"], QUOTA_WORD), RATE_LIMITED)
         .otherwise(NOT_FOUND)
     )
 
 
-def metadata_value(parsed: Column, column: str) -> Column:
-    """One metadata column of a parsed payload, as text; null if the answer lacks it."""
-    body = parsed["body"]
+def rating_entries(payload: ColumnOrName, body: Column) -> Column:
+    """The sources and values in a parsed payload's Ratings; null if that is not a list."""
+    text = body["Ratings"]
+    # A variant tolerates entries that are no objects, and the other parser repeated keys.
+    entries = F.coalesce(
+        F.try_variant_get(F.try_parse_json(text), "$", _RATING_ENTRIES),
+        F.from_json(text, _RATING_ENTRIES),
+    )
+    return F.when(text.startswith("[") & ~as_column(payload).rlike(_RATINGS_AS_TEXT), entries)
+
+
+def metadata_value(body: Column, entries: Column, column: str) -> Column:
+    """One metadata column of a parsed payload and its ratings, as text; null if they lack it."""
     if column in FIELDS:
         return body[FIELDS[column]]
-    entries = F.try_variant_get(body["Ratings"], "$", _RATING_ENTRIES)
     own = F.filter(entries, lambda entry: _rating_column(entry["Source"]) == column)
     if column == "imdb_rating":
         values = F.transform(own, lambda entry: F.when(entry["Value"] != "", entry["Value"]))

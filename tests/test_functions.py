@@ -149,7 +149,29 @@ def test_the_last_rating_of_a_source_wins_and_an_empty_one_falls_back(spark):
         '[{"Source":"Metacritic"},{"Source":"rotten tomatoes","Value":"9%"}]': ("7.9", None, ""),
         '[1,{"Source":"Metacritic, Rotten Tomatoes","Value":"9%"}]': ("7.9", "9%", None),
         '{"Source":"IMDb","Value":"1"}': ("7.9", None, None),
+        '[{"Source":"Metacritic","Value":"1","Value":"2"}]': ("7.9", None, "2"),
     }
     payloads = [(f'{{"imdbRating":"7.9","Ratings":{entries}}}',) for entries in ratings]
     answers = spark.createDataFrame(payloads, "payload string")
     assert_rows(hits(answers, ["imdb_rating", "rotten_tomatoes", "metacritic"]), ratings.values())
+
+
+def test_a_payload_cannot_pass_for_an_object_and_every_hit_is_flattened(spark):
+    # The corrupted answers are made up for the test.
+    errors = [
+        '{"Title":"x"},"Year":"2020"',
+        'null,"body":{"Title":"y"}',
+        '{"Title":"x"},{"Title":"y"}',
+        '{"Title":"x"},{"seal":""}]',
+        '{"Title":"x"}]',
+        '{"Title":[',
+    ]
+    found = [
+        '{"Title":"d","Ratings":[{"Source":"Metacritic","Value":"1","Value":"2"}]}',
+        '{"Title":"e","Ratings":[1,{"a":1,"a":2}],"seal":7}',
+        '{"Title":"f","Ratings":[{"Value":1e999999}]}',
+    ]
+    answers = spark.createDataFrame(zip(errors + found), "payload string")
+    expected = dict.fromkeys(errors, "error") | dict.fromkeys(found, "found")
+    assert dict(with_outcome(answers).collect()) == expected
+    assert_rows(hits(answers).select("title"), "def")
