@@ -6,15 +6,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.forecasting.course import BOTH_SIDES, PAST_WEEK, earning_days, with_expected
-from reelmart.reports.runs import LONGEST_REPORTING_GAP, run_order, with_gap_after
+from reelmart.reports.runs import LONGEST_REPORTING_GAP, run_days, run_order, with_gap_after
 from reelmart.session import cached, checkpoint
 
 HELD_OUT = "held_out"
 UNREPORTED = "unreported"
+PAUSED = "paused"
+UNUSABLE = "unusable"
 
 
-def _with_following_days(days: DataFrame, count: Column) -> DataFrame:
-    """After each day, add ``count`` days without revenue."""
+def _with_following_days(days: DataFrame, count: Column, *marks: Column) -> DataFrame:
+    """After each day, add ``count`` days without revenue. ``marks`` may use their ``step``."""
     step = F.col("step")
     return (
         days.withColumn("added", count.cast("int"))
@@ -23,6 +25,7 @@ def _with_following_days(days: DataFrame, count: Column) -> DataFrame:
             "title",
             F.date_add("date", step).alias("date"),
             F.when(step == 0, F.col("revenue")).alias("revenue"),
+            *marks,
         )
     )
 
@@ -30,22 +33,31 @@ def _with_following_days(days: DataFrame, count: Column) -> DataFrame:
 def estimate_missing_days(
     rows: DataFrame, held_out: Column, longest_gap: int = LONGEST_REPORTING_GAP
 ) -> DataFrame:
-    """Estimate the unreported days inside each run, and the ``held_out`` days as a proof.
+    """Estimate every day without a usable figure between a title's first and last report.
 
-    ``kind`` marks which is which. A held-out day keeps its true ``revenue`` for comparison, but
-    the model sees only its title and date. A gap above ``longest_gap`` is a pause between runs.
+    ``kind`` tells why it has none: it is ``unreported``, or ``paused`` in a gap of more than
+    ``longest_gap`` days, when the movie was probably off the screens, or ``unusable`` because its
+    figure is missing, zero or negative. The ``held_out`` days are estimated too, as a proof. They
+    keep their true ``revenue`` for comparison, but the model sees only their title and date.
+
+    A title without any known day gets the typical revenue of all titles, and proves nothing.
     """
-    bridged = F.when(F.col("gap") <= longest_gap, F.col("gap")).otherwise(0)
-    kind = F.when(F.isnull("revenue"), UNREPORTED).when(held_out, HELD_OUT)
-    timeline = (
-        _with_following_days(with_gap_after(earning_days(rows)), bridged)
-        .withColumn("kind", kind)
-        .withColumn("known", F.when(F.isnull("kind"), F.log("revenue")))
+    kind = (
+        F.when(F.col("step") > 0, F.when(F.col("gap") > longest_gap, PAUSED).otherwise(UNREPORTED))
+        .when(F.coalesce("revenue", F.lit(0)) <= 0, UNUSABLE)
+        .when(held_out, HELD_OUT)
+    )
+    timeline = _with_following_days(
+        with_gap_after(run_days(rows)), F.col("gap"), kind.alias("kind")
     )
+    timeline = timeline.withColumn("known", F.when(F.isnull("kind"), F.log("revenue")))
     with cached(timeline.sortWithinPartitions("title", "date")) as timeline:
+        typical = timeline.agg(F.exp(F.avg("known"))).first()[0]
         days = with_expected(timeline, F.lit(True), BOTH_SIDES, anchored_on=len(BOTH_SIDES))
         estimates = checkpoint(days.where(F.isnotnull("kind")).drop("known"))
-    return estimates.dropna(subset="expected").withColumnRenamed("expected", "estimated_revenue")
+    estimate = F.coalesce("expected", F.when(F.col("kind") != HELD_OUT, F.lit(typical)))
+    estimated = estimates.withColumn("estimated_revenue", estimate).drop("expected")
+    return estimated.dropna(subset="estimated_revenue")
 
 
 def forecast_next_days(rows: DataFrame, train_before: date) -> DataFrame:

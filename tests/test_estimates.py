@@ -13,7 +13,7 @@ from reelmart.forecasting import anomalies, daily, gross
 from reelmart.plans import analysis, forecasts, quality
 from reelmart.plans.export import Export
 from reelmart.reports import sketches
-from reelmart.sources.versioned import VersionedTable
+from reelmart.sources.stored import StoredTable
 from tests.compare import assert_rows, rows_of
 
 DAYS = "title string, date date, revenue long"
@@ -59,7 +59,7 @@ def test_movie_counts_for_periods_and_for_any_range(spark, export, tmp_path):
     assert all(close_enough(estimates[period], len(titles)) for period, titles in exact.items())
 
     first, last = date(2024, 1, 3), date(2024, 8, 17)
-    in_range = sketches.movies_between(VersionedTable(spark, tmp_path).read(), first, last)
+    in_range = sketches.movies_between(StoredTable(spark, tmp_path).read(), first, last)
     assert close_enough(in_range.first()[0], len({t for day, t in shown if first <= day <= last}))
 
 
@@ -171,13 +171,22 @@ def test_projections_never_see_past_the_first_week_or_into_unfinished_runs(spark
     )
 
 
-def test_short_gaps_are_estimated_and_pauses_are_not(spark):
+def test_every_day_without_a_usable_figure_is_estimated_and_marked(spark):
     whole = run("a", NEW_YEAR, 70)
-    rows = spark.createDataFrame(whole[:10] + whole[13:40] + whole[48:], DAYS)
-    estimates = rows_of(daily.estimate_missing_days(rows, F.lit(False)))
-    gap = whole[10:13]
-    assert [row[:4] for row in estimates] == [(*day[:2], None, "unreported") for day in gap]
-    assert log_error((row[4], day[2]) for row, day in zip(estimates, gap)) < 0.01
+    faulty = [(*whole[index][:2], figure) for index, figure in enumerate([0, -5, None], 20)]
+    never_earned = [("b", NEW_YEAR, 0), ("b", NEW_YEAR + timedelta(2), 0)]
+    reported = whole[:10] + whole[13:20] + faulty + whole[23:40] + whole[48:] + never_earned
+    estimates = rows_of(
+        daily.estimate_missing_days(spark.createDataFrame(reported, DAYS), F.lit(False))
+    )
+    assert [row[:4] for row in estimates[:-3]] == [
+        *((*day[:2], None, "unreported") for day in whole[10:13]),
+        *((*day, "unusable") for day in faulty),
+        *((*day[:2], None, "paused") for day in whole[40:48]),
+    ]
+    truth = whole[10:13] + whole[20:23] + whole[40:48]
+    assert log_error((row[4], day[2]) for row, day in zip(estimates, truth)) < 0.01
+    assert [row[3] for row in estimates[-3:]] == ["unusable", "unreported", "unusable"]
 
 
 def test_a_running_movie_gets_a_forecast_for_tomorrow(spark):
