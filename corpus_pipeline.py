@@ -20,13 +20,13 @@ from reelmart.session import scratch_path
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the rows that a classifier trained on ``labels`` accepts; all, if nothing is labelled."""
+    """Keep the rows that a classifier trained on ``labels`` accepts; all, without labels."""
     classifier = Classifier.fit(labelled_texts(docs, table(spark, sf_dir, "labels"), "quality"))
     return classifier.classify(_packed(docs, "text")).where(F.col("predicted") == 1).select("doc.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each group of near copies: one with its smallest id. Rows without an id go."""
+    """Keep the smallest id of each group of near copies, once. Rows without an id go."""
     docs = one_row_per_id(docs)
     return _without(docs, jaccard_join(docs).where(F.col("doc_id") != F.col("component_id")))
 
@@ -38,7 +38,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Bring each source to its target: a row comes out twice, once or, if it has no words, never."""
+    """Bring each source to its target by taking each row up to twice. Rows without words go."""
     sizes = document_sizes(docs)
     plan = plan_mix(sizes, mix_targets(sizes))
     return apply_mix(_packed(docs, "doc_id", "source"), plan).select("doc.*")
@@ -59,7 +59,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. Each result is stored in the shared folder and read back."""
+    """Apply all stages to ``documents``, storing each result in the shared folder."""
     docs = table(spark, sf_dir, "documents")
     folder = scratch_path(spark, "corpus")
     for name, stage in STAGES:
@@ -69,7 +69,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _packed(docs: DataFrame, *inputs: str) -> DataFrame:
-    """An operator's ``inputs`` beside the whole row, whose columns its results then can't replace."""
+    """An operator's ``inputs`` beside the whole row, which its results then can't overwrite."""
     return docs.select(*inputs, F.struct("*").alias("doc"))
 
 
