@@ -22,7 +22,9 @@ def one_row_per_id(docs: DataFrame) -> DataFrame:
 def texts_by_id(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``one_row_per_id`` as ``(doc_id, text)``, with integer ids and empty texts for null ones."""
     text = F.coalesce(text_col, F.lit(""))
-    return one_row_per_id(docs.select(F.col(id_col).cast("long").alias("doc_id"), text.alias("text")))
+    return one_row_per_id(
+        docs.select(F.col(id_col).cast("long").alias("doc_id"), text.alias("text"))
+    )
 
 
 def word_count(text: Column | str) -> Column:

@@ -15,16 +15,18 @@ def benchmark_overlap(
     A shorter item is one phrase, and one without words, or null, has none. With ``slop``, so many
     other words may interrupt a phrase.
 
-    Returns ``(doc_id, n_words, n_hit, item_ids, spans)`` for every indexed document: the words inside
-    any occurrence, the distinct items that occur, as sorted strings, and the ``(start, end)`` of each
-    occurrence. An item without an id hits words but isn't listed, and items that share an id are
-    listed once. Other columns are ignored. Without items every document is clean.
+    Returns ``(doc_id, n_words, n_hit, item_ids, spans)`` for every indexed document: the words
+    inside any occurrence, the distinct items that occur, as sorted strings, and the ``(start,
+    end)`` of each occurrence. An item without an id hits words but isn't listed, and items that
+    share an id are listed once. Other columns are ignored. Without items every document is clean.
     """
     terms = F.col("terms")
     starts = F.sequence(F.lit(1), F.greatest(F.size(terms) - window + 1, F.lit(1)))
     windows = F.transform(starts, lambda start: F.slice(terms, start, window))
     phrases = (
-        items.select(F.col("item_id").cast("string").alias("phrase_id"), terms_of("text").alias("terms"))
+        items.select(
+            F.col("item_id").cast("string").alias("phrase_id"), terms_of("text").alias("terms")
+        )
         .select("phrase_id", F.explode(windows).alias("terms"))
         .distinct()
     )

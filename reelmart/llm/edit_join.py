@@ -37,7 +37,8 @@ def banded_distance(a: Column, b: Column, edits: int) -> Column:
     """The Levenshtein distance in code points, or ``edits + 1`` if it is greater than ``edits``.
 
     Hyyrö's (2003) diagonal form of Myers' bit-vector algorithm: one word holds the vertical
-    differences in the band of ``2 * edits + 1`` cells, and advances a column per character of ``b``.
+    differences in the band of ``2 * edits + 1`` cells, and advances a column per character of
+    ``b``.
     """
     if not 0 <= edits <= MAX_EDITS:
         raise ValueError(f"edits must be between 0 and {MAX_EDITS}")
@@ -157,10 +158,12 @@ def _projections(codes: Column, edits: int) -> Column:
 
 
 def _bigram_parity(codes: Column) -> Column:
-    """A word in which each pair of neighbouring characters flips a bit. An edit flips up to four."""
+    """A word in which each pair of adjacent characters flips a bit. An edit flips up to four."""
     following = F.slice(codes, 2, F.size(codes))
     one = F.lit(1).cast("long")
-    bits = F.zip_with(codes, following, lambda a, b: F.call_function("shiftleft", one, F.hash(a, b)))
+    bits = F.zip_with(
+        codes, following, lambda a, b: F.call_function("shiftleft", one, F.hash(a, b))
+    )
     return F.aggregate(bits, F.lit(0).cast("long"), lambda word, bit: word.bitwiseXOR(bit))
 
 

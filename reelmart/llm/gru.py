@@ -8,7 +8,7 @@ import heapq
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from types import SimpleNamespace
+from typing import NamedTuple
 
 import numpy as np
 
@@ -22,6 +22,41 @@ _LANES = 256
 _LEAST_UPDATES = 240
 
 
+class _Weights(NamedTuple):
+    """The matrices inside a flat vector of weights, or of their slopes, as views."""
+
+    embedding: np.ndarray
+    input: np.ndarray
+    recurrent: np.ndarray
+    bias: np.ndarray
+    class_output: np.ndarray
+    class_bias: np.ndarray
+    word_output: np.ndarray
+    word_bias: np.ndarray
+
+
+class _Run(NamedTuple):
+    """What each step of a window computed. Gates are stacked as update, reset and candidate."""
+
+    embedded: np.ndarray
+    continues: np.ndarray
+    gates: np.ndarray
+    recalled: np.ndarray
+    before: np.ndarray
+    states: np.ndarray
+
+
+class _Output(NamedTuple):
+    """The predictions for a window's ``cells``, which are sorted into ``groups`` by class."""
+
+    cells: np.ndarray
+    states: np.ndarray
+    groups: list[tuple[int, slice]]
+    by_class: "_Softmax"
+    by_word: "_Softmax"
+    log_p: np.ndarray
+
+
 @dataclass(frozen=True)
 class Network:
     """The sizes of the network. Symbol ``s`` is in class ``s // class_size``."""
@@ -38,7 +73,7 @@ class Network:
 
     def initial_weights(self, frequencies: np.ndarray, seed: int) -> np.ndarray:
         """One flat vector of weights that predicts the symbols by their frequencies alone."""
-        flat = np.zeros(sum(map(math.prod, self._shapes().values())), np.float32)
+        flat = np.zeros(sum(map(math.prod, self._shapes())), np.float32)
         weights, random = self._named(flat), np.random.default_rng(seed)
         for matrix in (weights.embedding, weights.input, weights.recurrent):
             matrix[:] = random.normal(0, 0.3 / math.sqrt(matrix.shape[1]), matrix.shape)
@@ -52,7 +87,8 @@ class Network:
     def train(self, flat: np.ndarray, stream: np.ndarray, rate: float) -> np.ndarray:
         """The weights after one pass of Adam over ``stream``, at a rate that falls to zero."""
         lanes = min(_LANES, 1 + len(stream) // (self.window * _LEAST_UPDATES))
-        grid = np.pad(stream, (0, -len(stream) % lanes), constant_values=_PADDING).reshape(lanes, -1)
+        padded = np.pad(stream, (0, -len(stream) % lanes), constant_values=_PADDING)
+        grid = padded.reshape(lanes, -1)
         flat, mean, square = flat.copy(), np.zeros_like(flat), np.zeros_like(flat)
         state = np.zeros((self.hidden, lanes), flat.dtype)
         updates = math.ceil(grid.shape[1] / self.window)
@@ -65,8 +101,10 @@ class Network:
             flat -= step * mean / (np.sqrt(square) + 0.01 / math.sqrt(targets.size))
         return flat
 
-    def log_likelihoods(self, flat: np.ndarray, stream: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """The natural log probability of each whole text in ``stream``; each closes with ``END``."""
+    def log_likelihoods(
+        self, flat: np.ndarray, stream: np.ndarray, lengths: np.ndarray
+    ) -> np.ndarray:
+        """The natural log probability of each text in ``stream``, up to and with its ``END``."""
         weights = self._named(flat)
         lane, start = _pack(lengths, min(_LANES, -(-lengths.sum() // lengths.max())))
         grid = np.full((lane.max() + 1, (start + lengths).max()), _PADDING, stream.dtype)
@@ -96,26 +134,27 @@ class Network:
         slopes.input[:] = (d_gates @ run.embedded).sum(axis=0)
         d_embedded, symbols = weights.input.T @ d_gates, inputs.ravel().astype(np.intp)
         for column in range(self.embedding):
-            slopes.embedding[:, column] = np.bincount(symbols, d_embedded[:, column].ravel(), self.symbols)
+            slopes.embedding[:, column] = np.bincount(
+                symbols, d_embedded[:, column].ravel(), self.symbols
+            )
         return total, run.states[-1]
 
-    def _shapes(self) -> dict[str, tuple[int, ...]]:
-        return {
-            "embedding": (self.symbols, self.embedding),
-            "input": (3 * self.hidden, self.embedding),
-            "recurrent": (3 * self.hidden, self.hidden),
-            "bias": (3 * self.hidden, 1),
-            "class_output": (self.classes, self.hidden),
-            "class_bias": (self.classes, 1),
-            "word_output": (self.classes, self.class_size, self.hidden),
-            "word_bias": (self.classes, self.class_size, 1),
-        }
-
-    def _named(self, flat: np.ndarray) -> SimpleNamespace:
-        """The matrices inside a flat vector, as views."""
+    def _shapes(self) -> _Weights:
+        return _Weights(
+            embedding=(self.symbols, self.embedding),
+            input=(3 * self.hidden, self.embedding),
+            recurrent=(3 * self.hidden, self.hidden),
+            bias=(3 * self.hidden, 1),
+            class_output=(self.classes, self.hidden),
+            class_bias=(self.classes, 1),
+            word_output=(self.classes, self.class_size, self.hidden),
+            word_bias=(self.classes, self.class_size, 1),
+        )
+
+    def _named(self, flat: np.ndarray) -> _Weights:
         shapes = self._shapes()
-        parts = np.split(flat, np.cumsum([math.prod(shape) for shape in shapes.values()]))
-        return SimpleNamespace(**{name: part.reshape(shapes[name]) for name, part in zip(shapes, parts)})
+        parts = np.split(flat, np.cumsum([math.prod(shape) for shape in shapes]))
+        return _Weights(*map(np.reshape, parts, shapes))
 
     def _windows(self, grid: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Inputs and targets, by step and lane, of a grid that has a row per lane."""
@@ -124,8 +163,8 @@ class Network:
             symbols = steps[first : first + self.window + 1]
             yield np.maximum(symbols[:-1], END), symbols[1:]
 
-    def _run(self, weights: SimpleNamespace, inputs: np.ndarray, state: np.ndarray) -> SimpleNamespace:
-        """Advance through a window. Gates are stacked as update, reset and candidate."""
+    def _run(self, weights: _Weights, inputs: np.ndarray, state: np.ndarray) -> _Run:
+        """Advance through a window."""
         size = self.hidden
         embedded = weights.embedding.take(inputs, axis=0)
         gates = weights.input @ embedded.transpose(0, 2, 1)
@@ -142,12 +181,10 @@ class Network:
             candidate += switches[size:] * memory[2 * size :]
             np.tanh(candidate, out=candidate)
             state = np.add(state, switches[:size] * (candidate - state), out=states[step])
-        return SimpleNamespace(
-            embedded=embedded, gates=gates, continues=continues, recalled=recalled, before=before, states=states
-        )
+        return _Run(embedded, continues, gates, recalled, before, states)
 
     def _unroll_backwards(
-        self, weights: SimpleNamespace, slopes: SimpleNamespace, run: SimpleNamespace, d_states: np.ndarray
+        self, weights: _Weights, slopes: _Weights, run: _Run, d_states: np.ndarray
     ) -> np.ndarray:
         """Fill in the recurrent slopes and return those of the gates' inputs."""
         d_gates, carried = np.empty_like(run.gates), 0
@@ -162,11 +199,11 @@ class Network:
             d_gated = d_candidate * reset
             np.multiply(d_gated * (1 - reset), run.recalled[step, 2 * self.hidden :], out=d_reset)
             d_memory = np.concatenate([d_update, d_reset, d_gated])
-            slopes.recurrent += d_memory @ run.before[step].T
+            slopes.recurrent[:] += d_memory @ run.before[step].T
             carried = (d_old + weights.recurrent.T @ d_memory) * run.continues[step]
         return d_gates
 
-    def _predict(self, weights: SimpleNamespace, states: np.ndarray, targets: np.ndarray) -> SimpleNamespace:
+    def _predict(self, weights: _Weights, states: np.ndarray, targets: np.ndarray) -> _Output:
         """Score each target's class, and the target within that class only."""
         targets = targets.ravel()
         cells = np.argsort(targets, kind="stable")[np.count_nonzero(targets == _PADDING) :]
@@ -182,9 +219,7 @@ class Network:
             np.add(logits, weights.word_bias[number], out=by_word[:, group])
         by_class, by_word = _Softmax(by_class, classes), _Softmax(by_word, members)
         log_p = by_class.log_p + by_word.log_p
-        return SimpleNamespace(
-            cells=cells, states=states, groups=groups, by_class=by_class, by_word=by_word, log_p=log_p
-        )
+        return _Output(cells, states, groups, by_class, by_word, log_p)
 
 
 class _Softmax:
@@ -204,7 +239,7 @@ class _Softmax:
         return errors
 
 
-def _output_gradient(weights: SimpleNamespace, slopes: SimpleNamespace, output: SimpleNamespace) -> np.ndarray:
+def _output_gradient(weights: _Weights, slopes: _Weights, output: _Output) -> np.ndarray:
     """Fill in the slopes of both softmax layers and return those of the states."""
     d_class, d_word = output.by_class.gradient(), output.by_word.gradient()
     slopes.class_output[:] = d_class @ output.states

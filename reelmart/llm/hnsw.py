@@ -25,7 +25,7 @@ class Graph:
 
     @classmethod
     def build(cls, vectors: np.ndarray, degree: int, beam: int) -> "Graph":
-        """Link vectors that come in random order. Each layer has a ``degree``-th of the one below."""
+        """Link vectors that come in random order. Layers shrink by a factor of ``degree``."""
         layers = [np.full((len(vectors), 2 * degree), -1, np.int32)]
         while len(layers[-1]) >= 2 * degree:
             layers.append(np.full((len(layers[-1]) // degree, degree), -1, np.int32))
@@ -77,7 +77,9 @@ class Graph:
             candidates = np.hstack([layer[chosen[part]], offered])
             layer[chosen[part]] = self._select(chosen[part], candidates, 2 * places, places)
 
-    def _select(self, nodes: np.ndarray, candidates: np.ndarray, beam: int, places: int) -> np.ndarray:
+    def _select(
+        self, nodes: np.ndarray, candidates: np.ndarray, beam: int, places: int
+    ) -> np.ndarray:
         """Prefer the candidates that are closer to the node than to any candidate taken before."""
         nearness = (self.vectors[candidates] @ self.vectors[nodes, :, None])[..., 0]
         nearness[candidates < 0] = -np.inf
@@ -91,7 +93,9 @@ class Graph:
         taken = np.argsort(shadowed, axis=1, kind="stable")[:, :places]
         return np.take_along_axis(candidates, taken, axis=1)
 
-    def _explore(self, layer: np.ndarray, queries: np.ndarray, entries: np.ndarray, width: int) -> np.ndarray:
+    def _explore(
+        self, layer: np.ndarray, queries: np.ndarray, entries: np.ndarray, width: int
+    ) -> np.ndarray:
         """Best-first search in one layer until every node in each query's beam is expanded."""
         seen = np.zeros((len(queries), len(layer) + 1), bool)
         seen[:, 0] = True

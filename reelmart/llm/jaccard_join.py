@@ -1,8 +1,8 @@
 """Group near-duplicate documents by the exact Jaccard similarity of their word shingles.
 
-The links come from the pivot join in ``metric_join``. Unrelated texts all lie at distance 1 from each
-other, where no pivot tells them apart. So the join starts not from one region but from *islands*:
-parts of the corpus that provably have no link between them.
+The links come from the pivot join in ``metric_join``. Unrelated texts all lie at distance 1 from
+each other, where no pivot tells them apart. So the join starts not from one region but from
+*islands*: parts of the corpus that provably have no link between them.
 """
 
 import hashlib
@@ -35,9 +35,9 @@ def jaccard_join(
 ) -> DataFrame:
     """Link documents whose shingle sets have a Jaccard similarity of ``threshold`` or more.
 
-    Returns ``(doc_id, n_shingles, component_id, n_links)``: the size of the set, the smallest id that
-    links lead to, and the number of documents linked directly. ``capacity`` is the size at which
-    regions stop being split, and doesn't affect the result.
+    Returns ``(doc_id, n_shingles, component_id, n_links)``: the size of the set, the smallest id
+    that links lead to, and the number of documents linked directly. ``capacity`` is the size at
+    which regions stop being split, and doesn't affect the result.
 
     A null text or one without words has an empty set and no links. Rows without an id are left out,
     rows that share one count once, and other columns are ignored. No rows give no rows.
@@ -63,9 +63,13 @@ def jaccard_join(
     sets = settle(
         texts.withColumnRenamed("doc_id", "node")
         .join(candidates, "node")
-        .mapInArrow(partial(_full_sets, shingle_words), "node long, copies long, shingles array<long>")
+        .mapInArrow(
+            partial(_full_sets, shingle_words), "node long, copies long, shingles array<long>"
+        )
+    )
+    links = settle(
+        join_regions(sets.join(lookup_side(_islands(sets, ratio)), "node"), ratio, capacity)
     )
-    links = settle(join_regions(sets.join(lookup_side(_islands(sets, ratio)), "node"), ratio, capacity))
     groups = classes.join(_components(links), "node", "left").select(
         "digest",
         F.coalesce("first", "node").alias("component_id"),
@@ -110,10 +114,12 @@ def _islands(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """``(node, region)``, such that linked sets share a region.
 
     Shingles with the same holders form a bundle. The rarest bundle that two linked sets share is
-    followed, in each of them, by all their common shingles. So it suffices to connect a set to those
-    of its bundles that have enough of its shingles after them.
+    followed, in each of them, by all their common shingles. So it suffices to connect a set to
+    those of its bundles that have enough of its shingles after them.
     """
-    postings = sets.select("node", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
+    postings = sets.select(
+        "node", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle")
+    )
     bundles = settle(
         postings.groupBy("shingle")
         .agg(F.count("*").alias("holders"), F.bit_xor(F.xxhash64("node")).alias("bundle"))
@@ -139,7 +145,9 @@ def _components(links: DataFrame) -> DataFrame:
     return labels.join(firsts, "component").join(totals, "node")
 
 
-def _sketch(width: int, share: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sketch(
+    width: int, share: float, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for chunk in text_chunks(batches, _CHUNK_BYTES):
         shingles, sizes = shingle_sets(chunk["text"], width)
         sets = np.split(shingles, np.cumsum(sizes)[:-1])

@@ -1,12 +1,12 @@
 """An exact similarity join in the metric space of sets under Jaccard distance.
 
 A region is split into the Voronoi cells of a few pivots. Two linked sets lie either in one cell, or
-in two cells and then, by the triangle inequality, in a window along their border. Each cell and each
-pair of facing windows becomes a region of the next level, so every link is found exactly once (Jacox
-and Samet, "Metric space similarity joins", 2008; Silva, Reed and Tsosie, "MRSimJoin", 2012).
+in two cells and then, by the triangle inequality, in a window along their border. Each cell and
+each pair of facing windows becomes a region of the next level, so every link is found exactly once
+(Jacox and Samet, "Metric space similarity joins", 2008; Silva, Reed and Tsosie, "MRSimJoin", 2012).
 
-The sets within half the radius of a pivot form a cell of their own, its core. They are all linked to
-each other, so however many they are, they need no comparison.
+The sets within half the radius of a pivot form a cell of their own, its core. They are all linked
+to each other, so however many they are, they need no comparison.
 """
 
 from fractions import Fraction
@@ -129,13 +129,16 @@ def _tiles(members: DataFrame, capacity: int) -> DataFrame:
     left, right = (F.ceil(F.col(side) / capacity) for side in ("left", "right"))
     on_left = F.col("side") == _LEFT
     home = F.pmod(F.xxhash64("node", "region"), F.when(on_left, left).otherwise(right))
-    return members.withColumns({"home": home, "reach": _below(F.when(on_left, right).otherwise(left))})
+    return members.withColumns(
+        {"home": home, "reach": _below(F.when(on_left, right).otherwise(left))}
+    )
 
 
 def _next_level(located: DataFrame) -> DataFrame:
     """Copy each set into the region that joins its home with each cell in its reach."""
     home, other = F.col("home"), F.col("other")
-    side = F.when(F.col("side") == _BOTH, F.signum(home - other).cast("int")).otherwise(F.col("side"))
+    facing = F.signum(home - other).cast("int")
+    side = F.when(F.col("side") == _BOTH, facing).otherwise(F.col("side"))
     cells = F.when(side == _RIGHT, F.array(other, home)).otherwise(F.array(home, other))
     return located.withColumn("other", F.explode("reach")).select(
         F.xxhash64("region", cells).alias("region"),
@@ -178,7 +181,8 @@ def _intersection_sizes(shingles: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """For any two different sets, from the incidence matrix of the shingles that recur."""
     _, shingle, holders = np.unique(shingles, return_inverse=True, return_counts=True)
     recurs = holders > 1
-    rows, columns = owners(sizes)[recurs[shingle]], (np.cumsum(recurs) - 1)[shingle[recurs[shingle]]]
+    rows = owners(sizes)[recurs[shingle]]
+    columns = (np.cumsum(recurs) - 1)[shingle[recurs[shingle]]]
     shared = np.zeros((len(sizes), len(sizes)), np.int64)
     for first in range(0, recurs.sum(), _COLUMNS_AT_ONCE):
         part = (columns >= first) & (columns < first + _COLUMNS_AT_ONCE)

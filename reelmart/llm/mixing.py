@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from reelmart.llm.corpus import word_count
 from reelmart.llm.splitting_tree import split_quotas
-from reelmart.llm.staging import settle
+from reelmart.session import checkpoint
 
 # A prime above any quota, so that multiplying by it permutes a source's blocks.
 _STRIDE = 1_000_000_000_039
@@ -35,7 +35,7 @@ def document_sizes(docs: DataFrame) -> DataFrame:
     A null text has size 0. Null is a source and an id like any other. Rows that agree in id and
     source are one unit: their sizes add up and they are drawn together.
     """
-    return settle(docs.groupBy("doc_id", "source").agg(F.sum(word_count("text")).alias("size")))
+    return checkpoint(docs.groupBy("doc_id", "source").agg(F.sum(word_count("text")).alias("size")))
 
 
 def source_targets(
@@ -59,11 +59,13 @@ def source_targets(
     everyone = Window.partitionBy()
     by_scarcity = everyone.orderBy((supply / weight).asc_nulls_last(), "source")
     exhausted = F.sum(supply).over(by_scarcity) - supply
-    open_weight = F.sum(weight).over(by_scarcity.orderBy((supply / weight).desc(), F.desc("source")))
+    open_weight = F.sum(weight).over(
+        by_scarcity.orderBy((supply / weight).desc(), F.desc("source"))
+    )
     # Words per unit of weight if all scarcer sources are exhausted. The highest is the true one.
     level = (F.sum(size).over(everyone) * budget - exhausted) / open_weight
     target = F.when(weight > 0, F.least(supply, weight * F.max("level").over(everyone)))
-    return settle(
+    return checkpoint(
         sources.withColumn("level", F.when(weight > 0, level)).select(
             "source", "source_size", target.otherwise(0.0).alias("target")
         )

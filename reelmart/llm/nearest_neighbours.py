@@ -22,15 +22,16 @@ _QUERIES_AT_ONCE = 256
 class VectorIndex:
     """A table with one row ``(shard, node, vec_ids, vector, level, neighbours)`` per graph node.
 
-    ``neighbours`` is flat: twice the degree in places for the bottom layer, then the degree for each
-    layer up to ``level``. Equal vectors of a shard share a node. The table can be stored as Parquet.
+    ``neighbours`` is flat: twice the degree in places for the bottom layer, then the degree for
+    each layer up to ``level``. Equal vectors of a shard share a node. The table can be stored as
+    Parquet.
     """
 
     nodes: DataFrame
 
     @classmethod
     def build(cls, vectors: DataFrame, degree: int = 16, beam: int = 64) -> "VectorIndex":
-        """Index every row of ``usable_vectors``. Shards are dealt by id, so copies spread evenly."""
+        """Index every row of ``usable_vectors``. Rows are dealt by id, so copies spread evenly."""
         if degree < 2 or beam < 2 * degree:
             raise ValueError("degree must be at least 2 and beam at least twice the degree")
         shard = F.pmod(F.xxhash64("vec_id"), F.lit(_parts(vectors))).cast("int")
@@ -74,11 +75,15 @@ class VectorIndex:
         if skip_self:
             found = found.where(F.col("query_id") != F.col("vec_id"))
         best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-        ranked = found.select("query_id", F.row_number().over(best_first).alias("rank"), "vec_id", "score")
+        ranked = found.select(
+            "query_id", F.row_number().over(best_first).alias("rank"), "vec_id", "score"
+        )
         return ranked.where(F.col("rank") <= k)
 
 
-def usable_vectors(rows: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
+def usable_vectors(
+    rows: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding"
+) -> DataFrame:
     """One row ``(vec_id, vector)`` per id that can take part; other columns are ignored.
 
     Left out are rows without an id, vectors that are null, zero or hold a null or non-finite
@@ -91,7 +96,9 @@ def usable_vectors(rows: DataFrame, id_col: str = "vec_id", vector_col: str = "e
             F.col(vector_col).cast("array<double>").alias("vector"),
         )
         .where(F.col("vec_id").isNotNull())
-        .where(F.forall("vector", lambda x: F.abs(x) < math.inf) & F.exists("vector", lambda x: x != 0))
+        .where(
+            F.forall("vector", lambda x: F.abs(x) < math.inf) & F.exists("vector", lambda x: x != 0)
+        )
     )
     length = vectors.agg(F.mode(F.size("vector"), deterministic=True)).first()[0]
     alike = vectors.where(F.size("vector") == F.lit(length))
@@ -104,7 +111,9 @@ def _parts(vectors: DataFrame) -> int:
     Every query visits every shard, so few shards search fastest while many build fastest. Their
     number grows with the root of the rows until they are as large as a task can hold.
     """
-    rows, numbers = vectors.agg(F.count("*"), F.sum(F.greatest(F.size("vector"), F.lit(64)))).first()
+    rows, numbers = vectors.agg(
+        F.count("*"), F.sum(F.greatest(F.size("vector"), F.lit(64)))
+    ).first()
     return max(1, math.ceil(math.sqrt(rows) / 32), math.ceil((numbers or 0) / _NUMBERS_PER_TASK))
 
 
@@ -126,12 +135,15 @@ def _into_unit_ball(vectors: np.ndarray) -> np.ndarray:
 def _build_shard(rows: pa.Table, degree: int, beam: int) -> pa.Table:
     vectors, distinct = np.unique(_matrix(rows), axis=0, return_inverse=True)
     shuffled = np.random.default_rng(0).permutation(len(vectors))
-    vectors, node, ids = vectors[shuffled], np.argsort(shuffled)[distinct], rows["vec_id"].to_numpy()
+    vectors, node = vectors[shuffled], np.argsort(shuffled)[distinct]
+    ids = rows["vec_id"].to_numpy()
     layers = Graph.build(_into_unit_ball(vectors), degree, beam).layers
     numbers = np.arange(len(vectors), dtype=np.int32)
     level = sum((numbers < len(layer)).astype(np.int32) for layer in layers) - 1
     places = (level + 2) * degree
-    tables = np.hstack([np.pad(layer, ((0, len(vectors) - len(layer)), (0, 0))) for layer in layers])
+    tables = np.hstack(
+        [np.pad(layer, ((0, len(vectors) - len(layer)), (0, 0))) for layer in layers]
+    )
     return pa.table(
         {
             "shard": rows["shard"][: len(vectors)],
@@ -172,5 +184,7 @@ def _search_shard(k: int, beam: int, nodes: pa.Table, queries: pa.Table) -> pa.T
         score = np.repeat(scores.ravel(), taken.ravel())
         place = np.arange(len(query)) - offsets_of(taken.sum(axis=1))[query]
         best = np.lexsort((vec_id, -score, query))[place < k]
-        answers.append(pa.record_batch([batch["vec_id"].take(query[best]), vec_id[best], score[best]], schema))
+        answers.append(
+            pa.record_batch([batch["vec_id"].take(query[best]), vec_id[best], score[best]], schema)
+        )
     return pa.Table.from_batches(answers, schema)

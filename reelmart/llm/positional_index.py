@@ -1,8 +1,8 @@
 """A positional inverted index with exact phrase and proximity search.
 
 The index is partitioned by document, as in a search engine: each row is a segment with the postings
-of a few megabytes of text. Building and searching need no shuffle, and the list of even the commonest
-word is spread over all segments.
+of a few megabytes of text. Building and searching need no shuffle, and the list of even the
+commonest word is spread over all segments.
 """
 
 import math
@@ -17,7 +17,15 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmart.llm.arrays import as_lists, offsets_of, owners, ranges, run_starts, slices, text_chunks
+from reelmart.llm.arrays import (
+    as_lists,
+    offsets_of,
+    owners,
+    ranges,
+    run_starts,
+    slices,
+    text_chunks,
+)
 from reelmart.llm.corpus import texts_by_id
 from reelmart.llm.staging import settle
 from reelmart.llm.words import SPACES_AND_PUNCTUATION, split_words
@@ -40,20 +48,24 @@ _CANDIDATES_AT_ONCE = 1 << 20
 
 
 def terms_of(text: str) -> Column:
-    """The terms of a text column as the index sees them: split at ASCII that is no letter or digit."""
+    """A text column's terms as the index sees them: split at ASCII but letters and digits."""
     lowered = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
     return F.regexp_extract_all(lowered, F.lit(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"), 0)
 
 
 @dataclass(frozen=True)
 class PositionalIndex:
-    """Segments of ``doc_ids`` and their ``lengths``, with the ``positions`` of each term in turn."""
+    """Segments of ``doc_ids`` and their ``lengths``, with each term's ``positions`` in turn."""
 
     segments: DataFrame
 
     @classmethod
     def build(
-        cls, docs: DataFrame, path: str | None = None, id_col: str = "doc_id", text_col: str = "text"
+        cls,
+        docs: DataFrame,
+        path: str | None = None,
+        id_col: str = "doc_id",
+        text_col: str = "text",
     ) -> "PositionalIndex":
         """Store the postings of every word as Parquet, in a new ``path`` or in the shared folder.
 
@@ -71,7 +83,9 @@ class PositionalIndex:
 
     def documents(self) -> DataFrame:
         """``(doc_id, n_words)`` of every indexed document."""
-        return self.segments.select(F.inline(F.arrays_zip("doc_ids", "lengths"))).toDF("doc_id", "n_words")
+        return self.segments.select(F.inline(F.arrays_zip("doc_ids", "lengths"))).toDF(
+            "doc_id", "n_words"
+        )
 
     def search(self, phrases: DataFrame, slop: int = 0, block_bytes: int = 1 << 25) -> DataFrame:
         """All occurrences ``(doc_id, phrase_id, start, end)`` of ``(phrase_id, terms)``, in words.
@@ -84,7 +98,9 @@ class PositionalIndex:
         size = F.octet_length(F.array_join("terms", "")) + 16 * F.size("terms")
         blocks = math.ceil((phrases.agg(F.sum(size)).first()[0] or 1) / block_bytes)
         block = F.pmod(F.xxhash64("phrase_id", "terms"), F.lit(blocks))
-        found = (self._search_block(phrases.where(block == number), slop) for number in range(blocks))
+        found = (
+            self._search_block(phrases.where(block == number), slop) for number in range(blocks)
+        )
         return reduce(DataFrame.union, found)
 
     def _search_block(self, phrases: DataFrame, slop: int) -> DataFrame:
@@ -101,7 +117,8 @@ class PositionalIndex:
                     yield segment.locate(ids.take(phrase), first, last)
 
         id_type = phrases.schema["phrase_id"].dataType.simpleString()
-        found = settle(self.segments.mapInArrow(search, f"doc_id long, phrase_id {id_type}, start int, end int"))
+        match = f"doc_id long, phrase_id {id_type}, start int, end int"
+        found = settle(self.segments.mapInArrow(search, match))
         shared.unpersist()
         return found
 
@@ -117,14 +134,21 @@ def _invert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             "frequencies": np.bincount(words.ids).astype(np.int32),
             "positions": postings.astype(np.int32),
         }
-        yield pa.record_batch({name: as_lists(values, [len(values)]) for name, values in columns.items()})
+        yield pa.record_batch(
+            {name: as_lists(values, [len(values)]) for name, values in columns.items()}
+        )
 
 
 class _Segment:
     """One segment in memory. Its positions run on from one document to the next."""
 
     def __init__(
-        self, doc_ids: pa.Array, lengths: pa.Array, terms: pa.Array, frequencies: pa.Array, positions: pa.Array
+        self,
+        doc_ids: pa.Array,
+        lengths: pa.Array,
+        terms: pa.Array,
+        frequencies: pa.Array,
+        positions: pa.Array,
     ):
         self._doc_ids, self._terms = doc_ids, terms
         self._doc_starts = offsets_of(lengths.to_numpy())
@@ -170,7 +194,7 @@ class _Segment:
         return pa.record_batch(matches).filter(last < self._doc_starts[doc + 1])
 
     def _candidates(self, phrases: np.ndarray, slop: int) -> tuple[np.ndarray, np.ndarray]:
-        """Shift the rarest term's list back to the phrase's start; intersect with the next rarest."""
+        """Shift the rarest term's list to the phrase's start; intersect with the next rarest."""
         by_rarity = np.argsort(self._frequencies[phrases], axis=1)
         rarest = phrases[np.arange(len(phrases)), by_rarity[:, 0]]
         row = owners(self._frequencies[rarest])

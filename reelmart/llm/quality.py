@@ -1,9 +1,9 @@
 """A text classifier of naive Bayes features and support vectors (Wang and Manning, 2012).
 
-A text is the set of its hashed n-grams. Each indicator is scaled by the log ratio of its frequencies
-in the two classes, and a linear model with hinge loss is fitted to the result by dual coordinate
-descent (Hsieh et al., 2008). There are n-grams of words and of word shapes; the shapes recognise
-shouting, symbol runs and stuttering even in words that training never saw.
+A text is the set of its hashed n-grams. Each indicator is scaled by the log ratio of its
+frequencies in the two classes, and a linear model with hinge loss is fitted to the result by dual
+coordinate descent (Hsieh et al., 2008). There are n-grams of words and of word shapes; the shapes
+recognise shouting, symbol runs and stuttering even in words that training never saw.
 """
 
 import string
@@ -76,7 +76,9 @@ class Classifier:
         most ``max_examples`` distinct ones, with about ``max_features`` n-grams among them at most.
         With one class only, every text gets that class; without examples every score is 0.5.
         """
-        texts = examples.select(F.coalesce("text", F.lit("")).alias("text"), F.col("label").cast("int"))
+        texts = examples.select(
+            F.coalesce("text", F.lit("")).alias("text"), F.col("label").cast("int")
+        )
         featured = settle(texts.mapInArrow(_featurize, "label int, features array<int>"))
         ratios, n_features = _log_count_ratios(featured)
         sample = (
@@ -95,9 +97,13 @@ class Classifier:
                 features, counts = flat_lists(batch["features"])
                 rows += np.split(features, np.cumsum(counts))[:-1]
                 signs += (2 * batch["label"].to_numpy() - 1).tolist()
-            yield pa.record_batch({"weights": [dual_coordinate_descent(rows, signs, shared.value, cost)]})
+            yield pa.record_batch(
+                {"weights": [dual_coordinate_descent(rows, signs, shared.value, cost)]}
+            )
 
-        solved, _ = flat_lists(sample.mapInArrow(solve, "weights array<double>").toArrow()["weights"])
+        solved, _ = flat_lists(
+            sample.mapInArrow(solve, "weights array<double>").toArrow()["weights"]
+        )
         weights = solved if len(solved) else np.zeros(_FEATURES + 1)
         return cls(ratios, weights[:-1].astype(np.float32), float(weights[-1]))
 
@@ -152,7 +158,7 @@ def ngram_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def dual_coordinate_descent(
     rows: list[np.ndarray], signs: list[int], ratios: np.ndarray, cost: float
 ) -> np.ndarray:
-    """The weights, and last the bias, that minimise half their square plus ``cost`` times the hinge.
+    """The weights, and last the bias, that minimise half their square plus ``cost`` times the loss.
 
     A row lists its features, whose values are their ``ratios`` scaled into the unit ball. Each step
     solves for the multiplier of one row exactly, within its box from 0 to ``cost``.
@@ -196,12 +202,11 @@ def _featurize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _log_count_ratios(featured: DataFrame) -> tuple[np.ndarray, int]:
     """The ratio of each feature, and the number of features in all examples together."""
-    table = (
+    table = settle(
         featured.select("label", F.explode("features").alias("feature"))
         .groupBy("feature")
         .agg(*(F.count_if(F.col("label") == label) for label in (0, 1)))
-        .toArrow()
-    )
+    ).toArrow()
     feature, *by_label = (column.to_numpy() for column in table.columns)
     counts = np.zeros((2, _FEATURES))
     counts[:, feature] = by_label

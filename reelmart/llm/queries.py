@@ -73,7 +73,9 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = fold("doc_id", 3) == 1
     labels = table(spark, data_dir, "labels").where(~held_out)
     classifier = Classifier.fit(labelled_texts(docs.where(~held_out), labels, "quality"))
-    return classifier.classify(docs).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+    return classifier.classify(docs).select(
+        "doc_id", held_out.alias("held_out"), "score", "predicted"
+    )
 
 
 def contamination(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,7 +106,9 @@ def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the lines that are at most two edits from an earlier line."""
     deduplicated = dedup_lines(table(spark, data_dir, "documents"), edits=2)
-    return deduplicated.select("doc_id", "n_lines", _count("removed_lines").alias("n_removed"), "text")
+    return deduplicated.select(
+        "doc_id", "n_lines", _count("removed_lines").alias("n_removed"), "text"
+    )
 
 
 def shard_layout(spark: SparkSession, data_dir: str) -> DataFrame:

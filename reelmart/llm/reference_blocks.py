@@ -91,7 +91,7 @@ class Matcher:
 
 
 def with_repeated_spans(texts: DataFrame, matcher: Matcher) -> DataFrame:
-    """Add ``spans`` to ``(doc_id, text)``: the maximal ``(start, end)`` runs of tokens to remove."""
+    """Add ``spans`` to ``(doc_id, text)``: the maximal ``(start, end)`` runs of tokens that go."""
     passages = texts.select("doc_id", F.lit(0).alias("offset"), F.col("text").cast("binary"))
     gram, rounds = max(1, matcher.window // 3), []
     while True:
@@ -101,13 +101,17 @@ def with_repeated_spans(texts: DataFrame, matcher: Matcher) -> DataFrame:
         if passages.isEmpty():
             break
         gram = matcher.window
-    span = F.struct(F.col("offset").alias("start"), (F.col("offset") + F.col("length")).alias("end"))
+    span = F.struct(
+        F.col("offset").alias("start"), (F.col("offset") + F.col("length")).alias("end")
+    )
     spans = (
         reduce(DataFrame.union, rounds)
         .groupBy("doc_id")
         .agg(F.sort_array(F.collect_list(span)).alias("spans"))
     )
-    merged = spans.mapInArrow(_merge_spans, "doc_id long, spans array<struct<start: int, end: int>>")
+    merged = spans.mapInArrow(
+        _merge_spans, "doc_id long, spans array<struct<start: int, end: int>>"
+    )
     return texts.join(merged, "doc_id", "left").withColumn("spans", F.coalesce("spans", F.array()))
 
 
@@ -164,7 +168,7 @@ def _outline(
         run = owners(parts)
         starts, text = starts[run] + ranges(np.zeros_like(parts), parts) * window, text[run]
         lasts = np.minimum(ends[run], starts + window) - 1
-        # For a piece to repeat within itself, its anchor must leave a window and yet be in the next.
+        # A piece repeats within itself only if its anchor leaves a window and yet is in the next.
         recurs = np.flatnonzero(grams[: len(anchors[1:])] == anchors[1:])
         pieces = {
             "anchor": anchors[starts].view(np.int64),
@@ -239,7 +243,7 @@ def _stretches(
     lengths: np.ndarray,
     tokens: Tokens | None = None,
 ) -> dict[str, np.ndarray | pa.Array]:
-    """Locate stretches of ``passages`` in their documents. With ``tokens``, also copy their text."""
+    """Locate stretches of ``passages`` in their documents. With ``tokens``, copy their text too."""
     texts = pa.nulls(len(rows), pa.binary())
     if tokens:
         firsts = offsets_of(tokens.counts)[rows] + starts

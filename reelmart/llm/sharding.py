@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelmart.llm.corpus import uniform
-from reelmart.llm.staging import settle
+from reelmart.session import checkpoint
 
 Shards = int | Mapping[int, float]
 
@@ -62,7 +62,7 @@ def write_shards(sharded: DataFrame, path: str, rows_per_file: int = 100_000) ->
 def _number_within_shards(keyed: DataFrame) -> DataFrame:
     """Sort into even ranges, count within each, and add the sizes of the ranges before it."""
     order = ["shard", "draw", "key"]
-    ranges = settle(
+    ranges = checkpoint(
         keyed.withColumn("origin", F.spark_partition_id())
         .repartitionByRange(*order, "origin")
         .sortWithinPartitions(*order)

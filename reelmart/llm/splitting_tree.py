@@ -20,7 +20,9 @@ def split_quotas(quotas: DataFrame, shards: int, seed: int = 0) -> DataFrame:
     ``first + count - 1``. A source's ranges are disjoint and cover its quota exactly. A node of the
     tree is one row, with one entry for each source that it holds.
     """
-    holding = F.struct("source", F.lit(0).cast("long").alias("first"), F.col("quota").alias("count"))
+    holding = F.struct(
+        "source", F.lit(0).cast("long").alias("first"), F.col("quota").alias("count")
+    )
     nodes = quotas.where(F.col("quota") > 0).agg(
         F.lit(0).alias("shard"),
         F.lit(shards).alias("width"),
@@ -84,7 +86,9 @@ def _children(nodes: DataFrame, seed: int) -> DataFrame:
     shard, width, total, half = (F.col(name) for name in ("shard", "width", "total", "half"))
     counts = F.col("holdings.count")
     share = F.call_function("div", total * half, width)
-    drawn = _multivariate_hypergeometric(counts, total, share, F.xxhash64(F.lit(seed), shard, width))
+    drawn = _multivariate_hypergeometric(
+        counts, total, share, F.xxhash64(F.lit(seed), shard, width)
+    )
 
     def left(holding: Column, taken: Column) -> Column:
         return holding.withField("count", taken)

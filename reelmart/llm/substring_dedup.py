@@ -2,7 +2,8 @@
 
 Documents are factored greedily against reference blocks that are indexed by a suffix array (Hoobin,
 Puglisi and Zobel, 2011). The references are the corpus itself. Each part of a document meets every
-block in which it can have a long factor; ``reference_blocks`` explains why the others need no visit.
+block in which it can have a long factor; ``reference_blocks`` explains why the others need no
+visit.
 """
 
 from collections.abc import Callable
@@ -29,7 +30,8 @@ def dedup_substrings(
     """Remove every word inside ``min_words`` consecutive words that also occur anywhere else.
 
     All copies go, also within one document. Words lie between ASCII white space and are compared
-    unchanged. ``crowd`` is the number of copies that one block takes, and doesn't affect the result.
+    unchanged. ``crowd`` is the number of copies that one block takes, and doesn't affect the
+    result.
 
     Returns ``(doc_id, text, n_words, spans)``: the kept words joined by spaces, the number of words
     before, and the removed ``(start, end)`` ranges of words. A null text is empty. Rows without an

@@ -57,8 +57,10 @@ def dedup_suffixes(
     )
 
 
-def longest_previous_factors(index: SuffixArray, order: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For suffixes in suffix ``order``, the length and position of the best match that is earlier."""
+def longest_previous_factors(
+    index: SuffixArray, order: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """For suffixes in suffix ``order``, the length and position of their best earlier match."""
     candidates = _previous_smaller(order), _previous_smaller(order[::-1])[::-1]
     before, after = (
         np.where(source < order, index.common_prefix(order, source), 0) for source in candidates

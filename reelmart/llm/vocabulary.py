@@ -37,7 +37,9 @@ def count_tokens(texts: DataFrame, spellings: int) -> DataFrame:
                 }
             )
 
-    partial_counts = texts.select("text").mapInArrow(count, "word binary, spelling long, count long")
+    partial_counts = texts.select("text").mapInArrow(
+        count, "word binary, spelling long, count long"
+    )
     return settle(partial_counts.groupBy("word", "spelling").agg(F.sum("count").alias("count")))
 
 

@@ -36,7 +36,9 @@ def split_words(texts: pa.Array, separators: bytes = SPACES, lower: bool = False
     nothing, space = (pa.scalar(text, pa.large_binary()) for text in (b"", b" "))
     data, offsets = flat_bytes(pc.binary_join_element_wise(texts, nothing, space))
     raw = data.tobytes().lower() if lower else data.tobytes()
-    inside = np.frombuffer(raw.translate(bytes(code not in separators for code in range(256))), bool)
+    inside = np.frombuffer(
+        raw.translate(bytes(code not in separators for code in range(256))), bool
+    )
     edges = np.flatnonzero(np.diff(inside, prepend=False))
     words_and_gaps = byte_strings(np.frombuffer(raw, np.uint8), np.append(edges, len(raw)))
     encoded = words_and_gaps.take(np.arange(0, len(edges), 2)).dictionary_encode()

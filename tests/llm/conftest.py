@@ -1,7 +1,12 @@
 import pytest
 
+PARTITIONS = "spark.sql.shuffle.partitions"
 
-@pytest.fixture(autouse=True)
-def few_partitions(configure):
+
+@pytest.fixture(scope="module", autouse=True)
+def few_partitions(spark):
     """The operators run many stages, which on tiny inputs cost only their tasks."""
-    configure({"spark.sql.shuffle.partitions": "3"})
+    usual = spark.conf.get(PARTITIONS)
+    spark.conf.set(PARTITIONS, "3")
+    yield
+    spark.conf.set(PARTITIONS, usual)

@@ -54,6 +54,6 @@ def with_clashing_columns(rows: DataFrame) -> DataFrame:
 
 
 def untidy(docs: DataFrame) -> DataFrame:
-    """The same documents with every third row repeated, a row without an id and clashing columns."""
+    """The same documents with every third row twice, a row without an id and clashing columns."""
     nameless = docs.limit(1).withColumn("doc_id", F.lit(None).cast("long"))
     return with_clashing_columns(docs.union(docs.where("doc_id % 3 = 0")).union(nameless))

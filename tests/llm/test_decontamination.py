@@ -1,7 +1,6 @@
 """Phrase search and benchmark overlap against a scan of every position."""
 
 import random
-import re
 
 import pytest
 
@@ -9,25 +8,12 @@ from reelmart.llm import positional_index
 from reelmart.llm.decontamination import benchmark_overlap
 from reelmart.llm.positional_index import PositionalIndex
 from tests.compare import assert_rows
-from tests.llm.corpora import ODD_TEXTS, documents, lower, prose, untidy, with_clashing_columns
+from tests.llm.brute_force import occurrences, terms
+from tests.llm.corpora import ODD_TEXTS, documents, prose, untidy, with_clashing_columns
 
 ITEMS = "item_id long, text string"
 
 
-def terms(text):
-    return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lower(text))
-
-
-def occurrences(words, phrase, slop):
-    for start in (place for place, word in enumerate(words) if [word] == phrase[:1]):
-        missing = list(phrase)
-        for end, word in enumerate(words[start : start + len(phrase) + slop], start + 1):
-            missing = missing[word == missing[0] :]
-            if not missing:
-                yield start, end
-                break
-
-
 @pytest.mark.parametrize("slop", [0, 2])
 def test_search_finds_every_occurrence(spark, tmp_path, monkeypatch, slop):
     monkeypatch.setattr(positional_index, "_SEGMENT_BYTES", 500)
@@ -50,8 +36,24 @@ def test_search_finds_every_occurrence(spark, tmp_path, monkeypatch, slop):
 
 
 def test_overlap_counts_each_hit_word_and_item_once(spark):
-    texts = ["x A-b, c d e y c d e", "a b", "c d", "a b q c", "z " * 300_000 + "É", "é nameless", None]
-    items = [(10, "a b c d"), (9, "c d e"), (9, "c d e"), (2, "É!"), (None, "Nameless"), (3, "?"), (4, None)]
+    texts = [
+        "x A-b, c d e y c d e",
+        "a b",
+        "c d",
+        "a b q c",
+        "z " * 300_000 + "É",
+        "é nameless",
+        None,
+    ]
+    items = [
+        (10, "a b c d"),
+        (9, "c d e"),
+        (9, "c d e"),
+        (2, "É!"),
+        (None, "Nameless"),
+        (3, "?"),
+        (4, None),
+    ]
     index = PositionalIndex.build(documents(spark, texts))
     items = with_clashing_columns(spark.createDataFrame(items, ITEMS))
     assert sorted(benchmark_overlap(index, items, window=3).collect()) == [

@@ -2,29 +2,14 @@
 
 import random
 from fractions import Fraction
-from itertools import combinations
 
 import pytest
 
 from reelmart.llm import metric_join
 from reelmart.llm.jaccard_join import jaccard_join
 from tests.compare import assert_rows
-from tests.llm.corpora import ODD_TEXTS, documents, edited, lower, prose, untidy, words_of
-
-
-def all_pairs(texts, threshold=Fraction(3, 4), width=5):
-    sets = []
-    for words in (words_of(lower(text)) for text in texts):
-        starts = range(max(len(words) - width + 1, bool(words)))
-        sets.append({tuple(words[start : start + width]) for start in starts})
-    component, links = list(range(len(sets))), [0] * len(sets)
-    for (a, first), (b, second) in combinations(enumerate(sets), 2):
-        if first and len(first & second) >= threshold * len(first | second):
-            links[a] += 1
-            links[b] += 1
-            low, high = sorted((component[a], component[b]))
-            component = [low if label == high else label for label in component]
-    return list(zip(range(len(sets)), map(len, sets), component, links))
+from tests.llm.brute_force import all_pairs
+from tests.llm.corpora import ODD_TEXTS, documents, edited, prose, untidy
 
 
 def families(generator):
@@ -57,14 +42,20 @@ def test_the_threshold_is_inclusive_and_long_texts_count_to_their_end(spark):
     long = prose(generator, 120_004, 10**6)
     texts = [" ".join(words) for words in (long, long[:90_004], long[30_001:], list("abcdefgh"))]
     texts.append("A B C D E F G")
-    expected = [(0, 120_000, 0, 1), (1, 90_000, 0, 1), (2, 89_999, 2, 0), (3, 4, 3, 1), (4, 3, 3, 1)]
+    expected = [
+        (0, 120_000, 0, 1),
+        (1, 90_000, 0, 1),
+        (2, 89_999, 2, 0),
+        (3, 4, 3, 1),
+        (4, 3, 3, 1),
+    ]
     assert_rows(jaccard_join(documents(spark, texts)), expected)
 
 
 def test_a_tight_family_is_linked_without_comparing_pairs(spark, monkeypatch):
     monkeypatch.setattr(metric_join, "_compare", None)
     members = spark.range(500).selectExpr(
-        "0L AS region", "id AS node", "2L AS copies", "array_append(sequence(-99L, -1L), id) shingles"
+        "0L region", "id node", "2L copies", "array_append(sequence(-99L, -1L), id) shingles"
     )
     links = metric_join.join_regions(members, Fraction(3, 4), capacity=50)
     assert_rows(links, [(node, 0, 998) for node in range(500)])

@@ -19,7 +19,9 @@ def variants(generator, count):
     while len(lines) < count:
         line = list(generator.choice(sorted(lines)))
         place = generator.randrange(len(line) + 1)
-        line[place : place + generator.randrange(2)] = generator.choices(LETTERS, k=generator.randrange(2))
+        line[place : place + generator.randrange(2)] = generator.choices(
+            LETTERS, k=generator.randrange(2)
+        )
         lines.add("".join(line))
     return generator.sample(sorted(lines), count)
 
@@ -31,7 +33,9 @@ def lines(spark):
 
 @pytest.fixture(scope="module")
 def pairs(lines):
-    both = lines.toDF("earlier", "a").join(lines.toDF("later", "b"), F.col("earlier") < F.col("later"))
+    both = lines.toDF("earlier", "a").join(
+        lines.toDF("later", "b"), F.col("earlier") < F.col("later")
+    )
     return both.withColumn("distance", F.levenshtein("a", "b"))
 
 

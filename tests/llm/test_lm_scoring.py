@@ -47,14 +47,18 @@ def test_the_next_symbol_has_a_distribution(weights):
 def test_state_crosses_windows_but_not_texts(weights):
     generator = random.Random(1)
     texts = [[*generator.choices(range(1, 6), k=length), END] for length in (0, 3, 50, 7, 21, 21)]
-    unbroken = [log_likelihoods(weights, text, network=replace(TINY, window=99))[0] for text in texts]
+    unbroken = [
+        log_likelihoods(weights, text, network=replace(TINY, window=99))[0] for text in texts
+    ]
     assert log_likelihoods(weights, *texts) == pytest.approx(unbroken)
 
 
 def counting(generator):
     """A text in which each word follows from the one before."""
     start = generator.randrange(20)
-    return " ".join(f"N{number % 20}" for number in range(start, start + generator.randrange(20, 60)))
+    return " ".join(
+        f"N{number % 20}" for number in range(start, start + generator.randrange(20, 60))
+    )
 
 
 def test_scores_rest_on_all_counts_and_beat_them_on_unseen_texts(spark):
@@ -83,7 +87,9 @@ def test_scores_rest_on_all_counts_and_beat_them_on_unseen_texts(spark):
     assert forwards > 0.3 * base > base > backwards
     assert all(-math.inf < row[-1] < 0 for row in rest)
 
-    again = LanguageModel.fit(documents(spark, training).repartition(2), network, 5000, common_words=40)
+    again = LanguageModel.fit(
+        documents(spark, training).repartition(2), network, 5000, common_words=40
+    )
     assert (again.weights == model.weights).all()
 
 

@@ -30,7 +30,9 @@ def test_what_a_source_cannot_supply_goes_to_the_others_in_turn(spark):
 
 def test_draws_have_the_hypergeometric_distribution(spark):
     total, marked, draws = (F.lit(number).cast("long") for number in (20, 14, 9))
-    seen = Counter(rows_of(spark.range(40_000).select(hypergeometric(total, marked, draws, F.col("id")))))
+    seen = Counter(
+        rows_of(spark.range(40_000).select(hypergeometric(total, marked, draws, F.col("id"))))
+    )
     exact = {(k,): math.comb(14, k) * math.comb(6, 9 - k) / math.comb(20, 9) for k in range(3, 10)}
     assert {k: count / 40_000 for k, count in seen.items()} == pytest.approx(exact, abs=0.007)
 
@@ -38,7 +40,9 @@ def test_draws_have_the_hypergeometric_distribution(spark):
 @pytest.mark.parametrize("shards", [1, 7, 200])
 def test_the_tree_deals_exact_quotas_to_equal_shards(spark, shards):
     quotas = {"a": 60_001, "b": 40_000, "c": 3, "d": 0}
-    dealt = rows_of(split_quotas(spark.createDataFrame(quotas.items(), "source string, quota long"), shards))
+    dealt = rows_of(
+        split_quotas(spark.createDataFrame(quotas.items(), "source string, quota long"), shards)
+    )
     reached, totals = Counter(), Counter()
     for shard, source, first, count in dealt:
         assert first == reached[source]
@@ -66,7 +70,9 @@ def test_the_mix_meets_its_targets_in_every_shard_and_repeats_itself(spark, spre
     for _, source, size, _, shard, _ in plan:
         taken[source] += size
         by_shard[shard][source] += size
-    assert taken == pytest.approx({source: target for source, _, target in rows_of(targets)}, abs=10)
+    assert taken == pytest.approx(
+        {source: target for source, _, target in rows_of(targets)}, abs=10
+    )
     for source, times in {"big": {0, 1}, "small": {2}, None: {1, 2}}.items():
         assert {copies[n] for n, own, text in rows if own == source and text} == times
     assert sorted(by_shard) == list(range(5))

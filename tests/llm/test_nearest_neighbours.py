@@ -14,14 +14,17 @@ from tests.llm.corpora import with_clashing_columns
 LAYOUT = "vec_id long, embedding array<double>"
 
 
-def test_recall_over_shards_with_unequal_lengths_and_a_dominant_vector(spark, tmp_path, monkeypatch):
+def test_recall_over_shards_with_unequal_lengths_and_a_dominant_vector(
+    spark, tmp_path, monkeypatch
+):
     random = np.random.default_rng(1)
     matrix = random.normal(size=(3000, 32)) * np.exp(random.normal(0, 0.3, (3000, 1)))
     matrix[::3] = matrix[0]
     vectors = usable_vectors(spark.createDataFrame(list(enumerate(matrix.tolist())), LAYOUT))
     VectorIndex.build(vectors).nodes.write.parquet(str(tmp_path / "index"))
     index = VectorIndex(spark.read.parquet(str(tmp_path / "index")))
-    assert index.nodes.selectExpr("count(DISTINCT shard)", "sum(size(vec_ids))").first() == (2, 3000)
+    shards, indexed = index.nodes.selectExpr("count(DISTINCT shard)", "sum(size(vec_ids))").first()
+    assert (shards, indexed) == (2, 3000)
 
     monkeypatch.setattr(nearest_neighbours, "_NUMBERS_PER_TASK", 64 * 60)
     found = rows_of(index.search(vectors.where("vec_id % 20 = 0")))

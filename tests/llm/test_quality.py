@@ -46,7 +46,9 @@ def test_training_without_both_classes(spark, labels, predicted):
 def test_only_clear_labels_count(spark):
     marks = [(0, 1), (0, 1), (1, 0), (1, 1), (2, None), (3, 7), (4, 0), (None, 1), (9, 1)]
     labels = spark.createDataFrame(marks, "doc_id long, quality int")
-    assert_rows(labelled_texts(documents(spark, list("abcde")), labels, "quality"), [("a", 1), ("e", 0)])
+    assert_rows(
+        labelled_texts(documents(spark, list("abcde")), labels, "quality"), [("a", 1), ("e", 0)]
+    )
 
 
 def test_the_descent_minimises_the_hinge_objective():
@@ -63,5 +65,7 @@ def test_the_descent_minimises_the_hinge_objective():
     slow = np.zeros(13)
     for step in range(1, 20_000):
         slow -= (slow - signed[signed @ slow < 1].sum(axis=0)) / step
-    solved = dual_coordinate_descent(list(map(np.flatnonzero, present)), signs.tolist(), ratios, 1.0)
+    solved = dual_coordinate_descent(
+        list(map(np.flatnonzero, present)), signs.tolist(), ratios, 1.0
+    )
     assert objective(solved) == pytest.approx(objective(slow), rel=0.01)

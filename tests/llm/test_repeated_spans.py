@@ -1,7 +1,6 @@
 """Both ways of removing repeated passages against a table of all windows."""
 
 import random
-from collections import defaultdict
 from os.path import commonprefix
 
 import numpy as np
@@ -12,26 +11,10 @@ from hypothesis import strategies as st
 from reelmart.llm.substring_dedup import dedup_substrings
 from reelmart.llm.suffix_array import SuffixArray
 from reelmart.llm.suffix_dedup import dedup_suffixes, longest_previous_factors
+from tests.llm.brute_force import without_repeats
 from tests.llm.corpora import ODD_TEXTS, documents, edited, prose, untidy, words_of
 
 
-def without_repeats(sequences, window, keep_first=False):
-    """Per sequence, what is kept and the maximal removed runs."""
-    places = defaultdict(list)
-    for number, sequence in enumerate(sequences):
-        for start in range(len(sequence) - window + 1):
-            places[tuple(sequence[start : start + window])].append((number, start))
-    removed = [set() for _ in sequences]
-    for copies in places.values():
-        if len(copies) > 1:
-            for number, start in copies[keep_first:]:
-                removed[number].update(range(start, start + window))
-    for sequence, gone in zip(sequences, removed):
-        starts = sorted(place for place in gone if place - 1 not in gone)
-        ends = sorted(place + 1 for place in gone if place + 1 not in gone)
-        yield [item for place, item in enumerate(sequence) if place not in gone], list(zip(starts, ends))
-
-
 def corpus(seed):
     """Shared passages, near copies, text of two words that repeats by chance, and a long text."""
     generator = random.Random(seed)

@@ -11,7 +11,9 @@ from tests.llm.corpora import ODD_TEXTS, documents, untidy
 
 
 def placements(spark, *layouts):
-    return rows_of(spark.range(20_000).select(*(rendezvous_shard(F.col("id"), one) for one in layouts)))
+    return rows_of(
+        spark.range(20_000).select(*(rendezvous_shard(F.col("id"), one) for one in layouts))
+    )
 
 
 def test_shares_follow_the_weights(spark):
@@ -42,7 +44,9 @@ def test_odd_rows_come_back_from_their_shards(spark, tmp_path):
     stored = spark.read.parquet(str(tmp_path / "shards"))
     assert_rows(stored.drop("shard", "slot"), rows_of(docs.drop("shard")))
     places = ["doc_id", "shard", "slot"]
-    assert_rows(assign_shards(docs.repartition(5), 4).select(places), rows_of(stored.select(places)))
+    assert_rows(
+        assign_shards(docs.repartition(5), 4).select(places), rows_of(stored.select(places))
+    )
     assert_rows(assign_shards(documents(spark, []), 4), [])
 
 
