@@ -13,13 +13,16 @@ from pyspark.sql import DataFrame
 
 from reelmart.jobs.dashboard import Dashboard
 from reelmart.jobs.warehouse import Warehouse
+from reelmart.operators.merge import compact
 from reelmart.plans.catalog import queries
+from reelmart.plans.export import LAYERS, Scope
 from reelmart.reports.selection import Selection
 from reelmart.schemas import METADATA_LOADS
 from reelmart.session import build_session
 from reelmart.sources.loads import LoadTable
 from reelmart.sources.run_log import job_states
-from reelmart.sources.versioned import superseded
+from reelmart.sources.stored import StoredTable
+from reelmart.sources.swap import SwappedFolder
 from reelmart.streaming import lookups, revenues
 from reelmart.streaming.file_stream import FileStream
 
@@ -68,17 +71,23 @@ def _reconcile(options: Namespace) -> None:
 
 
 def _table(options: Namespace) -> None:
-    """Show the table that a job writes, or export it as plain Parquet."""
+    """Show the table that a job writes, or copy it elsewhere."""
     _deliver(_warehouse(options).read(options.job), options)
 
 
 def _superseded(options: Namespace) -> None:
     """List the folders that stored tables or dashboards no longer use."""
     for table in options.tables:
-        for folder in superseded(build_session(), table):
+        for folder in SwappedFolder(build_session(), table).superseded():
             print(folder)
 
 
+def _compact(options: Namespace) -> None:
+    """Rewrite merged tables into few files, after many small batches."""
+    for table in options.tables:
+        print(f"{table}: {compact(StoredTable(build_session(), table))} rows")
+
+
 def _dashboard(options: Namespace) -> None:
     """Store every dashboard report for one selection, and show the headline figures."""
     warehouse = _warehouse(options)
@@ -102,12 +111,13 @@ def _stream(options: Namespace) -> None:
 def _query(options: Namespace) -> None:
     """Run a ready-made query over a warehouse or a folder of landed tables."""
     query = queries()[options.name]
+    parameters = inspect.signature(query).parameters
     defaults = {
-        parameter.name: parameter.default
-        for parameter in inspect.signature(query).parameters.values()
-        if parameter.default is not parameter.empty
+        name: one.default for name, one in parameters.items() if one.default is not one.empty
     }
-    arguments = {}
+    if "scope" in parameters:
+        defaults |= dict.fromkeys(Scope.__annotations__)
+    arguments = {"layer": options.layer} if options.layer else {}
     for assignment in options.set:
         name, _, text = assignment.partition("=")
         arguments[name] = _PARSERS.get(type(defaults.get(name)), str)(text)
@@ -152,6 +162,7 @@ def _parser() -> ArgumentParser:
     command(_reconcile, warehouse, result)
     command(_table, warehouse, result).add_argument("job")
     command(_superseded).add_argument("tables", nargs="+", metavar="TABLE")
+    command(_compact).add_argument("tables", nargs="+", metavar="TABLE")
 
     dashboard = command(_dashboard, warehouse, filters)
     dashboard.add_argument("--target", help="where to store the reports; ROOT/dashboard by default")
@@ -168,6 +179,7 @@ def _parser() -> ArgumentParser:
     query = command(_query, result, filters)
     query.add_argument("name", choices=queries(), metavar="NAME")
     query.add_argument("data_dir")
+    query.add_argument("--layer", choices=LAYERS, help="by default silver if stored, else bronze")
     query.add_argument("--set", action="append", default=[], metavar="PARAMETER=VALUE")
     command(_queries)
     return parser

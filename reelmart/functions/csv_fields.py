@@ -20,10 +20,10 @@ def _field_pattern(delimiter: str) -> str:
     return rf'(?:"(?:[^"]++|"")*+"|[^"{re.escape(delimiter)}]*+)'
 
 
-def has_fields(line: ColumnOrName, count: int, delimiter: str = ",") -> Column:
-    """Whether the line is exactly ``count`` well-formed fields."""
-    fields = re.escape(delimiter).join([_field_pattern(delimiter)] * count)
-    return as_column(line).rlike(rf"\A{fields}\z")
+def has_fields(line: ColumnOrName, count: int | None, delimiter: str = ",") -> Column:
+    """Whether the line is exactly ``count`` well-formed fields, or any number if that is None."""
+    field, repeats = _field_pattern(delimiter), "*+" if count is None else f"{{{count - 1}}}+"
+    return as_column(line).rlike(rf"\A{field}(?:{re.escape(delimiter)}{field}){repeats}\z")
 
 
 def split_fields(line: ColumnOrName, delimiter: str = ",") -> Column:

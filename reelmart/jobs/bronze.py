@@ -1,7 +1,10 @@
 """Bronze jobs: land the revenue feed and the service's answers as stamped loads."""
 
+import logging
 import os
 import time
+from collections.abc import Callable
+from dataclasses import fields
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,80 +12,105 @@ from pyspark.sql import functions as F
 
 from reelmart.enrichment.answers import hits
 from reelmart.enrichment.backlog import look_up, new_titles
-from reelmart.functions.dates import SECONDS_PER_DAY
 from reelmart.functions.payloads import FOUND, NOT_FOUND
 from reelmart.jobs.settings import JobSettings
+from reelmart.operators.dedup import one_per_key
 from reelmart.schemas import (
     LOOKUP_ANSWERS,
     LOOKUP_HITS,
     LOOKUP_RESPONSES,
+    METADATA_COLUMNS,
     QUARANTINE,
     REVENUE_LOADS,
     STAMP,
 )
-from reelmart.sources.feed import FeedFormat
+from reelmart.sources.feed import FeedFormat, feed_files, scan_lines, unexpected_headers
 from reelmart.sources.loads import LoadTable, with_stamp
 from reelmart.sources.lookup import HttpLookup, LookupService, RecordedLookup
 
-FEED = "feed"
+logger = logging.getLogger(__name__)
+
 LOOKUP = "lookup"
 
+# Lands rows that carry receipts in a table, given the files that they came from, and counts them.
+Append = Callable[[LoadTable, DataFrame, DataFrame], int]
+
 
-def land_lines(
-    lines: DataFrame,
+def land_scanned(
+    scanned: DataFrame,
+    source: str,
     feed: FeedFormat,
     bronze: LoadTable,
     quarantine: LoadTable,
-    source: str = FEED,
-    batch_id: int | None = None,
+    append: Append = LoadTable.append_files,
 ) -> dict[str, int]:
-    """Land every line once, in bronze or in quarantine, and count both.
+    """Land every line of the feed at ``source`` once, in bronze or in quarantine, and count both.
 
-    The quarantine goes first, so that whatever has reached bronze is completely dealt with.
+    A header other than the declared one is quarantined too, and reported. The quarantine goes
+    first, so that whatever has reached bronze is completely dealt with.
     """
+    lines, headers = feed.split_headers(scanned, source)
     records, rejects = feed.sort_out(lines)
-    quarantined = quarantine.append_once(rejects, source, batch_id)
-    landed = bronze.append_once(records, source, batch_id)
-    return {"checked": landed + quarantined, "landed": landed, "quarantined": quarantined}
+    odd_headers = unexpected_headers(headers)
+    if unexpected := odd_headers.count():
+        logger.warning("%d files have an unexpected header; see %s", unexpected, quarantine.path)
+    quarantined = append(quarantine, rejects.unionByName(odd_headers), headers)
+    return _counts(append(bronze, records, headers), quarantined, unexpected)
 
 
 def land_feed(spark: SparkSession, job: JobSettings) -> dict[str, int]:
-    """Land each CSV delivery that bronze does not have yet as one load."""
+    """Land the CSV files that bronze does not have yet, each under the stamp of its delivery."""
     bronze = LoadTable(spark, job.path("target"), job.schema)
     quarantine = LoadTable(spark, job.path("quarantine"), QUARANTINE)
-    feed = FeedFormat(job["delimiter"], job["encoding"], job["null_tokens"], job["validate"])
-    pending = feed.read_lines(spark, job.path("source"), skip=bronze.stamps_from(FEED))
-    return land_lines(pending, feed, bronze, quarantine)
+    feed = FeedFormat(*(job[field.name] for field in fields(FeedFormat)))
+    source = job.path("source")
+    pending = [file.path for file in bronze.unlanded(feed_files(spark, source)).collect()]
+    if not pending:
+        return _counts(0, 0, 0)
+    return land_scanned(scan_lines(spark.read, pending), source, feed, bronze, quarantine)
+
+
+def _counts(landed: int, quarantined: int, unexpected: int) -> dict[str, int]:
+    return {
+        "checked": landed + quarantined,
+        "landed": landed,
+        "quarantined": quarantined,
+        "unexpected_headers": unexpected,
+    }
 
 
 def land_lookups(spark: SparkSession, job: JobSettings) -> dict[str, int]:
-    """Ask for the titles without metadata, keep the raw answers and land the hits as one load.
+    """Ask for all titles without metadata, keep the raw answers and land the hits as one load.
 
-    Quotas are daily, so the load is stamped with the start of the UTC day unless ``batch_time``
-    is set. Answers are stored before they are flattened, and a run that finds answers under its
-    stamp only finishes landing them, without spending quota again.
+    The load is stamped with ``batch_time`` or the clock, and always later than the last. Answers
+    are stored before they are flattened, and a run that finds such answers only finishes landing
+    them, without spending quota again.
     """
-    stamp = job.get("batch_time", int(time.time()) // SECONDS_PER_DAY * SECONDS_PER_DAY)
     bronze = LoadTable(spark, job.path("target"), job.schema)
     answers = LoadTable(spark, job.path("answers"), LOOKUP_ANSWERS)
     bronze.prepare()
     answers.prepare()
 
-    asked, landed = 0, _land_hits(answers, bronze)
-    if stamp not in answers.stamps_from(LOOKUP):
+    asked, stamp = 0, answers.last_batch(LOOKUP)
+    if stamp <= (landed_up_to := bronze.last_batch(LOOKUP)):
+        stamp = max(job.get("batch_time", int(time.time())), landed_up_to + 1)
         titles = _pending_titles(spark, job, answers)
         fetched = look_up(titles, _service(spark, job), job["stop_at_refusal"])
-        asked = answers.append(with_stamp(fetched, stamp), LOOKUP)
-        landed += _land_hits(answers, bronze)
-    return {"asked": asked, "landed": landed}
+        asked = answers.append_batch(with_stamp(fetched, stamp), LOOKUP, stamp)
+    news = _new_hits(answers.read(after=landed_up_to), bronze.read())
+    return {"asked": asked, "landed": bronze.append_batch(news, LOOKUP, stamp)}
+
 
+def _new_hits(answers: DataFrame, stored: DataFrame) -> DataFrame:
+    """The hits that differ from the last one for their requested title.
 
-def _land_hits(answers: LoadTable, bronze: LoadTable) -> int:
-    unlanded = set(answers.stamps_from(LOOKUP)).difference(bronze.stamps_from(LOOKUP))
-    if not unlanded:
-        return 0
-    found = answers.read().where(F.col(STAMP).isin(unlanded) & (F.col("outcome") == FOUND))
-    return bronze.append(hits(found).select(*LOOKUP_HITS.names), LOOKUP)
+    A title that comes back in another spelling is asked for on every run, and would pile up.
+    """
+    content = ["requested_title", *METADATA_COLUMNS]
+    found = hits(answers.where(F.col("outcome") == FOUND)).select(*LOOKUP_HITS.names)
+    earlier = stored.where(F.isnotnull("requested_title"))
+    last = one_per_key(earlier, "requested_title", STAMP).select(F.struct(*content).alias("_last"))
+    return found.join(last, F.struct(*content) == F.col("_last"), "left_anti")
 
 
 def _pending_titles(spark: SparkSession, job: JobSettings, answers: LoadTable) -> DataFrame:

@@ -1,17 +1,16 @@
 """The dashboard job: compute every chart for one selection and publish them together."""
 
-import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reelmart.reports import distributors, genres, movies, trends
-from reelmart.reports.selection import Selection
+from reelmart.quality.gold import data_quality_report
+from reelmart.reports import distributors, genres, movies, overview, trends
+from reelmart.reports.selection import Selection, filter_cascade, filter_options
 from reelmart.session import cached, checkpoint, map_concurrently
-from reelmart.sources.journal import Journal
-from reelmart.sources.paths import StoragePath
+from reelmart.sources.swap import SwappedFolder
 from reelmart.star import Star
 
 _DAILY_COLUMNS = ("date", "title", "distributor", "revenue", "theaters")
@@ -46,42 +45,30 @@ _CHARTS = (
 
 
 class Dashboard:
-    """A folder of reports, one Parquet table each. Readers always get one refresh's whole set."""
+    """A folder of reports, one ordinary Parquet table each, which a refresh replaces as a whole."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self._root = StoragePath(spark, path)
-        self._journal = Journal(self._root)
+        self._folder = SwappedFolder(spark, path)
 
     def refresh(self, star: Star, selection: Selection = Selection()) -> None:
-        """Store the headline figures and all charts, reading and joining the gold tables once."""
-        number = self._journal.latest()[0] + 1
-        selected = star.wide().where(selection.condition())
-        with cached(selected.select(*_DAILY_COLUMNS, *_ATTRIBUTES)) as rows:
-            grains = {grain: checkpoint(sum_up(rows)) for grain, sum_up in _GRAINS.items()}
-
-        reports = {report.__name__: report(grains[grain]) for report, grain, _, _ in _CHARTS}
-        reports["kpi_summary"] = movies.kpi_texts(movies.kpi_summary(grains["movies"]))
-        folder = f"refresh-{uuid.uuid4().hex}"
-        parts = {name: f"{folder}/{name}" for name in reports}
+        """Store the headline figures, all charts, the filters' choices and the quality figures."""
+        reports, staged = _reports(star.wide(), selection), self._folder.stage()
         map_concurrently(
-            self.spark,
-            lambda name: reports[name].write.parquet(f"{self._root}/{parts[name]}"),
-            reports,
+            self.spark, lambda name: reports[name].write.parquet(f"{staged}/{name}"), reports
         )
         schemas = {name: report.schema.jsonValue() for name, report in reports.items()}
-        entry = {"parts": parts, "schemas": schemas, "selection": repr(selection)}
-        self._journal.add(number, entry)
+        self._folder.replace(staged, {"schemas": schemas, "selection": repr(selection)})
 
     def reports(self) -> dict[str, DataFrame]:
         """The reports of the latest refresh by name, with all their columns."""
-        number, entry = self._journal.latest()
-        if not number:
-            raise FileNotFoundError(f"no dashboard at {self._root}")
-        schemas = {name: StructType.fromJson(schema) for name, schema in entry["schemas"].items()}
+        schemas = self._folder.description().get("schemas")
+        if not schemas:
+            raise FileNotFoundError(f"no dashboard at {self._folder.root}")
+        (root,), _ = self._folder.locations()
         return {
-            name: self.spark.read.schema(schemas[name]).parquet(f"{self._root}/{folder}")
-            for name, folder in entry["parts"].items()
+            name: self.spark.read.schema(StructType.fromJson(schema)).parquet(f"{root}/{name}")
+            for name, schema in schemas.items()
         }
 
     def points(self) -> DataFrame:
@@ -94,3 +81,22 @@ class Dashboard:
             )
         labelled = (rows.select(F.lit(name).alias("report"), "*") for name, rows in series.items())
         return reduce(DataFrame.union, labelled)
+
+
+def _reports(wide: DataFrame, selection: Selection) -> dict[str, DataFrame]:
+    """Every report by name, from one pass over the selected rows and one over all."""
+    selected = wide.where(selection.condition()).select("date_text", *_DAILY_COLUMNS, *_ATTRIBUTES)
+    with cached(selected) as rows:
+        sums = {grain: sum_up(rows) for grain, sum_up in _GRAINS.items()}
+        sums["first_rows"] = overview.preview(rows).drop("date_text", "genre")
+        sums["cells"] = selection.summed(wide, "genre", "is_enriched")
+        grains = dict(zip(sums, map_concurrently(wide.sparkSession, checkpoint, sums.values())))
+
+    reports = {report.__name__: report(grains[grain]) for report, grain, _, _ in _CHARTS}
+    for report in (filter_cascade, filter_options, data_quality_report):
+        reports[report.__name__] = report(grains["cells"], selection)
+    for name in ("top_movies_by_revenue", "top_movies_by_rating"):
+        reports[name] = movies.with_texts(reports[name])
+    reports["kpi_summary"] = movies.kpi_texts(movies.kpi_summary(grains["movies"]))
+    reports["sample_rows"] = grains["first_rows"]
+    return reports

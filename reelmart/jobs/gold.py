@@ -5,12 +5,21 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmart.jobs.settings import JobSettings
-from reelmart.sources.versioned import VersionedTable
+from reelmart.sources.stored import StoredTable
 
 
 def rebuild(
     build: Callable[..., DataFrame], spark: SparkSession, job: JobSettings
 ) -> dict[str, int]:
-    """Replace the target with what ``build`` makes of the job's silver ``sources``."""
-    sources = [VersionedTable(spark, job.resolve(path)).read() for path in job["sources"]]
-    return {"total": VersionedTable(spark, job.path("target")).replace(build(*sources))}
+    """Replace the target with what ``build`` makes of the job's silver ``sources``.
+
+    If these are as they were at the last rebuild, nothing is written, unless ``force`` is set.
+    """
+    target = StoredTable(spark, job.path("target"))
+    sources = [StoredTable(spark, job.resolve(path)) for path in job["sources"]]
+    origin = {"task": job["task"], "sources": [source.describe().version for source in sources]}
+    stored = target.prepare()
+    if stored.origin == origin and not job.get("force"):
+        return {"total": stored.rows, "written": 0}
+    total = target.replace(build(*(source.read() for source in sources)), origin)
+    return {"total": total, "written": total}

@@ -4,11 +4,11 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from reelmart.jobs.settings import JobSettings
-from reelmart.operators.merge import merge
+from reelmart.operators.merge import BUCKETS, merge
 from reelmart.schemas import STAMP
 from reelmart.sources.loads import LoadTable
 from reelmart.sources.run_log import RunLog
-from reelmart.sources.versioned import VersionedTable
+from reelmart.sources.stored import StoredTable
 
 
 def merge_loads(
@@ -22,10 +22,10 @@ def merge_loads(
     The setting ``up_to`` ends the run at a stamp, to backfill in slices.
     """
     bronze = LoadTable(spark, job.path("source"), job.schema)
-    silver = VersionedTable(spark, job.path("target"))
+    silver = StoredTable(spark, job.path("target"))
     keys, order_by = job["keys"], job["order_by"]
-    stored = silver.current()
-    afresh = afresh or not stored.number
+    stored = silver.prepare()
+    afresh = afresh or not stored.version
 
     done = RunLog(spark, job.run_log).progress(job.job_id)
     landing, stamps = bronze.landed_since(done.landing)
@@ -38,6 +38,7 @@ def merge_loads(
     watermark = loads.agg(F.max(STAMP)).first()[0]
     if watermark is None and not afresh:
         return {"inserted": 0, "updated": 0, "total": stored.rows}
-    result = merge(silver, loads, keys, order_by, monthly_by=job.get("monthly_by"), afresh=afresh)
+    layout = {"monthly_by": job.get("monthly_by"), "buckets": job.get("buckets", BUCKETS)}
+    result = merge(silver, loads, keys, order_by, afresh=afresh, **layout)
     counts = {"inserted": result.inserted, "updated": result.updated, "total": result.total}
     return {"watermark": watermark, "landing": landing, **counts}

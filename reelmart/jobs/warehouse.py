@@ -13,7 +13,7 @@ from reelmart.jobs.settings import RUN_LOG, JobSettings, Overrides, SettingsErro
 from reelmart.quality.gold import control_totals
 from reelmart.sources.loads import LoadTable
 from reelmart.sources.run_log import FAILED, SKIPPED, SUCCESS, RunLog
-from reelmart.sources.versioned import VersionedTable
+from reelmart.sources.stored import StoredTable
 from reelmart.star import Star, build_distributors, build_facts, build_movies
 
 logger = logging.getLogger(__name__)
@@ -64,12 +64,12 @@ class Warehouse:
                 runs[job.job_id] = pool.submit(work, upstream, job, job.job_id in chosen)
         return {job_id: run.result() for job_id, run in runs.items() if job_id in chosen}
 
-    def table(self, job_id: str) -> LoadTable | VersionedTable:
+    def table(self, job_id: str) -> LoadTable | StoredTable:
         """The table that a job writes."""
         job = self._job(job_id)
         if job["mode"] == "append":
             return LoadTable(self.spark, job.path("target"), job.schema)
-        return VersionedTable(self.spark, job.path("target"))
+        return StoredTable(self.spark, job.path("target"))
 
     def read(self, job_id: str) -> DataFrame:
         """The current rows of the table that a job writes."""

@@ -1,38 +1,74 @@
 """Newest-wins upsert into a stored table."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelmart.functions import ColumnOrName
+from reelmart.functions.dates import parse_day
 from reelmart.operators.dedup import one_per_key
-from reelmart.operators.months import PLACEMENT, deal_to_tasks, measure, with_month
 from reelmart.schemas import widen
-from reelmart.sources.versioned import PART, Version, VersionedTable
+from reelmart.session import checkpoint
+from reelmart.sources.stored import FILE, PART, StoredTable
 
-# Up to this many 8-byte key hashes are broadcast, if the table has at least this many rows.
-SMALL_BATCH_ROWS = 1_000_000
-LARGE_TABLE_ROWS = 2_000_000
+BUCKETS = 8
+
+# Dates outside these years are stored with the undated rows, which bounds the number of months.
+_YEARS = (1900, 2099)
 
 
 @dataclass(frozen=True)
 class MergeResult:
-    """What a merge did. A matched key counts as updated even if the stored row stays."""
+    """What a merge did. A matched key counts as updated even if the stored row stays.
+
+    ``parts`` are the months or buckets of the batch, or None if the whole table was written.
+    """
 
     inserted: int
     updated: int
     total: int
-    months: tuple[int, ...] = ()
+    parts: tuple[int, ...] | None = None
+
+
+def stored_month(day: ColumnOrName) -> Column:
+    """The part of a monthly table that holds a date: yyyyMM, or 0 for the undated rows."""
+    return F.when(F.year(day).between(*_YEARS), F.year(day) * 100 + F.month(day)).otherwise(0)
+
+
+@dataclass(frozen=True)
+class _Layout:
+    """Which part holds a key: the month of one of its columns, or else a bucket of its hash."""
+
+    keys: list[str]
+    monthly_by: str | None
+    buckets: int
+
+    def with_part(self, rows: DataFrame) -> DataFrame:
+        if self.monthly_by:
+            dated = rows.withColumn(PART, parse_day(self.monthly_by))
+            return dated.withColumn(PART, stored_month(PART))
+        return rows.withColumn(PART, F.pmod(F.xxhash64(*self.keys), F.lit(self.buckets)))
+
+    def arrange(self, rows: DataFrame) -> DataFrame:
+        """Gather each part into few files; adaptive execution shares a large one among tasks.
+
+        The date sorts last. A title's days then lie side by side, where they compress well and
+        later totals per title shrink before their shuffle.
+        """
+        order = sorted(self.keys, key=lambda name: name == self.monthly_by)
+        return self.with_part(rows).hint("rebalance", PART).sortWithinPartitions(PART, *order)
 
 
 def merge(
-    table: VersionedTable,
+    table: StoredTable,
     batch: DataFrame,
     keys: Sequence[str],
     order_by: Sequence[str],
     *,
     monthly_by: str | None = None,
+    buckets: int = BUCKETS,
     incoming_wins_ties: bool = False,
     afresh: bool = False,
 ) -> MergeResult:
@@ -41,98 +77,86 @@ def merge(
     Ties go to the highest other columns in the table's order, which makes the result independent
     of how rows are split into batches. With ``incoming_wins_ties`` they go to the batch, and within
     it by its own column order. New columns widen the table and nothing is deleted. Merging a batch
-    again changes nothing, and a merge that stops part-way leaves the previous version current.
+    again changes nothing, and a merge that stops part-way loses no rows.
 
-    ``monthly_by`` names a date column of the key. The table is then stored by month, and only the
-    months that the batch touches are read and rewritten. Rows are shuffled once, straight to the
-    task that writes their file; only a batch with a dominant key is reduced beforehand. When a
-    small batch meets a large table, the stored rows that it cannot affect are not shuffled at all.
+    The table is stored by the month of the key column ``monthly_by``, or else in ``buckets`` by the
+    hash of the key. Only the parts that the batch touches are read, and only the files in which a
+    row really changes are rewritten; new keys go to new files. Each task reduces its copies of a
+    key before the shuffle.
 
     ``afresh`` disregards what is stored, which is also the way to change keys or layout.
     """
-    base = _base_version(table, keys, monthly_by, afresh)
-    schema = widen(base.schema, batch.schema)
-    ties = ["_incoming", *batch.columns] if incoming_wins_ties else []
+    if monthly_by and monthly_by not in keys:
+        raise ValueError(f"{monthly_by} must be part of the key, or rows could change month")
+    layout, before = _Layout(list(keys), monthly_by, buckets), table.prepare()
+    if afresh or not before.version:
+        total = table.replace(layout.arrange(one_per_key(batch, keys, order_by)), asdict(layout))
+        return MergeResult(inserted=total, updated=0, total=total)
+    if before.origin != asdict(layout):
+        raise ValueError(f"{table.path} is laid out as {before.origin}, not {asdict(layout)}")
+
+    schema = widen(before.schema, batch.schema)
+    parts = sorted(layout.with_part(batch).agg(F.collect_set(PART)).first()[0])
+    ties = batch.columns if incoming_wins_ties else []
     ranked = [name for name in dict.fromkeys([*order_by, *ties, *schema.names]) if name not in keys]
-
-    def dated(rows: DataFrame) -> DataFrame:
-        return with_month(rows, keys, monthly_by) if monthly_by else rows
-
-    months, is_skewed = measure(dated(batch)) if monthly_by else (None, False)
-    stored, untouched = table.read_version(base, months), None
-    if _is_small(batch, months, base):
-        stored, untouched = _split_by_batch(stored, batch, keys)
-    if is_skewed:
-        batch = one_per_key(batch, keys, [name for name in ranked if name in batch.columns])
-
-    rows = batch.withColumn("_incoming", F.lit(True)).unionByName(
-        stored.withColumn("_incoming", F.lit(False)), allowMissingColumns=True
+    deciding = [name for name in ranked if name in order_by or not incoming_wins_ties]
+    compared = checkpoint(_compare(batch, table.read_with_files(parts), keys, ranked, deciding))
+
+    by_file = (
+        layout.with_part(compared)
+        .groupBy(PART, FILE)
+        .agg(F.count("*").alias("matched"), F.bool_or("_wins").alias("changes"))
+        .collect()
     )
-    groups, columns = keys, schema.names
-    if monthly_by:
-        stored_bytes = {month: table.size(base, [month]) for month in months if untouched is None}
-        rows = deal_to_tasks(dated(rows), months, stored_bytes)
-        groups, columns = [*PLACEMENT, *keys], [*columns, PART]
-    changes = Observation()
-    rows = _winners(rows, groups, ranked, changes)
-    if untouched is not None:
-        rows = rows.unionByName(dated(untouched), allowMissingColumns=True)
-    staged = table.stage(rows.select(*columns))
-    if monthly_by and set(map(int, staged.parts)) - months.keys():
-        # Committing would replace a month whose stored rows were never read.
+    if any(row[PART] not in parts for row in by_file):
         raise RuntimeError("the batch changed while it was merged; checkpoint it first")
+    inserted = sum(row.matched for row in by_file if not row[FILE])
+    updated = sum(row.matched for row in by_file if row[FILE])
+    stale = {row[FILE]: row[PART] for row in by_file if row[FILE] and row.changes}
+    if inserted or stale or schema != before.schema:
+        winners = compared.where("_wins")
+        rows = _survivors(table, stale, winners, keys).unionByName(
+            winners, allowMissingColumns=True
+        )
+        arranged = layout.arrange(rows.select(*schema.names))
+        table.exchange(list(stale), arranged, before, before.rows + inserted)
+    return MergeResult(inserted, updated, before.rows + inserted, tuple(parts))
 
-    counts = changes.get if staged.rows else {"inserted": 0, "updated": 0}
-    parts, total = base.parts | staged.parts, base.rows + counts["inserted"]
-    table.commit(Version(base.number + 1, schema, parts, total, base.layout))
-    return MergeResult(**counts, total=total, months=tuple(months or ()))
 
+def compact(table: StoredTable) -> int:
+    """Rewrite a merged table into few files per part, after many small batches; return its rows."""
+    rows, origin = table.read(), table.describe().origin
+    return table.replace(_Layout(**origin).arrange(rows), origin)
 
-def _base_version(
-    table: VersionedTable, keys: Sequence[str], monthly_by: str | None, afresh: bool
-) -> Version:
-    if monthly_by and monthly_by not in keys:
-        raise ValueError(f"{monthly_by} must be part of the key, or rows could change month")
-    layout = {"keys": list(keys), "monthly_by": monthly_by}
-    current = table.current()
-    if afresh or not current.number:
-        return Version(current.number, layout=layout)
-    if current.layout != layout:
-        raise ValueError(f"{table.path} is laid out as {current.layout}, not {layout}")
-    return current
-
-
-def _is_small(batch: DataFrame, rows_per_month: dict[int, int] | None, base: Version) -> bool:
-    """Whether the batch's keys fit a broadcast, and the table is large enough to gain by it."""
-    if base.rows < LARGE_TABLE_ROWS:
-        return False
-    count = batch.count() if rows_per_month is None else sum(rows_per_month.values())
-    return 0 < count <= SMALL_BATCH_ROWS
-
-
-def _split_by_batch(
-    stored: DataFrame, batch: DataFrame, keys: Sequence[str]
-) -> tuple[DataFrame, DataFrame]:
-    """The stored rows whose key may be in a small batch, and those whose key is surely not."""
-    hashes = F.broadcast(batch.select(F.xxhash64(*keys).alias("_batch_key")))
-    matches = F.xxhash64(*keys) == F.col("_batch_key")
-    return stored.join(hashes, matches, "left_semi"), stored.join(hashes, matches, "left_anti")
-
-
-def _winners(
-    rows: DataFrame, keys: Sequence[str], ranked: Sequence[str], changes: Observation
+
+def _compare(
+    batch: DataFrame,
+    stored: DataFrame,
+    keys: Sequence[str],
+    ranked: Sequence[str],
+    deciding: Sequence[str],
 ) -> DataFrame:
-    """Each key's highest row. The same pass counts the inserted and the updated keys."""
-    inserted, updated = F.col("_is_new"), F.col("_in_batch") & ~F.col("_is_new")
+    """The batch's best row per key, the stored row's file, and whether the former ``_wins``."""
+    values, incoming = F.struct(*ranked), F.isnull(FILE)
+    new, old = (F.struct(*(F.col(side)[name] for name in deciding)) for side in ("_new", "_old"))
+    wins = F.isnull(FILE) | (new >= old) & (F.col("_new") != F.col("_old"))
     return (
-        rows.groupBy(*keys)
+        batch.unionByName(stored, allowMissingColumns=True)
+        .groupBy(F.xxhash64(*keys), *keys)
         .agg(
-            F.max(F.struct(*ranked)).alias("_winner"),
-            F.bool_or("_incoming").alias("_in_batch"),
-            F.bool_and("_incoming").alias("_is_new"),
-        )
-        .observe(
-            changes, F.count_if(inserted).alias("inserted"), F.count_if(updated).alias("updated")
+            F.max(F.when(incoming, values)).alias("_new"),
+            F.max(F.when(~incoming, values)).alias("_old"),
+            F.max(FILE).alias(FILE),
         )
-        .select(*keys, "_winner.*")
+        .where(F.isnotnull("_new"))
+        .select(*keys, "_new.*", FILE, wins.alias("_wins"))
     )
+
+
+def _survivors(
+    table: StoredTable, stale: dict[str, int], winners: DataFrame, keys: Sequence[str]
+) -> DataFrame:
+    """The rows of the ``stale`` files that no winner replaces."""
+    stored = table.read_with_files(set(stale.values())).where(F.col(FILE).isin(list(stale)))
+    replaced = winners.where(F.isnotnull(FILE)).select(F.struct(*keys).alias("_key"))
+    return stored.join(replaced, F.struct(*keys) == F.col("_key"), "left_anti")

@@ -1,5 +1,8 @@
 """Top lists, positions and ranks that never sort a large group in one task."""
 
+from collections.abc import Sequence
+from itertools import pairwise
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -10,8 +13,9 @@ from reelmart.session import checkpoint
 # monotonically_increasing_id keeps the row's index within its partition in this many low bits.
 _ROW_INDEX_BITS = 33
 
-# A band spans 65,536 consecutive whole numbers.
-_BAND_BITS = 16
+# Bands per doubling of a value. A session with more shuffle partitions gets more.
+_LEAST_BANDS = 4
+_QUANTILES = 400
 
 
 def top_k(rows: DataFrame, k: int, *order: ColumnOrName, name: str = "rank") -> DataFrame:
@@ -64,28 +68,39 @@ def with_position(rows: DataFrame, *order: str) -> DataFrame:
     )
 
 
-def value_ranks(rows: DataFrame, group: str, value: str) -> DataFrame:
-    """The ``rank`` of each distinct whole-number value in its group: 1 plus the rows above it.
+def mass_ties(rows: DataFrame, value: str) -> list[int]:
+    """The values that more than about 0.5% of the rows share; 200 at most."""
+    shares = F.expr(
+        f"array({', '.join(f'{step / _QUANTILES}D' for step in range(_QUANTILES + 1))})"
+    )
+    quantiles = rows.agg(F.percentile_approx(value, shares, 10 * _QUANTILES)).first()[0] or []
+    return sorted({low for low, high in pairwise(quantiles) if low == high})
+
+
+def with_rank(
+    rows: DataFrame, group: str, value: str, spread_by: str, ties: Sequence[int]
+) -> DataFrame:
+    """Add each row's ``rank`` in its group: 1 plus the rows with a higher whole-number value.
 
-    Equal values are counted before any shuffle. The counts are then summed up within bands of
-    neighbouring values and across the bands' totals, so a window holds at most one band's values
-    or one row per band, however many rows the group has.
+    Rows are ranked within narrow bands of values and shifted by the sizes of the higher bands, so
+    no window holds a whole group. Each of the ``mass_ties`` is a band of its own, whose rows need
+    no order and are salted by ``spread_by``. ``ties`` affect the balance only, never the ranks.
     """
-    counts = (
-        rows.groupBy(group, value)
-        .agg(F.count("*").alias("_rows"))
-        .withColumn("_band", F.shiftright(value, _BAND_BITS))
-    )
-    across_bands = Window.partitionBy(group).orderBy(F.desc("_band"))
-    within_band = Window.partitionBy(group, "_band").orderBy(F.desc(value))
-    bands = (
-        counts.groupBy(group, "_band")
-        .agg(F.sum("_rows").alias("_rows"))
-        .select(group, "_band", _rows_before(across_bands).alias("_in_higher_bands"))
-    )
-    # An inner join would push a null check into one use of the counts and end their sharing.
-    return (
-        counts.withColumn("_higher_in_band", _rows_before(within_band))
-        .join(bands, [group, "_band"], "left")
-        .selectExpr(group, value, "_in_higher_bands + _higher_in_band + 1 AS rank")
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    figure = F.col(value)
+    magnitude = F.floor(F.log2(F.abs(figure.cast("double")) + 1) * max(_LEAST_BANDS, tasks // 50))
+    sides = ((figure > tie).cast("int") + (figure >= tie).cast("int") for tie in ties)
+    among_ties = F.aggregate(F.array(F.lit(0), *sides), F.lit(0), lambda a, b: a + b) if ties else 0
+    band = F.signum(figure).cast("long") * magnitude * (2 * len(ties) + 1) + among_ties
+    salt = F.when(figure.isin(ties), F.pmod(F.xxhash64(spread_by), F.lit(tasks))).otherwise(0)
+    banded, cell = rows.withColumns({"_band": band, "_salt": salt}), [group, "_band", "_salt"]
+
+    higher = Window.partitionBy(group).orderBy(F.desc("_band"))
+    above = F.sum("count").over(higher.rangeBetween(Window.unboundedPreceding, -1))
+    offsets = banded.groupBy(*cell).count().select(*cell, above.alias("_above"))
+    within = F.rank().over(Window.partitionBy(*cell).orderBy(figure.desc()))
+    # An inner join would push null checks into one use of the rows and end their sharing.
+    ranked = banded.withColumn("_within", within).join(offsets, cell, "left")
+    return ranked.select(
+        *rows.columns, (F.coalesce("_above", F.lit(0)) + F.col("_within")).alias("rank")
     )

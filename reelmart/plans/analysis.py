@@ -1,50 +1,59 @@
 """Analyses beyond the dashboard: runs, history, the market and estimates from summaries."""
 
+from typing import Unpack
+
 from pyspark.sql import DataFrame, SparkSession
 
-from reelmart.plans.export import JANUARY_1_2025, Export
+from reelmart.plans.export import JANUARY_1_2025, Export, Scope
 from reelmart.reports import charts, distributors, genres, history, movies, overview, runs, sketches
 from reelmart.session import scratch_path
-from reelmart.sources.versioned import VersionedTable
+from reelmart.sources.stored import StoredTable
 
 
-def run_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_coverage(spark: SparkSession, data_dir: str, **scope: Unpack[Scope]) -> DataFrame:
     """How completely each movie's run is reported."""
-    return runs.run_coverage(Export(spark, data_dir).reported_days())
+    return runs.run_coverage(Export(spark, data_dir, **scope).reported_days())
 
 
-def run_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_gaps(spark: SparkSession, data_dir: str, **scope: Unpack[Scope]) -> DataFrame:
     """Every stretch of missing days inside a movie's run."""
-    return runs.run_gaps(Export(spark, data_dir).reported_days())
+    return runs.run_gaps(Export(spark, data_dir, **scope).reported_days())
 
 
 def fill_run_gaps(
-    spark: SparkSession, data_dir: str, longest_gap: int = runs.LONGEST_REPORTING_GAP
+    spark: SparkSession,
+    data_dir: str,
+    longest_gap: int = runs.LONGEST_REPORTING_GAP,
+    **scope: Unpack[Scope],
 ) -> DataFrame:
     """Each movie's daily revenue with short gaps filled, so that totals are comparable."""
-    return runs.fill_run_gaps(Export(spark, data_dir).days("revenue"), longest_gap)
+    return runs.fill_run_gaps(Export(spark, data_dir, **scope).days("revenue"), longest_gap)
 
 
 def release_runs(
-    spark: SparkSession, data_dir: str, longest_gap: int = runs.LONGEST_REPORTING_GAP
+    spark: SparkSession,
+    data_dir: str,
+    longest_gap: int = runs.LONGEST_REPORTING_GAP,
+    **scope: Unpack[Scope],
 ) -> DataFrame:
     """Each movie's separate runs, which keeps re-releases apart from the first release."""
-    return runs.release_runs(Export(spark, data_dir).days("revenue"), longest_gap)
+    return runs.release_runs(Export(spark, data_dir, **scope).days("revenue"), longest_gap)
 
 
-def opening_week(spark: SparkSession, data_dir: str) -> DataFrame:
+def opening_week(spark: SparkSession, data_dir: str, **scope: Unpack[Scope]) -> DataFrame:
     """Movies compared like for like by their first seven days."""
-    return runs.opening_week(Export(spark, data_dir).days("revenue"))
+    return runs.opening_week(Export(spark, data_dir, **scope).days("revenue"))
 
 
-def daily_chart(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_chart(spark: SparkSession, data_dir: str, **scope: Unpack[Scope]) -> DataFrame:
     """Each movie's place on each day, its revenue per theater and its gross to date."""
-    return charts.daily_chart(Export(spark, data_dir).days("revenue", "theaters"))
+    export = Export(spark, data_dir, **scope)
+    return charts.daily_chart(export.days("revenue", "theaters"), export.versions("revenue"))
 
 
-def weekend_chart(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekend_chart(spark: SparkSession, data_dir: str, **scope: Unpack[Scope]) -> DataFrame:
     """Each movie's gross and place on each weekend, and how well it held from the one before."""
-    return charts.weekend_chart(Export(spark, data_dir).days("revenue"))
+    return charts.weekend_chart(Export(spark, data_dir, **scope).days("revenue"))
 
 
 def rating_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,9 +61,11 @@ def rating_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.rating_history(Export(spark, data_dir).table("metadata_loads"))
 
 
-def revenue_with_rating_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_with_rating_as_of(
+    spark: SparkSession, data_dir: str, **scope: Unpack[Scope]
+) -> DataFrame:
     """Each day's revenue with the rating that was known on that day."""
-    export = Export(spark, data_dir)
+    export = Export(spark, data_dir, **scope)
     return history.revenue_with_rating_as_of(export.days("revenue"), export.table("metadata_loads"))
 
 
@@ -70,33 +81,39 @@ def restated_monthly_revenue(
     return history.restated_monthly_revenue(Export(spark, data_dir).table("revenue_loads"), before)
 
 
-def revenue_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_cube(spark: SparkSession, data_dir: str, **scope: Unpack[Scope]) -> DataFrame:
     """The headline figures for every choice of year, distributor and enrichment."""
-    export = Export(spark, data_dir)
+    export = Export(spark, data_dir, **scope)
     rows = export.days("revenue", "theaters", "distributor")
     return overview.revenue_cube(rows, export.metadata("imdb_rating"))
 
 
-def top_movies_per_distributor(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+def top_movies_per_distributor(
+    spark: SparkSession, data_dir: str, k: int = 10, **scope: Unpack[Scope]
+) -> DataFrame:
     """The best-earning movies of every distributor."""
-    rows = Export(spark, data_dir).revenues("revenue", "distributor")
+    rows = Export(spark, data_dir, **scope).revenues("revenue", "distributor")
     return distributors.top_movies_per_distributor(rows, k)
 
 
-def distributor_monthly_share(spark: SparkSession, data_dir: str) -> DataFrame:
+def distributor_monthly_share(
+    spark: SparkSession, data_dir: str, **scope: Unpack[Scope]
+) -> DataFrame:
     """Each distributor's share of the whole market from month to month."""
-    rows = Export(spark, data_dir).days("revenue", "distributor")
+    rows = Export(spark, data_dir, **scope).days("revenue", "distributor")
     return distributors.distributor_monthly_share(rows)
 
 
-def talent_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+def talent_revenue(spark: SparkSession, data_dir: str, **scope: Unpack[Scope]) -> DataFrame:
     """Revenue per director, writer and actor."""
-    return movies.talent_revenue(Export(spark, data_dir).movies("revenue", *movies.CREDITS))
+    return movies.talent_revenue(
+        Export(spark, data_dir, **scope).movies("revenue", *movies.CREDITS)
+    )
 
 
-def rating_revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def rating_revenue_trend(spark: SparkSession, data_dir: str, **scope: Unpack[Scope]) -> DataFrame:
     """The trend of revenue against rating for each genre."""
-    totals = Export(spark, data_dir).movies("revenue", "genre", "imdb_rating")
+    totals = Export(spark, data_dir, **scope).movies("revenue", "genre", "imdb_rating")
     return genres.rating_revenue_trend(totals)
 
 
@@ -104,11 +121,15 @@ def approx_unique_movies(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
     """Store a sketch of titles per day, and estimate from them the movies of each period."""
-    daily = VersionedTable(spark, target or scratch_path(spark, "movie-sketches"))
+    daily = StoredTable(spark, target or scratch_path(spark, "movie-sketches"))
     daily.replace(sketches.daily_movie_sketches(Export(spark, data_dir).table("revenue_loads")))
     return sketches.movies_per_period(daily.read())
 
 
-def approx_revenue_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_revenue_quantiles(
+    spark: SparkSession, data_dir: str, **scope: Unpack[Scope]
+) -> DataFrame:
     """The estimated median and upper quantiles of daily revenue for every distributor."""
-    return sketches.revenue_quantiles(Export(spark, data_dir).revenues("revenue", "distributor"))
+    return sketches.revenue_quantiles(
+        Export(spark, data_dir, **scope).revenues("revenue", "distributor")
+    )

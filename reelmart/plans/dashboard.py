@@ -1,13 +1,14 @@
-"""The dashboard's figures, filters and charts, straight from the landed tables."""
+"""The dashboard's figures, filters and charts, each for a ``selection`` and from a ``layer``."""
 
 from dataclasses import replace
 from datetime import date
+from typing import Unpack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart.enrichment.backlog import distinct_titles
-from reelmart.plans.export import Export
+from reelmart.plans.export import Export, Scope
 from reelmart.quality import gold
 from reelmart.reports import distributors, genres, movies, overview, trends
 from reelmart.reports import selection as filters
@@ -20,48 +21,56 @@ ALL_FILTERS = replace(
 )
 
 
-def kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def kpi_summary(spark: SparkSession, data_dir: str, **scope: Unpack[Scope]) -> DataFrame:
     """Total revenue, movies, mean theaters, mean rating and the enrichment rate."""
-    return movies.kpi_summary(Export(spark, data_dir).movies("revenue", "theaters", "imdb_rating"))
+    return movies.kpi_summary(
+        Export(spark, data_dir, **scope).movies("revenue", "theaters", "imdb_rating")
+    )
 
 
 def filter_cascade(
-    spark: SparkSession, data_dir: str, selection: Selection = ALL_FILTERS
+    spark: SparkSession, data_dir: str, selection: Selection = ALL_FILTERS, layer: str | None = None
 ) -> DataFrame:
     """The records and revenue that each of the four filters leaves."""
-    rows = Export(spark, data_dir).days_with_metadata("revenue", "distributor", "genre")
-    return filters.filter_cascade(rows, selection)
+    cells = Export(spark, data_dir, layer=layer).cells(selection, "revenue", "distributor", "genre")
+    return filters.filter_cascade(cells, selection)
 
 
 def filter_options(
-    spark: SparkSession, data_dir: str, selection: Selection = ALL_FILTERS
+    spark: SparkSession, data_dir: str, selection: Selection = ALL_FILTERS, layer: str | None = None
 ) -> DataFrame:
     """The date bounds, distributors and genres on offer, given the filters before each."""
-    rows = Export(spark, data_dir).days_with_metadata("distributor", "genre")
-    return filters.filter_options(rows, selection)
+    cells = Export(spark, data_dir, layer=layer).cells(selection, "distributor", "genre")
+    return filters.filter_options(cells, selection)
 
 
 def data_quality_report(
-    spark: SparkSession, data_dir: str, selection: Selection = EIGHTEEN_MONTHS
+    spark: SparkSession,
+    data_dir: str,
+    selection: Selection = EIGHTEEN_MONTHS,
+    layer: str | None = None,
 ) -> DataFrame:
     """Gold table sizes, and enrichment and missing values within a selection."""
     genre = [] if selection.genre is None else ["genre"]
-    rows = Export(spark, data_dir).days_with_metadata("revenue", "theaters", "distributor", *genre)
-    return gold.data_quality_report(rows, selection)
+    export = Export(spark, data_dir, layer=layer)
+    cells = export.cells(selection, "revenue", "theaters", "distributor", *genre)
+    return gold.data_quality_report(cells, selection)
 
 
-def enrichment_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def enrichment_coverage(spark: SparkSession, data_dir: str, **scope: Unpack[Scope]) -> DataFrame:
     """How many fact rows have movie metadata and how many lack it."""
-    return movies.enrichment_coverage(Export(spark, data_dir).movies())
+    return movies.enrichment_coverage(Export(spark, data_dir, **scope).movies())
 
 
-def sample_rows(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+def sample_rows(
+    spark: SparkSession, data_dir: str, k: int = 20, **scope: Unpack[Scope]
+) -> DataFrame:
     """The first rows of the wide view, by date and title.
 
     A pass over the dates alone shows which days can hold them, and only those are deduplicated.
     """
-    export = Export(spark, data_dir)
-    early = overview.could_be_previewed(export.table("revenue_loads"), k)
+    export = Export(spark, data_dir, **scope)
+    early = overview.could_be_previewed(export.versions(), k)
     export = export.where(revenue_loads=early)
     first = overview.preview(export.days("revenue", "theaters", "distributor"), k)
     return with_metadata(first, export.metadata("imdb_rating")).select(
@@ -70,80 +79,102 @@ def sample_rows(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     )
 
 
-def format_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def format_report(spark: SparkSession, data_dir: str, **scope: Unpack[Scope]) -> DataFrame:
     """Every movie's total revenue and mean theaters, with their display texts."""
-    days = Export(spark, data_dir).days("revenue", "theaters")
+    days = Export(spark, data_dir, **scope).days("revenue", "theaters")
     return movies.format_report(movies.movie_totals(days))
 
 
-def daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_revenue(spark: SparkSession, data_dir: str, **scope: Unpack[Scope]) -> DataFrame:
     """Total revenue per day."""
-    return trends.daily_revenue(Export(spark, data_dir).days("revenue"))
+    return trends.daily_revenue(Export(spark, data_dir, **scope).takings())
 
 
-def monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_revenue(spark: SparkSession, data_dir: str, **scope: Unpack[Scope]) -> DataFrame:
     """Total revenue per calendar month."""
-    return trends.monthly_revenue(Export(spark, data_dir).days("revenue"))
+    return trends.monthly_revenue(Export(spark, data_dir, **scope).takings())
 
 
-def weekday_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekday_revenue(spark: SparkSession, data_dir: str, **scope: Unpack[Scope]) -> DataFrame:
     """Total revenue per day of the week."""
-    return trends.weekday_revenue(Export(spark, data_dir).days("revenue"))
+    return trends.weekday_revenue(Export(spark, data_dir, **scope).takings())
 
 
-def top_genres_by_revenue(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+def top_genres_by_revenue(
+    spark: SparkSession, data_dir: str, k: int = 10, **scope: Unpack[Scope]
+) -> DataFrame:
     """The genres with the most revenue."""
-    return genres.top_genres_by_revenue(Export(spark, data_dir).movies("revenue", "genre"), k)
+    return genres.top_genres_by_revenue(
+        Export(spark, data_dir, **scope).movies("revenue", "genre"), k
+    )
 
 
-def top_genres_by_rating(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+def top_genres_by_rating(
+    spark: SparkSession, data_dir: str, k: int = 10, **scope: Unpack[Scope]
+) -> DataFrame:
     """The genres with the best mean rating, weighted by days shown."""
-    return genres.top_genres_by_rating(Export(spark, data_dir).movies("genre", "imdb_rating"), k)
+    return genres.top_genres_by_rating(
+        Export(spark, data_dir, **scope).movies("genre", "imdb_rating"), k
+    )
 
 
-def genre_distribution(spark: SparkSession, data_dir: str, k: int = 8) -> DataFrame:
+def genre_distribution(
+    spark: SparkSession, data_dir: str, k: int = 8, **scope: Unpack[Scope]
+) -> DataFrame:
     """The genres with the most fact rows, and their shares."""
-    return genres.genre_distribution(Export(spark, data_dir).movies("genre"), k)
+    return genres.genre_distribution(Export(spark, data_dir, **scope).movies("genre"), k)
 
 
-def top_distributors_by_revenue(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+def top_distributors_by_revenue(
+    spark: SparkSession, data_dir: str, k: int = 10, **scope: Unpack[Scope]
+) -> DataFrame:
     """The distributors with the most revenue."""
-    rows = Export(spark, data_dir).revenues("revenue", "distributor")
+    rows = Export(spark, data_dir, **scope).revenues("revenue", "distributor")
     return distributors.top_distributors_by_revenue(rows, k)
 
 
-def top_distributors_by_movies(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+def top_distributors_by_movies(
+    spark: SparkSession, data_dir: str, k: int = 10, **scope: Unpack[Scope]
+) -> DataFrame:
     """The distributors with the most distinct movies."""
-    rows = Export(spark, data_dir).revenues("distributor")
+    rows = Export(spark, data_dir, **scope).revenues("distributor")
     return distributors.top_distributors_by_movies(rows, k)
 
 
-def distributor_market_share(spark: SparkSession, data_dir: str, k: int = 8) -> DataFrame:
+def distributor_market_share(
+    spark: SparkSession, data_dir: str, k: int = 8, **scope: Unpack[Scope]
+) -> DataFrame:
     """Revenue shares among the largest distributors."""
-    rows = Export(spark, data_dir).revenues("revenue", "distributor")
+    rows = Export(spark, data_dir, **scope).revenues("revenue", "distributor")
     return distributors.distributor_market_share(rows, k)
 
 
-def top_movies_by_revenue(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+def top_movies_by_revenue(
+    spark: SparkSession, data_dir: str, k: int = 10, **scope: Unpack[Scope]
+) -> DataFrame:
     """The movies that earned the most, with mean theaters, rating and first distributor."""
-    totals = Export(spark, data_dir).movies("revenue", "theaters", "distributor", "imdb_rating")
+    totals = Export(spark, data_dir, **scope).movies(
+        "revenue", "theaters", "distributor", "imdb_rating"
+    )
     return movies.top_movies_by_revenue(totals, k)
 
 
-def top_movies_by_rating(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+def top_movies_by_rating(
+    spark: SparkSession, data_dir: str, k: int = 10, **scope: Unpack[Scope]
+) -> DataFrame:
     """The best-rated movies, with revenue, genre and first year of revenue.
 
     Ranking all titles needs no revenue, so only the winners' rows are deduplicated and summed.
     """
-    export = Export(spark, data_dir)
-    titles = distinct_titles(export.table("revenue_loads"))
+    export = Export(spark, data_dir, **scope)
+    titles = distinct_titles(export.versions())
     winners = movies.best_rated(with_metadata(titles, export.metadata("imdb_rating")), k)
     has_won = F.col("title").isin([row.title for row in winners.collect()])
     export = export.where(revenue_loads=has_won, metadata_loads=has_won)
     return movies.top_movies_by_rating(export.movies("revenue", "genre", "imdb_rating"), k)
 
 
-def revenue_vs_rating(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_vs_rating(spark: SparkSession, data_dir: str, **scope: Unpack[Scope]) -> DataFrame:
     """Total revenue against rating and mean theaters for every rated movie."""
-    totals = Export(spark, data_dir).movies("revenue", "theaters", "imdb_rating")
+    totals = Export(spark, data_dir, **scope).movies("revenue", "theaters", "imdb_rating")
     return movies.revenue_vs_rating(totals)

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmart.enrichment import answers, attributes, backlog, spellings
+from reelmart.operators.dedup import one_per_key
 from reelmart.plans.export import Export
-from reelmart.schemas import LOOKUP_ANSWERS, METADATA_LOADS
+from reelmart.schemas import LOOKUP_ANSWERS, METADATA_LOADS, STAMP
 from reelmart.sources.loads import LoadTable
 from reelmart.sources.lookup import LookupService
 
@@ -31,7 +32,8 @@ def lookup_enrich(
     settings = {"service": service or job["service"], "stop_at_refusal": True}
     warehouse.with_settings(job.job_id, **settings).run(job.job_id)
     stored = LoadTable(spark, job.path("answers"), LOOKUP_ANSWERS).read()
-    return backlog.lookup_outcomes(new_titles(spark, data_dir), stored)
+    latest = one_per_key(stored, "requested_title", STAMP)
+    return backlog.lookup_outcomes(new_titles(spark, data_dir), latest)
 
 
 def classify_responses(spark: SparkSession, data_dir: str) -> DataFrame:

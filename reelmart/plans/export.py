@@ -2,18 +2,23 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
+from functools import cached_property
+from typing import TypedDict
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart import schemas
+from reelmart.jobs.settings import RUN_LOG, load_settings
 from reelmart.jobs.warehouse import Warehouse
 from reelmart.operators.day_sets import count_dates, valid_days
 from reelmart.operators.dedup import one_per_key
 from reelmart.reports.movies import movie_totals
+from reelmart.reports.selection import Selection
 from reelmart.session import scratch_path
+from reelmart.sources.loads import RECEIPT
 from reelmart.sources.paths import StoragePath
-from reelmart.star import with_dates, with_metadata
+from reelmart.star import with_dates, with_distributor, with_metadata, with_movie
 
 TABLES = {
     "revenue_loads": schemas.REVENUE_LOADS,
@@ -35,15 +40,35 @@ JANUARY_1_2025 = 1_735_689_600
 OCTOBER_1_2025 = 1_759_276_800
 JANUARY_31_2026 = 1_769_817_600
 
+LAYERS = ("bronze", "silver", "gold")
+
+
+class Scope(TypedDict, total=False):
+    """The keyword arguments that every report takes; see ``Export``."""
+
+    selection: Selection
+    layer: str | None
+
 
 @dataclass(frozen=True)
 class Export:
-    """A folder of landed tables. Callers name the columns they need, and no others are read."""
+    """A folder of landed tables. Callers name the columns they need, and no others are read.
+
+    The current rows are those that pass the ``selection``. They come from a ``layer``: bronze is
+    deduplicated on every read, while silver and gold are as their jobs last stored them. Without a
+    choice that is silver if the folder has its tables, and bronze otherwise.
+    """
 
     spark: SparkSession
     folder: str
+    selection: Selection = Selection()
+    layer: str | None = None
     conditions: Mapping[str, Column] = field(default_factory=dict)
 
+    def __post_init__(self) -> None:
+        if self.layer not in (None, *LAYERS):
+            raise ValueError(f"layer must be one of {LAYERS}")
+
     def where(self, **conditions: Column) -> "Export":
         """The same export with the named tables filtered as they are read."""
         return replace(self, conditions=conditions)
@@ -59,33 +84,56 @@ class Export:
         return exported.qualified()
 
     def table(self, name: str) -> DataFrame:
-        """A table as it was landed."""
-        schema = TABLES[name]
-        rows = self.spark.read.schema(schema).parquet(self.path(name)).selectExpr(*schema.names)
-        return rows.where(self.conditions[name]) if name in self.conditions else rows
+        """A table as it was landed. A warehouse's run log stands in for ``job_runs``."""
+        if name == "job_runs" and StoragePath(self.spark, f"{self.folder}/{RUN_LOG}").exists():
+            rows = Warehouse(self.spark, self.folder).log.read()
+        else:
+            rows = self.spark.read.schema(TABLES[name]).parquet(self.path(name))
+        return self._narrowed(rows.selectExpr(*TABLES[name].names), name)
+
+    def with_receipts(self, name: str) -> DataFrame:
+        """A table with the ``receipt`` of each row's file: its path, size and time of change."""
+        changed = F.unix_millis("_metadata.file_modification_time")
+        receipt = F.concat_ws(" ", "_metadata.file_path", "_metadata.file_size", changed)
+        return self.table(name).withColumn(RECEIPT, receipt)
+
+    def versions(self, *columns: str) -> DataFrame:
+        """The cheapest rows that have exactly the selected keys. A key may occur more than once."""
+        if self._layer == "bronze" and self.selection == Selection():
+            return self.table("revenue_loads")
+        return self.revenues(*columns)
 
     def revenues(self, *columns: str) -> DataFrame:
         """The latest row per date text and title."""
-        loads = self.table("revenue_loads")
-        return one_per_key(loads, schemas.REVENUE_KEY, schemas.STAMP, columns=columns)
+        return self._selected(*schemas.REVENUE_KEY, *columns)
 
     def days(self, *columns: str) -> DataFrame:
         """The same rows with a parsed date, as reports take them."""
         return with_dates(self.revenues(*columns))
 
+    def takings(self) -> DataFrame:
+        """Only their date and revenue, for which gold needs no dimension."""
+        return with_dates(self._selected("date", "revenue"))
+
     def reported_days(self) -> DataFrame:
         """Each title's distinct valid dates. No version has to be chosen for these."""
-        return valid_days(self.table("revenue_loads"), "title", "date")
+        return valid_days(self.versions(), "title", "date")
 
     def metadata(self, *columns: str) -> DataFrame:
         """The latest metadata per non-null title."""
-        loads = self.table("metadata_loads").where(F.isnotnull("title"))
-        return one_per_key(loads, schemas.METADATA_KEY, schemas.STAMP, columns=columns)
+        if self._layer == "bronze":
+            loads = self.table("metadata_loads").where(F.isnotnull("title"))
+            return one_per_key(loads, schemas.METADATA_KEY, schemas.STAMP, columns=columns)
+        if self._layer == "silver":
+            rows = self._stored("silver_metadata").where(F.isnotnull("title"))
+        else:
+            rows = self._stored("dim_movies").where("is_enriched = 1")
+        return self._narrowed(rows, "metadata_loads").select("title", *columns)
 
-    def days_with_metadata(self, *columns: str) -> DataFrame:
-        """The daily rows with the named revenue and metadata columns."""
+    def cells(self, selection: Selection, *columns: str) -> DataFrame:
+        """The days summed as far as ``selection`` allows, with the named columns of both tables."""
         daily, attributes = _by_table(columns)
-        return with_metadata(self.days(*daily), self.metadata(*attributes), skewed=True)
+        return with_metadata(selection.summed(self.days(*daily)), self.metadata(*attributes))
 
     def movies(self, *columns: str) -> DataFrame:
         """Totals per title of the named revenue columns, with the named metadata columns."""
@@ -93,7 +141,7 @@ class Export:
         if daily:
             totals = movie_totals(self.days(*daily))
         else:
-            totals = count_dates(self.table("revenue_loads"), "title", "date")
+            totals = count_dates(self.versions(), "title", "date")
         return with_metadata(totals, self.metadata(*attributes))
 
     def warehouse(self, root: str | None = None) -> Warehouse:
@@ -115,6 +163,46 @@ class Export:
         service = {"recorded": self.path("lookup_responses")}
         return {"bronze_metadata": {"service": service, "batch_time": batch_time}}
 
+    @cached_property
+    def _layer(self) -> str:
+        if self.layer:
+            return self.layer
+        jobs = load_settings(self.folder)
+        silver = (jobs[job_id].path("target") for job_id in ("silver_revenues", "silver_metadata"))
+        has_silver = all(StoragePath(self.spark, path).exists() for path in silver)
+        return "silver" if has_silver else "bronze"
+
+    def _stored(self, job_id: str) -> DataFrame:
+        return Warehouse(self.spark, self.folder).read(job_id)
+
+    def _narrowed(self, rows: DataFrame, table: str) -> DataFrame:
+        return rows.where(self.conditions[table]) if table in self.conditions else rows
+
+    def _current(self, columns: set[str]) -> DataFrame:
+        """All current revenue rows, with these columns at least."""
+        if self._layer == "bronze":
+            others = sorted(columns.difference(schemas.REVENUE_KEY))
+            loads = self.table("revenue_loads")
+            return one_per_key(loads, schemas.REVENUE_KEY, schemas.STAMP, columns=others)
+        rows = self._stored("silver_revenues" if self._layer == "silver" else "fact_revenues")
+        if "title" in columns.difference(rows.columns):
+            rows = with_movie(rows, self._stored("dim_movies"))
+        if "distributor" in columns.difference(rows.columns):
+            rows = with_distributor(rows, self._stored("dim_distributor"))
+        return self._narrowed(rows, "revenue_loads").select(*columns)
+
+    def _selected(self, *columns: str) -> DataFrame:
+        chosen = self.selection
+        if chosen == Selection():
+            return self._current({*columns}).select(*columns)
+        by_movie = chosen.enriched_only or chosen.genre is not None
+        needs = {"title": by_movie, "distributor": chosen.distributor is not None}
+        rows = with_dates(self._current({*columns, *filter(needs.get, needs)}))
+        if by_movie:
+            rows = with_metadata(rows, self.metadata("genre"), skewed=True)
+        passed = rows.where(chosen.condition())
+        return passed.withColumn("date", F.col("date_text")).select(*columns)
+
 
 def _by_table(columns: Sequence[str]) -> tuple[list[str], list[str]]:
     daily = [name for name in columns if name in schemas.REVENUE_LOADS.names]

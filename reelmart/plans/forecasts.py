@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from reelmart.forecasting import anomalies, daily, gross
 from reelmart.plans.export import Export
 from reelmart.session import scratch_path
-from reelmart.sources.versioned import VersionedTable
+from reelmart.sources.stored import StoredTable
 
 
 def estimate_missing_revenue(
@@ -20,7 +20,7 @@ def estimate_missing_revenue(
 ) -> DataFrame:
     """Store estimates for unreported days, and return those for hidden days of each month."""
     rows = Export(spark, data_dir).days("revenue")
-    table = VersionedTable(spark, target or scratch_path(spark, "revenue-estimates"))
+    table = StoredTable(spark, target or scratch_path(spark, "revenue-estimates"))
     table.replace(daily.estimate_missing_days(rows, F.dayofmonth("date").isin(*hidden_days)))
     return table.read().where(F.col("kind") == daily.HELD_OUT).drop("kind")
 

@@ -5,17 +5,16 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmart.jobs.bronze import land_lines
 from reelmart.operators.dedup import one_per_key
 from reelmart.operators.merge import merge
 from reelmart.plans.export import JANUARY_1_2025, Export
 from reelmart.schemas import QUARANTINE, REVENUE_KEY, REVENUE_LOADS, STAMP
-from reelmart.session import scratch_path
+from reelmart.session import checkpoint, scratch_path
 from reelmart.sources import run_log
 from reelmart.sources.feed import FeedFormat, data_lines
 from reelmart.sources.files import FileTable
-from reelmart.sources.loads import LoadTable
-from reelmart.sources.versioned import VersionedTable
+from reelmart.sources.loads import RECEIPT, LoadTable
+from reelmart.sources.stored import StoredTable
 
 logger = logging.getLogger(__name__)
 
@@ -30,12 +29,6 @@ def _copy_in_two_appends(
     return table.read()
 
 
-def _bronze_copy(export: Export, target: str | None) -> LoadTable:
-    bronze = LoadTable(export.spark, target or scratch_path(export.spark, "bronze"), REVENUE_LOADS)
-    bronze.append_once(export.table("revenue_loads"), source="export")
-    return bronze
-
-
 def append_csv(
     spark: SparkSession, data_dir: str, target: str | None = None, split_at: int = JANUARY_1_2025
 ) -> DataFrame:
@@ -53,28 +46,36 @@ def append_jsonl(
 
 
 def append_parquet(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Bronze revenues widened by the corrections, which come in another layout."""
+    """Bronze revenues widened by the corrections, which come in another layout.
+
+    An existing ``target`` gets the files that it lacks, whatever their stamps.
+    """
     export = Export(spark, data_dir)
-    bronze = _bronze_copy(export, target)
+    bronze = LoadTable(spark, target or scratch_path(spark, "bronze"), REVENUE_LOADS)
+    bronze.append_files(export.with_receipts("revenue_loads"))
     # Corrections mix many stamps, and would otherwise leave a small file per task and stamp.
-    corrections = export.table("revenue_corrections").hint("rebalance", STAMP)
-    bronze.append_once(corrections, source="corrections")
+    corrections = export.with_receipts("revenue_corrections")
+    bronze.append_files(corrections.hint("rebalance", STAMP), files=corrections)
     return bronze.read()
 
 
 def incremental_scan(
-    spark: SparkSession, data_dir: str, target: str | None = None, job_id: str = "silver_revenues"
+    spark: SparkSession, data_dir: str, bronze: str | None = None, job_id: str = "silver_revenues"
 ) -> DataFrame:
-    """The bronze loads that arrived after a job's last success; earlier partitions stay unread."""
+    """The bronze loads that arrived after a job's last success; earlier partitions stay unread.
+
+    The table is read where it lies: in ``data_dir``, or at the path ``bronze``.
+    """
     export = Export(spark, data_dir)
     cursor = run_log.watermark(export.table("job_runs"), job_id)
-    return _bronze_copy(export, target).read(after=cursor)
+    table = LoadTable(spark, bronze or export.path("revenue_loads"), REVENUE_LOADS)
+    return table.read(after=cursor)
 
 
 def merge_upsert(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Silver revenues with the corrections merged in. A correction wins on an equal stamp."""
     export = Export(spark, data_dir)
-    silver = VersionedTable(spark, target or scratch_path(spark, "silver"))
+    silver = StoredTable(spark, target or scratch_path(spark, "silver"))
     for name in ("revenue_loads", "revenue_corrections"):
         rows = export.table(name)
         done = merge(silver, rows, REVENUE_KEY, [STAMP], monthly_by="date", incoming_wins_ties=True)
@@ -94,8 +95,10 @@ def validate_revenue_feed(spark: SparkSession, data_dir: str, root: str | None =
     bronze = LoadTable(spark, f"{root}/revenues", REVENUE_LOADS)
     quarantine = LoadTable(spark, f"{root}/quarantine", QUARANTINE)
     lines = data_lines(Export(spark, data_dir).table("revenue_feed"))
-    counts = land_lines(lines, FeedFormat(validate=True), bronze, quarantine)
-    logger.info("validated the feed: %s", counts)
+    records, rejects = FeedFormat(validate=True).sort_out(lines)
+    files = checkpoint(lines.select(RECEIPT).distinct())
+    rejected, landed = quarantine.append_files(rejects, files), bronze.append_files(records, files)
+    logger.info("checked %d lines: %d landed, %d quarantined", landed + rejected, landed, rejected)
     return quarantine.read().select("file_name", "line_no", "line", "reasons")
 
 

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from reelmart.functions.keys import hash_key
 from reelmart.operators.day_sets import count_dates
-from reelmart.operators.dedup import dedup_counts
+from reelmart.operators.dedup import dedup_counts, one_per_key
+from reelmart.operators.joins import splittable_join
 from reelmart.plans.export import OCTOBER_1_2025, Export
 from reelmart.quality import gold, loads, profile
 from reelmart.reports import distributors
@@ -96,8 +97,12 @@ def join_audit(spark: SparkSession, data_dir: str, built_at: int = OCTOBER_1_202
 def orphan_facts(spark: SparkSession, data_dir: str, built_at: int = OCTOBER_1_2025) -> DataFrame:
     """The facts whose movie is missing from a dimension that was last built at a given time."""
     export = Export(spark, data_dir)
-    rows = _with_movie_key(export.revenues("revenue", "theaters", "distributor"))
-    orphans = gold.orphan_facts(rows, _movies_known_before(export, built_at))
+    landed = export.table("revenue_loads")
+    titles = _with_movie_key(landed.select("title").distinct())
+    missing = gold.orphan_facts(titles, _movies_known_before(export, built_at)).select("_sk_movie")
+    # Only the rows of the missing movies are deduplicated.
+    versions = splittable_join(_with_movie_key(landed), missing, "_sk_movie", "left_semi")
+    orphans = one_per_key(versions.select(*landed.columns), REVENUE_KEY, STAMP)
     return build_facts(orphans).select(*FACT_COLUMNS)
 
 

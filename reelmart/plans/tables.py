@@ -73,7 +73,7 @@ def lookup_to_dim_movies(spark: SparkSession, data_dir: str, root: str | None =
     """Take over the export's metadata, then carry new lookups through to the movie dimension."""
     export = Export(spark, data_dir)
     warehouse = export.warehouse(root)
-    warehouse.table("bronze_metadata").append_once(export.table("metadata_loads"), source="export")
+    warehouse.table("bronze_metadata").append_files(export.with_receipts("metadata_loads"))
     own_bronze = warehouse.jobs["bronze_metadata"]["target"]
     warehouse = warehouse.with_settings("bronze_metadata", also_known=[])
     warehouse = warehouse.with_settings("silver_metadata", source=own_bronze)

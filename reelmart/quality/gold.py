@@ -14,27 +14,25 @@ from reelmart.reports.selection import Selection
 _MAY_BE_MISSING = ("revenue", "theaters", "distributor")
 
 
-def data_quality_report(rows: DataFrame, selection: Selection) -> DataFrame:
+def data_quality_report(cells: DataFrame, selection: Selection) -> DataFrame:
     """One row: the sizes of the three gold tables, and completeness within the selection.
 
-    Each dimension has one row per distinct value in the wide ``rows``, null included.
+    Each dimension has one row per distinct value in the summed ``cells``, null included.
     """
-    selected = selection.condition()
-    missing = {f"missing_{name}": selected & F.isnull(name) for name in _MAY_BE_MISSING}
+    selected, records = selection.condition(), F.col("records")
+    missing = [f"missing_{name}" for name in _MAY_BE_MISSING]
     counted = {
-        "fact_rows": F.lit(True),
-        "records": selected,
-        "enriched_records": selected & (F.col("is_enriched") == 1),
-        **missing,
+        "fact_rows": records,
+        "records": F.when(selected, records),
+        "enriched_records": F.when(selected, records * F.col("is_enriched")),
+        **{name: F.when(selected, F.col(name)) for name in missing},
     }
     enrichment = F.coalesce(percent("enriched_records", "records"), F.lit(0.0))
     return (
-        rows.groupBy("title", "distributor")
-        .agg(*(F.count_if(condition).alias(name) for name, condition in counted.items()))
-        .agg(
+        cells.agg(
             F.count_distinct(F.struct("title")).alias("movie_rows"),
             F.count_distinct(F.struct("distributor")).alias("distributor_rows"),
-            *(total(name).alias(name) for name in counted),
+            *(total(count).alias(name) for name, count in counted.items()),
         )
         .select(
             "fact_rows",
@@ -71,7 +69,7 @@ def join_audit(
 
 
 def orphan_facts(facts: DataFrame, dimension: DataFrame, key: str = "_sk_movie") -> DataFrame:
-    """The facts whose key the dimension lacks."""
+    """The facts, or their distinct keys, that the dimension lacks."""
     present = dimension.select(key).distinct()
     return splittable_join(facts, present, key, "left_anti").select(*facts.columns)
 

@@ -1,25 +1,31 @@
 """Complete charts: the place of every movie on every day or weekend.
 
 A title's window is bounded by the calendar. A day can hold any number of movies, so places come
-from ``value_ranks`` and not from a window per day.
+from ``with_rank`` and not from a window per day. It has to know the amounts that masses of rows
+share.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.functions.aggregates import percent
-from reelmart.operators.ranking import value_ranks
+from reelmart.operators.ranking import mass_ties, with_rank
 from reelmart.reports.runs import run_days, run_order, run_so_far
+from reelmart.session import checkpoint
 
 _FRIDAY = 4
 
 
-def _with_rank(entries: DataFrame, ranked: DataFrame) -> DataFrame:
-    return entries.join(value_ranks(ranked, "date", "revenue"), ["date", "revenue"])
+def _with_rank(entries: DataFrame, figures: DataFrame | None) -> DataFrame:
+    ties = mass_ties(entries if figures is None else figures, "revenue")
+    return with_rank(entries, "date", "revenue", "title", ties)
 
 
-def daily_chart(rows: DataFrame) -> DataFrame:
-    """Every movie's place on each day, its revenue per theater and its gross to date."""
+def daily_chart(rows: DataFrame, figures: DataFrame | None = None) -> DataFrame:
+    """Every movie's place on each day, its revenue per theater and its gross to date.
+
+    ``figures`` may offer much the same revenues more cheaply than the rows, such as bronze does.
+    """
     days = run_days(rows).where(F.isnotnull("revenue"))
     entries = days.withColumns(
         {
@@ -27,7 +33,7 @@ def daily_chart(rows: DataFrame) -> DataFrame:
             "gross_to_date": F.sum("revenue").over(run_so_far()),
         }
     )
-    return _with_rank(entries, days).select(
+    return _with_rank(entries, figures).select(
         "date", "title", "revenue", "rank", "per_theater", "gross_to_date"
     )
 
@@ -44,6 +50,6 @@ def weekend_chart(rows: DataFrame) -> DataFrame:
     follows = F.datediff("date", F.lag("date").over(run_order())) == 7
     before = F.lag("revenue").over(run_order())
     change = F.when(follows & (before > 0), percent(F.col("revenue") - before, before))
-    return _with_rank(weekends.withColumn("change_pct", change), weekends).select(
+    return _with_rank(checkpoint(weekends.withColumn("change_pct", change)), None).select(
         F.col("date").alias("friday"), "title", "revenue", "rank", "reported_days", "change_pct"
     )

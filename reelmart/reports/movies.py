@@ -97,15 +97,17 @@ def revenue_vs_rating(movies: DataFrame) -> DataFrame:
     return movies.select("title", "revenue", "imdb_rating", "avg_theaters").dropna()
 
 
+def with_texts(movies: DataFrame) -> DataFrame:
+    """Add the display text of the revenue and, where they are given, of the mean theaters."""
+    texts = {"revenue_text": millions_text("revenue")}
+    if "avg_theaters" in movies.columns:
+        texts["theaters_text"] = number_text("avg_theaters")
+    return movies.withColumns(texts)
+
+
 def format_report(movies: DataFrame) -> DataFrame:
     """Every movie's revenue and mean theaters, as numbers and as display texts."""
-    return movies.where(F.isnotnull("title")).select(
-        "title",
-        "revenue",
-        "avg_theaters",
-        millions_text("revenue").alias("revenue_text"),
-        number_text("avg_theaters").alias("theaters_text"),
-    )
+    return with_texts(movies.where(F.isnotnull("title")).select("title", "revenue", "avg_theaters"))
 
 
 def talent_revenue(movies: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.functions.aggregates import total
+from reelmart.functions.aggregates import count_nulls, total
 from reelmart.functions.text import contains_in_any_case, split_list
 
 
@@ -47,31 +47,50 @@ class Selection:
         steps = {"all": F.lit(True), **self.conditions()}
         return dict(zip(steps, accumulate(steps.values(), operator.and_)))
 
+    def summed(self, days: DataFrame, *attributes: str) -> DataFrame:
+        """Daily rows summed into *cells* that these filters can't tell apart, ready for metadata.
 
-def filter_cascade(rows: DataFrame, selection: Selection) -> DataFrame:
-    """The records and revenue left after each filter, from one pass over the rows."""
+        A cell is a title's days with one distributor, inside or outside the date range. It has its
+        ``records``, its first ``date`` and ``last_date``, and figures for the columns that are
+        there.
+        """
+        in_range = self.conditions()["date_range"]
+        figures = [total("revenue").alias("revenue")] if "revenue" in days.columns else []
+        present = (name for name in ("revenue", "theaters", "distributor") if name in days.columns)
+        return days.groupBy("title", "distributor", *attributes, in_range.alias("in_range")).agg(
+            F.count("*").alias("records"),
+            F.min("date").alias("date"),
+            F.max("date").alias("last_date"),
+            F.min(F.when(in_range, F.col("date"))).cast("string").alias("date_text"),
+            *figures,
+            *(count_nulls(name).alias(f"missing_{name}") for name in present),
+        )
+
+
+def filter_cascade(cells: DataFrame, selection: Selection) -> DataFrame:
+    """The records and revenue left after each filter, from one pass over the summed cells."""
     steps = [
         F.struct(
             F.lit(step).alias("step"),
             F.lit(name).alias("filter_name"),
-            F.count_if(passes).alias("records"),
+            total(F.when(passes, F.col("records"))).alias("records"),
             total(F.when(passes, F.col("revenue"))).alias("revenue"),
         )
         for step, (name, passes) in enumerate(selection.cascade().items())
     ]
-    return rows.agg(F.array(*steps).alias("steps")).select(F.inline("steps"))
+    return cells.agg(F.array(*steps).alias("steps")).select(F.inline("steps"))
 
 
-def filter_options(rows: DataFrame, selection: Selection) -> DataFrame:
-    """The ``(kind, value)`` choices of each filter among the rows that earlier filters leave."""
+def filter_options(cells: DataFrame, selection: Selection) -> DataFrame:
+    """The ``(kind, value)`` choices of each filter among the cells that earlier filters leave."""
     passes = selection.cascade()
     choices = (
-        rows.where(passes["enriched"])
+        cells.where(passes["enriched"])
         .groupBy(
             F.when(passes["date_range"], F.col("distributor")).alias("distributor"),
             F.when(passes["distributor"], F.col("genre")).alias("genres"),
         )
-        .agg(F.min("date").alias("first"), F.max("date").alias("last"))
+        .agg(F.min("date").alias("first"), F.max("last_date").alias("last"))
         .select(
             F.col("first").cast("string").alias("date_min"),
             F.col("last").cast("string").alias("date_max"),

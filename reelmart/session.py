@@ -16,10 +16,12 @@ Result = TypeVar("Result")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-# These change speed only. Results are the same in any session, whatever its time zone or ANSI mode.
+# These change cost only. Results are the same in any session, whatever its time zone or ANSI mode.
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Ten years of monthly folders are listed faster directly than by a Spark job.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
     # Jobs repeat the same steps, so generated code is worth keeping, under one class loader.
@@ -75,28 +77,20 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` cached for the length of a ``with`` block, in partitions sized to the data."""
-    adaptive = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
-    with temporary_setting(rows.sparkSession, adaptive, "true"):
-        rows.persist()
+    """Keep ``rows`` cached for the length of a ``with`` block."""
     try:
-        yield rows
+        yield rows.persist()
     finally:
         rows.unpersist()
 
 
-@contextmanager
-def temporary_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    """Change a session setting for the length of a ``with`` block."""
-    original = spark.conf.get(name, None)
-    spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        if original is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, original)
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session like ``spark`` but for ``settings``, which other jobs then never see."""
+    own = spark.newSession()
+    for name, value in {**spark.conf.getAll, **settings}.items():
+        if own.conf.isModifiable(name):
+            own.conf.set(name, value)
+    return own
 
 
 def map_concurrently(

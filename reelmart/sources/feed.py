@@ -4,7 +4,8 @@ A delivery is a folder ``batch_time=<epoch seconds>`` of CSV files. A feed witho
 works too: each file is then a delivery, stamped with the time at which it was last modified.
 """
 
-from collections.abc import Collection, Sequence
+import re
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
@@ -16,56 +17,106 @@ from reelmart.functions.csv_fields import field_value, has_fields, split_fields
 from reelmart.functions.dates import parse_day
 from reelmart.functions.numbers import parse_integer
 from reelmart.operators.columns import computed_once
-from reelmart.schemas import FEED_LINES, FEED_RECORD, REVENUE_LOADS
-from reelmart.session import no_rows
-from reelmart.sources.loads import with_stamp
+from reelmart.schemas import FEED_RECORD, REVENUE_LOADS
+from reelmart.session import checkpoint
+from reelmart.sources.loads import RECEIPT, with_stamp
 from reelmart.sources.paths import StoragePath
 
 MALFORMED = "malformed"
-
-# The CSV reader decodes the files and skips their headers. With a separator and a quote that no
-# line can hold, it hands over each line whole, so a broken one cannot swallow the next.
-_WHOLE_LINES = {"header": True, "lineSep": "\n", "sep": "\n", "quote": "\n", "escape": "\n"}
+UNEXPECTED_HEADER = "unexpected_header"
 
 _NUMBERS = [field.name for field in FEED_RECORD if field.dataType == LongType()]
 
 
 def data_lines(numbered_lines: DataFrame) -> DataFrame:
-    """Drop the headers and empty lines from a table of numbered feed lines."""
-    return numbered_lines.where((F.col("line_no") > 1) & (F.col("line") != ""))
+    """Drop the headers and empty lines from a table of numbered feed lines, and add receipts."""
+    lines = numbered_lines.where((F.col("line_no") > 1) & (F.col("line") != ""))
+    return lines.withColumn(RECEIPT, F.concat_ws(" ", "batch_time", "file_name"))
+
+
+def feed_files(spark: SparkSession, path: str) -> DataFrame:
+    """The ``path`` and ``receipt`` of every file of the feed. None is opened."""
+    files = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+    return files.select("path", _origin(spark, path, F.col("_metadata"))[RECEIPT].alias(RECEIPT))
+
+
+def scan_lines(reader: DataFrameReader | DataStreamReader, source: str | list[str]) -> DataFrame:
+    """Every undecoded ``line`` below a folder or in a list of files, with its file's metadata.
+
+    Spark's CSV reader would skip blank lines, even in the header's place, and repair broken quotes.
+    """
+    if isinstance(source, list):
+        source = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", file) for file in source]
+    files = reader.text(source, lineSep="\n", recursiveFileLookup=True)
+    return files.select(F.col("value").alias("line"), F.col("_metadata").alias("_file"))
+
+
+def _origin(spark: SparkSession, feed: str, file: Column) -> dict[str, Column]:
+    """The name, stamp and receipt of a file.
+
+    A file is recognised by its stamp, its path inside the feed and its size. So a late file in an
+    old delivery is new, while moving the whole feed or copying a delivery in again changes nothing.
+    """
+    path = F.url_decode(F.replace(file["file_path"], F.lit("+"), F.lit("%2B")))
+    in_folder = F.regexp_extract(path, r".*/batch_time=([0-9]+)/", 1).try_cast("bigint")
+    stamp = F.coalesce(in_folder, F.unix_seconds(file["file_modification_time"]))
+    inside = F.substr(path, F.lit(len(StoragePath(spark, feed).qualified()) + 1))
+    return {
+        "file_name": F.substring_index(path, "/", -1),
+        "batch_time": stamp,
+        RECEIPT: F.concat_ws(" ", stamp, inside, file["file_size"]),
+    }
 
 
 @dataclass(frozen=True)
 class FeedFormat:
     """How the feed's files are written, and how strictly their lines are checked.
 
-    A line that is not six well-formed fields is always rejected. With ``validate``, so is a record
-    that lacks an id, a valid date or a title. A field is null if it is empty or one of the
-    ``null_tokens``, and so is an unreadable number.
+    Fields are taken by position, or with ``by_name`` where each file's header puts them; columns
+    that it lacks are then null and further ones are left out. A line with another number of
+    well-formed fields is always rejected. With ``validate``, so is a record that lacks an id, a
+    valid date or a title. A field is null if it is empty or one of the ``null_tokens``, and so is
+    an unreadable number.
     """
 
     delimiter: str = ","
     encoding: str = "UTF-8"
     null_tokens: Sequence[str] = ()
     validate: bool = False
+    by_name: bool = False
 
-    def read_lines(self, spark: SparkSession, path: str, skip: Collection[int] = ()) -> DataFrame:
-        """The ``file_name``, ``batch_time`` and ``line`` of every non-blank line below a header.
+    def split_headers(self, scanned: DataFrame, feed: str) -> tuple[DataFrame, DataFrame]:
+        """Part ``scan_lines`` into the non-empty lines below a header, and each file's header.
 
-        The files of the deliveries whose stamps are in ``skip`` stay unopened.
+        A header is a file's first line, whatever it holds; ``expected`` tells whether it names the
+        declared columns in their order. Lines are numbered in the order in which they are scanned,
+        which is the same in every pass.
         """
-        deliveries = StoragePath(spark, path).partitions("batch_time")
-        if not deliveries:
-            lines = self._lines(spark.read, path, in_folders=False)
-            return lines.where(~F.col("batch_time").isin(list(skip)))
-        pending = [deliveries[stamp] for stamp in deliveries.keys() - set(skip)]
-        if not pending:
-            return no_rows(spark, FEED_LINES).drop("line_no")
-        return self._lines(spark.read.option("basePath", path), pending, in_folders=True)
-
-    def stream_lines(self, reader: DataStreamReader, path: str) -> DataFrame:
-        """The same for files that arrive in delivery folders."""
-        return self._lines(reader, path, in_folders=True)
+        numbered = scanned.withColumns(
+            {"line": self._decoded("line"), "_number": F.monotonically_increasing_id()}
+        )
+        headers = checkpoint(
+            numbered.where("_file.file_block_start = 0")
+            .groupBy("_file")
+            .agg(F.min("_number").alias("_header"), F.min_by("line", "_number").alias("line"))
+            .withColumns(_origin(scanned.sparkSession, feed, F.col("_file")))
+            .withColumn("_names", F.transform(self._fields(None), lambda name: field_value(name)))
+            .withColumn("expected", F.col("_names").eqNullSafe(F.lit(FEED_RECORD.names)))
+        )
+        places = F.array(
+            *(F.array_position("_names", name).cast("int") for name in FEED_RECORD.names)
+        )
+        width = F.when(F.array_max(places) > 0, F.size("_names"))
+        layout = F.struct(width.alias("width"), places.alias("places")).alias("_layout")
+        origin = ["file_name", "batch_time", RECEIPT]
+        # One short row per file, which is less than Spark's own listing of these files holds.
+        files = F.broadcast(headers.select("_file.file_path", "_header", layout, *origin))
+        lines = (
+            numbered.select("_file.file_path", "_number", "line")
+            .join(files, "file_path")
+            .where((F.col("_number") != F.col("_header")) & (F.col("line") != ""))
+        )
+        return lines.select(*origin, "line", "_layout"), headers.select(*origin, "line", "expected")
 
     def text_records(self, lines: DataFrame) -> DataFrame:
         """The well-formed lines, each with its six fields as text."""
@@ -73,7 +124,7 @@ class FeedFormat:
         return self._with_fields(well_formed, split_fields("line", self.delimiter)).drop("_fields")
 
     def sort_out(self, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """Split lines into stamped bronze rows and stamped rejects with their ``reasons``."""
+        """Split lines into bronze rows and rejects with ``reasons``; both keep their receipts."""
         if self.validate:
             checked = self._with_reasons(lines)
             records, rejects = checked.where("reasons = ''"), checked.where("reasons <> ''")
@@ -81,34 +132,35 @@ class FeedFormat:
             records = self.text_records(lines)
             rejects = lines.where(~self._is_well_formed()).withColumn("reasons", F.lit(MALFORMED))
         typed = records.withColumns({name: parse_integer(name) for name in _NUMBERS})
-        stamp = F.col("batch_time")
         return (
-            with_stamp(typed, stamp).select(*REVENUE_LOADS.names),
-            with_stamp(rejects.select(*lines.columns, "reasons"), stamp).drop("batch_time"),
+            _stamped(typed).select(*REVENUE_LOADS.names, RECEIPT),
+            _stamped(rejects.select(*lines.columns, "reasons").drop("_layout")),
         )
 
-    def _lines(
-        self, reader: DataFrameReader | DataStreamReader, path: str | list[str], in_folders: bool
-    ) -> DataFrame:
-        # Named after the declared header, the column makes Spark warn of files that have another.
-        line = f"`{self.delimiter.join(FEED_RECORD.names)}`"
-        schema = f"{line} string, batch_time bigint" if in_folders else f"{line} string"
-        modified = F.unix_seconds("_metadata.file_modification_time").alias("batch_time")
-        files = reader.schema(schema).options(encoding=self.encoding, **_WHOLE_LINES).csv(path)
-        return files.select(
-            "_metadata.file_name",
-            "batch_time" if in_folders else modified,
-            F.rtrim(line, F.lit("\r")).alias("line"),
+    def _decoded(self, line: str) -> Column:
+        if self.encoding.upper() == "UTF-8":
+            text = F.make_valid_utf8(line)
+        else:
+            text = F.decode(F.col(line).cast("binary"), self.encoding)
+        return F.rtrim(text, F.lit("\r"))
+
+    def _fields(self, count: int | None) -> Column:
+        return F.when(
+            has_fields("line", count, self.delimiter), split_fields("line", self.delimiter)
         )
 
     def _is_well_formed(self) -> Column:
+        if self.by_name:
+            return F.coalesce(
+                F.array_size(self._fields(None)) == F.col("_layout.width"), F.lit(False)
+            )
         return has_fields("line", len(FEED_RECORD), self.delimiter)
 
     def _with_fields(self, lines: DataFrame, fields: Column) -> DataFrame:
-        values = {
-            name: field_value(F.get("_fields", index), null_tokens=self.null_tokens)
-            for index, name in enumerate(FEED_RECORD.names)
-        }
+        values = {}
+        for index, name in enumerate(FEED_RECORD.names):
+            place = F.col("_layout.places")[index] - 1 if self.by_name else index
+            values[name] = field_value(F.get("_fields", place), null_tokens=self.null_tokens)
         return lines.withColumn("_fields", fields).withColumns(values)
 
     def _with_reasons(self, lines: DataFrame) -> DataFrame:
@@ -121,3 +173,13 @@ class FeedFormat:
         )
         reasons = F.when(F.isnull("_fields"), MALFORMED).otherwise(faults)
         return computed_once(self._with_fields(lines, fields), "reasons", reasons)
+
+
+def unexpected_headers(headers: DataFrame) -> DataFrame:
+    """The headers that differ from the declared one, as rejects."""
+    differing = headers.where(~F.col("expected")).drop("expected")
+    return _stamped(differing.withColumn("reasons", F.lit(UNEXPECTED_HEADER)))
+
+
+def _stamped(rows: DataFrame) -> DataFrame:
+    return with_stamp(rows, F.col("batch_time")).drop("batch_time")

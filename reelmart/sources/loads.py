@@ -1,8 +1,7 @@
 """Append-only Parquet tables of stamped loads: the bronze layer."""
 
-import uuid
-from collections.abc import Iterator
-from itertools import takewhile
+import json
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,8 +10,13 @@ from pyspark.sql.types import StructType
 from reelmart.functions.dates import utc_day
 from reelmart.schemas import STAMP, STAMP_DATE, widen
 from reelmart.session import no_rows
-from reelmart.sources.journal import Journal, write_counted
-from reelmart.sources.paths import StoragePath
+from reelmart.sources.swap import SwappedFolder, write_counted
+
+# A text that identifies one input file. A table keeps the receipts of all files that it has landed.
+RECEIPT = "receipt"
+
+_RECEIPTS = "_receipts"
+_LANDINGS = "_landings"
 
 
 def with_stamp(rows: DataFrame, epoch_seconds: Column | int) -> DataFrame:
@@ -24,23 +28,22 @@ def with_stamp(rows: DataFrame, epoch_seconds: Column | int) -> DataFrame:
 class LoadTable:
     """An ordinary Parquet table partitioned by load stamp, which any Parquet reader can open.
 
-    An append, or *landing*, is written to a hidden folder, noted in the journal and then moved
-    into the table. If it stops before the note it never happened; if it stops after, the next
-    writer finishes the move. Earlier loads are never rewritten.
+    An append, or *landing*, either never happened or is completed by the next writer, and earlier
+    loads are never rewritten. A stamp says when rows were loaded, not which they are: work is
+    recognised by its receipts or by its batch id.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType):
         self.spark = spark
         self._declared = schema
-        self._root = StoragePath(spark, path)
-        self._journal = Journal(self._root)
+        self._folder = SwappedFolder(spark, path)
+        self._root = self._folder.root
         self.path = self._root.path
 
     def schema(self) -> StructType:
         """The declared columns, followed by any that appends have added."""
-        number, entry = self._journal.latest()
-        added = StructType.fromJson(entry["schema"]) if number else StructType()
-        return widen(self._declared, added)
+        added = self._folder.description().get("schema")
+        return widen(self._declared, StructType.fromJson(added) if added else StructType())
 
     def read(self, after: int | None = None) -> DataFrame:
         """All loads, or those stamped after a cursor, whose partitions alone are then listed."""
@@ -60,64 +63,64 @@ class LoadTable:
         """All loads, or no rows if the table does not exist yet."""
         return self.read() if self._root.exists() else no_rows(self.spark, self._declared)
 
-    def prepare(self) -> int:
-        """Create the table or finish its interrupted landing; return the last landing's number."""
+    def prepare(self) -> None:
+        """Create the table, or finish its interrupted landing."""
         self._root.create_folder()
-        number, entry = self._journal.latest()
-        if number:
-            folder = self._root / entry["folder"]
-            for load in folder.names():
-                _move_load(folder / load, self._root / load)
-        return number
-
-    def append(self, rows: DataFrame, source: str = "", batch_id: int | None = None) -> int:
+        self._folder.finish()
+
+    def append(self, rows: DataFrame, receipts: Sequence[str] = ()) -> int:
         """Land stamped rows, matching columns by name, and return how many there were."""
-        number, stored_schema = self.prepare() + 1, self.schema()
-        schema = widen(stored_schema, rows.schema)
-        folder = f"_landing/{uuid.uuid4().hex}"
-        count = write_counted(rows, self._root / folder, STAMP)
-        if count or schema != stored_schema:
-            stamps = list((self._root / folder).partitions(STAMP))
-            entry = {"folder": folder, "stamps": stamps, "source": source, "batch_id": batch_id}
-            self._journal.add(number, {**entry, "schema": schema.jsonValue()})
-            self.prepare()
-        return count
+        return self._land(rows, receipts, {})
 
-    def append_once(self, rows: DataFrame, source: str, batch_id: int | None = None) -> int:
-        """Land what ``source`` has not landed before, so that a repeated run adds nothing.
+    def unlanded(self, files: DataFrame) -> DataFrame:
+        """The rows whose ``receipt`` the table does not hold."""
+        self.prepare()
+        folder = self._root / _RECEIPTS
+        if not folder.exists():
+            return files
+        held = self.spark.read.json(f"{folder}/*.json", f"{RECEIPT} string", mode="FAILFAST")
+        return files.join(held, RECEIPT, "left_anti")
 
-        A stream identifies its work by its rising ``batch_id``, any other source by the stamps.
+    def append_files(self, rows: DataFrame, files: DataFrame | None = None) -> int:
+        """Land the rows of the files whose ``receipt`` is new, so that a repeated run adds nothing.
+
+        ``files`` lists the receipts, if they are known without reading the rows.
         """
-        if batch_id is None:
-            return self.append(rows.where(~F.col(STAMP).isin(self.stamps_from(source))), source)
+        listed = (rows if files is None else files).select(RECEIPT).distinct()
+        receipts = [row[0] for row in self.unlanded(listed).collect()]
+        if not receipts:
+            return 0
+        return self.append(rows.where(F.col(RECEIPT).isin(receipts)).drop(RECEIPT), receipts)
+
+    def append_batch(self, rows: DataFrame, source: str, batch_id: int) -> int:
+        """Land a batch, unless ``source``, whose ids rise, has come this far before."""
         self.prepare()
-        last = next(self._landings_from(source), None)
-        return 0 if last and last["batch_id"] >= batch_id else self.append(rows, source, batch_id)
+        if batch_id <= self.last_batch(source):
+            return 0
+        return self._land(rows, (), {source: batch_id})
 
-    def stamps_from(self, source: str) -> list[int]:
-        """The stamps of the loads that ``source`` has landed."""
-        return sorted({stamp for entry in self._landings_from(source) for stamp in entry["stamps"]})
+    def last_batch(self, source: str) -> int:
+        """The id of the last batch that ``source`` has landed; -1 before its first."""
+        return self._folder.description().get("batches", {}).get(source, -1)
 
     def landed_since(self, landing: int) -> tuple[int, list[int]]:
         """The number of the last complete landing, and the stamps landed after ``landing``."""
-        number, last = self._journal.latest()
-        if number and self._is_unfinished(last):
-            number -= 1
-        newer = takewhile(lambda item: item[0] > landing, self._journal.newest_first())
-        return number, [stamp for _, entry in newer for stamp in entry["stamps"]]
-
-    def _landings_from(self, source: str) -> Iterator[dict]:
-        return (entry for _, entry in self._journal.newest_first() if entry["source"] == source)
-
-    def _is_unfinished(self, entry: dict) -> bool:
-        folder = self._root / entry["folder"]
-        return any((folder / load).names() for load in folder.names())
-
-
-def _move_load(staged: StoragePath, partition: StoragePath) -> None:
-    """Move a load in one step, or file by file if its stamp already has a partition."""
-    if not partition.exists():
-        staged.move_to(partition)
-        return
-    for name in staged.names():
-        (staged / name).move_to(partition / name)
+        last = self._folder.description().get("landings", 0) - self._folder.is_unfinished()
+        notes = (self._root / f"{_LANDINGS}/{n + 1}.json" for n in range(landing, last))
+        return last, [stamp for note in notes for stamp in json.loads(note.read_text())]
+
+    def _land(self, rows: DataFrame, receipts: Sequence[str], batch: dict[str, int]) -> int:
+        self.prepare()
+        before, schema = self._folder.description(), widen(self.schema(), rows.schema)
+        number, staged = before.get("landings", 0) + 1, self._folder.stage()
+        count = write_counted(rows, staged, STAMP)
+        notes = {f"{_LANDINGS}/{number}.json": json.dumps(list(staged.partitions(STAMP)))}
+        if receipts:
+            lines = (json.dumps({RECEIPT: receipt}) for receipt in receipts)
+            notes[f"{_RECEIPTS}/{number}.json"] = "\n".join(lines)
+        for name, text in notes.items():
+            (staged / name).create_text(text)
+        batches = before.get("batches", {}) | batch
+        after = {"schema": schema.jsonValue(), "landings": number, "batches": batches}
+        self._folder.extend(staged, after, notes=list(notes))
+        return count

@@ -53,7 +53,7 @@ def with_metadata(rows: DataFrame, metadata: DataFrame, skewed: bool = False) ->
     Titles must match exactly, and a null title matches nothing. ``skewed`` is for rows that are
     not yet summed up, of which one title may have any number.
     """
-    if "imdb_rating" in metadata.columns:
+    if ("imdb_rating", "string") in metadata.dtypes:
         metadata = metadata.withColumn("imdb_rating", parse_rating("imdb_rating"))
     metadata = metadata.withColumn("is_enriched", F.lit(1))
     if skewed:

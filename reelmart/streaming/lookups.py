@@ -3,18 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from reelmart.enrichment.answers import hits, with_outcome
-from reelmart.enrichment.backlog import DAILY_QUOTA, new_titles
+from reelmart.enrichment.backlog import DAILY_QUOTA, distinct_titles
 from reelmart.functions.dates import utc_day
 from reelmart.functions.payloads import ERROR, FOUND, NOT_FOUND, RATE_LIMITED
-from reelmart.operators.merge import merge
+from reelmart.operators.merge import BUCKETS, merge
 from reelmart.schemas import LOOKUP_RESPONSES, METADATA_COLUMNS, METADATA_KEY, REVENUE_LOADS
-from reelmart.session import temporary_setting
-from reelmart.sources.files import FileTable
-from reelmart.sources.paths import StoragePath
-from reelmart.sources.versioned import VersionedTable
+from reelmart.session import checkpoint, session_with
+from reelmart.sources.stored import StoredTable
 from reelmart.streaming.file_stream import FileStream
 
 _OUTCOME_COUNTS = {
@@ -25,38 +22,37 @@ _OUTCOME_COUNTS = {
 }
 
 
-def title_queue(spark: SparkSession, path: str) -> FileTable:
-    """The table that ``queue_new_titles`` fills."""
-    return FileTable(spark, path, "parquet", StructType([REVENUE_LOADS["title"]]))
-
-
 def queue_new_titles(
-    spark: SparkSession, stream: FileStream, target: str, metadata: DataFrame
+    spark: SparkSession,
+    stream: FileStream,
+    target: str,
+    metadata: DataFrame,
+    buckets: int = BUCKETS,
 ) -> StreamingQuery:
-    """Append each arriving title that ``metadata`` lacks to a queue, once.
+    """Add each arriving title that ``metadata`` lacks at the start to a queue, once.
 
-    The queue is its own memory: a batch adds only what the queue does not hold, which also
-    completes a batch that stopped half-written.
+    The queue is its own memory: a batch reads the buckets of its titles and appends those that are
+    missing there.
     """
-    queue = title_queue(spark, target)
+    queue, known = StoredTable(spark, target), checkpoint(distinct_titles(metadata))
 
     def store(loads: DataFrame, _: int) -> None:
-        known = metadata.select("title")
-        if StoragePath(spark, target).exists():
-            known = known.union(queue.read())
-        queue.append(new_titles(loads, known))
+        unknown = checkpoint(distinct_titles(loads).join(known, "title", "left_anti"))
+        merge(queue, unknown, METADATA_KEY, [], buckets=buckets)
 
     return stream.start(stream.parquet(spark, REVENUE_LOADS).select("title"), store)
 
 
-def upsert_metadata(spark: SparkSession, stream: FileStream, target: str) -> StreamingQuery:
+def upsert_metadata(
+    spark: SparkSession, stream: FileStream, target: str, buckets: int = BUCKETS
+) -> StreamingQuery:
     """Keep the most recently requested hit for each title that the service has returned."""
-    table = VersionedTable(spark, target)
+    table = StoredTable(spark, target)
     order = ["requested_at", "response_id"]
     found = hits(stream.parquet(spark, LOOKUP_RESPONSES)).where(F.isnotnull("title"))
     return stream.start(
         found.select(*METADATA_COLUMNS, *order),
-        lambda batch, _: merge(table, batch, METADATA_KEY, order),
+        lambda batch, _: merge(table, batch, METADATA_KEY, order, buckets=buckets),
     )
 
 
@@ -67,17 +63,17 @@ def track_quota(
 
     Tasks count their own answers first, so the shuffle and the state hold one row per day.
     """
-    table = VersionedTable(spark, target)
+    table = StoredTable(spark, target)
     outcomes = [
         F.count_if(F.col("outcome") == outcome).alias(name)
         for name, outcome in _OUTCOME_COUNTS.items()
     ]
+    # A stream keeps one state store per shuffle partition, fixed when it first starts.
+    own_session = session_with(spark, {"spark.sql.shuffle.partitions": "2"})
     days = (
-        with_outcome(stream.parquet(spark, LOOKUP_RESPONSES))
+        with_outcome(stream.parquet(own_session, LOOKUP_RESPONSES))
         .groupBy(utc_day("requested_at").alias("request_date"))
         .agg(F.count("*").alias("requests"), *outcomes)
         .withColumn("over_quota", F.col("requests") > quota)
     )
-    # A stream keeps one state store per shuffle partition, fixed when it first starts.
-    with temporary_setting(spark, "spark.sql.shuffle.partitions", "2"):
-        return stream.start(days, lambda counts, _: table.replace(counts), mode="complete")
+    return stream.start(days, lambda counts, _: table.replace(counts), mode="complete")

@@ -8,14 +8,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from reelmart.functions.aggregates import total
 from reelmart.functions.dates import parse_day
-from reelmart.jobs.bronze import land_lines
+from reelmart.jobs.bronze import land_scanned
 from reelmart.operators.dedup import precedence
-from reelmart.operators.merge import merge
-from reelmart.operators.months import stored_month
+from reelmart.operators.merge import merge, stored_month
 from reelmart.schemas import QUARANTINE, REVENUE_KEY, REVENUE_LOADS, STAMP
-from reelmart.sources.feed import FeedFormat
-from reelmart.sources.loads import LoadTable
-from reelmart.sources.versioned import VersionedTable
+from reelmart.sources.feed import FeedFormat, scan_lines
+from reelmart.sources.loads import RECEIPT, LoadTable
+from reelmart.sources.stored import StoredTable
 from reelmart.streaming.file_stream import FileStream
 
 logger = logging.getLogger(__name__)
@@ -28,21 +27,24 @@ def ingest_feed(
     quarantine: str | None = None,
     feed: FeedFormat = FeedFormat(),
 ) -> StreamingQuery:
-    """Land the records of CSV files arriving in ``batch_time=`` folders, each exactly once."""
+    """Land the records of arriving CSV files, each exactly once."""
     bronze = LoadTable(spark, target, REVENUE_LOADS)
     rejects = LoadTable(spark, quarantine or f"{bronze.path}_quarantine", QUARANTINE)
     bronze.prepare()
 
-    def store(lines: DataFrame, batch_id: int) -> None:
-        counts = land_lines(lines, feed, bronze, rejects, stream.identity(spark), batch_id)
+    def store(scanned: DataFrame, batch_id: int) -> None:
+        def append(table: LoadTable, rows: DataFrame, _: DataFrame) -> int:
+            return table.append_batch(rows.drop(RECEIPT), stream.identity(spark), batch_id)
+
+        counts = land_scanned(scanned, stream.source, feed, bronze, rejects, append)
         logger.info("feed batch %s: %s", batch_id, counts)
 
-    return stream.start(feed.stream_lines(stream.reader(spark), stream.source), store)
+    return stream.start(scan_lines(stream.reader(spark), stream.source), store)
 
 
 def upsert_revenues(spark: SparkSession, stream: FileStream, target: str) -> StreamingQuery:
     """Merge arriving bronze rows into silver. Arrival order and batch boundaries don't matter."""
-    silver = VersionedTable(spark, target)
+    silver = StoredTable(spark, target)
 
     def store(loads: DataFrame, batch_id: int) -> None:
         result = merge(silver, loads, REVENUE_KEY, [STAMP], monthly_by="date")
@@ -59,18 +61,20 @@ def track_daily_revenue(
     A running sum could not take an amount back. So the current amount of each title and day is
     kept in the ``state`` table, and the months that a batch touches are summed again from it.
     """
-    totals = VersionedTable(spark, target)
-    amounts = VersionedTable(spark, state or f"{totals.path}_amounts")
+    totals = StoredTable(spark, target)
+    amounts = StoredTable(spark, state or f"{totals.path}_amounts")
 
     def store(loads: DataFrame, _: int) -> None:
-        months = merge(amounts, loads, REVENUE_KEY, [STAMP], monthly_by="date").months
+        months = merge(amounts, loads, REVENUE_KEY, [STAMP], monthly_by="date").parts
+        if not totals.describe().version:
+            months = None
         days = (
             amounts.read(months)
             .groupBy("date")
             .agg(F.count("*").alias("records"), total("revenue").alias("revenue"))
             .withColumn("date", parse_day("date"))
         )
-        if totals.current().number:
+        if months is not None:
             days = days.unionByName(totals.read().where(~stored_month("date").isin(list(months))))
         totals.replace(days.hint("rebalance"))
 

@@ -1,10 +1,11 @@
 import os
-from contextlib import ExitStack
+from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
 
-from reelmart.session import build_session, temporary_setting
+from reelmart.session import build_session
+from reelmart.sources.paths import StoragePath
 from tests import exports
 
 _QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
@@ -33,13 +34,19 @@ def spark(tmp_path_factory):
 @pytest.fixture
 def configure(spark):
     """Change session settings for the length of one test."""
-    with ExitStack() as changes:
+    originals = {}
 
-        def change(settings):
-            for name, value in settings.items():
-                changes.enter_context(temporary_setting(spark, name, value))
+    def change(settings):
+        for name, value in settings.items():
+            originals.setdefault(name, spark.conf.get(name, None))
+            spark.conf.set(name, value)
 
-        yield change
+    yield change
+    for name, value in originals.items():
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
 
 
 @pytest.fixture
@@ -53,16 +60,22 @@ def spread_out(configure):
     )
 
 
+def _generated(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+    return f"{os.environ['TEST_DATA_DIR']}/{name}"
+
+
 @pytest.fixture(scope="session")
 def sample():
     """The smallest of the generated exports."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    return _generated("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def larger_sample():
     """An export with enough movies to score estimates on."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return _generated("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -73,3 +86,23 @@ def awkward(tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty(tmp_path_factory):
     return exports.write(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def stopping_after(monkeypatch):
+    """A ``with`` block in which the writer stops after so many renames."""
+
+    @contextmanager
+    def block(renames):
+        allowed, move = iter(range(renames)), StoragePath.move_to
+
+        def move_or_stop(source, target):
+            if next(allowed, None) is None:
+                raise InterruptedError
+            move(source, target)
+
+        with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+            patch.setattr(StoragePath, "move_to", move_or_stop)
+            yield
+
+    return block

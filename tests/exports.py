@@ -112,11 +112,13 @@ def write(folder: Path, **tables: list[tuple]) -> str:
     return str(folder)
 
 
-def deliver(feed: Path, stamp: int, *lines: str, name: str = "takings.csv") -> None:
+def deliver(
+    feed: Path, stamp: int, *lines: str, name: str = "takings.csv", header: str = HEADER
+) -> None:
     """Put a CSV file into a delivery folder."""
     folder = feed / f"batch_time={stamp}"
     folder.mkdir(parents=True, exist_ok=True)
-    (folder / name).write_text("\n".join([HEADER, *lines]) + "\n", "utf-8")
+    (folder / name).write_text("\n".join([header, *lines]) + "\n", "utf-8")
 
 
 def _csv_line(values: list, quote_all: bool) -> str:

@@ -2,19 +2,18 @@
 
 import random
 from pathlib import Path
-from unittest.mock import Mock
-from urllib.parse import urlparse
 
+import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.sql import functions as F
 
 from reelmart.operators import merge as merging
-from reelmart.operators import months
 from reelmart.operators.dedup import one_per_key
-from reelmart.operators.merge import merge
-from reelmart.sources.versioned import Version, VersionedTable, superseded
-from tests.compare import assert_rows, rows_of
+from reelmart.operators.merge import compact, merge
+from reelmart.sources.stored import FILE, PART, StoredTable
+from tests.compare import assert_rows, executed_plan, rows_of
 
 LAYOUT = "date string, title string, revenue long, stamp long"
 KEYS = ["date", "title"]
@@ -23,14 +22,11 @@ JANUARY, FEBRUARY = "2024-01-05", "2024-02-05"
 
 @pytest.fixture
 def table(spark, tmp_path):
-    return VersionedTable(spark, tmp_path / "table")
+    return StoredTable(spark, tmp_path / "table")
 
 
-@pytest.fixture(params=["shuffled", "passed through"])
-def both_ways(request, monkeypatch):
-    """Run once with all stored rows shuffled, and once as a small batch into a large table."""
-    if request.param == "passed through":
-        monkeypatch.setattr(merging, "LARGE_TABLE_ROWS", 1)
+def files_of(table):
+    return set(Path(table.path).glob("*/*.parquet"))
 
 
 def upsert(table, rows, layout=LAYOUT, monthly_by="date", **options):
@@ -39,7 +35,6 @@ def upsert(table, rows, layout=LAYOUT, monthly_by="date", **options):
     return result.inserted, result.updated, result.total
 
 
-@pytest.mark.usefixtures("both_ways")
 @pytest.mark.parametrize("monthly_by", ["date", None])
 def test_the_newest_whole_row_wins_and_every_match_counts_as_updated(table, monthly_by):
     first = [(JANUARY, "a", 1, 5), (JANUARY, "a", 2, 4), (JANUARY, "b", 1, 5), (None, None, 1, 5)]
@@ -52,13 +47,13 @@ def test_the_newest_whole_row_wins_and_every_match_counts_as_updated(table, mont
 
 
 @pytest.mark.parametrize(("incoming_wins", "revenue"), [(True, 1), (False, 2)])
-def test_equal_stamps(table, both_ways, incoming_wins, revenue):
+def test_equal_stamps(table, incoming_wins, revenue):
     upsert(table, [(JANUARY, "a", 2, 5)])
     upsert(table, [(JANUARY, "a", 1, 5)], incoming_wins_ties=incoming_wins)
     assert_rows(table.read(), [(JANUARY, "a", revenue, 5)])
 
 
-def test_any_split_into_batches_gives_the_same_table(spark, table, both_ways):
+def test_any_split_into_batches_gives_the_same_table(spark, table):
     generator = random.Random(1)
     pools = [JANUARY, FEBRUARY, "bad", None], [None, *"abc"], [None, 1, 2, 3], [1, 2]
     rows = [tuple(map(generator.choice, pools)) for _ in range(90)]
@@ -68,81 +63,89 @@ def test_any_split_into_batches_gives_the_same_table(spark, table, both_ways):
     assert_rows(table.read(), rows_of(at_once))
 
 
-def test_only_touched_months_are_rewritten_even_when_the_table_widens(table, both_ways):
+def test_only_touched_months_are_rewritten_even_when_the_table_widens(table):
     upsert(table, [(JANUARY, "a", 1, 1), (FEBRUARY, "a", 2, 1)])
-    before, january = table.read(), table.read([202401]).inputFiles()
+    january = table.read([202401]).inputFiles()
     upsert(table, [(7, "a", 2, FEBRUARY)], "tickets long, title string, stamp long, date string")
-
     assert table.read([202401]).inputFiles() == january
     assert_rows(table.read(), [(JANUARY, "a", 1, 1, None), (FEBRUARY, "a", None, 2, 7)])
-    assert_rows(before, [(JANUARY, "a", 1, 1), (FEBRUARY, "a", 2, 1)])
-    assert [Path(old).name for old in superseded(table.spark, table.path)] == ["_part=202402"]
 
 
-def rows_per_file(table):
-    return [pq.read_metadata(urlparse(file).path).num_rows for file in table.read().inputFiles()]
+@pytest.mark.parametrize("incoming_wins", [True, False])
+def test_replayed_stale_and_new_rows_rewrite_no_file(table, incoming_wins):
+    first = [(JANUARY, "a", 1, 5), (JANUARY, None, None, 5)]
+    upsert(table, first)
+    files, version = files_of(table), table.describe().version
+    upsert(table, [*first, (JANUARY, "a", 9, 4)], incoming_wins_ties=incoming_wins)
+    assert (files_of(table), table.describe().version) == (files, version)
+    upsert(table, [*first, (JANUARY, "b", 2, 6)], incoming_wins_ties=incoming_wins)
+    upsert(table, [(JANUARY, "b", 3, 7)], incoming_wins_ties=incoming_wins)
+    assert files < files_of(table) and len(files_of(table)) == 2
 
+    assert compact(table) == 3 and len(files_of(table)) == 1
+    assert upsert(table, [(JANUARY, "b", 4, 8)]) == (0, 1, 3)
+    assert_rows(table.spark.read.parquet(table.path).drop(PART), [*first, (JANUARY, "b", 4, 8)])
+    assert sorted(pd.read_parquet(table.path)["stamp"]) == [5, 5, 8]
 
-def test_a_large_month_is_shared_among_tasks(table, monkeypatch, spread_out):
-    monkeypatch.setattr(months, "ROWS_PER_TASK", 20)
-    rows = [(JANUARY, str(n), n, 1) for n in range(200)] + [(FEBRUARY, t, 0, 1) for t in "abc"]
-    upsert(table, rows)
-    assert max(rows_per_file(table)) < 40
-    assert upsert(table, rows[100:]) == (0, 103, 203)
-    assert len(table.read([202401]).inputFiles()) > 2
-    assert len(table.read([202402]).inputFiles()) == 1
-    assert_rows(table.read(), rows)
 
+def test_a_change_to_one_key_rewrites_one_bucket(table):
+    upsert(table, [(JANUARY, str(n), n, 1) for n in range(100)], monthly_by=None)
+    before = files_of(table)
+    upsert(table, [(JANUARY, "7", 0, 2)], monthly_by=None)
+    assert len(before) == len(files_of(table)) == merging.BUCKETS
+    assert len(before - files_of(table)) == 1
 
-@pytest.mark.parametrize(("copies", "shuffled"), [(2, 2_002), (1_000, 2_001)])
-def test_only_a_dominant_key_is_reduced_before_the_shuffle(table, monkeypatch, copies, shuffled):
-    monkeypatch.setattr(months, "ROWS_PER_TASK", 500)
-    monkeypatch.setattr(months, "SMALLEST_TASK", 1)
-    deal = Mock(wraps=months.deal_to_tasks)
-    monkeypatch.setattr(merging, "deal_to_tasks", deal)
-    others = [(JANUARY, str(n), n, 1) for n in range(2_000)]
-    repeated = [(JANUARY, "placeholder", n, 1) for n in range(copies)]
-    assert upsert(table, others + repeated) == (2_001, 0, 2_001)
-    assert deal.call_args.args[0].count() == shuffled
-    assert_rows(table.read(), [*others, repeated[-1]])
 
+def test_an_empty_table_is_readable_by_anyone(table):
+    assert upsert(table, []) == (0, 0, 0)
+    assert table.spark.read.parquet(table.path).count() == len(pd.read_parquet(table.path)) == 0
 
-def test_keys_are_broadcast_only_for_a_batch_of_checked_size(table, monkeypatch):
-    monkeypatch.setattr(merging, "LARGE_TABLE_ROWS", 1)
-    monkeypatch.setattr(merging, "SMALL_BATCH_ROWS", 2)
-    split = Mock(wraps=merging._split_by_batch)
-    monkeypatch.setattr(merging, "_split_by_batch", split)
-    for titles, splits in [("a", 0), ("abc", 0), ("ad", 1)]:
-        upsert(table, [(JANUARY, title, 1, 1) for title in titles], monthly_by=None)
-        assert split.call_count == splits
 
+def test_a_large_month_is_shared_among_tasks(spark, table, configure):
+    configure({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k"})
+    batch = spark.range(8000, numPartitions=8).selectExpr(
+        f"'{JANUARY}' date", "id title", "1 stamp"
+    )
+    merge(table, batch, KEYS, ["stamp"], monthly_by="date")
+    assert max(pq.read_metadata(file).num_rows for file in files_of(table)) < 2500
 
-def test_a_stop_before_the_commit_loses_nothing(table, monkeypatch):
-    def stop(*_):
-        raise InterruptedError
 
-    upsert(table, [(JANUARY, "a", 1, 1)])
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(VersionedTable, "commit", stop)
-        upsert(table, [(JANUARY, "a", 2, 2)])
-    assert_rows(table.read(), [(JANUARY, "a", 1, 1)])
-    upsert(table, [(JANUARY, "a", 2, 2)])
-    assert_rows(table.read(), [(JANUARY, "a", 2, 2)])
+def test_a_dominant_key_is_reduced_before_the_shuffle(spark):
+    batch = spark.createDataFrame([(JANUARY, "placeholder", n, 1) for n in range(99)], LAYOUT)
+    stored = batch.withColumn(FILE, F.lit("a file"))
+    plan = executed_plan(merging._compare(batch, stored, KEYS, ["stamp"], ["stamp"]))
+    (below_the_shuffle,) = plan.split("Exchange")[1:]
+    assert "partial_max" in below_the_shuffle
+
 
+@pytest.mark.parametrize("renames", range(8))
+def test_a_stop_at_any_step_leaves_the_old_rows_or_the_new(table, stopping_after, renames):
+    old = [(JANUARY, "a", 1, 1), (JANUARY, "b", 1, 1)]
+    batch = [(JANUARY, "a", 2, 2), (FEBRUARY, "a", 3, 2)]
+    upsert(table, old)
+    with stopping_after(renames):
+        upsert(table, batch)
+    assert_rows(table.read(), old if renames < 2 else [*batch, old[1]])
+    assert upsert(table, batch)[2] == 3
+    assert_rows(table.spark.read.parquet(table.path).drop(PART), [*batch, old[1]])
 
-def test_a_batch_that_gains_a_month_after_it_was_measured_is_refused(table, monkeypatch):
+
+def test_a_batch_that_gains_a_month_after_it_was_measured_is_refused(spark, table, monkeypatch):
     upsert(table, [(FEBRUARY, "a", 1, 1)])
-    monkeypatch.setattr(merging, "measure", lambda _: ({202401: 1}, False))
+    compare, grown = merging._compare, spark.createDataFrame([(FEBRUARY, "a", 1, 2)], LAYOUT)
+    monkeypatch.setattr(merging, "_compare", lambda _, *rest: compare(grown, *rest))
     with pytest.raises(RuntimeError, match="batch changed"):
-        upsert(table, [(JANUARY, "b", 1, 2), (FEBRUARY, "b", 1, 2)])
+        upsert(table, [(JANUARY, "b", 1, 2)])
     assert_rows(table.read(), [(FEBRUARY, "a", 1, 1)])
 
 
 def test_the_slower_of_two_writers_fails(table):
     upsert(table, [(JANUARY, "a", 1, 1)])
-    with pytest.raises(FileExistsError):
-        table.commit(Version(number=1))
-    assert table.read().count() == 1
+    seen = table.describe()
+    upsert(table, [(JANUARY, "b", 1, 1)])
+    with pytest.raises(RuntimeError, match="another writer"):
+        table.exchange([], table.read().withColumn(PART, F.lit(0)), seen, 3)
+    assert table.read().count() == 2
 
 
 @pytest.mark.parametrize("name", ["table", "table/part-0.parquet"])
@@ -161,9 +164,10 @@ def test_a_damaged_target_fails_and_keeps_its_version(table, tmp_path, configure
     upsert(table, [(JANUARY, "a", 1, 1)])
     # The damage is made up for the test.
     next(tmp_path.rglob("part-*.parquet")).write_text("damaged")
+    before = table.describe(), files_of(table)
     with pytest.raises(Py4JJavaError):
         upsert(table, [(JANUARY, "b", 1, 2)])
-    assert table.current().number == 1
+    assert (table.describe(), files_of(table)) == before
 
 
 def test_a_merge_may_change_neither_the_layout_nor_a_type(table):

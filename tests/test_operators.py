@@ -15,7 +15,7 @@ from reelmart.operators.components import connected_components
 from reelmart.operators.day_sets import count_dates, valid_days
 from reelmart.operators.dedup import one_per_key
 from reelmart.operators.near_match import nearest_within_one_edit
-from reelmart.operators.ranking import top_k_with_share, value_ranks, with_position
+from reelmart.operators.ranking import top_k_with_share, with_position, with_rank
 from reelmart.operators.regression import fit_ridge
 from tests.compare import assert_rows, rows_of
 
@@ -65,12 +65,14 @@ def test_positions_run_across_partitions_in_code_point_order(spark):
     assert_rows(with_position(frame, "name"), expected)
 
 
-def test_value_ranks_count_the_rows_above_across_bands(spark):
+@pytest.mark.parametrize("ties", [[], [-65_536, 0, 65_536, 70_000]])
+def test_ranks_count_the_rows_above_across_bands(spark, ties):
     generator = random.Random(2)
-    values = [-(2**63), -65_537, -65_536, -1, 0, 0, 0, 1, 65_535, 65_536, 10**12, 2**63 - 1]
-    rows = [(generator.randrange(3), generator.choice(values)) for _ in range(200)]
-    expected = {(g, v, 1 + sum(h == g and w > v for h, w in rows)) for g, v in rows}
-    assert_rows(value_ranks(spark.createDataFrame(rows, "g int, v long"), "g", "v"), expected)
+    values = [-(2**63), -65_537, -65_536, -1, 0, 0, 0, 1, 65_535, 65_536, 65_537, 2**63 - 1]
+    rows = [(n, generator.randrange(3), generator.choice(values)) for n in range(200)]
+    expected = [(n, g, v, 1 + sum(h == g and w > v for _, h, w in rows)) for n, g, v in rows]
+    frame = spark.createDataFrame(rows, "n int, g int, v long")
+    assert_rows(with_rank(frame, "g", "v", "n", ties), expected)
 
 
 def test_as_of_join_takes_the_whole_latest_state_and_never_a_later_one(spark):
@@ -130,15 +132,14 @@ def test_one_edit_is_found_anywhere_in_a_very_long_name(spark):
     assert_rows(nearest(spark, names, [text]), expected)
 
 
-def test_components_of_a_long_chain_a_hub_and_small_groups(spark, configure):
-    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "20"})
+def test_components_of_a_long_chain_a_hub_and_small_groups(spark):
     nodes = [f"n{n}" for n in random.Random(4).sample(range(700), 700)]
     chain, spokes, pairs = nodes[:300], nodes[300:600], list(zip(nodes[600::2], nodes[601::2]))
     edges = [*zip(chain, chain[1:]), *(("hub", spoke) for spoke in spokes), *pairs]
     edges += [("loop", "loop"), ("hub", None), pairs[0][::-1]]
 
     groups = {}
-    labels = connected_components(spark.createDataFrame(edges, "a string, b string"))
+    labels = connected_components(spark.createDataFrame(edges, "a string, b string"), 20)
     for node, component in rows_of(labels):
         groups.setdefault(component, []).append(node)
     assert sorted(groups.values()) == sorted(map(sorted, [chain, ["hub", *spokes], *pairs]))

@@ -5,7 +5,7 @@ from datetime import date
 from unittest.mock import Mock
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from reelmart.operators.joins import splittable_join
 from reelmart.plans.catalog import queries
@@ -14,12 +14,7 @@ from reelmart.reports.charts import daily_chart
 from reelmart.reports.selection import Selection
 from reelmart.session import scratch_path, shared_folder
 from reelmart.star import build_distributors, build_facts, with_dates, with_distributor
-
-
-def executed_plan(frame: DataFrame) -> str:
-    """The plan that ran, after adaptive execution has had its say."""
-    frame.collect()
-    return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+from tests.compare import executed_plan
 
 
 @pytest.fixture
@@ -44,7 +39,7 @@ def plan(spark, sample, configure, spread_out):
         ("revenue_with_rating_as_of", 3),
         ("filter_cascade", 5),
         ("filter_options", 7),
-        ("daily_chart", 9),
+        ("daily_chart", 6),
     ],
 )
 def test_tables_are_scanned_once_and_work_stays_in_the_jvm(plan, name, shuffles):
@@ -85,7 +80,9 @@ def test_a_title_filter_reaches_the_scan(plan):
 
 
 def test_payloads_are_parsed_once(plan):
-    assert plan("flatten_payloads").count("from_json") == 1
+    assert len(
+        re.findall(r"from_json\(ArrayType\(StructType\(StructField\(seal", plan("flatten_payloads"))
+    ) == 1
 
 
 def test_a_date_range_reaches_the_scan_of_the_facts(spark, sample, configure):
@@ -129,7 +126,9 @@ def test_the_join_of_a_dominant_group_to_its_summary_is_split(lopsided):
 
 
 def test_a_place_shared_by_a_third_of_the_chart_is_split(lopsided):
-    assert "skew=true" in executed_plan(daily_chart(with_dates(lopsided)))
+    chart = daily_chart(with_dates(lopsided))
+    rows_per_task = chart.groupBy(F.spark_partition_id()).agg(F.count("rank"))
+    assert max(count for _, count in rows_per_task.collect()) < 6_000
 
 
 def test_intermediate_data_goes_to_the_folder_that_the_session_names(spark):

@@ -2,23 +2,24 @@
 
 import os
 import random
-from functools import partial
 from itertools import product
 
+import pandas as pd
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reelmart.schemas import REVENUE_LOADS, STAMP
-from reelmart.sources.feed import FeedFormat
+from reelmart.plans.loading import append_parquet, incremental_scan
+from reelmart.schemas import REVENUE_CORRECTIONS, REVENUE_LOADS, STAMP
+from reelmart.sources.feed import FeedFormat, scan_lines
 from reelmart.sources.files import FileTable
-from reelmart.sources.loads import LoadTable
-from reelmart.sources.paths import StoragePath
+from reelmart.sources.loads import RECEIPT, LoadTable
 from reelmart.sources.run_log import RunLog, job_states
-from reelmart.sources.versioned import VersionedTable
+from reelmart.sources.stored import StoredTable
+from reelmart.sources.swap import SwappedFolder
 from tests.compare import assert_rows
-from tests.exports import HEADER, deliver, load
+from tests.exports import HEADER, deliver, load, stamped, write, write_rows
 
 TEXTS = StructType().add("a", "string").add("b", "string").add("n", "long")
 
@@ -71,63 +72,90 @@ def stamps_in(rows):
     return sorted(row[0] for row in rows.select(STAMP).collect())
 
 
-def test_a_source_lands_each_stamp_once(spark, bronze):
+def files(spark, *stamps):
+    """One row per stamp, each from a file that is named after it."""
+    return loads(spark, *stamps).withColumn(RECEIPT, F.col(STAMP).cast("string"))
+
+
+def test_each_file_lands_once_whatever_its_stamp(spark, bronze):
     assert bronze.read_or_empty().count() == 0
-    assert bronze.append_once(loads(spark, 1, 1, 2), "feed") == 3
+    assert bronze.append_files(files(spark, 1, 1, 2)) == 3
     first_files = set(bronze.read().inputFiles())
-    assert bronze.append_once(loads(spark, 1, 2, 3), "feed") == 1
-    assert bronze.append_once(loads(spark, 3), "another source") == 1
+    assert bronze.append_files(files(spark, 1, 2, 3)) == 1
+    assert bronze.append_files(files(spark, 3).withColumn(RECEIPT, F.lit("another"))) == 1
     assert first_files < set(bronze.read().inputFiles())
     assert stamps_in(spark.read.parquet(bronze.path)) == [1, 1, 2, 3, 3]
 
 
+def test_a_second_correction_batch_under_an_old_stamp_lands_once(spark, tmp_path):
+    def correction(row_id):
+        return [(row_id, "t", "d", None, 1, 1, *stamped(1))]
+
+    export = write(
+        tmp_path, revenue_loads=[load("d", "t", 1, 1)], revenue_corrections=correction("x")
+    )
+    target = str(tmp_path / "bronze")
+    assert append_parquet(spark, export, target).count() == 2
+    write_rows(tmp_path / "revenue_corrections.parquet", REVENUE_CORRECTIONS, correction("y"))
+    for _ in range(2):
+        corrections = append_parquet(spark, export, target).where("tickets = 1")
+        assert_rows(corrections.select("id"), ["x", "y"])
+
+
 def test_a_stream_lands_each_batch_once(spark, bronze):
-    landed = [bronze.append_once(loads(spark, 1), "stream", batch) for batch in (0, 0, 1, 1)]
+    landed = [bronze.append_batch(loads(spark, 1), "stream", batch) for batch in (0, 0, 1, 1)]
     assert landed == [1, 0, 1, 0]
     assert stamps_in(bronze.read()) == [1, 1]
 
 
-@pytest.mark.parametrize("moves_before_the_stop", range(4))
-def test_a_landing_that_stops_at_any_step_is_completed_once(
-    spark, bronze, monkeypatch, moves_before_the_stop
-):
+@pytest.mark.parametrize("renames", range(3, 12))
+def test_a_landing_that_stops_at_any_step_is_completed_once(spark, bronze, stopping_after, renames):
     bronze.append(loads(spark, 2))
-    allowed, move = iter(range(moves_before_the_stop)), StoragePath.move_to
-
-    def move_or_stop(source, target):
-        if next(allowed, None) is None:
-            raise InterruptedError
-        move(source, target)
-
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(StoragePath, "move_to", move_or_stop)
-        bronze.append_once(loads(spark, 1, 2, 3), "feed")
+    with stopping_after(renames):
+        bronze.append_files(files(spark, 1, 2, 3))
     assert bronze.landed_since(0)[0] == 1
-    bronze.append_once(loads(spark, 1, 2, 3), "feed")
+    bronze.append_files(files(spark, 1, 2, 3))
     assert stamps_in(bronze.read()) == [1, 2, 2, 3]
     assert bronze.landed_since(1) == (2, [1, 2, 3])
 
 
-def test_loads_up_to_the_cursor_are_never_opened(spark, bronze, tmp_path):
+def test_loads_up_to_the_cursor_are_never_opened(spark, tmp_path):
+    bronze = LoadTable(spark, tmp_path / "bronze/revenues", REVENUE_LOADS)
     bronze.append(loads(spark, 100, 200))
+    RunLog(spark, tmp_path / "runs").record("silver_revenues", "success", 100)
     # The damage is made up for the test.
-    next((tmp_path / "bronze" / f"{STAMP}=100").glob("part-*")).write_text("damaged")
-    assert_rows(bronze.read(after=100), [load("d", "t", 1, 200)])
+    next(tmp_path.glob(f"bronze/revenues/{STAMP}=100/part-*")).write_text("damaged")
+    stored = set(tmp_path.rglob("*"))
+    assert_rows(incremental_scan(spark, str(tmp_path)), [load("d", "t", 1, 200)])
     assert bronze.read(after=200).count() == 0
+    assert set(tmp_path.rglob("*")) == stored
 
 
-def test_replacing_a_table_leaves_no_old_rows(spark, tmp_path):
-    table = VersionedTable(spark, tmp_path / "gold")
+@pytest.mark.parametrize("renames", range(1, 5))
+def test_replacing_a_table_leaves_no_old_rows_even_after_a_stop(
+    spark, tmp_path, stopping_after, renames
+):
+    table = StoredTable(spark, tmp_path / "gold")
     with pytest.raises(FileNotFoundError):
         table.read()
     assert table.replace(spark.range(5)) == 5
+    with stopping_after(renames):
+        table.replace(spark.range(4))
+    assert table.read().count() == (5 if renames < 2 else 4)
+    table.prepare()
     assert table.replace(table.read().where("id < 2")) == 2
-    assert_rows(table.read(), [(0,), (1,)])
+    assert_rows(spark.read.parquet(table.path), [(0,), (1,)])
+    assert sorted(pd.read_parquet(table.path)["id"]) == [0, 1]
+    assert len(SwappedFolder(spark, table.path).superseded()) == (2 if renames < 2 else 3)
+
+
+def feed_lines(spark, path, feed=FeedFormat()):
+    return feed.split_headers(scan_lines(spark.read, str(path)), str(path))[0]
 
 
 def read_feed(spark, path, **options):
     feed = FeedFormat(**options)
-    return feed.sort_out(feed.read_lines(spark, str(path)))
+    return [rows.drop(RECEIPT) for rows in feed.sort_out(feed_lines(spark, path, feed))]
 
 
 def test_a_broken_line_does_not_affect_its_neighbours(spark, tmp_path):
@@ -156,15 +184,7 @@ def test_lines_arrive_unchanged_whatever_they_hold(spark, tmp_path):
     characters = ',"\\ \t\0#é\N{BYTE ORDER MARK}'
     lines = ["".join(start) + "x" + start[0] for start in product(characters, repeat=3)]
     deliver(tmp_path, 1, *lines)
-    assert_rows(FeedFormat().read_lines(spark, str(tmp_path)).select("line"), zip(lines))
-
-
-@pytest.mark.parametrize("path", ["", "batch_time=1/takings.csv"])
-def test_landed_deliveries_are_skipped(spark, tmp_path, path):
-    deliver(tmp_path, 1, "a line")
-    os.utime(tmp_path / "batch_time=1" / "takings.csv", (1, 1))
-    read = partial(FeedFormat().read_lines, spark, str(tmp_path / path))
-    assert (read(skip=[2]).count(), read(skip=[1]).count()) == (1, 0)
+    assert_rows(feed_lines(spark, tmp_path).select("line"), zip(lines))
 
 
 def test_a_file_read_by_many_tasks_loses_only_its_header(spark, tmp_path, configure):

@@ -5,6 +5,7 @@ import random
 from collections import defaultdict
 from datetime import UTC, datetime
 from functools import partial
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -15,7 +16,7 @@ from reelmart.plans.export import TABLES, Export
 from reelmart.plans.sql import statements
 from reelmart.schemas import QUARANTINE, REVENUE_LOADS
 from reelmart.sources.loads import LoadTable
-from reelmart.sources.versioned import VersionedTable
+from reelmart.sources.stored import StoredTable
 from reelmart.streaming import lookups, revenues
 from reelmart.streaming.file_stream import FileStream
 from tests.compare import assert_matches_sql, assert_rows, rows_of
@@ -56,12 +57,12 @@ def stream(spark, tmp_path):
 
 
 def test_upserted_revenues_equal_silver(spark, stream, awkward):
-    silver = VersionedTable(spark, stream(revenues.upsert_revenues, "revenue_loads"))
+    silver = StoredTable(spark, stream(revenues.upsert_revenues, "revenue_loads"))
     assert_matches_sql(silver.read(), awkward, statements()["silver_revenues"])
 
 
 def test_restated_rows_replace_their_amounts_in_the_daily_totals(spark, stream, awkward):
-    totals = VersionedTable(spark, stream(revenues.track_daily_revenue, "revenue_loads")).read()
+    totals = StoredTable(spark, stream(revenues.track_daily_revenue, "revenue_loads")).read()
     assert_matches_sql(totals.drop("records"), awkward, statements()["daily_revenue"])
     days = Export(spark, awkward).days().where("date IS NOT NULL")
     assert_rows(totals.drop("revenue"), rows_of(days.groupBy("date").count()))
@@ -69,26 +70,32 @@ def test_restated_rows_replace_their_amounts_in_the_daily_totals(spark, stream,
 
 def test_each_unseen_title_is_queued_once(spark, stream, awkward):
     start = partial(lookups.queue_new_titles, metadata=Export(spark, awkward).metadata())
-    queue = lookups.title_queue(spark, stream(start, "revenue_loads"))
+    queue = StoredTable(spark, stream(start, "revenue_loads"))
     assert_matches_sql(queue.read(), awkward, statements()["new_titles"])
 
 
 def test_the_latest_hit_per_returned_title_stays(spark, stream, awkward):
-    table = VersionedTable(spark, stream(lookups.upsert_metadata, "lookup_responses")).read()
+    table = StoredTable(spark, stream(lookups.upsert_metadata, "lookup_responses")).read()
     found = hits(Export(spark, awkward).table("lookup_responses")).where("title IS NOT NULL")
     oldest_first = sorted(rows_of(found.select(*table.columns)), key=lambda row: row[-2:])
     assert_rows(table, {row[0]: row for row in oldest_first}.values())
 
 
 def test_late_answers_count_towards_their_own_day(spark, stream, awkward):
-    target = stream(partial(lookups.track_quota, quota=20), "lookup_responses")
+    def start(*arguments):
+        with patch.object(
+            spark.conf, "set", side_effect=AssertionError("a shared setting changed")
+        ):
+            return lookups.track_quota(*arguments, quota=20)
+
+    target = stream(start, "lookup_responses")
     days = defaultdict(list)
     for answer in with_outcome(Export(spark, awkward).table("lookup_responses")).collect():
         days[datetime.fromtimestamp(answer.requested_at, UTC).date()].append(answer.outcome)
     kinds = "found", "not_found", "rate_limited", "error"
     expected = [(day, len(got), *map(got.count, kinds), len(got) > 20) for day, got in days.items()]
     assert {row[-1] for row in expected} == {True, False}
-    assert_rows(VersionedTable(spark, target).read(), expected)
+    assert_rows(StoredTable(spark, target).read(), expected)
 
 
 def test_feed_files_flow_through_bronze_into_silver_exactly_once(spark, tmp_path):
@@ -106,5 +113,5 @@ def test_feed_files_flow_through_bronze_into_silver_exactly_once(spark, tmp_path
     assert LoadTable(spark, f"{bronze}_quarantine", QUARANTINE).read().count() == 1
 
     main(["stream", "revenues", str(bronze), str(silver), "--checkpoint", str(tmp_path / "seen")])
-    current = VersionedTable(spark, silver).read()
+    current = StoredTable(spark, silver).read()
     assert_rows(current.select("title", "revenue"), [("a", 5), ("b", 7)])

@@ -1,8 +1,10 @@
 """The jobs from CSV files to the dashboard, on an example small enough to work out by hand."""
 
 import json
+import os
 from datetime import date
 
+import pandas as pd
 import pytest
 from pyspark.errors import AnalysisException, SparkRuntimeException
 
@@ -10,13 +12,14 @@ from reelmart.cli import main
 from reelmart.jobs.dashboard import Dashboard
 from reelmart.jobs.settings import SettingsError
 from reelmart.jobs.warehouse import Warehouse
+from reelmart.plans.catalog import queries
 from reelmart.quality.gold import data_quality_report, join_audit
 from reelmart.reports.selection import Selection
-from reelmart.schemas import LOOKUP_RESPONSES
+from reelmart.schemas import LOOKUP_RESPONSES, QUARANTINE, STAMP
 from reelmart.sources.loads import LoadTable
 from reelmart.sources.run_log import RunLog, job_states
-from tests.compare import assert_rows, rows_of
-from tests.exports import deliver, write_rows
+from tests.compare import assert_rows, executed_plan, rows_of
+from tests.exports import HEADER, deliver, write_rows
 
 # Made-up answers of the lookup service.
 ANSWERS = {
@@ -80,13 +83,65 @@ def statuses(warehouse) -> dict[str, str]:
 def test_a_refresh_fills_all_layers_and_a_second_adds_nothing(refreshed):
     assert_rows(refreshed.reconcile(), RECONCILED)
     counts = refreshed.run()
-    assert counts["bronze_revenues"]["checked"] == counts["bronze_metadata"]["asked"] == 0
+    assert counts["bronze_revenues"]["checked"] == counts["fact_revenues"]["written"] == 0
+    assert counts["bronze_metadata"] == {"asked": 2, "landed": 0}
     assert counts["silver_revenues"] == {"inserted": 0, "updated": 0, "total": 5}
     assert_rows(refreshed.reconcile(), RECONCILED)
     assert statuses(refreshed) == dict.fromkeys(refreshed.jobs, "success")
     assert refreshed.log.progress("silver_revenues").watermark == 200
 
 
+def test_any_parquet_reader_sees_exactly_the_current_rows(spark, warehouse, tmp_path):
+    for run in range(3):
+        deliver(tmp_path / "feed", 400 + run, f"r7,2024-01-06,Alpha,{run},1,Acme")
+        warehouse.run("bronze_revenues", "silver_revenues", "fact_revenues")
+    for path in (str(tmp_path / table) for table in ("silver/revenues", "gold/fact_revenues")):
+        assert_rows(spark.read.parquet(path).select("revenue"), zip([None, 2, 50, 150, 400]))
+        assert pd.read_parquet(path)["revenue"].agg(["size", "sum"]).tolist() == [5, 602]
+    forced = warehouse.with_settings("fact_revenues", force=True).run("fact_revenues")
+    assert forced == {"fact_revenues": {"total": 5, "written": 5}}
+
+
+@pytest.mark.parametrize(
+    ("name", "selection", "count"),
+    [
+        ("daily_revenue", Selection(), 4),
+        ("daily_revenue", Selection(genre="Drama"), 2),
+        ("top_movies_by_revenue", Selection(), 4),
+        ("top_movies_by_rating", Selection(distributor="Acme"), 1),
+        ("genre_distribution", Selection(first_day=date(2024, 1, 6), last_day=date(2024, 3, 1)), 2),
+        ("sample_rows", Selection(enriched_only=True), 3),
+        ("run_coverage", Selection(distributor="-"), 1),
+    ],
+)
+def test_every_layer_gives_the_same_report(spark, refreshed, name, selection, count):
+    def report(layer):
+        return queries()[name](spark, refreshed.root, selection=selection, layer=layer)
+
+    expected = rows_of(report("bronze"))
+    assert len(expected) == count
+    for stored in map(report, (None, "gold")):
+        assert "WindowGroupLimit" not in executed_plan(stored)
+        assert not any("/bronze/" in file for file in stored.inputFiles())
+        assert_rows(stored, expected)
+
+
+def test_the_dashboard_stores_choices_quality_and_samples_of_its_selection(
+    spark, refreshed, tmp_path
+):
+    def stored(name):
+        return spark.read.parquet(str(tmp_path / "dashboard" / name))
+
+    Dashboard(spark, tmp_path / "dashboard").refresh(refreshed.star(), Selection(distributor="-"))
+    assert_rows(stored("filter_cascade").select("step", "records"), enumerate([5, 5, 5, 1, 1]))
+    bounds = [("date_min", "2024-01-05"), ("date_max", "2024-02-05")]
+    names = [("distributor", name) for name in ("-", "Acme", "Bolt")]
+    assert_rows(stored("filter_options"), [*bounds, *names, ("genre", "Musical")])
+    assert_rows(stored("data_quality_report"), [(5, 4, 4, 1, 1, 100.0, 0, 1, 0)])
+    assert_rows(stored("sample_rows"), [(1, date(2024, 1, 5), "Beta", "-", 50, None, 5.0, 1)])
+    assert stored("top_movies_by_revenue").first()[-2:] == ("$0.00M", "N/A")
+
+
 def test_the_dashboard_of_the_example(spark, refreshed, tmp_path):
     dashboard = Dashboard(spark, tmp_path / "dashboard")
     dashboard.refresh(refreshed.star())
@@ -103,7 +158,7 @@ def test_the_dashboard_of_the_example(spark, refreshed, tmp_path):
         [(1, "Bolt", 400, 50.0), (2, "Acme", 350, 43.75), (3, "-", 50, 6.25)],
     )
     assert_rows(
-        reports["top_movies_by_revenue"],
+        reports["top_movies_by_revenue"].drop("revenue_text", "theaters_text"),
         [
             (1, "Delta", 400, 40.0, None, "Bolt"),
             (2, "Alpha", 350, 16.0, 8.0, "Acme"),
@@ -112,7 +167,7 @@ def test_the_dashboard_of_the_example(spark, refreshed, tmp_path):
         ],
     )
     assert_rows(
-        reports["top_movies_by_rating"],
+        reports["top_movies_by_rating"].drop("revenue_text"),
         [(1, "Alpha", 8.0, 350, "Drama, Music", 2024), (2, "Beta", 5.0, 50, "Musical", 2024)],
     )
 
@@ -130,13 +185,15 @@ def test_the_dashboard_of_the_example(spark, refreshed, tmp_path):
     ],
 )
 def test_filters_change_the_selection_but_not_the_table_sizes(refreshed, selection, records):
-    report = data_quality_report(refreshed.star().wide(), selection).first()
+    cells = selection.summed(refreshed.star().wide(), "genre", "is_enriched")
+    report = data_quality_report(cells, selection).first()
     assert report[:4] == (5, 4, 4, records)
 
 
 def test_later_deliveries_are_merged_alone_and_backdated_ones_are_not_lost(warehouse, tmp_path):
     jobs = "bronze_revenues", "silver_revenues"
-    assert warehouse.run(*jobs)["bronze_revenues"] == {"checked": 7, "landed": 6, "quarantined": 1}
+    counts = warehouse.run(*jobs)["bronze_revenues"]
+    assert counts == {"checked": 7, "landed": 6, "quarantined": 1, "unexpected_headers": 0}
 
     deliver(tmp_path / "feed", 400, "r7,2024-01-06,Alpha,1,1,Acme", "r8,2024-03-01,Echo,2,1,Acme")
     silver = warehouse.run(*jobs)["silver_revenues"]
@@ -148,6 +205,65 @@ def test_later_deliveries_are_merged_alone_and_backdated_ones_are_not_lost(wareh
     assert_rows(latest.select("id"), [("r7",), ("r8",), ("r0",)])
 
 
+def land(warehouse, **settings):
+    changed = warehouse.with_settings("bronze_revenues", **settings)
+    return changed.run("bronze_revenues")["bronze_revenues"]
+
+
+def test_a_late_file_of_a_landed_delivery_lands_once(warehouse, tmp_path):
+    land(warehouse)
+    deliver(tmp_path / "feed", 100, "r7,2024-01-07,Alpha,1,1,Acme", name="rest [2] + 50%.csv")
+    assert [land(warehouse)["landed"] for _ in range(2)] == [1, 0]
+    assert warehouse.read("bronze_revenues").where(f"{STAMP} = 100").count() == 5
+
+
+def test_files_of_one_second_and_a_replaced_file_land_once(warehouse, tmp_path):
+    (tmp_path / "flat").mkdir()
+    for name, row_id, second in [("a.csv", 1, 500), ("b.csv", 2, 500), ("a.csv", 3, 600)]:
+        (tmp_path / "flat" / name).write_text(f"{HEADER}\n{row_id},d,t,1,1,x\n")
+        os.utime(tmp_path / "flat" / name, (second, second))
+        assert land(warehouse, source="flat")["landed"] == 1
+    assert land(warehouse, source="flat")["checked"] == 0
+    landed = warehouse.read("bronze_revenues").select("id", STAMP)
+    assert_rows(landed, [("1", 500), ("2", 500), ("3", 600)])
+
+
+@pytest.mark.parametrize(
+    ("by_name", "landed", "malformed"),
+    [
+        (False, [("1", 2, 300), ("3", 300, 2)], ["   ", "2,d,t,300,2,x,EUR"]),
+        (True, [("1", 300, 2), ("2", 300, 2)], ["   ", "3,d,t,300,2,x"]),
+    ],
+)
+def test_unexpected_headers_are_reported_and_no_line_is_lost(
+    spark, tmp_path, by_name, landed, malformed
+):
+    # The faulty files are made up for the test.
+    feed, swapped = tmp_path / "feed", "id,date,title,theaters,revenue,distributor"
+    deliver(feed, 1, "1,d,t,2,300,x", header=swapped)
+    deliver(feed, 2, "2,d,t,300,2,x,EUR", header=f"{HEADER},currency")
+    deliver(feed, 3, "3,d,t,300,2,x", header="")
+    deliver(feed, 4, "   ", "", header="\N{BYTE ORDER MARK}" + HEADER.replace("id", '"id"'))
+    warehouse = Warehouse(spark, tmp_path)
+    assert land(warehouse, by_name=by_name)["unexpected_headers"] == 3
+    assert_rows(warehouse.read("bronze_revenues").select("id", "revenue", "theaters"), landed)
+    quarantine = LoadTable(spark, tmp_path / "bronze/quarantine", QUARANTINE).read()
+    headers = [(line, "unexpected_header") for line in (swapped, f"{HEADER},currency", "")]
+    assert_rows(
+        quarantine.select("line", "reasons"), headers + [(line, "malformed") for line in malformed]
+    )
+
+
+def test_the_next_run_asks_for_failed_and_for_new_titles(warehouse, tmp_path):
+    jobs = "bronze_revenues", "bronze_metadata"
+    write_rows(tmp_path / "outage" / "log.parquet", LOOKUP_RESPONSES, [])
+    down = warehouse.with_settings("bronze_metadata", service={"recorded": "outage"})
+    assert down.run(*jobs)["bronze_metadata"] == {"asked": 4, "landed": 0}
+    deliver(tmp_path / "feed", 400, "r7,2024-03-01,Echo,2,1,Acme")
+    assert warehouse.run(*jobs)["bronze_metadata"] == {"asked": 5, "landed": 3}
+    assert_rows(warehouse.read("bronze_metadata").select(STAMP), [(301,)] * 3)
+
+
 def test_a_backfill_reads_each_load_once_and_a_rebuild_may_change_the_key(warehouse):
     def merged(**values):
         counts = warehouse.with_settings("silver_revenues", **values).run("silver_revenues")
@@ -181,7 +297,7 @@ def test_jobs_that_stop_before_logging_their_success_repeat_nothing(warehouse, m
 
 
 def test_stored_answers_are_landed_after_a_stop_without_asking_again(warehouse, monkeypatch):
-    append = LoadTable.append
+    append = LoadTable.append_batch
 
     def stop_at_metadata(table, *arguments):
         if table.path.endswith("metadata"):
@@ -189,12 +305,12 @@ def test_stored_answers_are_landed_after_a_stop_without_asking_again(warehouse,
         return append(table, *arguments)
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(LoadTable, "append", stop_at_metadata)
+        patch.setattr(LoadTable, "append_batch", stop_at_metadata)
         warehouse.run("bronze_revenues", "bronze_metadata")
     assert warehouse.run("bronze_metadata") == {"bronze_metadata": {"asked": 0, "landed": 3}}
 
     next_day = warehouse.with_settings("bronze_metadata", batch_time=86_700)
-    assert next_day.run("bronze_metadata") == {"bronze_metadata": {"asked": 2, "landed": 1}}
+    assert next_day.run("bronze_metadata") == {"bronze_metadata": {"asked": 2, "landed": 0}}
     thrifty = warehouse.with_settings("bronze_metadata", batch_time=173_100, ask_again=False)
     assert thrifty.run("bronze_metadata") == {"bronze_metadata": {"asked": 0, "landed": 0}}
 
@@ -238,7 +354,10 @@ def test_command_line(spark, refreshed, sample, tmp_path, capsys):
     expected_output = {
         ("run", refreshed.root, "dim_distributor", "--settings", str(settings)): '"total": 4',
         ("run", refreshed.root, "dim_movies"): '"total": 4',
-        ("superseded", refreshed.table("dim_movies").path): "gold/dim_movies/data-",
+        ("superseded", refreshed.table("dim_movies").path): "gold/_dim_movies.changes/",
+        ("compact", refreshed.table("silver_revenues").path): "5 rows",
+        ("query", "daily_revenue", refreshed.root, "--genre", "Drama"): "2024-01-05|    150",
+        ("query", "kpi_summary", refreshed.root, "--layer", "gold"): "800",
         ("status", refreshed.root): "success",
         ("reconcile", refreshed.root): "900",
         ("table", refreshed.root, "dim_distributor", "--settings", str(settings)): "Bolt",
@@ -253,6 +372,6 @@ def test_command_line(spark, refreshed, sample, tmp_path, capsys):
         main(arguments)
         assert text in capsys.readouterr().out
     with pytest.raises(SystemExit, match="takes only"):
-        main(["query", "daily_revenue", sample, "--genre", "Drama"])
+        main(["query", "load_monitor", sample, "--genre", "Drama"])
     main(["table", refreshed.root, "fact_revenues", "--output", str(tmp_path / "facts")])
     assert spark.read.parquet(str(tmp_path / "facts")).count() == 5
