@@ -94,8 +94,9 @@ def _join_sides(lines: DataFrame, edits: int, crowd: int) -> tuple[DataFrame, Da
 
 def _entries(lines: DataFrame, edits: int, crowd: int) -> DataFrame:
     """The segments and probes that meet those of another line. Only they are given their text."""
-    keys = lines.withColumn("length", F.length("line")).select("id", F.inline(_keys(edits)))
-    keys = keys.where(F.col("key").isNotNull())
+    # At four bytes per character a substring is found at once, and not by walking the line.
+    wide = lines.select("id", F.encode("line", "UTF-32").alias("wide"))
+    keys = wide.select("id", F.inline(_keys(F.col("wide"), edits))).where(F.col("key").isNotNull())
     contested = lookup_side(
         keys.groupBy("key")
         .agg(F.count("*").alias("lines"), F.bool_or("indexed").alias("indexed"))
@@ -124,7 +125,7 @@ def _entries(lines: DataFrame, edits: int, crowd: int) -> DataFrame:
     )
 
 
-def _keys(edits: int) -> Column:
+def _keys(wide: Column, edits: int) -> Column:
     """A line's own segments, and the substrings that can be a segment of a line no longer than it.
 
     Some matching segment has at most as many edits before it as there are segments before it, and
@@ -132,12 +133,12 @@ def _keys(edits: int) -> Column:
     """
     keys = []
     for longer_by in range(edits + 1):
-        length = F.col("length").cast("long") - longer_by
+        length = F.shiftright(F.length(wide), 2).cast("long") - longer_by
         for number in range(edits + 1):
             start, end = (F.floor(length * n / (edits + 1)) for n in (number, number + 1))
             after = edits - number
             for shift in range(max(-number, longer_by - after), min(number, longer_by + after) + 1):
-                text = F.substr(F.col("line"), start + shift + 1, end - start)
+                text = F.substr(wide, 4 * (start + shift) + 1, 4 * (end - start))
                 key = F.when(length >= 0, F.xxhash64(length, F.lit(number), text))
                 indexed = F.lit(longer_by == shift == 0)
                 keys.append(F.struct(key.alias("key"), indexed.alias("indexed")))
