@@ -73,9 +73,9 @@ def as_lists(values: np.ndarray | pa.Array, lengths: np.ndarray) -> pa.Array:
 
 
 def scramble(values: np.ndarray) -> np.ndarray:
-    """A one-to-one map of 64-bit numbers under which every bit affects the high ones."""
-    values = values.astype(np.uint64) * np.uint64(_MULTIPLIER)
-    values ^= values >> np.uint64(32)
+    """A one-to-one map of 64-bit numbers that spreads every bit upwards and downwards."""
+    values = values.astype(np.uint64, copy=False) * np.uint64(_MULTIPLIER)
+    values ^= values >> np.uint64(29)
     values *= np.uint64(_MULTIPLIER)
     return values
 

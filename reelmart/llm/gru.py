@@ -8,53 +8,42 @@ import heapq
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 
-from reelmart.llm.arrays import offsets_of, ranges
-
 # Ends a text, and as an input starts the next from a clean state.
 END = 0
 _PADDING = -1
-_LANES = 256
+_LANES = 384
 # A short stream gets fewer lanes, so that it still makes so many updates.
-_LEAST_UPDATES = 240
+_LEAST_UPDATES = 160
+# The most that a state may add to a logit, which keeps the exponentials within single precision.
+_LOGIT_RANGE = 64.0
 
 
 class _Weights(NamedTuple):
-    """The matrices inside a flat vector of weights, or of their slopes, as views."""
+    """The matrices inside a flat vector of weights, or of their slopes, as views.
+
+    ``cell`` maps a step's embedding, state and a constant 1 to four blocks: the update gate, the
+    reset gate, and what the embedding and what the state contribute to the candidate. The output
+    matrices take a state and a constant 1.
+    """
 
     embedding: np.ndarray
-    input: np.ndarray
-    recurrent: np.ndarray
-    bias: np.ndarray
+    cell: np.ndarray
     class_output: np.ndarray
-    class_bias: np.ndarray
     word_output: np.ndarray
-    word_bias: np.ndarray
 
 
 class _Run(NamedTuple):
-    """What each step of a window computed. Gates are stacked as update, reset and candidate."""
+    """What each step took in and computed. The third block of ``gates`` is the candidate."""
 
-    embedded: np.ndarray
     continues: np.ndarray
+    feeds: np.ndarray
     gates: np.ndarray
-    recalled: np.ndarray
-    before: np.ndarray
-    states: np.ndarray
-
-
-class _Output(NamedTuple):
-    """The predictions for a window's ``cells``, which are sorted into ``groups`` by class."""
-
-    cells: np.ndarray
     states: np.ndarray
-    groups: list[tuple[int, slice]]
-    by_class: "_Softmax"
-    by_word: "_Softmax"
-    log_p: np.ndarray
 
 
 @dataclass(frozen=True)
@@ -62,11 +51,15 @@ class Network:
     """The sizes of the network. Symbol ``s`` is in class ``s // class_size``."""
 
     hidden: int = 16
-    embedding: int = 16
+    embedding: int = 15
     classes: int = 32
     class_size: int = 32
     window: int = 16
 
+    def __post_init__(self):
+        if not 4 <= self.symbols <= 1 << 15:
+            raise ValueError("a network has between 4 and 32,768 symbols")
+
     @property
     def symbols(self) -> int:
         return self.classes * self.class_size
@@ -75,13 +68,13 @@ class Network:
         """One flat vector of weights that predicts the symbols by their frequencies alone."""
         flat = np.zeros(sum(map(math.prod, self._shapes())), np.float32)
         weights, random = self._named(flat), np.random.default_rng(seed)
-        for matrix in (weights.embedding, weights.input, weights.recurrent):
+        for matrix in (weights.embedding, weights.cell):
             matrix[:] = random.normal(0, 0.3 / math.sqrt(matrix.shape[1]), matrix.shape)
         # Update gates start out at a range of time scales, from a few words to a paragraph.
-        weights.bias[: self.hidden, 0] = np.linspace(-4, 1, self.hidden)
-        by_class = frequencies.reshape(self.classes, self.class_size, 1)
-        weights.class_bias[:] = np.log(by_class.sum(axis=1) / by_class.sum())
-        weights.word_bias[:] = np.log(by_class / by_class.sum(axis=1, keepdims=True))
+        weights.cell[: self.hidden, -1] = np.linspace(-2, 0.5, self.hidden)
+        by_class = frequencies.reshape(self.classes, self.class_size)
+        weights.class_output[:, -1] = np.log(by_class.sum(axis=1) / by_class.sum())
+        weights.word_output[..., -1] = np.log(by_class / by_class.sum(axis=1, keepdims=True))
         return flat
 
     def train(self, flat: np.ndarray, stream: np.ndarray, rate: float) -> np.ndarray:
@@ -90,8 +83,8 @@ class Network:
         padded = np.pad(stream, (0, -len(stream) % lanes), constant_values=_PADDING)
         grid = padded.reshape(lanes, -1)
         flat, mean, square = flat.copy(), np.zeros_like(flat), np.zeros_like(flat)
-        state = np.zeros((self.hidden, lanes), flat.dtype)
-        updates = math.ceil(grid.shape[1] / self.window)
+        weights, state = self._named(flat), np.zeros((self.hidden, lanes), flat.dtype)
+        updates, limit = math.ceil(grid.shape[1] / self.window), _LOGIT_RANGE / self.hidden
         for done, (inputs, targets) in enumerate(self._windows(grid)):
             gradient, state = self.gradient(flat, inputs, targets, state)
             gradient /= max(targets.size, float(np.linalg.norm(gradient)))
@@ -99,63 +92,66 @@ class Network:
             square += 0.01 * (gradient * gradient - square)
             step = rate * (1 - done / updates) * math.sqrt(1 - 0.99 ** (done + 1))
             flat -= step * mean / (np.sqrt(square) + 0.01 / math.sqrt(targets.size))
+            for output in (weights.class_output[..., :-1], weights.word_output[..., :-1]):
+                np.clip(output, -limit, limit, out=output)
         return flat
 
     def log_likelihoods(
         self, flat: np.ndarray, stream: np.ndarray, lengths: np.ndarray
     ) -> np.ndarray:
         """The natural log probability of each text in ``stream``, up to and with its ``END``."""
-        weights = self._named(flat)
+        weights = self._wired(flat)
         lane, start = _pack(lengths, min(_LANES, -(-lengths.sum() // lengths.max())))
         grid = np.full((lane.max() + 1, (start + lengths).max()), _PADDING, stream.dtype)
-        cells = ranges(lane * grid.shape[1] + start, lengths)
-        grid.ravel()[cells] = stream
+        for row, first, text in zip(lane, start, np.split(stream, np.cumsum(lengths))):
+            grid[row, first : first + len(text)] = text
         state = np.zeros((self.hidden, len(grid)), flat.dtype)
         logs = np.zeros(grid.T.shape, flat.dtype)
         for done, (inputs, targets) in enumerate(self._windows(grid)):
-            run = self._run(weights, inputs, state)
-            output, state = self._predict(weights, run.states, targets), run.states[-1]
-            logs[done * self.window :].ravel()[output.cells] = output.log_p
-        return np.add.reduceat(logs.T.ravel()[cells], offsets_of(lengths)[:-1], dtype=np.float64)
+            states = self._run(weights, inputs, state).states
+            prediction, state = _Prediction(weights, states, targets), states[-1, :-1]
+            logs[done * self.window :].ravel()[prediction.cells] = prediction.log_p()
+        spans = zip(lane, start, start + lengths)
+        return np.array([logs[first:end, row].sum(dtype=np.float64) for row, first, end in spans])
 
     def gradient(
         self, flat: np.ndarray, inputs: np.ndarray, targets: np.ndarray, state: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
         """The gradient of one window's negative log-likelihood, and the state after the window."""
         total = np.zeros_like(flat)
-        weights, slopes = self._named(flat), self._named(total)
+        weights, slopes = self._wired(flat), self._named(total)
         run = self._run(weights, inputs, state)
-        output = self._predict(weights, run.states, targets)
-        d_states = np.zeros((targets.size, self.hidden), flat.dtype)
-        d_states[output.cells] = _output_gradient(weights, slopes, output)
-        d_states = d_states.reshape(*targets.shape, -1).transpose(0, 2, 1).copy()
-        d_gates = self._unroll_backwards(weights, slopes, run, d_states)
-        slopes.bias[:, 0] = d_gates.sum(axis=0).sum(axis=1)
-        slopes.input[:] = (d_gates @ run.embedded).sum(axis=0)
-        d_embedded, symbols = weights.input.T @ d_gates, inputs.ravel().astype(np.intp)
-        for column in range(self.embedding):
-            slopes.embedding[:, column] = np.bincount(
-                symbols, d_embedded[:, column].ravel(), self.symbols
-            )
-        return total, run.states[-1]
-
-    def _shapes(self) -> _Weights:
-        return _Weights(
-            embedding=(self.symbols, self.embedding),
-            input=(3 * self.hidden, self.embedding),
-            recurrent=(3 * self.hidden, self.hidden),
-            bias=(3 * self.hidden, 1),
-            class_output=(self.classes, self.hidden),
-            class_bias=(self.classes, 1),
-            word_output=(self.classes, self.class_size, self.hidden),
-            word_bias=(self.classes, self.class_size, 1),
-        )
+        d_states = _Prediction(weights, run.states, targets).backwards(slopes)
+        d_embedded = self._unroll_backwards(weights, slopes, run, d_states)
+        symbols = inputs.ravel().astype(np.intp)
+        for column, values in enumerate(d_embedded):
+            slopes.embedding[:, column] = np.bincount(symbols, values.ravel(), self.symbols)
+        self._disconnect(slopes.cell)
+        return total, run.states[-1, :-1]
+
+    def _shapes(self) -> list[tuple[int, ...]]:
+        return [
+            (self.symbols, self.embedding),
+            (4 * self.hidden, self.embedding + self.hidden + 1),
+            (self.classes, self.hidden + 1),
+            (self.classes, self.class_size, self.hidden + 1),
+        ]
 
     def _named(self, flat: np.ndarray) -> _Weights:
         shapes = self._shapes()
         parts = np.split(flat, np.cumsum([math.prod(shape) for shape in shapes]))
         return _Weights(*map(np.reshape, parts, shapes))
 
+    def _wired(self, flat: np.ndarray) -> _Weights:
+        weights = self._named(flat)
+        return weights._replace(cell=self._disconnect(weights.cell.copy()))
+
+    def _disconnect(self, cell: np.ndarray) -> np.ndarray:
+        """Keep the candidate's two contributions apart, since only the state's is reset."""
+        _, _, from_embedding, from_state = cell.reshape(4, self.hidden, -1)
+        from_embedding[:, self.embedding : -1] = from_state[:, : self.embedding] = 0
+        return cell
+
     def _windows(self, grid: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Inputs and targets, by step and lane, of a grid that has a row per lane."""
         steps = np.pad(grid, ((0, 0), (1, 0)), constant_values=END).T.copy()
@@ -165,99 +161,98 @@ class Network:
 
     def _run(self, weights: _Weights, inputs: np.ndarray, state: np.ndarray) -> _Run:
         """Advance through a window."""
-        size = self.hidden
-        embedded = weights.embedding.take(inputs, axis=0)
-        gates = weights.input @ embedded.transpose(0, 2, 1)
-        gates += weights.bias
-        continues = (inputs != END).astype(state.dtype)
-        recalled = np.empty_like(gates)
-        before, states = np.empty((2, len(inputs), *state.shape), state.dtype)
+        (steps, lanes), kind = inputs.shape, state.dtype
+        continues = (inputs != END).astype(kind)
+        feeds = np.empty((steps, weights.cell.shape[1], lanes), kind)
+        gates = np.empty((steps, 4, self.hidden, lanes), kind)
+        states = np.empty((steps, self.hidden + 1, lanes), kind)
+        feeds[:, : self.embedding] = weights.embedding.take(inputs, axis=0).transpose(0, 2, 1)
+        feeds[:, -1] = states[:, -1] = 1
         for step, gate in enumerate(gates):
-            state = np.multiply(state, continues[step], out=before[step])
-            memory = np.matmul(weights.recurrent, state, out=recalled[step])
-            switches, candidate = gate[: 2 * size], gate[2 * size :]
-            switches += memory[: 2 * size]
-            _sigmoid_in_place(switches)
-            candidate += switches[size:] * memory[2 * size :]
+            state = np.multiply(state, continues[step], out=feeds[step, self.embedding : -1])
+            np.matmul(weights.cell, feeds[step], out=gate.reshape(-1, lanes))
+            update, reset, candidate, recalled = gate
+            # Half of 1 + tanh(x) is the logistic function of 2x.
+            switches = np.tanh(gate[:2], out=gate[:2])
+            switches += 1
+            switches *= 0.5
+            candidate += reset * recalled
             np.tanh(candidate, out=candidate)
-            state = np.add(state, switches[:size] * (candidate - state), out=states[step])
-        return _Run(embedded, continues, gates, recalled, before, states)
+            state = np.add(state, update * (candidate - state), out=states[step, :-1])
+        return _Run(continues, feeds, gates, states)
 
     def _unroll_backwards(
         self, weights: _Weights, slopes: _Weights, run: _Run, d_states: np.ndarray
     ) -> np.ndarray:
-        """Fill in the recurrent slopes and return those of the gates' inputs."""
-        d_gates, carried = np.empty_like(run.gates), 0
+        """Fill in the cell's slopes, and return the embeddings' by column, step and lane."""
+        d_embedded = np.empty((self.embedding, *run.continues.shape))
+        d_gates, carried = np.empty_like(run.gates[0]), 0
+        d_update, d_reset, d_candidate, d_recalled = d_gates
+        d_gates = d_gates.reshape(4 * self.hidden, -1)
         for step in reversed(range(len(d_states))):
-            update, reset, candidate = run.gates[step].reshape(3, self.hidden, -1)
-            d_update, d_reset, d_candidate = d_gates[step].reshape(3, self.hidden, -1)
+            (update, reset, candidate, recalled), feed = run.gates[step], run.feeds[step]
             d_state = d_states[step] + carried
             d_new = d_state * update
             d_old = d_state - d_new
-            np.multiply(d_old, run.states[step] - run.before[step], out=d_update)
+            np.multiply(d_old, run.states[step, :-1] - feed[self.embedding : -1], out=d_update)
             np.multiply(d_new, 1 - candidate * candidate, out=d_candidate)
-            d_gated = d_candidate * reset
-            np.multiply(d_gated * (1 - reset), run.recalled[step, 2 * self.hidden :], out=d_reset)
-            d_memory = np.concatenate([d_update, d_reset, d_gated])
-            slopes.recurrent[:] += d_memory @ run.before[step].T
-            carried = (d_old + weights.recurrent.T @ d_memory) * run.continues[step]
-        return d_gates
-
-    def _predict(self, weights: _Weights, states: np.ndarray, targets: np.ndarray) -> _Output:
-        """Score each target's class, and the target within that class only."""
-        targets = targets.ravel()
-        cells = np.argsort(targets, kind="stable")[np.count_nonzero(targets == _PADDING) :]
-        classes, members = np.divmod(targets[cells].astype(np.intp), self.class_size)
-        states = states.transpose(0, 2, 1).reshape(-1, self.hidden).take(cells, axis=0)
-        bounds = np.searchsorted(classes, np.arange(self.classes + 1)).tolist()
-        groups = [(c, slice(a, b)) for c, (a, b) in enumerate(zip(bounds, bounds[1:])) if a < b]
-        by_class = weights.class_output @ states.T
-        by_class += weights.class_bias
-        by_word = np.empty((self.class_size, len(cells)), states.dtype)
-        for number, group in groups:
-            logits = weights.word_output[number] @ states[group].T
-            np.add(logits, weights.word_bias[number], out=by_word[:, group])
-        by_class, by_word = _Softmax(by_class, classes), _Softmax(by_word, members)
-        log_p = by_class.log_p + by_word.log_p
-        return _Output(cells, states, groups, by_class, by_word, log_p)
-
-
-class _Softmax:
-    """A softmax down each column of ``logits``, which it overwrites, with one right answer each."""
-
-    def __init__(self, logits: np.ndarray, answers: np.ndarray):
-        self._answers = answers * len(answers) + np.arange(len(answers))
-        logits -= logits.max(axis=0)
-        chosen = logits.ravel()[self._answers]
-        self._powers = np.exp(logits, out=logits)
-        self._totals = self._powers.sum(axis=0)
-        self.log_p = chosen - np.log(self._totals)
-
-    def gradient(self) -> np.ndarray:
-        errors = self._powers * (1 / self._totals)
-        errors.ravel()[self._answers] -= 1
-        return errors
-
-
-def _output_gradient(weights: _Weights, slopes: _Weights, output: _Output) -> np.ndarray:
-    """Fill in the slopes of both softmax layers and return those of the states."""
-    d_class, d_word = output.by_class.gradient(), output.by_word.gradient()
-    slopes.class_output[:] = d_class @ output.states
-    slopes.class_bias[:, 0] = d_class.sum(axis=1)
-    d_states = d_class.T @ weights.class_output
-    for number, group in output.groups:
-        slopes.word_output[number] = d_word[:, group] @ output.states[group]
-        d_states[group] += d_word[:, group].T @ weights.word_output[number]
-    numbers, starts = zip(*((number, group.start) for number, group in output.groups))
-    slopes.word_bias[numbers, :, 0] = np.add.reduceat(d_word, starts, axis=1).T
-    return d_states
-
-
-def _sigmoid_in_place(values: np.ndarray) -> None:
-    values *= 0.5
-    np.tanh(values, out=values)
-    values *= 0.5
-    values += 0.5
+            np.multiply(d_candidate, reset, out=d_recalled)
+            np.multiply(d_recalled * (1 - reset), recalled, out=d_reset)
+            d_gates[: 2 * self.hidden] *= 2
+            slopes.cell[:] += d_gates @ feed.T
+            d_feed = weights.cell.T @ d_gates
+            d_embedded[:, step] = d_feed[: self.embedding]
+            carried = (d_old + d_feed[self.embedding : -1]) * run.continues[step]
+        return d_embedded
+
+
+class _Prediction:
+    """Two softmaxes for each target of a window: over the classes, and within its class only.
+
+    The ``cells`` of the window that are no padding are taken in the order of their classes.
+    """
+
+    def __init__(self, weights: _Weights, states: np.ndarray, targets: np.ndarray):
+        n_classes, class_size, width = weights.word_output.shape
+        self._weights, self._shape = weights, targets.shape
+        order = np.argsort(targets, axis=None, kind="stable")
+        self.cells = order[np.count_nonzero(targets == _PADDING) :]
+        classes, members = np.divmod(targets.take(self.cells), class_size)
+        bounds = np.searchsorted(classes, np.arange(n_classes + 1)).tolist()
+        self._groups = [(n, slice(a, b)) for n, (a, b) in enumerate(pairwise(bounds)) if a < b]
+        self._states = states.transpose(0, 2, 1).reshape(-1, width).take(self.cells, axis=0)
+
+        self._powers = np.empty((n_classes + class_size, len(classes)), states.dtype)
+        self._layers = by_class, by_word = self._powers[:n_classes], self._powers[n_classes:]
+        np.matmul(weights.class_output, self._states.T, out=by_class)
+        for number, group in self._groups:
+            np.matmul(weights.word_output[number], self._states[group].T, out=by_word[:, group])
+        np.exp(self._powers, out=self._powers)
+        self._totals = np.stack([layer.sum(axis=0) for layer in self._layers])
+        rows = np.stack([classes, n_classes + members], dtype=np.intp)
+        self._answers = rows * len(classes) + np.arange(len(classes))
+
+    def log_p(self) -> np.ndarray:
+        chosen = np.maximum(self._powers.take(self._answers), np.finfo(self._powers.dtype).tiny)
+        return (np.log(chosen) - np.log(self._totals)).sum(axis=0)
+
+    def backwards(self, slopes: _Weights) -> np.ndarray:
+        """Fill in the output slopes, and return those of the states by step, unit and lane."""
+        for layer, totals in zip(self._layers, self._totals):
+            layer *= 1 / totals
+        self._powers.ravel()[self._answers] -= 1
+        d_class, d_word = self._layers
+        np.matmul(d_class, self._states, out=slopes.class_output)
+        # The last row stays zero, for the padding.
+        d_sorted = np.zeros((len(self.cells) + 1, self._states.shape[1] - 1), d_class.dtype)
+        for number, group in self._groups:
+            errors = d_word[:, group]
+            np.matmul(errors, self._states[group], out=slopes.word_output[number])
+            np.matmul(errors.T, self._weights.word_output[number, :, :-1], out=d_sorted[group])
+        d_sorted[:-1] += d_class.T @ self._weights.class_output[:, :-1]
+        place = np.full(self._shape, -1)
+        place.ravel()[self.cells] = np.arange(len(self.cells))
+        return d_sorted.take(place, axis=0).transpose(0, 2, 1).copy()
 
 
 def _pack(lengths: np.ndarray, lanes: int) -> tuple[np.ndarray, np.ndarray]:

@@ -19,7 +19,7 @@ from reelmart.llm.gru import Network
 from reelmart.llm.staging import settle
 from reelmart.llm.vocabulary import SMOOTHING, Vocabulary, count_tokens
 
-_ENCODING_BYTES = 1 << 21
+_ENCODING_BYTES = 1 << 18
 _SCORING_BYTES = 1 << 25
 # Weights are averaged as multiples of this, so that the order of summation can't matter.
 _GRAIN = 2.0**-20
@@ -58,9 +58,9 @@ class LanguageModel:
         driver and the tasks.
         """
         texts = texts_by_id(docs)
-        spellings = network.symbols // 2
-        counts = count_tokens(texts, spellings)
-        vocabulary = Vocabulary.of(counts, network.symbols, spellings, common_words)
+        groups = 1 << network.symbols.bit_length() - 2
+        counts = count_tokens(texts, groups)
+        vocabulary = Vocabulary.of(counts, network.symbols, groups, common_words)
         shards = math.ceil(vocabulary.tokens / shard_tokens)
         draw = F.xxhash64(F.lit(seed), "doc_id")
         encoded = settle(_symbols(texts, vocabulary).select(draw.alias("draw"), "symbols"))
@@ -81,8 +81,8 @@ class LanguageModel:
         scored = settle(self._run_network(texts_by_id(docs)))
         gain = F.log10(F.col("count") / SMOOTHING + 1).cast("decimal(18, 14)")
         rare = (
-            scored.select("doc_id", F.explode("rare").alias("word"))
-            .join(self.counts, "word")
+            scored.select("doc_id", F.explode("rare").alias("key"))
+            .join(self.counts, "key")
             .groupBy("doc_id")
             .agg(F.count("*").alias("known"), F.sum(gain).cast("double").alias("gain"))
         )
@@ -104,14 +104,14 @@ class LanguageModel:
             weights, vocabulary = shared.value[0], Vocabulary(**shared.value[1])
             for chunk in text_chunks(batches, _SCORING_BYTES):
                 rows = pa.concat_batches(list(_encode(vocabulary, [chunk])))
-                stream, lengths = _stream(network, rows["symbols"])
+                stream, lengths = flat_lists(rows["symbols"])
                 logs = network.log_likelihoods(weights, stream, lengths) / math.log(10)
                 yield rows.drop_columns("symbols").append_column("log_symbols", pa.array(logs))
 
         return texts.mapInArrow(
             run,
             "doc_id long, n_tokens long, n_known long, log_counts double, log_masses double,"
-            " rare array<binary>, log_symbols double",
+            " rare array<long>, log_symbols double",
         )
 
 
@@ -120,11 +120,6 @@ def _encode(vocabulary: Vocabulary, batches: Iterator[pa.RecordBatch]) -> Iterat
         yield pa.record_batch({"doc_id": chunk["doc_id"], **vocabulary.encode(chunk["text"])})
 
 
-def _stream(network: Network, symbols: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    stream, lengths = flat_lists(symbols)
-    return stream.astype(np.min_scalar_type(-network.symbols)), lengths
-
-
 def _symbols(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     shared = texts.sparkSession.sparkContext.broadcast(vars(vocabulary))
 
@@ -132,14 +127,14 @@ def _symbols(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         for rows in _encode(Vocabulary(**shared.value), batches):
             yield rows.select(["doc_id", "symbols"])
 
-    return texts.mapInArrow(encode, "doc_id long, symbols array<int>")
+    return texts.mapInArrow(encode, "doc_id long, symbols array<short>")
 
 
 def _train_wave(wave: DataFrame, network: Network, weights: np.ndarray, rate: float) -> np.ndarray:
     """Train on each shard by itself and move the weights by the mean of the shards' changes."""
 
     def train(shard: pa.Table) -> pa.Table:
-        stream, _ = _stream(network, shard.sort_by("draw")["symbols"])
+        stream, _ = flat_lists(shard.sort_by("draw")["symbols"])
         change = (network.train(weights, stream, rate) - weights) / _GRAIN
         return pa.table({"changes": [change.round().astype(np.int32)]})
 

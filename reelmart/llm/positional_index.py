@@ -28,7 +28,7 @@ from reelmart.llm.arrays import (
 )
 from reelmart.llm.corpus import texts_by_id
 from reelmart.llm.staging import settle
-from reelmart.llm.words import SPACES_AND_PUNCTUATION, split_words
+from reelmart.llm.words import SPACES_AND_PUNCTUATION, Words
 from reelmart.session import scratch_path
 
 _SEGMENT = (
@@ -125,13 +125,14 @@ class PositionalIndex:
 
 def _invert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in text_chunks(batches, _SEGMENT_BYTES):
-        words = split_words(chunk["text"], SPACES_AND_PUNCTUATION, lower=True)
-        postings = np.sort(words.ids.astype(np.int64) << 32 | np.arange(len(words.ids)))
+        words = Words(chunk["text"], SPACES_AND_PUNCTUATION, lower=True)
+        numbers, terms = words.numbered()
+        postings = np.sort(numbers.astype(np.int64) << 32 | np.arange(len(numbers)))
         columns = {
             "doc_ids": chunk["doc_id"],
             "lengths": words.counts,
-            "terms": words.vocabulary,
-            "frequencies": np.bincount(words.ids).astype(np.int32),
+            "terms": terms,
+            "frequencies": np.bincount(numbers).astype(np.int32),
             "positions": postings.astype(np.int32),
         }
         yield pa.record_batch(

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from reelmart.llm.arrays import (
     as_lists,
-    flat_bytes,
     flat_lists,
     gram_hashes,
     owners,
@@ -26,7 +25,7 @@ from reelmart.llm.arrays import (
 )
 from reelmart.llm.corpus import uniform
 from reelmart.llm.staging import lookup_side, settle
-from reelmart.llm.words import Words, split_words, word_hashes
+from reelmart.llm.words import Words
 
 _FEATURE_BITS = 20
 _FEATURES = 1 << _FEATURE_BITS
@@ -138,13 +137,10 @@ class Classifier:
 
 def ngram_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Each text's distinct features, sorted and end to end, and how many each text has."""
-    words = split_words(texts)
-    text = owners(words.counts)
+    words = Words(texts)
+    text, hashes = owners(words.counts), words.hashes()
     found = []
-    for tokens, widths in (
-        (word_hashes(words.vocabulary)[words.ids], _WORD_GRAMS),
-        (_shapes(words, text), _SHAPE_GRAMS),
-    ):
+    for tokens, widths in ((hashes, _WORD_GRAMS), (_shapes(words, text, hashes), _SHAPE_GRAMS)):
         for width in widths:
             features = (gram_hashes(tokens, width) >> np.uint64(64 - _FEATURE_BITS)).view(np.int64)
             first, last = text[: len(features)], text[width - 1 :]
@@ -182,15 +178,14 @@ def dual_coordinate_descent(
     return np.append(weights, bias)
 
 
-def _shapes(words: Words, text: np.ndarray) -> np.ndarray:
+def _shapes(words: Words, text: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     """Per word: the kinds of its first and last byte, and whether it repeats the word before."""
     kinds = np.arange(256)
     for alike in (string.ascii_lowercase, string.ascii_uppercase, string.digits):
         kinds[list(alike.encode())] = ord(alike[0])
     kinds[128:] = ord("a")
-    data, offsets = flat_bytes(words.vocabulary)
-    shapes = (kinds[data[offsets[:-1]]] << 8 | kinds[data[offsets[1:] - 1]])[words.ids] << 1
-    shapes[1:] |= (words.ids[1:] == words.ids[:-1]) & (text[1:] == text[:-1])
+    shapes = kinds[words.data[words.starts]] << 9 | kinds[words.data[words.ends - 1]] << 1
+    shapes[1:] |= (hashes[1:] == hashes[:-1]) & (text[1:] == text[:-1])
     return shapes
 
 

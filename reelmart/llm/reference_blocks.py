@@ -13,6 +13,7 @@ those copies go round again, now anchored by the whole window.
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
+from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,6 @@ from pyspark.sql import functions as F
 
 from reelmart.llm.arrays import (
     as_lists,
-    flat_bytes,
     gram_hashes,
     offsets_of,
     owners,
@@ -38,18 +38,20 @@ _CHUNK_BYTES = 1 << 17
 _BLOCK_TOKENS = 1 << 16
 
 
-@dataclass(frozen=True)
-class Tokens:
-    """Several texts as tokens, end to end; text ``t`` has ``counts[t]`` of them.
-
-    Equal ``ids`` mean equal tokens within this batch. ``hashes()`` holds across batches.
-    ``byte_range(first, last)`` locates stretches of tokens in the concatenated texts.
-    """
+class Tokens(Protocol):
+    """Several texts as tokens, end to end; text ``t`` has ``counts[t]`` of them."""
 
-    ids: np.ndarray
     counts: np.ndarray
-    hashes: Callable[[], np.ndarray]
-    byte_range: Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
+    data: np.ndarray
+
+    def ids(self) -> np.ndarray:
+        """Small numbers that are equal exactly for equal tokens, within this batch."""
+
+    def hashes(self) -> np.ndarray:
+        """Numbers that are equal for equal tokens in any batch."""
+
+    def byte_range(self, first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where stretches of tokens lie in ``data``."""
 
 
 @dataclass(frozen=True)
@@ -194,7 +196,7 @@ def _search(matcher: Matcher, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
     for pieces in _blocks(batches):
         pieces = pieces.sort_by([("doc_id", "ascending"), ("offset", "ascending")])
         tokens = matcher.tokenize(pieces["text"])
-        separated = np.insert(tokens.ids.astype(np.int32) + 1, np.cumsum(tokens.counts), 0)
+        separated = np.insert(tokens.ids().astype(np.int32) + 1, np.cumsum(tokens.counts), 0)
         starts = offsets_of(tokens.counts + 1)[:-1]
         index = SuffixArray(separated, matcher.depth)
         block = Block(index, starts, starts + tokens.counts, matcher.window)
@@ -248,7 +250,7 @@ def _stretches(
     if tokens:
         firsts = offsets_of(tokens.counts)[rows] + starts
         begins, ends = tokens.byte_range(firsts, firsts + lengths - 1)
-        raw = flat_bytes(passages["text"])[0].tobytes()
+        raw = tokens.data.tobytes()
         texts = pa.array([raw[a:b] for a, b in zip(begins.tolist(), ends.tolist())], pa.binary())
     return {
         "doc_id": passages["doc_id"].take(rows),

@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 
 from reelmart.llm.arrays import gram_hashes, offsets_of, owners, ranges, run_starts
-from reelmart.llm.words import split_words, word_hashes
+from reelmart.llm.words import Words
 
 
 def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -13,10 +13,10 @@ def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     Words lie between ASCII white space, with A to Z in lower case. A text of fewer than ``width``
     words is one shingle, and a text without words has none.
     """
-    words = split_words(texts, lower=True)
+    words = Words(texts, lower=True)
     offsets = offsets_of(np.maximum(words.counts, width))
     padded = np.zeros(offsets[-1], np.uint64)
-    padded[ranges(offsets[:-1], words.counts)] = word_hashes(words.vocabulary)[words.ids]
+    padded[ranges(offsets[:-1], words.counts)] = words.hashes()
     counts = np.maximum(words.counts - width + 1, words.counts > 0)
     shingles = gram_hashes(padded, width)[ranges(offsets[:-1], counts)].view(np.int64)
     for of_one_text in np.split(shingles, np.cumsum(counts)):

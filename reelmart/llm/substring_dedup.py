@@ -9,15 +9,14 @@ visit.
 from collections.abc import Callable
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.llm.arrays import ranges
 from reelmart.llm.corpus import WORD, texts_by_id
-from reelmart.llm.reference_blocks import Block, Matcher, Tokens, with_repeated_spans
+from reelmart.llm.reference_blocks import Block, Matcher, with_repeated_spans
 from reelmart.llm.spans import gaps
-from reelmart.llm.words import split_words, word_hashes
+from reelmart.llm.words import Words
 
 
 def dedup_substrings(
@@ -38,7 +37,7 @@ def dedup_substrings(
     id are left out, rows that share one count once, and other columns are ignored. No rows give no
     rows.
     """
-    matcher = Matcher(_word_tokens, _repeated_windows, min_words, 2 * min_words, crowd)
+    matcher = Matcher(_WordTokens, _repeated_windows, min_words, 2 * min_words, crowd)
     marked = with_repeated_spans(texts_by_id(docs, id_col, text_col), matcher)
     kept = F.transform(
         gaps(F.col("spans"), F.size("words")),
@@ -52,14 +51,12 @@ def dedup_substrings(
     )
 
 
-def _word_tokens(texts: pa.Array) -> Tokens:
-    words = split_words(texts)
-    return Tokens(
-        words.ids,
-        words.counts,
-        hashes=lambda: word_hashes(words.vocabulary)[words.ids],
-        byte_range=lambda first, last: (words.starts[first], words.ends[last]),
-    )
+class _WordTokens(Words):
+    def ids(self) -> np.ndarray:
+        return self.numbered()[0]
+
+    def byte_range(self, first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return self.starts[first], self.ends[last]
 
 
 def _repeated_windows(block: Block) -> np.ndarray:

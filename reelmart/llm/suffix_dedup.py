@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from reelmart.llm.arrays import flat_bytes
 from reelmart.llm.corpus import texts_by_id
-from reelmart.llm.reference_blocks import Block, Matcher, Tokens, with_repeated_spans
+from reelmart.llm.reference_blocks import Block, Matcher, with_repeated_spans
 from reelmart.llm.spans import gaps
 from reelmart.llm.suffix_array import SuffixArray
 
@@ -38,7 +38,7 @@ def dedup_suffixes(
     A null text is empty. Rows without an id are left out, rows that share one count once, and other
     columns are ignored. No rows give no rows.
     """
-    matcher = Matcher(_byte_tokens, partial(_repeats, keep_first), min_bytes, min_bytes, crowd)
+    matcher = Matcher(_ByteTokens, partial(_repeats, keep_first), min_bytes, min_bytes, crowd)
     marked = with_repeated_spans(texts_by_id(docs, id_col, text_col), matcher)
     parts = F.transform(
         gaps(F.col("spans"), F.length("bytes")),
@@ -85,9 +85,19 @@ def _previous_smaller(values: np.ndarray) -> np.ndarray:
     return np.where(found < 0, values, found)
 
 
-def _byte_tokens(texts: pa.Array) -> Tokens:
-    data, offsets = flat_bytes(texts)
-    return Tokens(data, np.diff(offsets), lambda: data, lambda first, last: (first, last + 1))
+class _ByteTokens:
+    def __init__(self, texts: pa.Array):
+        self.data, offsets = flat_bytes(texts)
+        self.counts = np.diff(offsets)
+
+    def ids(self) -> np.ndarray:
+        return self.data
+
+    def hashes(self) -> np.ndarray:
+        return self.data
+
+    def byte_range(self, first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return first, last + 1
 
 
 def _repeats(keep_first: bool, block: Block) -> np.ndarray:

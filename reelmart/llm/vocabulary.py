@@ -1,128 +1,142 @@
 """Token counts over a whole corpus, and the symbols under which a network sees the tokens.
 
-A text's tokens are its words, with A to Z in lower case, and then one end, which is counted as the
-empty word. The commonest tokens have symbols of their own. All others, known or not, share a symbol
-with the words of similar spelling.
+A text's tokens are its words, with A to Z in lower case, and then one end. A word is known by a
+64-bit key, a hash whose remainder names the word's group of similar spellings. The commonest tokens
+have symbols of their own. All others, known or not, share the symbol of their group.
 """
 
 import string
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.llm.arrays import as_lists, flat_bytes, owners, scramble, text_chunks
+from reelmart.llm.arrays import as_lists, offsets_of, run_starts, scramble, text_chunks
 from reelmart.llm.gru import END
 from reelmart.llm.staging import settle
-from reelmart.llm.words import split_words, word_hashes
+from reelmart.llm.words import Words
 
 SMOOTHING = 0.1
-_PUNCTUATION = np.isin(np.arange(256), list(string.punctuation.encode()))
+_END_KEY = 0
+_BANDS_PER_DOUBLING = 64
+_CLOSING_MARK = np.arange(256) * np.isin(np.arange(256), list(string.punctuation.encode()))
 
 
-def count_tokens(texts: DataFrame, spellings: int) -> DataFrame:
-    """``(word, spelling, count)`` for every distinct token, with its group of similar words."""
+def count_tokens(texts: DataFrame, groups: int) -> DataFrame:
+    """``(key, count)`` for every distinct token."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in text_chunks(batches, 1 << 23):
-            words = split_words(chunk["text"], lower=True)
-            yield pa.record_batch(
-                {
-                    "word": pa.concat_arrays([words.vocabulary, pa.array([b""])]),
-                    "spelling": np.append(_spelling(words.vocabulary, spellings), 0),
-                    "count": np.append(np.bincount(words.ids), len(chunk)),
-                }
-            )
-
-    partial_counts = texts.select("text").mapInArrow(
-        count, "word binary, spelling long, count long"
-    )
-    return settle(partial_counts.groupBy("word", "spelling").agg(F.sum("count").alias("count")))
+        for batch in text_chunks(batches, 1 << 24):
+            chunks = text_chunks([batch], 1 << 18)
+            keys = np.concatenate([_tokens(chunk["text"], groups)[0] for chunk in chunks])
+            keys.sort()
+            firsts = run_starts(keys)
+            yield pa.record_batch({"key": keys[firsts], "count": np.diff(firsts, append=len(keys))})
+
+    partial_counts = texts.select("text").mapInArrow(count, "key long, count long")
+    return settle(partial_counts.groupBy("key").agg(F.sum("count").alias("count")))
 
 
 @dataclass(frozen=True)
 class Vocabulary:
     """The part of the counts that every task holds. Its size is fixed, whatever the corpus.
 
-    ``hashes`` are those of the commonest words, sorted, with their ``counts`` and ``symbols``.
-    ``masses`` is the smoothed count of everything that a symbol stands for, which for a shared
-    symbol includes one unknown word.
+    ``slots`` is a hash table of common words with their ``key``, ``count`` and ``symbol``; of two
+    that want one slot, the commoner gets it. ``masses`` is the smoothed count of everything that a
+    symbol stands for, which for a group includes one unknown word.
     """
 
     tokens: int
     distinct: int
-    hashes: np.ndarray
-    counts: np.ndarray
-    symbols: np.ndarray
-    spelling_symbols: np.ndarray
+    slots: np.ndarray
+    group_symbols: np.ndarray
     masses: np.ndarray
 
     @classmethod
-    def of(cls, counts: DataFrame, symbols: int, spellings: int, size: int) -> "Vocabulary":
-        """Keep the ``size`` commonest words of ``count_tokens``, and number the symbols by mass."""
-        groups = counts.groupBy("spelling").agg(F.sum("count"), F.count("*")).toArrow()
-        spelling, tokens, distinct = (column.to_numpy() for column in groups.columns)
-        own = symbols - spellings
+    def of(cls, counts: DataFrame, symbols: int, groups: int, size: int) -> "Vocabulary":
+        """Keep up to ``size`` words of ``count_tokens``, and number the symbols by mass."""
+        totals = counts.groupBy(F.pmod("key", F.lit(groups))).agg(F.sum("count"), F.count("*"))
+        group, tokens, distinct = (column.to_numpy() for column in totals.toArrow().columns)
+        own = symbols - groups
         masses = np.full(symbols, SMOOTHING)
-        masses[own + spelling] += tokens + SMOOTHING * distinct
+        masses[own + group] += tokens + SMOOTHING * distinct
 
-        common = counts.orderBy(F.length("word") > 0, F.desc("count"), "word").limit(size).toArrow()
-        if not len(common):
-            common = pa.table({"word": [b""], "spelling": [0], "count": [0]})
-        count, symbol = common["count"].to_numpy(), own + common["spelling"].to_numpy()
-        named = np.arange(min(own, len(common)))
+        slots = np.zeros(2 << size.bit_length(), [("key", "i8"), ("count", "i8"), ("symbol", "i8")])
+        key, count = _commonest(counts, size)
+        placed = np.sort(np.unique(_slot(key, slots), return_index=True)[1])
+        key, count = key[placed], count[placed]
+        symbol, named = own + key % groups, np.arange(min(own, len(key)))
         masses[named] = count[named] + SMOOTHING
         np.subtract.at(masses, symbol[named], masses[named] * (count[named] > 0))
         symbol[named] = named
 
         by_mass = np.lexsort((-masses.round(3), np.arange(symbols) != END))
-        renumbered = np.argsort(by_mass).astype(np.min_scalar_type(-symbols))
-        hashes = word_hashes(common["word"].combine_chunks())
-        order = np.argsort(hashes)
-        return cls(
-            tokens=int(tokens.sum()),
-            distinct=int(distinct.sum()),
-            hashes=hashes[order],
-            counts=count[order],
-            symbols=renumbered[symbol[order]],
-            spelling_symbols=renumbered[own:],
-            masses=masses[by_mass],
-        )
+        renumbered = np.argsort(by_mass)
+        slots[_slot(key, slots)] = np.rec.fromarrays([key, count, renumbered[symbol]])
+        return cls(int(tokens.sum()), int(distinct.sum()), slots, renumbered[own:], masses[by_mass])
 
     def encode(self, texts: pa.Array) -> dict[str, np.ndarray | pa.Array]:
-        """Per text: its ``symbols``, what is known here of its tokens, and its ``rare`` words.
+        """Per text: its ``symbols``, what is known here of its tokens, and its ``rare`` keys.
 
         ``n_known`` and ``log_counts``, the summed log10 of smoothed counts, treat the rare words as
         unknown. Only the full table of counts can tell.
         """
-        words = split_words(texts, lower=True)
-        distinct = pa.concat_arrays([words.vocabulary, pa.array([b""])])
-        hashes = word_hashes(distinct)
-        place = np.searchsorted(self.hashes, hashes) % len(self.hashes)
-        held = self.hashes[place] == hashes
-        counts = self.counts[place] * held
-        shared = self.spelling_symbols[_spelling(words.vocabulary, len(self.spelling_symbols))]
-        symbols = np.append(np.where(held[:-1], self.symbols[place[:-1]], shared), END)
-        tokens = np.insert(words.ids, np.cumsum(words.counts), len(words.vocabulary))
-        text, rare = owners(words.counts + 1), (counts == 0)[tokens]
-        n_rare = np.bincount(text[rare], minlength=len(texts))
+        groups = len(self.group_symbols)
+        keys, lengths = _tokens(texts, groups)
+        found = self.slots.take(_slot(keys, self.slots))
+        held = found["key"] == keys
+        counts = found["count"] * held
+        symbols = np.where(held, found["symbol"], self.group_symbols[keys & (groups - 1)])
+
+        def per_text(values: np.ndarray) -> np.ndarray:
+            return np.add.reduceat(values, offsets_of(lengths)[:-1])
+
+        n_known = per_text(counts > 0)
         return {
-            "symbols": as_lists(symbols.astype(np.int32)[tokens], words.counts + 1),
-            "n_tokens": words.counts + 1,
-            "n_known": words.counts + 1 - n_rare,
-            "log_counts": np.bincount(text, np.log10(counts + SMOOTHING)[tokens]),
-            "log_masses": np.bincount(text, np.log10(self.masses)[symbols][tokens]),
-            "rare": as_lists(distinct.take(tokens[rare]), n_rare),
+            "symbols": as_lists(symbols.astype(np.int16), lengths),
+            "n_tokens": lengths,
+            "n_known": n_known,
+            "log_counts": per_text(np.log10(counts + SMOOTHING)),
+            "log_masses": per_text(np.log10(self.masses)[symbols]),
+            "rare": as_lists(keys[counts == 0], lengths - n_known),
         }
 
 
-def _spelling(words: pa.Array, groups: int) -> np.ndarray:
-    """Group words by their first two bytes and closing punctuation, which hint at the language."""
-    data, offsets = flat_bytes(words)
-    first, last = offsets[:-1], offsets[1:] - 1
-    opening = data[first].astype(np.int64) << 8 | data[np.minimum(first + 1, last)]
-    closing = data[last] * _PUNCTUATION[data[last]]
-    return (scramble(opening << 8 | closing) >> np.uint64(32)).astype(np.int64) % groups
+def _tokens(texts: pa.Array, groups: int) -> tuple[np.ndarray, np.ndarray]:
+    """The keys of all tokens, and the number in each text. ``groups`` is a power of two.
+
+    Words are grouped by their first two bytes and closing punctuation, which hint at the language.
+    """
+    words = Words(texts, lower=True)
+    first, last = words.starts, words.ends - 1
+    opening = words.data[first].astype(np.int64) << 8 | words.data[np.minimum(first + 1, last)]
+    group = scramble(opening << 8 | _CLOSING_MARK.take(words.data[last])) >> np.uint64(32)
+    low = np.uint64(groups - 1)
+    keys = (words.hashes() & ~low | group & low).view(np.int64)
+    return np.insert(keys, np.cumsum(words.counts), _END_KEY), words.counts + 1
+
+
+def _slot(keys: np.ndarray, slots: np.ndarray) -> np.ndarray:
+    return keys >> 32 & len(slots) - 1
+
+
+def _commonest(counts: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The keys and counts of the end and then, in falling order, of up to ``size`` words.
+
+    A histogram gives the lowest count to take. A top list would bring ``size`` words of every
+    partition to one task.
+    """
+    band = F.floor(_BANDS_PER_DOUBLING * F.log2("count"))
+    histogram = sorted(counts.groupBy(band).agg(F.count("*")).collect(), reverse=True)
+    totals = accumulate(words for _, words in histogram)
+    too_low = next((low for (low, _), total in zip(histogram, totals) if total > size), -1)
+    common = counts.where((band > too_low) | (F.col("key") == _END_KEY)).toArrow()
+    if not len(common):
+        return np.array([_END_KEY]), np.array([0])
+    key, count = common["key"].to_numpy(), common["count"].to_numpy()
+    order = np.lexsort((key, -count, key != _END_KEY))
+    return key[order], count[order]

@@ -1,58 +1,57 @@
 """Split a batch of texts into words without a Python object per word."""
 
 import string
-from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from reelmart.llm.arrays import byte_strings, flat_bytes
+from reelmart.llm.arrays import byte_strings, flat_bytes, offsets_of, ranges, scramble
 
 # The bytes that separate words: ASCII white space, or all of ASCII but its letters and digits.
 SPACES = string.whitespace.encode()
 SPACES_AND_PUNCTUATION = bytes(code for code in range(128) if not chr(code).isalnum())
 
+_LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
+
 
-@dataclass(frozen=True)
 class Words:
-    """The words of several texts, end to end.
+    """The words of several texts, end to end; text ``t`` has ``counts[t]`` of them.
 
-    Word ``i`` is ``vocabulary[ids[i]]`` and takes the bytes ``starts[i]`` to ``ends[i]`` of the
-    concatenated texts. Text ``t`` has ``counts[t]`` words.
+    Word ``i`` is ``data[starts[i]:ends[i]]``, where ``data`` holds each text followed by a space.
+    ``separators`` include the space. ``lower`` folds A to Z and nothing else.
     """
 
-    ids: np.ndarray
-    vocabulary: pa.Array
-    counts: np.ndarray
-    starts: np.ndarray
-    ends: np.ndarray
-
-
-def split_words(texts: pa.Array, separators: bytes = SPACES, lower: bool = False) -> Words:
-    """Split at ``separators``, which include the space. ``lower`` folds A to Z and nothing else."""
-    texts = texts.cast(pa.large_binary()).fill_null(b"")
-    nothing, space = (pa.scalar(text, pa.large_binary()) for text in (b"", b" "))
-    data, offsets = flat_bytes(pc.binary_join_element_wise(texts, nothing, space))
-    raw = data.tobytes().lower() if lower else data.tobytes()
-    inside = np.frombuffer(
-        raw.translate(bytes(code not in separators for code in range(256))), bool
-    )
-    edges = np.flatnonzero(np.diff(inside, prepend=False))
-    words_and_gaps = byte_strings(np.frombuffer(raw, np.uint8), np.append(edges, len(raw)))
-    encoded = words_and_gaps.take(np.arange(0, len(edges), 2)).dictionary_encode()
-    counts = np.diff(np.searchsorted(edges, offsets)) // 2
-    added_spaces = np.repeat(np.arange(len(texts)), counts)
-    return Words(
-        encoded.indices.to_numpy(),
-        encoded.dictionary,
-        counts,
-        edges[::2] - added_spaces,
-        edges[1::2] - added_spaces,
-    )
-
-
-def word_hashes(vocabulary: pa.Array) -> np.ndarray:
-    """A 64-bit hash of each word that is the same in every process."""
-    return pd.util.hash_array(vocabulary.to_numpy(zero_copy_only=False), categorize=False)
+    def __init__(self, texts: pa.Array, separators: bytes = SPACES, lower: bool = False):
+        nothing, space = (pa.scalar(text, pa.large_binary()) for text in (b"", b" "))
+        spaced = pc.binary_join_element_wise(texts.cast(pa.large_binary()), nothing, space)
+        data, offsets = flat_bytes(spaced)
+        raw = data.tobytes().lower() if lower else data.tobytes()
+        inside = raw.translate(bytes(code not in separators for code in range(256)))
+        self._edges = np.flatnonzero(np.diff(np.frombuffer(inside, bool), prepend=False))
+        self.data = np.frombuffer(raw, np.uint8)
+        self.starts, self.ends = self._edges[::2], self._edges[1::2]
+        self.counts = np.diff(np.searchsorted(self._edges, offsets)) // 2
+
+    def numbered(self) -> tuple[np.ndarray, pa.Array]:
+        """Each word's place in the vocabulary of this batch, and that vocabulary."""
+        words_and_gaps = byte_strings(self.data, np.append(self._edges, len(self.data)))
+        encoded = words_and_gaps.take(np.arange(0, len(self._edges), 2)).dictionary_encode()
+        return encoded.indices.to_numpy(), encoded.dictionary
+
+    def hashes(self) -> np.ndarray:
+        """A 64-bit hash of each whole word, read eight bytes at a time."""
+        padded = np.append(self.data, np.zeros(8, np.uint8))
+        eights = np.ndarray(len(self.data), "<u8", padded, strides=1)
+
+        def hashed(starts: np.ndarray, remaining: np.ndarray) -> np.ndarray:
+            content = eights.take(starts) & _LOW_BYTES.take(remaining, mode="clip")
+            return scramble(scramble(content) ^ remaining.view(np.uint64))
+
+        lengths = self.ends - self.starts
+        hashes, long = hashed(self.starts, lengths), np.flatnonzero(lengths > 8)
+        further = (lengths[long] - 1) // 8
+        word, skipped = np.repeat(long, further), 8 * ranges(np.ones_like(long), further)
+        rests = hashed(self.starts[word] + skipped, lengths[word] - skipped)
+        hashes[long] += np.add.reduceat(rests, offsets_of(further)[:-1])
+        return hashes
