@@ -14,6 +14,8 @@ UNREPORTED = "unreported"
 PAUSED = "paused"
 UNUSABLE = "unusable"
 
+_WEEK = 7
+
 
 def _with_following_days(days: DataFrame, count: Column, *marks: Column) -> DataFrame:
     """After each day, add ``count`` days without revenue. ``marks`` may use their ``step``."""
@@ -40,24 +42,32 @@ def estimate_missing_days(
     figure is missing, zero or negative. The ``held_out`` days are estimated too, as a proof. They
     keep their true ``revenue`` for comparison, but the model sees only their title and date.
 
-    A title without any known day gets the typical revenue of all titles, and proves nothing.
+    A pause repeats the estimates of its first week. A title without any known day gets the typical
+    revenue of all titles, and proves nothing.
     """
+    gap, step, paused = F.col("gap"), F.col("step"), F.col("gap") > longest_gap
     kind = (
-        F.when(F.col("step") > 0, F.when(F.col("gap") > longest_gap, PAUSED).otherwise(UNREPORTED))
+        F.when(step > 0, F.when(paused, PAUSED).otherwise(UNREPORTED))
         .when(F.coalesce("revenue", F.lit(0)) <= 0, UNUSABLE)
         .when(held_out, HELD_OUT)
     )
     timeline = _with_following_days(
-        with_gap_after(run_days(rows)), F.col("gap"), kind.alias("kind")
-    )
-    timeline = timeline.withColumn("known", F.when(F.isnull("kind"), F.log("revenue")))
+        with_gap_after(run_days(rows)),
+        F.least(gap, F.when(paused, _WEEK)),
+        kind.alias("kind"),
+        F.when(paused & (step > 0), gap - step).otherwise(0).alias("pause_left"),
+    ).withColumn("known", F.when(F.isnull("kind"), F.log("revenue")))
     with cached(timeline.sortWithinPartitions("title", "date")) as timeline:
         typical = timeline.agg(F.exp(F.avg("known"))).first()[0]
         days = with_expected(timeline, F.lit(True), BOTH_SIDES, anchored_on=len(BOTH_SIDES))
-        estimates = checkpoint(days.where(F.isnotnull("kind")).drop("known"))
+        estimates = checkpoint(days.where(F.isnotnull("kind")))
     estimate = F.coalesce("expected", F.when(F.col("kind") != HELD_OUT, F.lit(typical)))
-    estimated = estimates.withColumn("estimated_revenue", estimate).drop("expected")
-    return estimated.dropna(subset="estimated_revenue")
+    return (
+        estimates.withColumn("later", F.explode(F.sequence(F.lit(0), "pause_left", F.lit(_WEEK))))
+        .withColumns({"date": F.date_add("date", "later"), "estimated_revenue": estimate})
+        .select("title", "date", "revenue", "kind", "estimated_revenue")
+        .dropna(subset="estimated_revenue")
+    )
 
 
 def forecast_next_days(rows: DataFrame, train_before: date) -> DataFrame:

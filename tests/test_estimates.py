@@ -184,7 +184,7 @@ def test_every_day_without_a_usable_figure_is_estimated_and_marked(spark):
         *((*day, "unusable") for day in faulty),
         *((*day[:2], None, "paused") for day in whole[40:48]),
     ]
-    truth = whole[10:13] + whole[20:23] + whole[40:48]
+    truth = whole[10:13] + whole[20:23] + whole[40:47] + whole[40:41]
     assert log_error((row[4], day[2]) for row, day in zip(estimates, truth)) < 0.01
     assert [row[3] for row in estimates[-3:]] == ["unusable", "unreported", "unusable"]
 
