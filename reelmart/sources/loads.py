@@ -88,9 +88,10 @@ class LoadTable:
         """
         listed = (rows if files is None else files).select(RECEIPT).distinct()
         receipts = [row[0] for row in self.unlanded(listed).collect()]
-        if not receipts:
+        new = rows.where(F.col(RECEIPT).isin(receipts)).drop(RECEIPT)
+        if not receipts and set(new.columns) <= set(self.schema().names):
             return 0
-        return self.append(rows.where(F.col(RECEIPT).isin(receipts)).drop(RECEIPT), receipts)
+        return self.append(new, receipts)
 
     def append_batch(self, rows: DataFrame, source: str, batch_id: int) -> int:
         """Land a batch, unless ``source``, whose ids rise, has come this far before."""
