@@ -31,12 +31,12 @@ def jaccard_join(
     shingle_words: int = 5,
     id_col: str = "doc_id",
     text_col: str = "text",
-    capacity: int = 128,
+    leaf_size: int = 32,
 ) -> DataFrame:
     """Link documents whose shingle sets have a Jaccard similarity of ``threshold`` or more.
 
     Returns ``(doc_id, n_shingles, component_id, n_links)``: the size of the set, the smallest id
-    that links lead to, and the number of documents linked directly. ``capacity`` is the size at
+    that links lead to, and the number of documents linked directly. ``leaf_size`` is the size at
     which regions stop being split, and doesn't affect the result.
 
     A null text or one without words has an empty set and no links. Rows without an id are left out,
@@ -68,7 +68,7 @@ def jaccard_join(
         )
     )
     links = settle(
-        join_regions(sets.join(lookup_side(_islands(sets, ratio)), "node"), ratio, capacity)
+        join_regions(sets.join(lookup_side(_islands(sets, ratio)), "node"), ratio, leaf_size)
     )
     groups = classes.join(_components(links), "node", "left").select(
         "digest",

@@ -24,32 +24,36 @@ from reelmart.llm.staging import lookup_side, settle
 _BOTH, _LEFT, _RIGHT = 0, -1, 1
 _MEMBER = ["node", "copies", "shingles"]
 _PIVOTS = 8
-# A set counts as one more towards a task's capacity for each so many shingles.
-_SHINGLES_PER_UNIT = 4096
-_COLUMNS_AT_ONCE = 8192
+# A set counts as one more towards a region's load for each so many shingles.
+_SHINGLES_PER_UNIT = 1024
+# A task takes so many times the load below which a region is no longer split.
+_LEAVES_PER_TASK = 16
+_COLUMNS_AT_ONCE = 4096
 _ROUNDING = 1e-9
 
 
-def join_regions(members: DataFrame, threshold: Fraction, capacity: int) -> DataFrame:
+def join_regions(members: DataFrame, threshold: Fraction, leaf_size: int) -> DataFrame:
     """Link the sets ``(region, node, copies, shingles)`` of each region at ``threshold`` or above.
 
     Returns rows ``(node, root, links)``. As edges from node to root they connect exactly what the
-    links connect. Summed per node, ``links`` is the number of ``copies`` of its partners. A task
-    compares about ``capacity`` sets with as many others at most.
+    links connect. Summed per node, ``links`` is the number of ``copies`` of its partners. Regions
+    are split while they have more than ``leaf_size`` sets on both sides.
     """
+    capacity = _LEAVES_PER_TASK * leaf_size
     level = members.select("region", F.lit(_BOTH).alias("side"), *_MEMBER).withColumns(
-        {"core": F.lit(False), "parent_load": F.lit(None).cast("long")}
+        {"core": F.lit(False), "goal": F.lit(None).cast("double")}
     )
     cores, leaves = [], []
     while True:
         level = settle(level)
-        regions = lookup_side(_survey(level, capacity))
-        surveyed = level.join(regions, "region")
+        regions = lookup_side(_measure(level, leaf_size))
+        measured = level.join(regions, "region")
         cores.append(level.where("core"))
-        leaves.append(surveyed.where(~F.col("split")))
+        leaves.append(measured.where(~F.col("split")))
         if regions.where("split").count() == 0:
             break
-        level = _next_level(_voronoi_cells(surveyed.where("split"), threshold, capacity))
+        located = settle(_voronoi_cells(measured.where("split"), threshold, capacity))
+        level = _next_level(_within_occupied_cells(located))
     tiles = _next_level(_tiles(reduce(DataFrame.union, leaves), capacity))
     compared = tiles.groupBy("region").applyInArrow(
         lambda tile: _compare(tile, threshold), "node long, root long, links long"
@@ -57,14 +61,14 @@ def join_regions(members: DataFrame, threshold: Fraction, capacity: int) -> Data
     return compared.union(_link_cores(reduce(DataFrame.union, cores)))
 
 
-def _survey(level: DataFrame, capacity: int) -> DataFrame:
+def _measure(level: DataFrame, leaf_size: int) -> DataFrame:
     """The load on each side of the regions that need comparisons, and whether to split them.
 
-    Once one side fits a task, the work is linear. A region that kept most of its parent is one that
-    pivots can't tell apart. Both are cut into tiles instead, so the depth is logarithmic.
+    A region above the ``goal`` of the split that made it is one that pivots can't tell apart. It is
+    cut into tiles instead, which keeps the depth logarithmic.
     """
     load = 1 + F.floor(F.size("shingles") / _SHINGLES_PER_UNIT)
-    shrunk = F.coalesce(2 * F.col("load") <= F.col("parent_load"), F.lit(True))
+    shrunk = F.coalesce(F.col("load") <= F.col("goal"), F.lit(True))
     return (
         level.where(~F.col("core"))
         .groupBy("region")
@@ -72,11 +76,11 @@ def _survey(level: DataFrame, capacity: int) -> DataFrame:
             F.sum(load).alias("load"),
             F.sum(F.when(F.col("side") != _RIGHT, load)).alias("left"),
             F.sum(F.when(F.col("side") != _LEFT, load)).alias("right"),
-            F.max("parent_load").alias("parent_load"),
+            F.max("goal").alias("goal"),
         )
         .dropna(subset=["left", "right"])
-        .withColumn("split", shrunk & (F.least("left", "right") > capacity))
-        .drop("parent_load")
+        .withColumn("split", shrunk & (F.least("left", "right") > leaf_size))
+        .drop("goal")
     )
 
 
@@ -124,6 +128,23 @@ def _locate(radius: float, members: pa.Table, pivots: pa.Table) -> pa.Table:
     return members.append_column("home", pa.array(home)).append_column("reach", reach)
 
 
+def _within_occupied_cells(located: DataFrame) -> DataFrame:
+    """Take empty cells out of reach, and set the ``goal`` of the split.
+
+    That is to halve the region. It can't be met if nearly all sets lie in all windows.
+    """
+    windows = F.size(F.filter("reach", lambda cell: cell >= 0))
+    regions = located.groupBy("region").agg(
+        F.collect_set("home").alias("occupied"), (F.avg(windows) > 0.95 * _PIVOTS).alias("blurred")
+    )
+    return located.join(lookup_side(regions), "region").withColumns(
+        {
+            "reach": F.array_intersect("reach", "occupied"),
+            "goal": F.when(F.col("blurred"), 0.0).otherwise(F.col("load") / 2),
+        }
+    )
+
+
 def _tiles(members: DataFrame, capacity: int) -> DataFrame:
     """Deal each side to as many cells as it needs; all cells of the other side are in reach."""
     left, right = (F.ceil(F.col(side) / capacity) for side in ("left", "right"))
@@ -145,7 +166,7 @@ def _next_level(located: DataFrame) -> DataFrame:
         side.alias("side"),
         *_MEMBER,
         ((home == other) & (home < 0)).alias("core"),
-        F.col("load").alias("parent_load"),
+        "goal",
     )
 
 

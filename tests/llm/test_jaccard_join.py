@@ -27,13 +27,13 @@ def families(generator):
 
 def test_recursive_regions_find_every_link_once(spark, spread_out):
     texts = families(random.Random(1)) + ODD_TEXTS * 2
-    assert_rows(jaccard_join(untidy(documents(spark, texts)), capacity=6), all_pairs(texts))
+    assert_rows(jaccard_join(untidy(documents(spark, texts)), leaf_size=2), all_pairs(texts))
 
 
 def test_other_thresholds_and_widths(spark):
     generator = random.Random(2)
     texts = [" ".join(prose(generator, generator.randrange(9), 7)) for _ in range(120)]
-    found = jaccard_join(documents(spark, texts), threshold=0.4, shingle_words=2, capacity=20)
+    found = jaccard_join(documents(spark, texts), threshold=0.4, shingle_words=2, leaf_size=1)
     assert_rows(found, all_pairs(texts, Fraction(2, 5), 2))
 
 
@@ -57,7 +57,7 @@ def test_a_tight_family_is_linked_without_comparing_pairs(spark, monkeypatch):
     members = spark.range(500).selectExpr(
         "0L region", "id node", "2L copies", "array_append(sequence(-99L, -1L), id) shingles"
     )
-    links = metric_join.join_regions(members, Fraction(3, 4), capacity=50)
+    links = metric_join.join_regions(members, Fraction(3, 4), leaf_size=4)
     assert_rows(links, [(node, 0, 998) for node in range(500)])
 
 
