@@ -54,8 +54,8 @@ class LanguageModel:
 
         The corpus is dealt at random into shards of about ``shard_tokens``. They are trained on in
         waves, each four times as wide as the last: every shard of a wave starts from the same
-        weights, and the results are averaged. Only the ``common_words`` commonest words reach the
-        driver and the tasks.
+        weights, and the results are averaged. Only the ``common_words`` commonest words are
+        collected and broadcast.
         """
         texts = texts_by_id(docs)
         groups = 1 << network.symbols.bit_length() - 2

@@ -47,13 +47,14 @@ class VectorIndex:
         )
 
     def search(
-        self, queries: DataFrame, k: int = 20, beam: int = 160, skip_self: bool = True
+        self, queries: DataFrame, k: int = 20, beam: int | None = 160, skip_self: bool = True
     ) -> DataFrame:
         """``(query_id, rank, vec_id, score)``: the ``k`` best found for each of ``usable_vectors``.
 
         Every block of queries visits every shard, and the shards' answers are merged. The score is
         the exact inner product in double precision; ties go to the smaller id. With ``skip_self`` a
-        query doesn't find the row of its own id. An empty index or no queries give no rows.
+        query doesn't find the row of its own id. Without a ``beam`` every vector is compared. An
+        empty index or no queries give no rows.
         """
         shards = (self.nodes.agg(F.max("shard")).first()[0] or 0) + 1
         blocks = _parts(queries)
@@ -69,7 +70,7 @@ class VectorIndex:
             for side in (graphs, visits)
         )
         found = graphs.cogroup(visits).applyInArrow(
-            partial(_search_shard, k + skip_self, max(beam, k + 1)),
+            partial(_search_shard, k + skip_self, beam and max(beam, k + 1)),
             "query_id long, vec_id long, score double",
         )
         if skip_self:
@@ -80,6 +81,13 @@ class VectorIndex:
         )
         return ranked.where(F.col("rank") <= k)
 
+    def recall(self, queries: DataFrame, k: int = 20, beam: int = 160) -> float | None:
+        """The share of the true ``k`` nearest that a search with this ``beam`` finds."""
+        pair = ["query_id", "vec_id"]
+        best = self.search(queries, k, beam=None).select(pair)
+        found = best.join(self.search(queries, k, beam), pair, "left")
+        return found.agg(F.try_divide(F.count("rank"), F.count("*"))).first()[0]
+
 
 def usable_vectors(
     rows: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding"
@@ -164,27 +172,37 @@ def _stored_layers(nodes: pa.Table) -> list[np.ndarray]:
     return [neighbours[starts[level >= height] + own] for height, own in enumerate(columns)]
 
 
-def _search_shard(k: int, beam: int, nodes: pa.Table, queries: pa.Table) -> pa.Table:
+def _search_shard(k: int, beam: int | None, nodes: pa.Table, queries: pa.Table) -> pa.Table:
     schema = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
     if not len(nodes):
         return schema.empty_table()
     nodes = nodes.sort_by("node")
-    vectors, (ids, copies) = _matrix(nodes), flat_lists(nodes["vec_ids"])
+    vectors, members = _matrix(nodes), flat_lists(nodes["vec_ids"])
     graph, components = Graph(_into_unit_ball(vectors), _stored_layers(nodes)), vectors.T.copy()
     answers = []
     for batch in queries.to_batches(_QUERIES_AT_ONCE):
         asked = _matrix(batch)
         if asked.shape[1] != vectors.shape[1]:
             raise ValueError("the queries and the index differ in dimension")
-        found = graph.search(np.stack([_into_unit_ball(query) for query in asked]), beam)
+        if beam:
+            found = graph.search(np.stack([_into_unit_ball(query) for query in asked]), beam)
+        else:
+            found = np.stack([np.argsort(vectors @ -query)[: 2 * k].copy() for query in asked])
+        # One component after the other, so that a score doesn't depend on the shard that finds it.
         scores = sum(stored[found] * own[:, None] for stored, own in zip(components, asked.T))
-        taken = np.where(found < 0, 0, np.minimum(copies[found], k))
-        query = owners(taken.sum(axis=1))
-        vec_id = ids[ranges(offsets_of(copies)[found.ravel()], taken.ravel())]
-        score = np.repeat(scores.ravel(), taken.ravel())
-        place = np.arange(len(query)) - offsets_of(taken.sum(axis=1))[query]
-        best = np.lexsort((vec_id, -score, query))[place < k]
-        answers.append(
-            pa.record_batch([batch["vec_id"].take(query[best]), vec_id[best], score[best]], schema)
-        )
+        query, vec_id, score = _best_members(k, found, scores, *members)
+        answers.append(pa.record_batch([batch["vec_id"].take(query), vec_id, score], schema))
     return pa.Table.from_batches(answers, schema)
+
+
+def _best_members(
+    k: int, found: np.ndarray, scores: np.ndarray, ids: np.ndarray, copies: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Turn each query's nodes into the rows that they stand for, and keep its ``k`` best."""
+    taken = np.where(found < 0, 0, np.minimum(copies[found], k))
+    query = owners(taken.sum(axis=1))
+    vec_id = ids[ranges(offsets_of(copies)[found.ravel()], taken.ravel())]
+    score = np.repeat(scores.ravel(), taken.ravel())
+    place = np.arange(len(query)) - offsets_of(taken.sum(axis=1))[query]
+    best = np.lexsort((vec_id, -score, query))[place < k]
+    return query[best], vec_id[best], score[best]

@@ -7,7 +7,7 @@ anchor. Hashes only route: what repeats is decided inside the blocks, on the tex
 
 A piece whose anchor occurs once can't repeat and never leaves its document. The pieces of a crowded
 anchor are salted over many blocks. Each of these passes on one copy of each distinct window, and
-those copies go round again, now anchored by the whole window.
+those copies are searched again, now anchored by the whole window.
 """
 
 from collections.abc import Callable, Iterator
@@ -95,10 +95,10 @@ class Matcher:
 def with_repeated_spans(texts: DataFrame, matcher: Matcher) -> DataFrame:
     """Add ``spans`` to ``(doc_id, text)``: the maximal ``(start, end)`` runs of tokens that go."""
     passages = texts.select("doc_id", F.lit(0).alias("offset"), F.col("text").cast("binary"))
-    gram, rounds = max(1, matcher.window // 3), []
+    gram, passes = max(1, matcher.window // 3), []
     while True:
         found = settle(_search_blocks(_shared_pieces(passages, matcher, gram), matcher))
-        rounds.append(found.where(F.col("text").isNull()))
+        passes.append(found.where(F.col("text").isNull()))
         passages = found.where(F.col("text").isNotNull()).drop("length")
         if passages.isEmpty():
             break
@@ -107,7 +107,7 @@ def with_repeated_spans(texts: DataFrame, matcher: Matcher) -> DataFrame:
         F.col("offset").alias("start"), (F.col("offset") + F.col("length")).alias("end")
     )
     spans = (
-        reduce(DataFrame.union, rounds)
+        reduce(DataFrame.union, passes)
         .groupBy("doc_id")
         .agg(F.sort_array(F.collect_list(span)).alias("spans"))
     )

@@ -1,7 +1,7 @@
 """Remove repeated passages of words by relative Lempel-Ziv parsing.
 
 Documents are factored greedily against reference blocks that are indexed by a suffix array (Hoobin,
-Puglisi and Zobel, 2011). The references are the corpus itself. Each part of a document meets every
+Puglisi and Zobel, 2011). The blocks hold the corpus itself. Each part of a document meets every
 block in which it can have a long factor; ``reference_blocks`` explains why the others need no
 visit.
 """

@@ -66,7 +66,7 @@ def test_scores_rest_on_all_counts_and_beat_them_on_unseen_texts(spark):
     training = [counting(generator) for _ in range(400)] + ODD_TEXTS
     training += [" ".join(prose(generator, 30, 300)) for _ in range(30)]
     network = Network(classes=8, class_size=8)
-    model = LanguageModel.fit(untidy(documents(spark, training)), network, 5000, common_words=40)
+    model = LanguageModel.fit(untidy(documents(spark, training)), network, 5000, common_words=100)
 
     ordered = counting(generator)
     texts = [ordered, " ".join(reversed(ordered.split())), " ".join(prose(generator, 20_000, 600))]
@@ -88,7 +88,7 @@ def test_scores_rest_on_all_counts_and_beat_them_on_unseen_texts(spark):
     assert all(-math.inf < row[-1] < 0 for row in rest)
 
     again = LanguageModel.fit(
-        documents(spark, training).repartition(2), network, 5000, common_words=40
+        documents(spark, training).repartition(2), network, 5000, common_words=100
     )
     assert (again.weights == model.weights).all()
 

@@ -34,7 +34,8 @@ def test_recall_over_shards_with_unequal_lengths_and_a_dominant_vector(
     for query in range(0, 3000, 20):
         order = np.argsort(-(matrix * matrix[query]).sum(axis=1), kind="stable")
         best.update((query, other) for other in order[order != query][:20])
-    assert len(best & {(query, other) for query, _, other, _ in found}) > 0.97 * len(best)
+    recall = len(best & {(query, other) for query, _, other, _ in found}) / len(best)
+    assert index.recall(vectors.where("vec_id % 20 = 0")) == recall > 0.97
 
 
 def test_few_odd_and_tied_rows(spark):
