@@ -4,6 +4,8 @@ Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of th
 works on all that the stage before it kept. All but the last return the columns of ``docs``.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,9 +16,9 @@ from reelmart.llm.mixing import apply_mix, document_sizes, plan_mix
 from reelmart.llm.positional_index import PositionalIndex
 from reelmart.llm.quality import Classifier, labelled_texts
 from reelmart.llm.queries import SHARDS, mix_targets, table
-from reelmart.llm.sharding import assign_shards
+from reelmart.llm.sharding import assign_shards, write_shards
 from reelmart.llm.staging import lookup_side
-from reelmart.session import scratch_path
+from reelmart.session import build_session, scratch_path
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -68,6 +70,14 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def main() -> None:
+    parser = ArgumentParser(description="Turn a corpus into training shards.")
+    parser.add_argument("corpus", help="the folder with documents, labels and benchmark")
+    parser.add_argument("output", help="a new folder for the shards")
+    options = parser.parse_args()
+    write_shards(run(build_session(), options.corpus), options.output)
+
+
 def _packed(docs: DataFrame, *inputs: str) -> DataFrame:
     """An operator's ``inputs`` beside the whole row, which its results then can't overwrite."""
     return docs.select(*inputs, F.struct("*").alias("doc"))
@@ -76,3 +86,7 @@ def _packed(docs: DataFrame, *inputs: str) -> DataFrame:
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     ids = lookup_side(rejected.select("doc_id"))
     return _packed(docs, "doc_id").join(ids, "doc_id", "left_anti").select("doc.*")
+
+
+if __name__ == "__main__":
+    main()
