@@ -89,12 +89,11 @@ class FeedFormat:
         """Part ``scan_lines`` into the non-empty lines below a header, and each file's header.
 
         A header is a file's first line, whatever it holds; ``expected`` tells whether it names the
-        declared columns in their order. Lines are numbered in the order in which they are scanned,
-        which is the same in every pass.
+        declared columns in their order. The files are read once: a checkpoint pins the lines and
+        the numbers that they get in the order of the scan.
         """
-        numbered = scanned.withColumns(
-            {"line": self._decoded("line"), "_number": F.monotonically_increasing_id()}
-        )
+        number = F.monotonically_increasing_id().alias("_number")
+        numbered = checkpoint(scanned.select("_file", number, self._decoded("line").alias("line")))
         headers = checkpoint(
             numbered.where("_file.file_block_start = 0")
             .groupBy("_file")
