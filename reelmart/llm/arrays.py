@@ -87,7 +87,8 @@ def gram_hashes(tokens: np.ndarray, width: int) -> np.ndarray:
     hashes, covered = scramble(tokens), 1
     while covered < width:
         step = min(covered, width - covered)
-        hashes = scramble(hashes[:-step] + np.uint64(1)) + hashes[step:]
+        multiplier = scramble(np.array([covered])) | np.uint64(3)
+        hashes = hashes[:-step] * multiplier + hashes[step:]
         covered += step
     return hashes
 

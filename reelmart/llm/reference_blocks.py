@@ -35,7 +35,8 @@ from reelmart.llm.staging import settle
 from reelmart.llm.suffix_array import SuffixArray
 
 _CHUNK_BYTES = 1 << 17
-_BLOCK_TOKENS = 1 << 16
+# Mostly under 2**16, where three names and a position fit one machine word.
+_BLOCK_TOKENS = 50_000
 
 
 class Tokens(Protocol):

@@ -7,47 +7,53 @@ class SuffixArray:
     """The suffixes of ``tokens``, sorted by their first ``depth`` tokens and then by position.
 
     Tokens are non-negative integers, and the block reads as zeros beyond its end. ``order`` lists
-    the positions in suffix order. The ranks of every doubling step are kept, and give the common
-    prefix of any two suffixes in logarithmic time.
+    the positions in suffix order. Each step names longer prefixes by as many shorter names as fit in
+    one machine word, and at least two. The names of all steps are kept, and give the common prefix
+    of any two suffixes in logarithmic time.
     """
 
     def __init__(self, tokens: np.ndarray, depth: int):
         size = len(tokens)
         self.depth = depth
+        self._positions = np.arange(size, dtype=np.uint64)
         self._position_bits = size.bit_length()
-        self._names: list[tuple[int, np.ndarray]] = []
-        names = np.concatenate([tokens, np.zeros(depth + 1, tokens.dtype)]).astype(np.uint64)
-        bits, length = int(names.max()).bit_length(), 1
+        self._strides: list[tuple[int, np.ndarray]] = []
+        names, length = np.pad(tokens.astype(np.uint32), (0, depth + 1)), 1
         while length < depth:
-            if 2 * bits + self._position_bits > 64:
-                names[:size] = self._sort(names[:size], bits)
-                bits = int(names[self.order[-1]]).bit_length()
-            self._names.append((length, names.astype(np.uint32)))
-            step = min(length, depth - length)
-            names[:size] = names[:size] << np.uint64(bits) | names[step : size + step]
-            bits, length = 2 * bits, length + step
-        self._sort(names[:size], bits)
+            bits = max(1, int(names.max()).bit_length())
+            parts = min(max(2, (64 - self._position_bits) // bits), -(-depth // length))
+            keys = names[:size].astype(np.uint64)
+            for part in range(1, parts):
+                shift = min(part * length, depth - length)
+                keys <<= np.uint64(bits)
+                keys |= names[shift : shift + size]
+                self._strides.append((length, names))
+            names, length = self._sort(keys, parts * bits), min(parts * length, depth)
+        self._names = names
 
     def common_prefix(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         """How many tokens the suffixes at ``a`` and ``b`` agree in, up to ``depth``."""
-        common = np.zeros(len(a), np.int64)
-        for length, names in [*self._names[-1:], *reversed(self._names)]:
-            common += (names[a + common] == names[b + common]) * length
-            np.minimum(common, self.depth, out=common)
+        common = np.full(len(a), self.depth)
+        differing = np.flatnonzero(self._names[a] != self._names[b])
+        a, b, agreed = a[differing], b[differing], 0
+        for length, names in reversed(self._strides):
+            agreed += (names[a + agreed] == names[b + agreed]) * length
+        common[differing] = agreed
         return common
 
-    def _sort(self, names: np.ndarray, bits: int) -> np.ndarray:
-        """Order the positions by name and return dense ranks, of which 0 stays with the name 0."""
+    def _sort(self, keys: np.ndarray, bits: int) -> np.ndarray:
+        """Order the positions by key and return dense ranks, of which 0 stays with the key 0."""
         if bits + self._position_bits <= 64:
             # Sorting values that carry their position is several times faster than an argsort.
             shift = np.uint64(self._position_bits)
-            packed = names << shift | np.arange(len(names), dtype=np.uint64)
-            packed.sort()
-            self.order = (packed & np.uint64((1 << self._position_bits) - 1)).view(np.int64)
-            ordered = packed >> shift
+            keys <<= shift
+            keys |= self._positions
+            keys.sort()
+            self.order = (keys & np.uint64((1 << self._position_bits) - 1)).view(np.int64)
+            keys >>= shift
         else:
-            self.order = np.argsort(names, kind="stable")
-            ordered = names[self.order]
-        ranks = np.empty(len(names), np.uint32)
-        ranks[self.order] = np.cumsum(np.diff(ordered, prepend=np.uint64(0)) != 0, dtype=np.uint32)
+            self.order = np.argsort(keys, kind="stable")
+            keys = keys[self.order]
+        ranks = np.zeros(len(keys) + self.depth + 1, np.uint32)
+        ranks[self.order] = np.append(keys[0] > 0, keys[1:] != keys[:-1]).cumsum(dtype=np.uint32)
         return ranks
