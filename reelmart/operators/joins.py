@@ -3,6 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+BROADCAST_ROWS = 1_000_000
+
+
+def broadcast_if_few(stored: DataFrame) -> DataFrame:
+    """Count a checkpointed table of short, fixed-width rows; mark it for broadcast if it fits."""
+    return F.broadcast(stored) if stored.count() <= BROADCAST_ROWS else stored
+
 
 def splittable_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join to a table just reduced to one row per ``key``, sharing a dominant key among tasks.

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from reelmart.functions.keys import hash_key
 from reelmart.operators.day_sets import count_dates
 from reelmart.operators.dedup import dedup_counts, one_per_key
-from reelmart.operators.joins import splittable_join
+from reelmart.operators.joins import broadcast_if_few
 from reelmart.plans.export import OCTOBER_1_2025, Export
 from reelmart.quality import gold, loads, profile
 from reelmart.reports import distributors
 from reelmart.schemas import FEED_RECORD, METADATA_KEY, REVENUE_KEY, STAMP
+from reelmart.session import checkpoint
 from reelmart.sources.feed import FeedFormat, data_lines
 from reelmart.star import FACT_COLUMNS, build_facts
 
@@ -101,7 +102,8 @@ def orphan_facts(spark: SparkSession, data_dir: str, built_at: int = OCTOBER_1_2
     titles = _with_movie_key(landed.select("title").distinct())
     missing = gold.orphan_facts(titles, _movies_known_before(export, built_at)).select("_sk_movie")
     # Only the rows of the missing movies are deduplicated.
-    versions = splittable_join(_with_movie_key(landed), missing, "_sk_movie", "left_semi")
+    wanted = broadcast_if_few(checkpoint(missing))
+    versions = _with_movie_key(landed).join(wanted, "_sk_movie", "left_semi")
     orphans = one_per_key(versions.select(*landed.columns), REVENUE_KEY, STAMP)
     return build_facts(orphans).select(*FACT_COLUMNS)
 
