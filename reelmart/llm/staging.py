@@ -1,12 +1,10 @@
 """Intermediate results between the phases of an operator."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from reelmart.operators.joins import broadcast_if_few
 from reelmart.session import checkpoint
 
-BROADCAST_ROWS = 1_000_000
-
 
 def settle(rows: DataFrame) -> DataFrame:
     """Checkpoint ``rows`` in the shared folder and let Spark drop the shuffles that made them.
@@ -23,7 +21,6 @@ def settle(rows: DataFrame) -> DataFrame:
 def lookup_side(rows: DataFrame) -> DataFrame:
     """Settle a table of a few numbers per row that is about to be joined to the texts.
 
-    Up to ``BROADCAST_ROWS`` rows are broadcast, which spares the texts a shuffle.
+    It is broadcast if its counted size allows, which spares the texts a shuffle.
     """
-    rows = settle(rows)
-    return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
+    return broadcast_if_few(settle(rows))
