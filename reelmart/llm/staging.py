@@ -3,7 +3,13 @@
 from pyspark.sql import DataFrame
 
 from reelmart.operators.joins import broadcast_if_few
-from reelmart.session import checkpoint
+from reelmart.session import checkpoint, no_rows, session_with
+
+_SMALL_BATCHES = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": "3500k",
+    # An isolated session would start Python workers of its own beside the idle ones.
+    "spark.sql.artifact.isolation.enabled": "false",
+}
 
 
 def settle(rows: DataFrame) -> DataFrame:
@@ -24,3 +30,12 @@ def lookup_side(rows: DataFrame) -> DataFrame:
     It is broadcast if its counted size allows, which spares the texts a shuffle.
     """
     return broadcast_if_few(settle(rows))
+
+
+def in_small_batches(docs: DataFrame) -> DataFrame:
+    """The same rows in a session of their own, which hands Python a few megabytes at a time.
+
+    Spark's default batches of long texts leave executors with hundreds of megabytes outside their
+    heap, which adds up over a chain of operators. The caller's session stays as it is.
+    """
+    return no_rows(session_with(docs.sparkSession, _SMALL_BATCHES), docs.schema).union(docs)
