@@ -17,25 +17,27 @@ from reelmart.llm.positional_index import PositionalIndex
 from reelmart.llm.quality import Classifier, labelled_texts
 from reelmart.llm.queries import SHARDS, mix_targets, table
 from reelmart.llm.sharding import assign_shards, write_shards
-from reelmart.llm.staging import lookup_side
+from reelmart.llm.staging import in_small_batches, lookup_side
 from reelmart.session import build_session, scratch_path
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the rows that a classifier trained on ``labels`` accepts; all, without labels."""
+    docs = in_small_batches(docs)
     classifier = Classifier.fit(labelled_texts(docs, table(spark, sf_dir, "labels"), "quality"))
     return classifier.classify(_packed(docs, "text")).where(F.col("predicted") == 1).select("doc.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group of near copies, once. Rows without an id go."""
-    docs = one_row_per_id(docs)
+    docs = one_row_per_id(in_small_batches(docs))
     return _without(docs, jaccard_join(docs).where(F.col("doc_id") != F.col("component_id")))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold a passage of a ``benchmark`` item. Texts without words stay."""
-    overlap = benchmark_overlap(PositionalIndex.build(docs), table(spark, sf_dir, "benchmark"))
+    index = PositionalIndex.build(in_small_batches(docs))
+    overlap = benchmark_overlap(index, table(spark, sf_dir, "benchmark"))
     return _without(docs, overlap.where(F.col("n_hit") > 0))
 
 
