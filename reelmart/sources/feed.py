@@ -59,12 +59,14 @@ def _origin(spark: SparkSession, feed: str, file: Column) -> dict[str, Column]:
     """
     path = F.url_decode(F.replace(file["file_path"], F.lit("+"), F.lit("%2B")))
     in_folder = F.regexp_extract(path, r".*/batch_time=([0-9]+)/", 1).try_cast("bigint")
-    stamp = F.coalesce(in_folder, F.unix_seconds(file["file_modification_time"]))
+    modified, name = file["file_modification_time"], F.substring_index(path, "/", -1)
     inside = F.substr(path, F.lit(len(StoragePath(spark, feed).qualified()) + 1))
     return {
-        "file_name": F.substring_index(path, "/", -1),
-        "batch_time": stamp,
-        RECEIPT: F.concat_ws(" ", stamp, inside, file["file_size"]),
+        "file_name": name,
+        "batch_time": F.coalesce(in_folder, F.unix_seconds(modified)),
+        RECEIPT: F.concat_ws(
+            " ", F.coalesce(in_folder, F.unix_millis(modified)), inside, name, file["file_size"]
+        ),
     }
 
 
