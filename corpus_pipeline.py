@@ -2,6 +2,10 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the corpus tables, and
 works on all that the stage before it kept. All but the last return the columns of ``docs``.
+
+Further columns pass through whatever their names, but for ``shard`` and ``slot``, which the last
+stage replaces. A null text is empty, a null source is a source of its own, and texts of any length
+count in full. No rows give no rows.
 """
 
 from argparse import ArgumentParser
