@@ -39,8 +39,9 @@ def jaccard_join(
     that links lead to, and the number of documents linked directly. ``leaf_size`` is the size at
     which regions stop being split, and doesn't affect the result.
 
-    A null text or one without words has an empty set and no links. Rows without an id are left out,
-    rows that share one count once, and other columns are ignored. No rows give no rows.
+    Texts of any length count in full. A null text or one without words has an empty set and no
+    links. Rows without an id are left out, rows that share one count once, and other columns are
+    ignored. No rows give no rows.
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")

@@ -22,8 +22,9 @@ def dedup_lines(
     Lines without a word always stay.
 
     Returns ``(doc_id, text, n_lines, removed_lines)``: what is left, and the numbers, from 0, of
-    the lines that went. A null or empty text has no lines. Rows without an id are left out, rows
-    that share one count once, and other columns are ignored. No rows give no rows.
+    the lines that went. Lines of any length count in full, and a null or empty text has none. Rows
+    without an id are left out, rows that share one count once, and other columns are ignored. No
+    rows give no rows.
     """
     texts = texts_by_id(docs, id_col, text_col)
     lines = F.when(F.col("text") != "", F.split("text", "\n")).otherwise(F.array())

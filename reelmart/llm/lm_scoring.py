@@ -31,8 +31,9 @@ _SHARED_PACE = 0.4
 class LanguageModel:
     """A trained network, with the table of all training tokens' ``counts``.
 
-    In training and scoring alike a null text is empty, and so has one token, its end. Rows without
-    an id are left out, rows that share one count once, and other columns are ignored.
+    In training and scoring alike, texts of any length count in full. A null text is empty, and so
+    has one token, its end. Rows without an id are left out, rows that share one count once, and
+    other columns are ignored.
     """
 
     network: Network

@@ -69,8 +69,8 @@ class PositionalIndex:
     ) -> "PositionalIndex":
         """Store the postings of every word as Parquet, in a new ``path`` or in the shared folder.
 
-        A null text has no words. Rows without an id are left out, rows that share one count once,
-        and other columns are ignored.
+        A text of any length stays in one segment, and a null text has no words. Rows without an id
+        are left out, rows that share one count once, and other columns are ignored.
         """
         path = path or scratch_path(docs.sparkSession, "positional-index")
         segments = texts_by_id(docs, id_col, text_col).mapInArrow(_invert, _SEGMENT)

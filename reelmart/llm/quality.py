@@ -109,8 +109,9 @@ class Classifier:
     def classify(self, docs: DataFrame, text_col: str = "text") -> DataFrame:
         """Add ``score``, from 0 to 1, and ``predicted``, which is 1 from a score of 0.5.
 
-        Only the whole text counts. Every row is kept with its other columns, but for those of these
-        two names. A null or empty text gets the score of the bias alone.
+        Only the text counts, in full at any length, so equal texts score alike. Every row is kept
+        with its other columns, but for those of these two names. A null or empty text gets the
+        score of the bias alone.
         """
         scored = docs.withColumn("score", self._score(docs, F.coalesce(text_col, F.lit(""))))
         return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))

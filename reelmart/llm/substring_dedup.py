@@ -33,9 +33,9 @@ def dedup_substrings(
     result.
 
     Returns ``(doc_id, text, n_words, spans)``: the kept words joined by spaces, the number of words
-    before, and the removed ``(start, end)`` ranges of words. A null text is empty. Rows without an
-    id are left out, rows that share one count once, and other columns are ignored. No rows give no
-    rows.
+    before, and the removed ``(start, end)`` ranges of words. Texts of any length count in full, and
+    a null text is empty. Rows without an id are left out, rows that share one count once, and other
+    columns are ignored. No rows give no rows.
     """
     matcher = Matcher(_WordTokens, _repeated_windows, min_words, 2 * min_words, crowd)
     marked = with_repeated_spans(texts_by_id(docs, id_col, text_col), matcher)

@@ -7,9 +7,9 @@ class SuffixArray:
     """The suffixes of ``tokens``, sorted by their first ``depth`` tokens and then by position.
 
     Tokens are non-negative integers, and the block reads as zeros beyond its end. ``order`` lists
-    the positions in suffix order. Each step names longer prefixes by as many shorter names as fit in
-    one machine word, and at least two. The names of all steps are kept, and give the common prefix
-    of any two suffixes in logarithmic time.
+    the positions in suffix order. Each step names longer prefixes by as many shorter names as fit
+    in one machine word, and at least two. The names of all steps are kept, and give the common
+    prefix of any two suffixes in logarithmic time.
     """
 
     def __init__(self, tokens: np.ndarray, depth: int):

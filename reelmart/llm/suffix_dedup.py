@@ -35,8 +35,8 @@ def dedup_suffixes(
 
     Returns ``(doc_id, kept, text, n_bytes, spans)``: the remaining bytes, the same as text with
     U+FFFD for a character that was cut, the size before, and the removed ``(start, end)`` ranges.
-    A null text is empty. Rows without an id are left out, rows that share one count once, and other
-    columns are ignored. No rows give no rows.
+    Texts of any length count in full, and a null text is empty. Rows without an id are left out,
+    rows that share one count once, and other columns are ignored. No rows give no rows.
     """
     matcher = Matcher(_ByteTokens, partial(_repeats, keep_first), min_bytes, min_bytes, crowd)
     marked = with_repeated_spans(texts_by_id(docs, id_col, text_col), matcher)

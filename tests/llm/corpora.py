@@ -1,8 +1,10 @@
 """Small corpora. All texts are made up for the tests."""
 
+import os
 import random
 import re
 
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -57,3 +59,14 @@ def untidy(docs: DataFrame) -> DataFrame:
     """The same documents with every third row twice, a row without an id and clashing columns."""
     nameless = docs.limit(1).withColumn("doc_id", F.lit(None).cast("long"))
     return with_clashing_columns(docs.union(docs.where("doc_id % 3 = 0")).union(nameless))
+
+
+def failing_once(docs: DataFrame) -> DataFrame:
+    """The same rows from tasks whose first attempt dies after it has handed them on."""
+
+    def die_at_the_end(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            os._exit(1)
+
+    return docs.mapInArrow(die_at_the_end, docs.schema)

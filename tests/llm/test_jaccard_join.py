@@ -9,7 +9,7 @@ from reelmart.llm import metric_join
 from reelmart.llm.jaccard_join import jaccard_join
 from tests.compare import assert_rows
 from tests.llm.brute_force import all_pairs
-from tests.llm.corpora import ODD_TEXTS, documents, edited, prose, untidy
+from tests.llm.corpora import ODD_TEXTS, documents, edited, failing_once, prose, untidy
 
 
 def families(generator):
@@ -37,7 +37,7 @@ def test_other_thresholds_and_widths(spark):
     assert_rows(found, all_pairs(texts, Fraction(2, 5), 2))
 
 
-def test_the_threshold_is_inclusive_and_long_texts_count_to_their_end(spark):
+def test_long_texts_link_exactly_at_the_threshold_although_tasks_die(spark):
     generator = random.Random(3)
     long = prose(generator, 120_004, 10**6)
     texts = [" ".join(words) for words in (long, long[:90_004], long[30_001:], list("abcdefgh"))]
@@ -49,7 +49,7 @@ def test_the_threshold_is_inclusive_and_long_texts_count_to_their_end(spark):
         (3, 4, 3, 1),
         (4, 3, 3, 1),
     ]
-    assert_rows(jaccard_join(documents(spark, texts)), expected)
+    assert_rows(jaccard_join(failing_once(documents(spark, texts))), expected)
 
 
 def test_a_tight_family_is_linked_without_comparing_pairs(spark, monkeypatch):

@@ -11,7 +11,7 @@ import pytest
 from reelmart.llm.gru import END, Network
 from reelmart.llm.lm_scoring import LanguageModel
 from tests.compare import assert_rows, rows_of
-from tests.llm.corpora import ODD_TEXTS, documents, lower, prose, untidy, words_of
+from tests.llm.corpora import ODD_TEXTS, documents, failing_once, lower, prose, untidy, words_of
 
 TINY = Network(hidden=3, embedding=2, classes=2, class_size=3, window=4)
 
@@ -88,7 +88,7 @@ def test_scores_rest_on_all_counts_and_beat_them_on_unseen_texts(spark):
     assert all(-math.inf < row[-1] < 0 for row in rest)
 
     again = LanguageModel.fit(
-        documents(spark, training).repartition(2), network, 5000, common_words=100
+        failing_once(documents(spark, training)), network, 5000, common_words=100
     )
     assert (again.weights == model.weights).all()
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reelmart.llm.sharding import assign_shards, rendezvous_shard, write_shards
 from tests.compare import assert_rows, rows_of
-from tests.llm.corpora import ODD_TEXTS, documents, untidy
+from tests.llm.corpora import ODD_TEXTS, documents, failing_once, untidy
 
 
 def placements(spark, *layouts):
@@ -44,9 +44,8 @@ def test_odd_rows_come_back_from_their_shards(spark, tmp_path):
     stored = spark.read.parquet(str(tmp_path / "shards"))
     assert_rows(stored.drop("shard", "slot"), rows_of(docs.drop("shard")))
     places = ["doc_id", "shard", "slot"]
-    assert_rows(
-        assign_shards(docs.repartition(5), 4).select(places), rows_of(stored.select(places))
-    )
+    retried = assign_shards(failing_once(docs.select("doc_id").repartition(5)), 4)
+    assert_rows(retried, rows_of(stored.select(places)))
     assert_rows(assign_shards(documents(spark, []), 4), [])
 
 
