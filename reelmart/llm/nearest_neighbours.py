@@ -6,7 +6,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelmart.llm.arrays import as_lists, flat_lists, offsets_of, owners, ranges
@@ -16,6 +16,7 @@ from reelmart.llm.staging import settle
 # A task holds one shard and one block of queries, each of about so many numbers at most.
 _NUMBERS_PER_TASK = 1 << 22
 _QUERIES_AT_ONCE = 256
+_MOST_TASKS = 100_000
 
 
 @dataclass(frozen=True)
@@ -34,8 +35,9 @@ class VectorIndex:
         """Index every row of ``usable_vectors``. Rows are dealt by id, so copies spread evenly."""
         if degree < 2 or beam < 2 * degree:
             raise ValueError("degree must be at least 2 and beam at least twice the degree")
-        shard = F.pmod(F.xxhash64("vec_id"), F.lit(_parts(vectors))).cast("int")
-        nodes = vectors.withColumn("shard", shard).repartition(_tasks(vectors), "shard")
+        shards = _parts(vectors)
+        # Graphs are little data and much work, so each gets a task and none is coalesced.
+        nodes = vectors.withColumn("shard", _dealt(shards)).repartitionById(shards, "shard")
         return cls(
             settle(
                 nodes.groupBy("shard").applyInArrow(
@@ -58,16 +60,15 @@ class VectorIndex:
         """
         shards = (self.nodes.agg(F.max("shard")).first()[0] or 0) + 1
         blocks = _parts(queries)
-        visits = queries.select(
-            F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"),
-            F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int").alias("block"),
-            "vec_id",
-            "vector",
-        )
-        graphs = self.nodes.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+        graphs = self.nodes.withColumn("block", _each(blocks))
+        visits = queries.select("vec_id", "vector", _each(shards).alias("shard"))
+        visit = F.col("shard").cast("long") * blocks + F.col("block")
+        tasks = min(shards * blocks, _MOST_TASKS)
         graphs, visits = (
-            side.repartition(_tasks(side), "shard", "block").groupBy("shard", "block")
-            for side in (graphs, visits)
+            side.withColumn("task", (visit % tasks).cast("int"))
+            .repartitionById(tasks, "task")
+            .groupBy("task", "shard", "block")
+            for side in (graphs, visits.withColumn("block", _dealt(blocks)))
         )
         found = graphs.cogroup(visits).applyInArrow(
             partial(_search_shard, k + skip_self, beam and max(beam, k + 1)),
@@ -125,9 +126,12 @@ def _parts(vectors: DataFrame) -> int:
     return max(1, math.ceil(math.sqrt(rows) / 32), math.ceil((numbers or 0) / _NUMBERS_PER_TASK))
 
 
-def _tasks(rows: DataFrame) -> int:
-    """A fixed partition count: graphs are little data and much work, and must not be coalesced."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def _dealt(parts: int) -> Column:
+    return F.pmod(F.xxhash64("vec_id"), F.lit(parts)).cast("int")
+
+
+def _each(parts: int) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
 
 
 def _matrix(rows: pa.Table) -> np.ndarray:
