@@ -141,9 +141,12 @@ def ngram_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     words = Words(texts)
     text, hashes = owners(words.counts), words.hashes()
     found = []
-    for tokens, widths in ((hashes, _WORD_GRAMS), (_shapes(words, text, hashes), _SHAPE_GRAMS)):
+    families = (hashes, _WORD_GRAMS), (_shapes(words, text, hashes), _SHAPE_GRAMS)
+    for family, (tokens, widths) in enumerate(families):
         for width in widths:
-            features = (gram_hashes(tokens, width) >> np.uint64(64 - _FEATURE_BITS)).view(np.int64)
+            # The last bit keeps the many rare words from colliding with the few telling shapes.
+            hashed = gram_hashes(tokens, width) >> np.uint64(65 - _FEATURE_BITS)
+            features = hashed.view(np.int64) << 1 | family
             first, last = text[: len(features)], text[width - 1 :]
             found.append((first << _FEATURE_BITS | features)[first == last])
     keys = np.sort(np.concatenate(found))
@@ -197,7 +200,7 @@ def _featurize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _log_count_ratios(featured: DataFrame) -> tuple[np.ndarray, int]:
-    """The ratio of each feature, and the number of features in all examples together."""
+    """Each feature's log ratio of counts per example, and the features of all examples together."""
     table = settle(
         featured.select("label", F.explode("features").alias("feature"))
         .groupBy("feature")
@@ -206,7 +209,8 @@ def _log_count_ratios(featured: DataFrame) -> tuple[np.ndarray, int]:
     feature, *by_label = (column.to_numpy() for column in table.columns)
     counts = np.zeros((2, _FEATURES))
     counts[:, feature] = by_label
-    totals = counts.sum(axis=1, keepdims=True) + 1
+    sizes = featured.agg(*(F.count_if(F.col("label") == label) for label in (0, 1))).first()
+    examples = np.array(sizes)[:, None] + 1
     # Both classes get the same added share, so that an unseen feature has the ratio 0.
-    negative, positive = counts / totals + 1 / totals.min()
+    negative, positive = counts / examples + 1 / examples.min()
     return np.log(positive / negative).astype(np.float32), int(counts.sum())
