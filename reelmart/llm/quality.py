@@ -110,8 +110,8 @@ class Classifier:
         """Add ``score``, from 0 to 1, and ``predicted``, which is 1 from a score of 0.5.
 
         Only the text counts, in full at any length, so equal texts score alike. Every row is kept
-        with its other columns, but for those of these two names. A null or empty text gets the
-        score of the bias alone.
+        with its other columns, but for those of these two names. A null or empty text scores
+        like the examples without words, or by the bias alone if there were none.
         """
         scored = docs.withColumn("score", self._score(docs, F.coalesce(text_col, F.lit(""))))
         return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
@@ -140,7 +140,8 @@ def ngram_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Each text's distinct features, sorted and end to end, and how many each text has."""
     words = Words(texts)
     text, hashes = owners(words.counts), words.hashes()
-    found = []
+    # A text without words has feature 0, so that its class can be learnt like any other.
+    found = [np.flatnonzero(words.counts == 0) << _FEATURE_BITS]
     families = (hashes, _WORD_GRAMS), (_shapes(words, text, hashes), _SHAPE_GRAMS)
     for family, (tokens, widths) in enumerate(families):
         for width in widths:
