@@ -94,9 +94,7 @@ def _join_sides(lines: DataFrame, edits: int, crowd: int) -> tuple[DataFrame, Da
 
 def _entries(lines: DataFrame, edits: int, crowd: int) -> DataFrame:
     """The segments and probes that meet those of another line. Only they are given their text."""
-    # At four bytes per character a substring is found at once, and not by walking the line.
-    wide = lines.select("id", F.encode("line", "UTF-32").alias("wide"))
-    keys = wide.select("id", F.inline(_keys(F.col("wide"), edits))).where(F.col("key").isNotNull())
+    keys = _keys(lines, edits)
     contested = lookup_side(
         keys.groupBy("key")
         .agg(F.count("*").alias("lines"), F.bool_or("indexed").alias("indexed"))
@@ -125,24 +123,31 @@ def _entries(lines: DataFrame, edits: int, crowd: int) -> DataFrame:
     )
 
 
-def _keys(wide: Column, edits: int) -> Column:
-    """A line's own segments, and the substrings that can be a segment of a line no longer than it.
+def _keys(lines: DataFrame, edits: int) -> DataFrame:
+    """A line's own segments, and its substrings that can be a segment of a line no longer than it.
 
     Some matching segment has at most as many edits before it as there are segments before it, and
     likewise after it, which bounds its shift from both ends.
     """
-    keys = []
-    for longer_by in range(edits + 1):
-        length = F.shiftright(F.length(wide), 2).cast("long") - longer_by
-        for number in range(edits + 1):
-            start, end = (F.floor(length * n / (edits + 1)) for n in (number, number + 1))
-            after = edits - number
-            for shift in range(max(-number, longer_by - after), min(number, longer_by + after) + 1):
-                text = F.substr(wide, 4 * (start + shift) + 1, 4 * (end - start))
-                key = F.when(length >= 0, F.xxhash64(length, F.lit(number), text))
-                indexed = F.lit(longer_by == shift == 0)
-                keys.append(F.struct(key.alias("key"), indexed.alias("indexed")))
-    return F.array(*keys)
+    probes = ", ".join(
+        f"struct({longer_by} AS longer_by, {number} AS number, {shift} AS shift)"
+        for longer_by in range(edits + 1)
+        for number in range(edits + 1)
+        for shift in range(-number, number + 1)
+        if abs(longer_by - shift) <= edits - number
+    )
+    longer_by, number, shift = F.col("longer_by"), F.col("number"), F.col("shift")
+    length = F.shiftright(F.length("wide"), 2).cast("long") - longer_by
+    start, end = (F.floor(length * n / (edits + 1)) for n in (number, number + 1))
+    text = F.substr(F.col("wide"), 4 * (start + shift) + 1, 4 * (end - start))
+    indexed = (longer_by == 0) & (shift == 0)
+    # At four bytes per character a substring is found at once, and not by walking the line.
+    return (
+        lines.select("id", F.encode("line", "UTF-32").alias("wide"))
+        .select("*", F.inline(F.expr(f"array({probes})")))
+        .where(length >= 0)
+        .select("id", F.xxhash64(length, number, text).alias("key"), indexed.alias("indexed"))
+    )
 
 
 def _projections(codes: Column, edits: int) -> Column:
