@@ -5,6 +5,8 @@ Insertions and searches advance many vectors side by side, so that each step is
 
 import numpy as np
 
+from reelmart.llm.arrays import offsets_of
+
 # A beam entry sorts by distance: 32 bits of distance, 31 of node, and one that says "expanded".
 _EMPTY = np.uint64(2**64 - 1)
 _EXPANDED_AT_ONCE = 8
@@ -106,11 +108,10 @@ class Graph:
             fresh = np.empty(reached.shape, bool)
             for turn in range(reached.shape[1]):
                 marks = first_node + reached[:, turn]
-                fresh[:, turn] = ~seen[marks]
+                fresh[:, turn] = ~seen.take(marks)
                 seen[marks] = True
             nodes = reached[fresh]
-            askers = np.repeat(queries, fresh.sum(axis=(1, 2)), axis=0)
-            distances = 2 - np.einsum("ij,ij->i", self.vectors[nodes], askers)
+            distances = 2 - self._products(queries, nodes, np.count_nonzero(fresh, axis=(1, 2)))
             arrivals = np.full(reached.shape, _EMPTY)
             arrivals[fresh] = distances.view(np.int32).astype(np.int64) << 32 | nodes << 1
             beam = np.sort(np.hstack([beam, arrivals.reshape(len(queries), -1)]))[:, :width]
@@ -122,4 +123,12 @@ class Graph:
                 return members
             beam[rows, columns] |= 1
             reached = np.full((len(queries), _EXPANDED_AT_ONCE, layer.shape[1]), -1)
-            reached[rows, turns[rows, columns]] = layer[members[rows, columns]]
+            reached[rows, turns[rows, columns]] = layer.take(members[rows, columns], axis=0)
+
+    def _products(self, queries: np.ndarray, nodes: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """Each query times its ``counts`` of the nodes. One at a time, they stay in the cache."""
+        products, bounds = np.empty(len(nodes), np.float32), offsets_of(counts).tolist()
+        for query, start, end in zip(queries, bounds, bounds[1:]):
+            if start < end:
+                self.vectors.take(nodes[start:end], axis=0).dot(query, out=products[start:end])
+        return products
