@@ -60,6 +60,11 @@ def _run(options: Namespace) -> None:
     print(json.dumps(_warehouse(options).run(*options.jobs), indent=2))
 
 
+def _withdraw(options: Namespace) -> None:
+    """Take one bad load out of silver and gold for good, and show what changed."""
+    _deliver(_warehouse(options).withdraw(options.stamp, options.job), options)
+
+
 def _status(options: Namespace) -> None:
     """Show each job's last run, last success and watermark."""
     _deliver(job_states(_warehouse(options).log.read()).orderBy("job_id"), options)
@@ -164,6 +169,10 @@ def _parser() -> ArgumentParser:
     command(_superseded).add_argument("tables", nargs="+", metavar="TABLE")
     command(_compact).add_argument("tables", nargs="+", metavar="TABLE")
 
+    withdraw = command(_withdraw, warehouse, result)
+    withdraw.add_argument("stamp", type=int, help="the load's time in epoch seconds")
+    withdraw.add_argument("--job", default="silver_revenues", help="the job that merged the load")
+
     dashboard = command(_dashboard, warehouse, filters)
     dashboard.add_argument("--target", help="where to store the reports; ROOT/dashboard by default")
 

@@ -4,6 +4,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from reelmart.jobs.settings import JobSettings
+from reelmart.jobs.withdrawals import Withdrawals
 from reelmart.operators.merge import BUCKETS, merge
 from reelmart.schemas import STAMP
 from reelmart.sources.loads import LoadTable
@@ -19,25 +20,30 @@ def merge_loads(
     The watermark is the highest stamp read, not the clock, so a load that lands during the run is
     left for the next. If a load has since landed under an older stamp, reading starts there;
     merging rows again is harmless. All loads are read when ``afresh`` or if the table is missing.
-    The setting ``up_to`` ends the run at a stamp, to backfill in slices.
+    The setting ``up_to`` ends the run at a stamp, to backfill in slices. Withdrawn loads are left
+    out, and any rows that the table still has from them are replaced first.
     """
     bronze = LoadTable(spark, job.path("source"), job.schema)
     silver = StoredTable(spark, job.path("target"))
     keys, order_by = job["keys"], job["order_by"]
-    stored = silver.prepare()
-    afresh = afresh or not stored.version
+    afresh = not silver.prepare().version or afresh
 
     done = RunLog(spark, job.run_log).progress(job.job_id)
     landing, stamps = bronze.landed_since(done.landing)
     cursor = min([done.watermark, *(stamp - 1 for stamp in stamps)])
-    loads = bronze.read(after=None if afresh else cursor)
+    is_due = F.lit(True)
     if job.get("up_to") is not None:
         # The watermark never moves back, so no run may stop short of it.
-        loads = loads.where(F.col(STAMP) <= max(job["up_to"], done.watermark))
+        is_due = F.col(STAMP) <= max(job["up_to"], done.watermark)
+
+    withdrawals = Withdrawals(silver)
+    for stamp in withdrawals.outstanding():
+        withdrawals.repair(stamp, bronze.read().where(is_due), keys, order_by)
+    loads = withdrawals.admitted(bronze.read(after=None if afresh else cursor).where(is_due))
 
     watermark = loads.agg(F.max(STAMP)).first()[0]
     if watermark is None and not afresh:
-        return {"inserted": 0, "updated": 0, "total": stored.rows}
+        return {"inserted": 0, "updated": 0, "total": silver.describe().rows}
     layout = {"monthly_by": job.get("monthly_by"), "buckets": job.get("buckets", BUCKETS)}
     result = merge(silver, loads, keys, order_by, afresh=afresh, **layout)
     counts = {"inserted": result.inserted, "updated": result.updated, "total": result.total}

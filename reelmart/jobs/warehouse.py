@@ -7,14 +7,18 @@ from graphlib import TopologicalSorter
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelmart.jobs import bronze, gold, silver
 from reelmart.jobs.settings import RUN_LOG, JobSettings, Overrides, SettingsError, load_settings
-from reelmart.quality.gold import control_totals
+from reelmart.jobs.withdrawals import Withdrawals
+from reelmart.quality.gold import control_totals, published_totals
+from reelmart.schemas import STAMP
+from reelmart.session import checkpoint
 from reelmart.sources.loads import LoadTable
 from reelmart.sources.run_log import FAILED, SKIPPED, SUCCESS, RunLog
 from reelmart.sources.stored import StoredTable
-from reelmart.star import Star, build_distributors, build_facts, build_movies
+from reelmart.star import GOLD_TABLES, Star, build_distributors, build_facts, build_movies
 
 logger = logging.getLogger(__name__)
 
@@ -31,6 +35,9 @@ TASKS = {
     "build_distributors": {"replace": partial(gold.rebuild, build_distributors)},
 }
 
+# The jobs whose tables are published to readers outside the warehouse.
+PUBLISHED = ("silver_revenues", "silver_metadata", *GOLD_TABLES)
+
 
 class Warehouse:
     """The tables below ``root`` and the jobs that fill them. A table has one writer at a time."""
@@ -64,6 +71,33 @@ class Warehouse:
                 runs[job.job_id] = pool.submit(work, upstream, job, job.job_id in chosen)
         return {job_id: run.result() for job_id, run in runs.items() if job_id in chosen}
 
+    def publish(self) -> DataFrame:
+        """Bring silver and gold up to date, and return the totals that a plain reader then finds.
+
+        They are taken at once and from the paths alone, so later refreshes don't change them.
+        """
+        self.run(*PUBLISHED)
+        found = {job_id: self.spark.read.parquet(self.table(job_id).path) for job_id in PUBLISHED}
+        return checkpoint(published_totals(found))
+
+    def withdraw(self, stamp: int, job_id: str = "silver_revenues") -> DataFrame:
+        """Make a silver table, and gold after it, as if one load had never landed; list the changes.
+
+        Bronze stays as it is. After a stop, this or any ordinary run completes the repair, and
+        withdrawing the load again returns the same list. A stamp that bronze lacks is an error.
+        """
+        job = self._job(job_id)
+        if job["task"] != "merge_loads":
+            raise SettingsError(f"job {job_id} merges no loads, so none can be withdrawn from it")
+        loads = LoadTable(self.spark, job.path("source"), job.schema)
+        if loads.read(after=stamp - 1).where(F.col(STAMP) == stamp).isEmpty():
+            raise ValueError(f"{loads.path} has no load stamped {stamp}")
+        withdrawals = Withdrawals(self.table(job_id))
+        withdrawals.record(stamp)
+        after = (name for name, other in self.jobs.items() if job_id in other.get("depends_on", []))
+        self.run(job_id, *after)
+        return withdrawals.changes(stamp)
+
     def table(self, job_id: str) -> LoadTable | StoredTable:
         """The table that a job writes."""
         job = self._job(job_id)
@@ -77,7 +111,7 @@ class Warehouse:
 
     def star(self) -> Star:
         """The gold tables as they are now; later rebuilds don't show. A missing one is an error."""
-        return Star(*map(self.read, ("fact_revenues", "dim_movies", "dim_distributor")))
+        return Star(*map(self.read, GOLD_TABLES))
 
     def reconcile(self) -> DataFrame:
         """Control totals of every job's table."""

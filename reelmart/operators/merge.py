@@ -51,6 +51,9 @@ class _Layout:
             return dated.withColumn(PART, stored_month(PART))
         return rows.withColumn(PART, F.pmod(F.xxhash64(*self.keys), F.lit(self.buckets)))
 
+    def parts_of(self, rows: DataFrame) -> list[int]:
+        return sorted(self.with_part(rows).agg(F.collect_set(PART)).first()[0])
+
     def arrange(self, rows: DataFrame) -> DataFrame:
         """Gather each part into few files; adaptive execution shares a large one among tasks.
 
@@ -96,7 +99,7 @@ def merge(
         raise ValueError(f"{table.path} is laid out as {before.origin}, not {asdict(layout)}")
 
     schema = widen(before.schema, batch.schema)
-    parts = sorted(layout.with_part(batch).agg(F.collect_set(PART)).first()[0])
+    parts = layout.parts_of(batch)
     ties = batch.columns if incoming_wins_ties else []
     ranked = [name for name in dict.fromkeys([*order_by, *ties, *schema.names]) if name not in keys]
     deciding = [name for name in ranked if name in order_by or not incoming_wins_ties]
@@ -129,6 +132,38 @@ def compact(table: StoredTable) -> int:
     return table.replace(_Layout(**origin).arrange(rows), origin)
 
 
+def runners_up(
+    table: StoredTable, leaving: DataFrame, history: DataFrame, order_by: Sequence[str]
+) -> DataFrame:
+    """For the keys of the ``leaving`` rows, the rows that a merge of ``history`` would have kept.
+
+    Only history in the parts of these keys is joined, and only that of the keys is ranked.
+    """
+    layout = _Layout(**table.describe().origin)
+    nearby = layout.with_part(history).where(F.col(PART).isin(layout.parts_of(leaving))).drop(PART)
+    key = F.struct(*layout.keys)
+    versions = nearby.join(leaving.select(key.alias("_key")), key == F.col("_key"), "left_semi")
+    return one_per_key(versions, layout.keys, order_by)
+
+
+def retract(table: StoredTable, leaves: Column, replacements: DataFrame) -> None:
+    """Take rows out of a merged table, and put in ``replacements`` for some of their keys.
+
+    Only the files with a row that ``leaves`` are rewritten. Without any, nothing changes.
+    """
+    before = table.prepare()
+    layout = _Layout(**before.origin)
+    leaving = layout.with_part(table.read_with_files().where(leaves))
+    by_file = leaving.groupBy(PART, FILE).agg(F.count("*").alias("rows")).collect()
+    if not by_file:
+        return
+    stale = {row[FILE]: row[PART] for row in by_file}
+    kept = _rows_in(table, stale).where(~leaves.eqNullSafe(True)).drop(FILE)
+    rows = kept.unionByName(replacements, allowMissingColumns=True)
+    total = before.rows - sum(row.rows for row in by_file) + replacements.count()
+    table.exchange(list(stale), layout.arrange(rows), before, total)
+
+
 def _compare(
     batch: DataFrame,
     stored: DataFrame,
@@ -157,6 +192,10 @@ def _survivors(
     table: StoredTable, stale: dict[str, int], winners: DataFrame, keys: Sequence[str]
 ) -> DataFrame:
     """The rows of the ``stale`` files that no winner replaces."""
-    stored = table.read_with_files(set(stale.values())).where(F.col(FILE).isin(list(stale)))
     replaced = winners.where(F.isnotnull(FILE)).select(F.struct(*keys).alias("_key"))
-    return stored.join(replaced, F.struct(*keys) == F.col("_key"), "left_anti")
+    return _rows_in(table, stale).join(replaced, F.struct(*keys) == F.col("_key"), "left_anti")
+
+
+def _rows_in(table: StoredTable, files: dict[str, int]) -> DataFrame:
+    """The rows of some files, each given with its part."""
+    return table.read_with_files(set(files.values())).where(F.col(FILE).isin(list(files)))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from reelmart import schemas
 from reelmart.jobs.settings import RUN_LOG, load_settings
 from reelmart.jobs.warehouse import Warehouse
+from reelmart.jobs.withdrawals import Withdrawals
 from reelmart.operators.day_sets import count_dates, valid_days
 from reelmart.operators.dedup import one_per_key
 from reelmart.reports.movies import movie_totals
@@ -36,7 +37,9 @@ _IN_A_WAREHOUSE = {
 }
 
 # Default points in time for the queries, as epoch seconds at midnight UTC.
+JANUARY_1_2024 = 1_704_067_200
 JANUARY_1_2025 = 1_735_689_600
+JULY_1_2025 = 1_751_328_000
 OCTOBER_1_2025 = 1_759_276_800
 JANUARY_31_2026 = 1_769_817_600
 
@@ -100,7 +103,7 @@ class Export:
     def versions(self, *columns: str) -> DataFrame:
         """The cheapest rows that have exactly the selected keys. A key may occur more than once."""
         if self._layer == "bronze" and self.selection == Selection():
-            return self.table("revenue_loads")
+            return self._admitted("revenue_loads", "silver_revenues")
         return self.revenues(*columns)
 
     def revenues(self, *columns: str) -> DataFrame:
@@ -122,7 +125,7 @@ class Export:
     def metadata(self, *columns: str) -> DataFrame:
         """The latest metadata per non-null title."""
         if self._layer == "bronze":
-            loads = self.table("metadata_loads").where(F.isnotnull("title"))
+            loads = self._admitted("metadata_loads", "silver_metadata").where(F.isnotnull("title"))
             return one_per_key(loads, schemas.METADATA_KEY, schemas.STAMP, columns=columns)
         if self._layer == "silver":
             rows = self._stored("silver_metadata").where(F.isnotnull("title"))
@@ -175,6 +178,11 @@ class Export:
     def _stored(self, job_id: str) -> DataFrame:
         return Warehouse(self.spark, self.folder).read(job_id)
 
+    def _admitted(self, table: str, silver_job: str) -> DataFrame:
+        """A bronze table without the loads that have been withdrawn from its silver table."""
+        silver = Warehouse(self.spark, self.folder).table(silver_job)
+        return Withdrawals(silver).admitted(self.table(table))
+
     def _narrowed(self, rows: DataFrame, table: str) -> DataFrame:
         return rows.where(self.conditions[table]) if table in self.conditions else rows
 
@@ -182,7 +190,7 @@ class Export:
         """All current revenue rows, with these columns at least."""
         if self._layer == "bronze":
             others = sorted(columns.difference(schemas.REVENUE_KEY))
-            loads = self.table("revenue_loads")
+            loads = self._admitted("revenue_loads", "silver_revenues")
             return one_per_key(loads, schemas.REVENUE_KEY, schemas.STAMP, columns=others)
         rows = self._stored("silver_revenues" if self._layer == "silver" else "fact_revenues")
         if "title" in columns.difference(rows.columns):

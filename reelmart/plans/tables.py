@@ -1,14 +1,18 @@
 """Build warehouse tables from an export by running their jobs, and return what was stored."""
 
+from collections.abc import Sequence
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelmart.jobs.dashboard import Dashboard
-from reelmart.jobs.warehouse import Warehouse
-from reelmart.plans.export import JANUARY_1_2025, Export
+from reelmart.jobs.warehouse import PUBLISHED, Warehouse
+from reelmart.jobs.withdrawals import no_changes
+from reelmart.plans.export import JANUARY_1_2024, JANUARY_1_2025, JULY_1_2025, Export
 from reelmart.reports.selection import Selection
-from reelmart.schemas import METADATA_LOADS
+from reelmart.schemas import METADATA_LOADS, REVENUE_KEY, STAMP
 from reelmart.star import FACT_COLUMNS
 
 DRAMA_IN_2024 = Selection(first_day=date(2024, 1, 1), last_day=date(2024, 12, 31), genre="drama")
@@ -21,9 +25,7 @@ def _backfill(warehouse: Warehouse, job_id: str, first_run_up_to: int) -> DataFr
 
 
 def _with_gold(warehouse: Warehouse) -> Warehouse:
-    warehouse.run(
-        "silver_revenues", "silver_metadata", "fact_revenues", "dim_movies", "dim_distributor"
-    )
+    warehouse.run(*PUBLISHED)
     return warehouse
 
 
@@ -82,6 +84,42 @@ def lookup_to_dim_movies(spark: SparkSession, data_dir: str, root: str | None =
     return warehouse.read("dim_movies")
 
 
+def warehouse_publish(
+    spark: SparkSession,
+    data_dir: str,
+    root: str | None = None,
+    cutoffs: Sequence[int | None] = (JANUARY_1_2024, JANUARY_1_2025, None, None),
+) -> DataFrame:
+    """Refresh silver and gold several times, and show what a plain Parquet reader sees after each.
+
+    A refresh takes in the new loads stamped before its cutoff, or all of them if that is None.
+    """
+    warehouse, refreshes = Export(spark, data_dir).warehouse(root), []
+    for number, cutoff in enumerate(cutoffs, 1):
+        up_to = None if cutoff is None else cutoff - 1
+        so_far = warehouse.with_settings("silver_revenues", up_to=up_to)
+        totals = so_far.with_settings("silver_metadata", up_to=up_to).publish()
+        refreshes.append(totals.select(F.lit(number).alias("refresh_no"), "*"))
+    return reduce(DataFrame.union, refreshes)
+
+
+def load_rollback(
+    spark: SparkSession, data_dir: str, root: str | None = None, before: int = JULY_1_2025
+) -> DataFrame:
+    """Withdraw the last revenue load before a stamp from a filled warehouse, and list the changes.
+
+    Each key whose current row came from that load is restored from another load, or removed.
+    """
+    export = Export(spark, data_dir)
+    warehouse, loads = _with_gold(export.warehouse(root)), export.table("revenue_loads")
+    stamp = loads.where(F.col(STAMP) < before).agg(F.max(STAMP)).first()[0]
+    changes = no_changes(loads, REVENUE_KEY) if stamp is None else warehouse.withdraw(stamp)
+    return changes.select(
+        *REVENUE_KEY, "action", "withdrawn_revenue",
+        "id", "revenue", "theaters", "distributor", STAMP,
+    )
+
+
 def star_join(
     spark: SparkSession, data_dir: str, root: str | None = None, strict: bool = False
 ) -> DataFrame:

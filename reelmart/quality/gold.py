@@ -1,9 +1,9 @@
 """Checks that the gold tables are complete and agree with each other and with outside figures."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.functions.aggregates import percent, total
@@ -87,14 +87,28 @@ def gross_reconciliation(movies: DataFrame) -> DataFrame:
 
 def control_totals(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Rows, distinct titles and revenue of each table, to reconcile one layer with the next."""
+    return _totals(tables, titles=(F.count_distinct, "title"), revenue=(total, "revenue"))
+
+
+def published_totals(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Rows, revenue and enriched rows of each table: sums that any leftover copy would change."""
+    return _totals(tables, revenue=(total, "revenue"), enriched=(total, "is_enriched"))
+
+
+def _totals(
+    tables: Mapping[str, DataFrame], **figures: tuple[Callable[[str], Column], str]
+) -> DataFrame:
+    """Each table's row count and figures. A figure is null if the table lacks its column."""
     absent = F.lit(None).cast("bigint")
     totals = [
         rows.agg(
-            F.lit(name).alias("table_name"),
+            F.lit(table).alias("table_name"),
             F.count("*").alias("row_count"),
-            (F.count_distinct("title") if "title" in rows.columns else absent).alias("titles"),
-            (total("revenue") if "revenue" in rows.columns else absent).alias("revenue"),
+            *(
+                (aggregate(column) if column in rows.columns else absent).alias(name)
+                for name, (aggregate, column) in figures.items()
+            ),
         )
-        for name, rows in tables.items()
+        for table, rows in tables.items()
     ]
     return reduce(DataFrame.unionByName, totals)

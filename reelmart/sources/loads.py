@@ -36,7 +36,7 @@ class LoadTable:
     def __init__(self, spark: SparkSession, path: str, schema: StructType):
         self.spark = spark
         self._declared = schema
-        self._folder = SwappedFolder(spark, path)
+        self._folder = SwappedFolder(spark, path, append_only=True)
         self._root = self._folder.root
         self.path = self._root.path
 

@@ -1,6 +1,7 @@
 """Paths on any file system that Spark is configured for."""
 
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -24,6 +25,11 @@ class StoragePath:
         """The absolute form of the path, with its file system."""
         return self._file_system.makeQualified(self._hadoop_path).toString()
 
+    def hidden_sibling(self, purpose: str) -> "StoragePath":
+        """``_NAME.purpose`` in the same parent, which Parquet readers of either skip."""
+        parent, _, name = self.qualified().rpartition("/")
+        return StoragePath(self.spark, f"{parent}/_{name}.{purpose}")
+
     def exists(self) -> bool:
         return self._file_system.exists(self._hadoop_path)
 
@@ -44,6 +50,18 @@ class StoragePath:
         named = (name.partition("=") for name in self.names())
         return {int(value): f"{self}/{key}={value}" for key, _, value in named if key == column}
 
+    def data_files(self) -> Iterator[str]:
+        """The relative path of every file that a Spark write has put in or below this folder."""
+        for name in self.names():
+            if name.startswith("part-"):
+                yield name
+            elif self._file_system.isDirectory((inner := self / name)._hadoop_path):
+                yield from (f"{name}/{file}" for file in inner.data_files())
+
+    def remove_file(self) -> None:
+        """Remove this one file; never a folder's contents."""
+        self._file_system.delete(self._hadoop_path, False)
+
     def create_folder(self) -> None:
         self._file_system.mkdirs(self._hadoop_path)
 

@@ -4,10 +4,14 @@ Spark cannot overwrite a folder that it is reading, and a write that stops while
 part of its files behind. So new files go to ``_NAME.changes/ID/new`` first. A note then lists the
 renames to make, and whoever writes next finishes them if they were interrupted. What they replace
 ends up in ``ID/old``. This needs atomic renames and one writer at a time.
+
+A run of the program removes the replaced files that it wrote itself, and no others. However many
+refreshes or micro-batches it makes, it leaves at most one old copy: the one that it found.
 """
 
 import json
 import uuid
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -19,6 +23,9 @@ from reelmart.sources.paths import StoragePath
 _DESCRIPTION = "_description.json"
 _WHOLE = [""]
 
+# By table, the current data files that this process wrote. Spark names each after its own write.
+_own_files: dict[str, set[str]] = defaultdict(set)
+
 
 def write_counted(rows: DataFrame, folder: StoragePath, *partition_by: str) -> int:
     """Write Parquet to a folder that must not exist yet, counting the rows on the way."""
@@ -29,12 +36,15 @@ def write_counted(rows: DataFrame, folder: StoragePath, *partition_by: str) -> i
 
 
 class SwappedFolder:
-    """A folder of data with a small JSON description, which change together."""
+    """A folder of data with a small JSON description, which change together.
+
+    The files of an ``append_only`` folder are never replaced, so no track is kept of them.
+    """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, append_only: bool = False):
         self.root = StoragePath(spark, path)
-        parent, _, name = self.root.qualified().rpartition("/")
-        self._changes = StoragePath(spark, f"{parent}/_{name}.changes")
+        self._append_only = append_only
+        self._changes = self.root.hidden_sibling("changes")
         self._note = self._changes / "pending.json"
 
     def description(self) -> dict:
@@ -116,6 +126,13 @@ class SwappedFolder:
         self, staged: StoragePath, description: dict, retired: list[str], added: list[str]
     ) -> None:
         change_id = staged.path.split("/")[-2]
+        own = _own_files[self._changes.path]
+        if not self._append_only:
+            own.update(staged.data_files())
         (staged / _DESCRIPTION).create_text(json.dumps({**description, "version": change_id}))
         self._note.create_text(json.dumps({"id": change_id, "retired": retired, "added": added}))
         self.finish()
+        old = self._changes / f"{change_id}/old"
+        for name in own.intersection(old.data_files()):
+            (old / name).remove_file()
+            own.remove(name)

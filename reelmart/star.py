@@ -11,6 +11,7 @@ from reelmart.functions.numbers import parse_rating
 from reelmart.operators.joins import splittable_join
 from reelmart.schemas import METADATA_COLUMNS
 
+GOLD_TABLES = ("fact_revenues", "dim_movies", "dim_distributor")
 FACT_COLUMNS = ("_sk_revenue_id", "_sk_movie", "_sk_distributor", "date", "revenue", "theaters")
 MOVIE_ATTRIBUTES = tuple(name for name in METADATA_COLUMNS if name not in ("title", "website"))
 

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from reelmart.functions.aggregates import total
 from reelmart.functions.dates import parse_day
 from reelmart.jobs.bronze import land_scanned
+from reelmart.jobs.withdrawals import Withdrawals
 from reelmart.operators.dedup import precedence
 from reelmart.operators.merge import merge, stored_month
 from reelmart.schemas import QUARANTINE, REVENUE_KEY, REVENUE_LOADS, STAMP
@@ -43,11 +44,15 @@ def ingest_feed(
 
 
 def upsert_revenues(spark: SparkSession, stream: FileStream, target: str) -> StreamingQuery:
-    """Merge arriving bronze rows into silver. Arrival order and batch boundaries don't matter."""
+    """Merge arriving bronze rows into silver. Arrival order and batch boundaries don't matter.
+
+    Loads that have been withdrawn from the target are left out.
+    """
     silver = StoredTable(spark, target)
 
     def store(loads: DataFrame, batch_id: int) -> None:
-        result = merge(silver, loads, REVENUE_KEY, [STAMP], monthly_by="date")
+        admitted = Withdrawals(silver).admitted(loads)
+        result = merge(silver, admitted, REVENUE_KEY, [STAMP], monthly_by="date")
         logger.info("revenue batch %s: %s", batch_id, result)
 
     return stream.start(stream.parquet(spark, REVENUE_LOADS), store)
