@@ -24,7 +24,13 @@ from reelmart.schemas import (
     REVENUE_LOADS,
     STAMP,
 )
-from reelmart.sources.feed import FeedFormat, feed_files, scan_lines, unexpected_headers
+from reelmart.sources.feed import (
+    UNEXPECTED_HEADER,
+    FeedFormat,
+    feed_files,
+    scan_lines,
+    unexpected_headers,
+)
 from reelmart.sources.loads import LoadTable, with_stamp
 from reelmart.sources.lookup import HttpLookup, LookupService, RecordedLookup
 
@@ -50,12 +56,15 @@ def land_scanned(
     first, so that whatever has reached bronze is completely dealt with.
     """
     lines, headers = feed.split_headers(scanned, source)
-    records, rejects = feed.sort_out(lines)
+    records, rejects = feed.sort_out(lines, feed.further_columns(headers, bronze.schema().names))
     odd_headers = unexpected_headers(headers)
-    if unexpected := odd_headers.count():
-        logger.warning("%d files have an unexpected header; see %s", unexpected, quarantine.path)
+    rejects_file = F.col("reasons") != UNEXPECTED_HEADER
+    unexpected, rejected = odd_headers.agg(F.count("*"), F.count_if(rejects_file)).first()
+    if unexpected:
+        message = "%d files have an unexpected header and %d are rejected for it; see %s"
+        logger.warning(message, unexpected, rejected, quarantine.path)
     quarantined = append(quarantine, rejects.unionByName(odd_headers), headers)
-    return _counts(append(bronze, records, headers), quarantined, unexpected)
+    return _counts(append(bronze, records, headers), quarantined, unexpected, rejected)
 
 
 def land_feed(spark: SparkSession, job: JobSettings) -> dict[str, int]:
@@ -66,16 +75,17 @@ def land_feed(spark: SparkSession, job: JobSettings) -> dict[str, int]:
     source = job.path("source")
     pending = [file.path for file in bronze.unlanded(feed_files(spark, source)).collect()]
     if not pending:
-        return _counts(0, 0, 0)
+        return _counts(0, 0, 0, 0)
     return land_scanned(scan_lines(spark.read, pending), source, feed, bronze, quarantine)
 
 
-def _counts(landed: int, quarantined: int, unexpected: int) -> dict[str, int]:
+def _counts(landed: int, quarantined: int, unexpected: int, rejected: int) -> dict[str, int]:
     return {
         "checked": landed + quarantined,
         "landed": landed,
         "quarantined": quarantined,
         "unexpected_headers": unexpected,
+        "rejected_files": rejected,
     }
 
 

@@ -5,7 +5,7 @@ works too: each file is then a delivery, stamped with the time at which it was l
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
@@ -19,10 +19,12 @@ from reelmart.functions.numbers import parse_integer
 from reelmart.operators.columns import computed_once
 from reelmart.schemas import FEED_RECORD, REVENUE_LOADS
 from reelmart.session import checkpoint
+from reelmart.sources.headers import column_names, header_fault
 from reelmart.sources.loads import RECEIPT, with_stamp
 from reelmart.sources.paths import StoragePath
 
 MALFORMED = "malformed"
+REJECTED_FILE = "rejected_file"
 UNEXPECTED_HEADER = "unexpected_header"
 
 _NUMBERS = [field.name for field in FEED_RECORD if field.dataType == LongType()]
@@ -58,7 +60,7 @@ def _origin(spark: SparkSession, feed: str, file: Column) -> dict[str, Column]:
     old delivery is new, while moving the whole feed or copying a delivery in again changes nothing.
     """
     path = F.url_decode(F.replace(file["file_path"], F.lit("+"), F.lit("%2B")))
-    in_folder = F.regexp_extract(path, r".*/batch_time=([0-9]+)/", 1).try_cast("bigint")
+    in_folder = F.regexp_extract(path, r".*/batch_time=(-?[0-9]+)/", 1).try_cast("bigint")
     modified, name = file["file_modification_time"], F.substring_index(path, "/", -1)
     inside = F.substr(path, F.lit(len(StoragePath(spark, feed).qualified()) + 1))
     return {
@@ -74,11 +76,14 @@ def _origin(spark: SparkSession, feed: str, file: Column) -> dict[str, Column]:
 class FeedFormat:
     """How the feed's files are written, and how strictly their lines are checked.
 
-    Fields are taken by position, or with ``by_name`` where each file's header puts them; columns
-    that it lacks are then null and further ones are left out. A line with another number of
-    well-formed fields is always rejected. With ``validate``, so is a record that lacks an id, a
-    valid date or a title. A field is null if it is empty or one of the ``null_tokens``, and so is
-    an unreadable number.
+    Fields are taken by position, or with ``by_name`` by the exact names in each file's header.
+    Columns that a file lacks are then null, and further ones widen the table: as numbers if they
+    are among the ``whole_numbers``, else as text. A header that is malformed, repeats a name or
+    lacks the date or the title then rejects its whole file.
+
+    A line with another number of well-formed fields is always rejected. With ``validate``, so is a
+    record that lacks an id, a valid date or a title. A field is null if it is empty or one of the
+    ``null_tokens``, and so is an unreadable number.
     """
 
     delimiter: str = ","
@@ -86,56 +91,67 @@ class FeedFormat:
     null_tokens: Sequence[str] = ()
     validate: bool = False
     by_name: bool = False
+    whole_numbers: Sequence[str] = ("tickets",)
 
     def split_headers(self, scanned: DataFrame, feed: str) -> tuple[DataFrame, DataFrame]:
         """Part ``scan_lines`` into the non-empty lines below a header, and each file's header.
 
-        A header is a file's first line, whatever it holds; ``expected`` tells whether it names the
+        A header is a file's first line, whatever it holds. Its ``reasons`` are null if it names the
         declared columns in their order. The files are read once: a checkpoint pins the lines and
         the numbers that they get in the order of the scan.
         """
         number = F.monotonically_increasing_id().alias("_number")
         numbered = checkpoint(scanned.select("_file", number, self._decoded("line").alias("line")))
+        names = F.transform(self._fields(None), lambda name: F.nvl(field_value(name), F.lit("")))
+        fault = header_fault(F.col("_names")) if self.by_name else F.lit(None).cast("string")
+        differs = ~F.col("_names").eqNullSafe(F.lit(FEED_RECORD.names))
         headers = checkpoint(
             numbered.where("_file.file_block_start = 0")
             .groupBy("_file")
             .agg(F.min("_number").alias("_header"), F.min_by("line", "_number").alias("line"))
-            .withColumns(_origin(scanned.sparkSession, feed, F.col("_file")))
-            .withColumn("_names", F.transform(self._fields(None), lambda name: field_value(name)))
-            .withColumn("expected", F.col("_names").eqNullSafe(F.lit(FEED_RECORD.names)))
-        )
-        places = F.array(
-            *(F.array_position("_names", name).cast("int") for name in FEED_RECORD.names)
+            .withColumns({**_origin(scanned.sparkSession, feed, F.col("_file")), "_names": names})
+            .withColumn("reasons", F.coalesce(fault, F.when(differs, UNEXPECTED_HEADER)))
+            .withColumn("_names", F.when(fault.isNull(), F.col("_names")))
         )
-        width = F.when(F.array_max(places) > 0, F.size("_names"))
-        layout = F.struct(width.alias("width"), places.alias("places")).alias("_layout")
-        origin = ["file_name", "batch_time", RECEIPT]
+        origin = ["file_name", "batch_time", RECEIPT, "_names"]
         # One short row per file, which is less than Spark's own listing of these files holds.
-        files = F.broadcast(headers.select("_file.file_path", "_header", layout, *origin))
+        files = F.broadcast(headers.select("_file.file_path", "_header", *origin))
         lines = (
             numbered.select("_file.file_path", "_number", "line")
             .join(files, "file_path")
             .where((F.col("_number") != F.col("_header")) & (F.col("line") != ""))
         )
-        return lines.select(*origin, "line", "_layout"), headers.select(*origin, "line", "expected")
+        return lines.select(*origin, "line"), headers.select(*origin, "line", "reasons")
+
+    def further_columns(self, headers: DataFrame, stored: Collection[str]) -> dict[str, str]:
+        """The undeclared names in the accepted headers, each with its column in the table."""
+        if not self.by_name:
+            return {}
+        names = headers.select(F.explode(F.array_except("_names", F.lit(FEED_RECORD.names))))
+        return column_names((row[0] for row in names.distinct().collect()), stored)
 
     def text_records(self, lines: DataFrame) -> DataFrame:
-        """The well-formed lines, each with its six fields as text."""
-        well_formed = lines.where(self._is_well_formed())
-        return self._with_fields(well_formed, split_fields("line", self.delimiter)).drop("_fields")
+        """The well-formed lines, each with the six declared fields as text."""
+        return self._well_formed(lines).drop("_fields")
 
-    def sort_out(self, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """Split lines into bronze rows and rejects with ``reasons``; both keep their receipts."""
+    def sort_out(
+        self, lines: DataFrame, further: Mapping[str, str] | None = None
+    ) -> tuple[DataFrame, DataFrame]:
+        """Split lines into bronze rows and rejects with ``reasons``; both keep their receipts.
+
+        The rows have the declared columns, and after them those from ``further_columns``.
+        """
         if self.validate:
             checked = self._with_reasons(lines)
             records, rejects = checked.where("reasons = ''"), checked.where("reasons <> ''")
         else:
-            records = self.text_records(lines)
-            rejects = lines.where(~self._is_well_formed()).withColumn("reasons", F.lit(MALFORMED))
+            records = self._well_formed(lines)
+            rejects = lines.where(~self._is_well_formed()).withColumn("reasons", self._unreadable())
         typed = records.withColumns({name: parse_integer(name) for name in _NUMBERS})
+        added = (self._typed_value(name).alias(column) for name, column in (further or {}).items())
         return (
-            _stamped(typed).select(*REVENUE_LOADS.names, RECEIPT),
-            _stamped(rejects.select(*lines.columns, "reasons").drop("_layout")),
+            _stamped(typed).select(*REVENUE_LOADS.names, *added, RECEIPT),
+            _stamped(rejects.select(*lines.columns, "reasons").drop("_names")),
         )
 
     def _decoded(self, line: str) -> Column:
@@ -152,18 +168,34 @@ class FeedFormat:
 
     def _is_well_formed(self) -> Column:
         if self.by_name:
-            return F.coalesce(
-                F.array_size(self._fields(None)) == F.col("_layout.width"), F.lit(False)
-            )
+            fits = F.array_size(self._fields(None)) == F.array_size("_names")
+            return F.coalesce(fits, F.lit(False))
         return has_fields("line", len(FEED_RECORD), self.delimiter)
 
+    def _unreadable(self) -> Column:
+        """The reason to give for a line that is not well formed."""
+        if self.by_name:
+            return F.when(F.isnull("_names"), REJECTED_FILE).otherwise(MALFORMED)
+        return F.lit(MALFORMED)
+
+    def _value(self, name: str) -> Column:
+        if self.by_name:
+            place = F.array_position("_names", name).cast("int") - 1
+        else:
+            place = FEED_RECORD.names.index(name)
+        return field_value(F.get("_fields", place), null_tokens=self.null_tokens)
+
+    def _typed_value(self, name: str) -> Column:
+        return parse_integer(self._value(name)) if name in self.whole_numbers else self._value(name)
+
     def _with_fields(self, lines: DataFrame, fields: Column) -> DataFrame:
-        values = {}
-        for index, name in enumerate(FEED_RECORD.names):
-            place = F.col("_layout.places")[index] - 1 if self.by_name else index
-            values[name] = field_value(F.get("_fields", place), null_tokens=self.null_tokens)
+        values = {name: self._value(name) for name in FEED_RECORD.names}
         return lines.withColumn("_fields", fields).withColumns(values)
 
+    def _well_formed(self, lines: DataFrame) -> DataFrame:
+        well_formed = lines.where(self._is_well_formed())
+        return self._with_fields(well_formed, split_fields("line", self.delimiter))
+
     def _with_reasons(self, lines: DataFrame) -> DataFrame:
         fields = F.when(self._is_well_formed(), split_fields("line", self.delimiter))
         faults = F.concat_ws(
@@ -172,14 +204,13 @@ class FeedFormat:
             F.when(F.isnull("date"), "missing_date").when(parse_day("date").isNull(), "bad_date"),
             F.when(F.isnull("title"), "missing_title"),
         )
-        reasons = F.when(F.isnull("_fields"), MALFORMED).otherwise(faults)
+        reasons = F.when(F.isnull("_fields"), self._unreadable()).otherwise(faults)
         return computed_once(self._with_fields(lines, fields), "reasons", reasons)
 
 
 def unexpected_headers(headers: DataFrame) -> DataFrame:
     """The headers that differ from the declared one, as rejects."""
-    differing = headers.where(~F.col("expected")).drop("expected")
-    return _stamped(differing.withColumn("reasons", F.lit(UNEXPECTED_HEADER)))
+    return _stamped(headers.where(F.isnotnull("reasons")).drop("_names"))
 
 
 def _stamped(rows: DataFrame) -> DataFrame:
