@@ -12,6 +12,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame
 
 from reelmart.jobs.dashboard import Dashboard
+from reelmart.jobs.serving import CHARTS, serve_report
 from reelmart.jobs.warehouse import Warehouse
 from reelmart.operators.merge import compact
 from reelmart.plans.catalog import queries
@@ -101,6 +102,12 @@ def _dashboard(options: Namespace) -> None:
     dashboard.reports()["kpi_summary"].show(vertical=True)
 
 
+def _report(options: Namespace) -> None:
+    """Compute one dashboard report from the stored gold tables alone."""
+    rows = serve_report(build_session(), options.gold, options.name, _selection(options))
+    _deliver(rows, options)
+
+
 def _stream(options: Namespace) -> None:
     """Keep a table current from a folder of arriving files."""
     spark = build_session()
@@ -176,6 +183,10 @@ def _parser() -> ArgumentParser:
     dashboard = command(_dashboard, warehouse, filters)
     dashboard.add_argument("--target", help="where to store the reports; ROOT/dashboard by default")
 
+    report = command(_report, result, filters)
+    report.add_argument("gold", help="the folder of the gold tables, usually ROOT/gold")
+    report.add_argument("name", choices=CHARTS, metavar="NAME")
+
     stream = command(_stream)
     stream.add_argument("name", choices=_STREAMS)
     stream.add_argument("source")

@@ -1,47 +1,40 @@
-"""The dashboard job: compute every chart for one selection and publish them together."""
+"""The dashboard job: compute the charts and panels for one selection and publish them together."""
 
-from functools import reduce
+from collections.abc import Callable, Collection
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import NumericType, StructField, StructType
 
+from reelmart.jobs.serving import CHARTS
+from reelmart.operators.ranking import with_position
 from reelmart.quality.gold import data_quality_report
-from reelmart.reports import distributors, genres, movies, overview, trends
+from reelmart.reports import movies, overview, trends
 from reelmart.reports.selection import Selection, filter_cascade, filter_options
 from reelmart.session import cached, checkpoint, map_concurrently
 from reelmart.sources.swap import SwappedFolder
 from reelmart.star import Star
 
+# The reports that are shown as tables or lists, and not drawn.
+PANELS = (
+    "data_quality_report",
+    "filter_options",
+    "sample_rows",
+    "top_movies_by_revenue",
+    "top_movies_by_rating",
+)
+REPORTS = tuple(dict.fromkeys([*CHARTS, *PANELS, "filter_cascade"]))
+
 _DAILY_COLUMNS = ("date", "title", "distributor", "revenue", "theaters")
 _ATTRIBUTES = ("genre", "imdb_rating", "is_enriched")
-_KPIS = ("total_revenue", "unique_movies", "avg_theaters", "avg_rating", "enrichment_pct")
-
-# The selection is summed up at three grains, and every chart is drawn from one of those.
-_GRAINS = {
-    "days": trends.daily_revenue,
-    "movies": lambda rows: movies.movie_totals(rows, *_ATTRIBUTES),
-    "releases": lambda rows: rows.groupBy("title", "distributor").agg(
-        F.sum("revenue").alias("revenue")
-    ),
-}
 
-# Each chart's report, the grain that it reads, and the columns on its two axes.
-_CHARTS = (
-    (trends.daily_revenue, "days", "date", "revenue"),
-    (trends.monthly_revenue, "days", "period", "revenue"),
-    (trends.weekday_revenue, "days", "day_of_week", "revenue"),
-    (genres.top_genres_by_revenue, "movies", "genre", "revenue"),
-    (genres.top_genres_by_rating, "movies", "genre", "avg_rating"),
-    (genres.genre_distribution, "movies", "genre", "share_pct"),
-    (distributors.top_distributors_by_revenue, "releases", "distributor", "revenue"),
-    (distributors.top_distributors_by_movies, "releases", "distributor", "movies"),
-    (distributors.distributor_market_share, "releases", "distributor", "share_pct"),
-    (movies.top_movies_by_revenue, "movies", "title", "revenue"),
-    (movies.top_movies_by_rating, "movies", "title", "imdb_rating"),
-    (movies.revenue_vs_rating, "movies", "title", "revenue"),
-    (movies.enrichment_coverage, "movies", "label", "records"),
-)
+_WITH_TEXTS = {
+    "kpi_summary": movies.kpi_texts,
+    "top_movies_by_revenue": movies.with_texts,
+    "top_movies_by_rating": movies.with_texts,
+}
+_TEXT_OF = {"revenue": "revenue_text", "avg_theaters": "theaters_text"}
 
 
 class Dashboard:
@@ -51,9 +44,11 @@ class Dashboard:
         self.spark = spark
         self._folder = SwappedFolder(spark, path)
 
-    def refresh(self, star: Star, selection: Selection = Selection()) -> None:
-        """Store the headline figures, all charts, the filters' choices and the quality figures."""
-        reports, staged = _reports(star.wide(), selection), self._folder.stage()
+    def refresh(
+        self, star: Star, selection: Selection = Selection(), names: Collection[str] = REPORTS
+    ) -> None:
+        """Store the named reports, by default every chart and panel, from one state of gold."""
+        reports, staged = _reports(star.wide(), selection, names), self._folder.stage()
         map_concurrently(
             self.spark, lambda name: reports[name].write.parquet(f"{staged}/{name}"), reports
         )
@@ -74,29 +69,88 @@ class Dashboard:
     def points(self) -> DataFrame:
         """Everything that the dashboard draws, as ``(report, label, value)`` rows."""
         reports = self.reports()
-        series = {"kpi_summary": reports["kpi_summary"].unpivot([], list(_KPIS), "label", "value")}
-        for report, _, label, value in _CHARTS:
-            series[report.__name__] = reports[report.__name__].selectExpr(
-                f"string({label}) AS label", f"double({value}) AS value"
+        return reduce(DataFrame.union, (CHARTS[name].points(reports[name]) for name in CHARTS))
+
+    def cells(self) -> DataFrame:
+        """The panels as ``(panel, position, field, value_number, value_text)``, nulls included.
+
+        A cell has a number or a text, and both only where a figure has a display text.
+        """
+        reports = self.reports()
+        panels = (
+            (_choice_cells if name == "filter_options" else _table_cells)(reports[name]).select(
+                F.lit(name).alias("panel"), "*"
             )
-        labelled = (rows.select(F.lit(name).alias("report"), "*") for name, rows in series.items())
-        return reduce(DataFrame.union, labelled)
+            for name in PANELS
+        )
+        return reduce(DataFrame.union, panels)
 
 
-def _reports(wide: DataFrame, selection: Selection) -> dict[str, DataFrame]:
-    """Every report by name, from one pass over the selected rows and one over all."""
+def _reports(wide: DataFrame, selection: Selection, names: Collection[str]) -> dict[str, DataFrame]:
+    """The named reports, from one pass over the selected rows and at most one over all.
+
+    The rows are summed up at a few grains, and every report is drawn from one of those.
+    """
+    recipes: dict[str, tuple[str, Callable[[DataFrame], DataFrame]]] = {
+        name: (chart.grain, chart.draw) for name, chart in CHARTS.items()
+    }
+    for report in (filter_cascade, filter_options, data_quality_report):
+        recipes[report.__name__] = "cells", partial(report, selection=selection)
+    recipes["sample_rows"] = "first_rows", lambda rows: rows.drop("date_text", "genre")
+
     selected = wide.where(selection.condition()).select("date_text", *_DAILY_COLUMNS, *_ATTRIBUTES)
     with cached(selected) as rows:
-        sums = {grain: sum_up(rows) for grain, sum_up in _GRAINS.items()}
-        sums["first_rows"] = overview.preview(rows).drop("date_text", "genre")
-        sums["cells"] = selection.summed(wide, "genre", "is_enriched")
-        grains = dict(zip(sums, map_concurrently(wide.sparkSession, checkpoint, sums.values())))
+        sums = {
+            "days": trends.daily_revenue(rows),
+            "movies": movies.movie_totals(rows, *_ATTRIBUTES),
+            "releases": rows.groupBy("title", "distributor").agg(F.sum("revenue").alias("revenue")),
+            "first_rows": overview.preview(rows),
+            "cells": selection.summed(wide, "genre", "is_enriched"),
+        }
+        needed = sorted({recipes[name][0] for name in names})
+        stored = map_concurrently(wide.sparkSession, checkpoint, map(sums.get, needed))
 
-    reports = {report.__name__: report(grains[grain]) for report, grain, _, _ in _CHARTS}
-    for report in (filter_cascade, filter_options, data_quality_report):
-        reports[report.__name__] = report(grains["cells"], selection)
-    for name in ("top_movies_by_revenue", "top_movies_by_rating"):
-        reports[name] = movies.with_texts(reports[name])
-    reports["kpi_summary"] = movies.kpi_texts(movies.kpi_summary(grains["movies"]))
-    reports["sample_rows"] = grains["first_rows"]
+    grains, reports = dict(zip(needed, stored)), {}
+    for name in names:
+        grain, draw = recipes[name]
+        report = draw(grains[grain])
+        reports[name] = _WITH_TEXTS[name](report) if name in _WITH_TEXTS else report
     return reports
+
+
+def _table_cells(report: DataFrame) -> DataFrame:
+    """One cell per row and column. A row's position is its rank, or 1 in a report of one row."""
+
+    def cell(field: StructField) -> Column:
+        value, nothing = F.col(field.name), F.lit(None)
+        number, text = (value, nothing) if _is_number(field) else (nothing, value)
+        if _TEXT_OF.get(field.name) in report.columns:
+            text = F.col(_TEXT_OF[field.name])
+        return F.struct(*_cell(F.lit(field.name), number, text))
+
+    places = [name for name in ("position", "rank") if name in report.columns]
+    shown = (field for field in report.schema if field.name not in (*places, *_TEXT_OF.values()))
+    position = F.coalesce(*places, F.lit(1)).alias("position")
+    return report.select(position, F.inline(F.array(*map(cell, shown))))
+
+
+def _choice_cells(options: DataFrame) -> DataFrame:
+    """One cell per choice, numbered within its kind without sorting a whole kind in one task."""
+    numbered = with_position(options, "kind", "value")
+    # There are four kinds of choice.
+    starts = F.broadcast(numbered.groupBy("kind").agg(F.min("position").alias("start")))
+    position = (F.col("position") - F.col("start") + 1).cast("int").alias("position")
+    cell = _cell(F.col("kind"), F.lit(None), F.col("value"))
+    return numbered.join(starts, "kind").select(position, *cell)
+
+
+def _is_number(field: StructField) -> bool:
+    return isinstance(field.dataType, NumericType)
+
+
+def _cell(field: Column, number: Column, text: Column) -> list[Column]:
+    return [
+        field.alias("field"),
+        number.cast("double").alias("value_number"),
+        text.cast("string").alias("value_text"),
+    ]

@@ -203,10 +203,9 @@ class Export:
         chosen = self.selection
         if chosen == Selection():
             return self._current({*columns}).select(*columns)
-        by_movie = chosen.enriched_only or chosen.genre is not None
-        needs = {"title": by_movie, "distributor": chosen.distributor is not None}
+        needs = {"title": chosen.by_movie, "distributor": chosen.distributor is not None}
         rows = with_dates(self._current({*columns, *filter(needs.get, needs)}))
-        if by_movie:
+        if chosen.by_movie:
             rows = with_metadata(rows, self.metadata("genre"), skewed=True)
         passed = rows.where(chosen.condition())
         return passed.withColumn("date", F.col("date_text")).select(*columns)

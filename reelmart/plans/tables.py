@@ -1,13 +1,15 @@
 """Build warehouse tables from an export by running their jobs, and return what was stored."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmart.jobs.dashboard import Dashboard
+from reelmart.jobs.dashboard import PANELS, Dashboard
+from reelmart.jobs.serving import CHARTS, serve_report
 from reelmart.jobs.warehouse import PUBLISHED, Warehouse
 from reelmart.jobs.withdrawals import no_changes
 from reelmart.plans.export import JANUARY_1_2024, JANUARY_1_2025, JULY_1_2025, Export
@@ -15,7 +17,29 @@ from reelmart.reports.selection import Selection
 from reelmart.schemas import METADATA_LOADS, REVENUE_KEY, STAMP
 from reelmart.star import FACT_COLUMNS
 
-DRAMA_IN_2024 = Selection(first_day=date(2024, 1, 1), last_day=date(2024, 12, 31), genre="drama")
+_LARGEST_DISTRIBUTOR = "Quillmarrow Pictures"
+_YEAR_2024 = Selection(first_day=date(2024, 1, 1), last_day=date(2024, 12, 31))
+_EARLY_2025 = Selection(first_day=date(2025, 1, 1), last_day=date(2025, 6, 30))
+
+DRAMA_IN_2024 = replace(_YEAR_2024, genre="drama")
+ONE_DISTRIBUTOR_IN_2024 = replace(_YEAR_2024, distributor=_LARGEST_DISTRIBUTOR)
+
+# A visit to the dashboard that opens every report once: the reports asked for under each selection.
+REQUESTS = {
+    Selection(genre="music"): ("daily_revenue", "monthly_revenue", "weekday_revenue"),
+    Selection(distributor=_LARGEST_DISTRIBUTOR): (
+        "top_genres_by_revenue", "top_genres_by_rating", "genre_distribution",
+    ),
+    Selection(enriched_only=True): (
+        "top_distributors_by_revenue", "top_distributors_by_movies", "distributor_market_share",
+    ),
+    _EARLY_2025: (
+        "top_movies_by_revenue", "top_movies_by_rating", "revenue_vs_rating", "enrichment_coverage",
+    ),
+    replace(_EARLY_2025, enriched_only=True, distributor=_LARGEST_DISTRIBUTOR, genre="music"): (
+        "kpi_summary",
+    ),
+}
 
 
 def _backfill(warehouse: Warehouse, job_id: str, first_run_up_to: int) -> DataFrame:
@@ -138,8 +162,37 @@ def dashboard_refresh(
     root: str | None = None,
     selection: Selection = DRAMA_IN_2024,
 ) -> DataFrame:
-    """Store every report of the dashboard for one selection, and return the points to draw."""
+    """Store every chart of the dashboard for one selection, and return the points to draw."""
     warehouse = _with_gold(Export(spark, data_dir).warehouse(root))
     dashboard = Dashboard(spark, f"{warehouse.root}/dashboard")
-    dashboard.refresh(warehouse.star(), selection)
+    dashboard.refresh(warehouse.star(), selection, CHARTS)
     return dashboard.points()
+
+
+def dashboard_panels(
+    spark: SparkSession,
+    data_dir: str,
+    root: str | None = None,
+    selection: Selection = ONE_DISTRIBUTOR_IN_2024,
+) -> DataFrame:
+    """Store the quality figures, filter choices, top movies and sample rows; return their cells."""
+    warehouse = _with_gold(Export(spark, data_dir).warehouse(root))
+    dashboard = Dashboard(spark, f"{warehouse.root}/panels")
+    dashboard.refresh(warehouse.star(), selection, PANELS)
+    return dashboard.cells()
+
+
+def report_from_gold(
+    spark: SparkSession,
+    data_dir: str,
+    root: str | None = None,
+    requests: Mapping[Selection, Sequence[str]] = REQUESTS,
+) -> DataFrame:
+    """Store gold, serve single reports from it under several selections, and return their points."""
+    gold = f"{_with_gold(Export(spark, data_dir).warehouse(root)).root}/gold"
+    served = (
+        CHARTS[name].points(serve_report(spark, gold, name, selection))
+        for selection, names in requests.items()
+        for name in names
+    )
+    return reduce(DataFrame.union, served)

@@ -4,6 +4,8 @@ Movie attributes are the same on every day of a run. Summing the days up first t
 metadata join, the genre split and the distinct counts work on one row per movie.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,11 +18,11 @@ from reelmart.operators.ranking import top_k
 CREDITS = ("director", "writer", "actors")
 
 
-def movie_totals(rows: DataFrame, *attributes: str) -> DataFrame:
+def movie_totals(rows: DataFrame, *attributes: str, by: Sequence[str] = ("title",)) -> DataFrame:
     """One row per title, null included, carrying along the named movie ``attributes``.
 
     Besides ``records``, it has figures for whichever of revenue, theaters, date and distributor
-    the rows have, so narrower rows mean a narrower scan.
+    the rows have, so narrower rows mean a narrower scan. ``by`` names a key to use for the title.
     """
     figures = {
         "revenue": [total("revenue").alias("revenue")],
@@ -32,7 +34,7 @@ def movie_totals(rows: DataFrame, *attributes: str) -> DataFrame:
         "distributor": [first_known("distributor", "date").alias("distributor")],
     }
     available = [figure for name in figures if name in rows.columns for figure in figures[name]]
-    return rows.groupBy("title", *attributes).agg(F.count("*").alias("records"), *available)
+    return rows.groupBy(*by, *attributes).agg(F.count("*").alias("records"), *available)
 
 
 def kpi_summary(movies: DataFrame) -> DataFrame:

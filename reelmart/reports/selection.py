@@ -23,6 +23,11 @@ class Selection:
     distributor: str | None = None
     genre: str | None = None
 
+    @property
+    def by_movie(self) -> bool:
+        """Whether a filter is on that needs the movies' metadata."""
+        return self.enriched_only or self.genre is not None
+
     def conditions(self) -> dict[str, Column]:
         """The filters by name, in the order in which they apply. A null fails a filter."""
         passes = dict.fromkeys(("enriched", "date_range", "distributor", "genre"), F.lit(True))

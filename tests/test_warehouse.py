@@ -2,6 +2,7 @@
 
 import json
 import os
+import shutil
 from datetime import date
 
 import pandas as pd
@@ -10,6 +11,7 @@ from pyspark.errors import AnalysisException, SparkRuntimeException
 
 from reelmart.cli import main
 from reelmart.jobs.dashboard import Dashboard
+from reelmart.jobs.serving import CHARTS, serve_report
 from reelmart.jobs.settings import SettingsError
 from reelmart.jobs.warehouse import Warehouse
 from reelmart.plans.catalog import queries
@@ -142,6 +144,30 @@ def test_the_dashboard_stores_choices_quality_and_samples_of_its_selection(
     assert stored("top_movies_by_revenue").first()[-2:] == ("$0.00M", "N/A")
 
 
+def test_a_served_report_needs_only_gold_and_equals_the_stored_one(spark, refreshed, tmp_path):
+    gold = shutil.copytree(f"{refreshed.root}/gold", tmp_path / "gold")
+    selection = Selection(True, date(2024, 1, 6), date(2024, 3, 1), "Acme", "MUSIC")
+    dashboard = Dashboard(spark, tmp_path / "dashboard")
+    dashboard.refresh(refreshed.star(), selection, CHARTS)
+    for name, stored in dashboard.reports().items():
+        figures = stored.select(*(column for column in stored.columns if "_text" not in column))
+        served = serve_report(spark, gold, name, selection)
+        assert served.dtypes == figures.dtypes
+        assert_rows(served, rows_of(figures))
+    assert_rows(serve_report(spark, gold, "kpi_summary", selection), [(200, 1, 20.0, 8.0, 100.0)])
+
+
+def test_a_distributor_is_picked_in_the_scan_and_missing_gold_is_an_error(spark, refreshed):
+    gold = f"{refreshed.root}/gold"
+    served = serve_report(spark, gold, "daily_revenue", Selection(distributor="Bolt"))
+    assert "Join" not in executed_plan(served)
+    assert_rows(served, [(date(2024, 2, 2), 400)])
+    with pytest.raises(FileNotFoundError, match="fact_revenues"):
+        serve_report(spark, refreshed.root, "daily_revenue")
+    with pytest.raises(ValueError, match="no report"):
+        serve_report(spark, gold, "yearly_revenue")
+
+
 def test_the_dashboard_of_the_example(spark, refreshed, tmp_path):
     dashboard = Dashboard(spark, tmp_path / "dashboard")
     dashboard.refresh(refreshed.star())
@@ -193,7 +219,8 @@ def test_filters_change_the_selection_but_not_the_table_sizes(refreshed, selecti
 def test_later_deliveries_are_merged_alone_and_backdated_ones_are_not_lost(warehouse, tmp_path):
     jobs = "bronze_revenues", "silver_revenues"
     counts = warehouse.run(*jobs)["bronze_revenues"]
-    assert counts == {"checked": 7, "landed": 6, "quarantined": 1, "unexpected_headers": 0}
+    lines = {"checked": 7, "landed": 6, "quarantined": 1}
+    assert counts == lines | {"unexpected_headers": 0, "rejected_files": 0}
 
     deliver(tmp_path / "feed", 400, "r7,2024-01-06,Alpha,1,1,Acme", "r8,2024-03-01,Echo,2,1,Acme")
     silver = warehouse.run(*jobs)["silver_revenues"]
@@ -229,14 +256,22 @@ def test_files_of_one_second_and_a_replaced_file_land_once(warehouse, tmp_path):
 
 
 @pytest.mark.parametrize(
-    ("by_name", "landed", "malformed"),
+    ("by_name", "landed", "rejected"),
     [
-        (False, [("1", 2, 300), ("3", 300, 2)], ["   ", "2,d,t,300,2,x,EUR"]),
-        (True, [("1", 300, 2), ("2", 300, 2)], ["   ", "3,d,t,300,2,x"]),
+        (
+            False,
+            [("1", 2, 300), ("3", 300, 2)],
+            [("", "unexpected_header"), ("2,d,t,300,2,x,EUR", "malformed")],
+        ),
+        (
+            True,
+            [("1", 300, 2), ("2", 300, 2)],
+            [("", "missing_key"), ("3,d,t,300,2,x", "rejected_file")],
+        ),
     ],
 )
 def test_unexpected_headers_are_reported_and_no_line_is_lost(
-    spark, tmp_path, by_name, landed, malformed
+    spark, tmp_path, by_name, landed, rejected
 ):
     # The faulty files are made up for the test.
     feed, swapped = tmp_path / "feed", "id,date,title,theaters,revenue,distributor"
@@ -248,9 +283,35 @@ def test_unexpected_headers_are_reported_and_no_line_is_lost(
     assert land(warehouse, by_name=by_name)["unexpected_headers"] == 3
     assert_rows(warehouse.read("bronze_revenues").select("id", "revenue", "theaters"), landed)
     quarantine = LoadTable(spark, tmp_path / "bronze/quarantine", QUARANTINE).read()
-    headers = [(line, "unexpected_header") for line in (swapped, f"{HEADER},currency", "")]
+    headers = [(line, "unexpected_header") for line in (swapped, f"{HEADER},currency")]
+    assert_rows(quarantine.select("line", "reasons"), [*headers, *rejected, ("   ", "malformed")])
+
+
+def test_new_header_names_widen_bronze_and_unusable_headers_reject_their_files(spark, tmp_path):
+    # The faulty files are made up for the test.
+    feed, warehouse = tmp_path / "feed", Warehouse(spark, tmp_path)
+    deliver(feed, 1, "t,d,7.0,x", "t,d,7", header="title,date,tickets,line")
+    faults = {'date,"title': "malformed_header", "date,title,date": "repeated_name"}
+    faults["Date,title"] = "missing_key"
+    for header, reason in faults.items():
+        deliver(feed, 1, "d,t", header=header, name=f"{reason}.csv")
+    assert land(warehouse, by_name=True)["rejected_files"] == 3
+    first_files = set(warehouse.read("bronze_revenues").inputFiles())
+
+    clashing = f"date,title,,Line,Revenue,{STAMP},a.`b,receipt"
+    deliver(feed, 1, "d,u,1,2,3,4,5,6", header=clashing, name="late.csv")
+    assert [land(warehouse, by_name=True)["landed"] for _ in range(2)] == [1, 0]
+    bronze = warehouse.read("bronze_revenues")
+    assert first_files < set(bronze.inputFiles())
+    assert bronze.dtypes[8:10] == [("line", "string"), ("tickets", "bigint")]
+    assert_rows(
+        bronze.select("title", "revenue", STAMP, *bronze.columns[8:]),
+        [("t", None, 1, "x", 7, *[None] * 6), ("u", None, 1, None, None, *"123456")],
+    )
+    quarantine = LoadTable(spark, tmp_path / "bronze/quarantine", QUARANTINE).read()
     assert_rows(
-        quarantine.select("line", "reasons"), headers + [(line, "malformed") for line in malformed]
+        quarantine.where("reasons <> 'unexpected_header'").select("line", "reasons"),
+        [*faults.items(), *[("d,t", "rejected_file")] * 3, ("t,d,7", "malformed")],
     )
 
 
@@ -358,6 +419,7 @@ def test_command_line(spark, refreshed, sample, tmp_path, capsys):
         ("compact", refreshed.table("silver_revenues").path): "5 rows",
         ("query", "daily_revenue", refreshed.root, "--genre", "Drama"): "2024-01-05|    150",
         ("query", "kpi_summary", refreshed.root, "--layer", "gold"): "800",
+        ("report", f"{refreshed.root}/gold", "kpi_summary", "--distributor", "Acme"): "350",
         ("status", refreshed.root): "success",
         ("reconcile", refreshed.root): "900",
         ("table", refreshed.root, "dim_distributor", "--settings", str(settings)): "Bolt",
