@@ -81,7 +81,7 @@ class Warehouse:
         return checkpoint(published_totals(found))
 
     def withdraw(self, stamp: int, job_id: str = "silver_revenues") -> DataFrame:
-        """Make a silver table, and gold after it, as if one load had never landed; list the changes.
+        """Make silver and gold as if one load had never landed, and list the keys that change.
 
         Bronze stays as it is. After a stop, this or any ordinary run completes the repair, and
         withdrawing the load again returns the same list. A stamp that bronze lacks is an error.

@@ -188,7 +188,7 @@ def report_from_gold(
     root: str | None = None,
     requests: Mapping[Selection, Sequence[str]] = REQUESTS,
 ) -> DataFrame:
-    """Store gold, serve single reports from it under several selections, and return their points."""
+    """Store gold, serve single reports from it under several selections; return their points."""
     gold = f"{_with_gold(Export(spark, data_dir).warehouse(root)).root}/gold"
     served = (
         CHARTS[name].points(serve_report(spark, gold, name, selection))

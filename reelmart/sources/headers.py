@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from reelmart.schemas import REVENUE_KEY
 from reelmart.sources.loads import RECEIPT
 
+_PLAIN_NAME = re.compile(r"[^\W_][\w -]*")
+
 
 def header_fault(names: Column) -> Column:
     """Why a file's fields can't be matched by these names, or null if they can.
@@ -33,7 +35,7 @@ def column_names(header_names: Iterable[str], stored: Collection[str]) -> dict[s
     spellings = {name.lower(): name for name in stored} | {RECEIPT: None}
     columns = {}
     for name in sorted(header_names):
-        if re.fullmatch(r"[^\W_][\w -]*", name) and spellings.setdefault(name.lower(), name) == name:
+        if _PLAIN_NAME.fullmatch(name) and spellings.setdefault(name.lower(), name) == name:
             columns[name] = name
         else:
             stem = re.sub(r"\W+", "_", name).strip("_") or "column"
