@@ -48,7 +48,7 @@ class Withdrawals:
         """Give each key whose row came from the load its best admitted row, if it has one."""
         is_withdrawn, stored = F.col(STAMP) == stamp, self._silver.prepare()
         if stored.version:
-            withdrawn = self._silver.read().where(is_withdrawn)
+            withdrawn = checkpoint(self._silver.read().where(is_withdrawn))
             history = self.admitted(loads)
             restored = checkpoint(runners_up(self._silver, withdrawn, history, order_by))
             self._keep_first(stamp, describe_changes(withdrawn, restored, stored.origin["keys"]))
