@@ -184,11 +184,20 @@ def test_every_day_without_a_usable_figure_is_estimated_and_marked(spark):
         *((*day, "unusable") for day in faulty),
         *((*day[:2], None, "paused") for day in whole[40:48]),
     ]
-    truth = whole[10:13] + whole[20:23] + whole[40:47] + whole[40:41]
+    truth = whole[10:13] + whole[20:23] + whole[40:48]
     assert log_error((row[4], day[2]) for row, day in zip(estimates, truth)) < 0.01
     assert [row[3] for row in estimates[-3:]] == ["unusable", "unreported", "unusable"]
 
 
+def test_the_end_of_a_long_pause_is_estimated_from_the_release_after_it(spark):
+    first, second = run("a", NEW_YEAR, 60), run("a", NEW_YEAR + timedelta(200), 60)
+    reported = spark.createDataFrame(first + second[10:], DAYS)
+    estimates = rows_of(daily.estimate_missing_days(reported, F.lit(False)))
+    pause = [("a", NEW_YEAR + timedelta(age), None, "paused") for age in range(60, 210)]
+    assert [row[:4] for row in estimates] == pause
+    assert log_error((row[4], day[2]) for row, day in zip(estimates[-10:], second)) < 0.01
+
+
 def test_a_running_movie_gets_a_forecast_for_tomorrow(spark):
     *so_far, tomorrow = run("a", date(2024, 12, 1), 40)
     last = rows_of(daily.forecast_next_days(spark.createDataFrame(so_far, DAYS), NEW_YEAR))[-1]
