@@ -14,6 +14,9 @@ from reelmart.llm.staging import lookup_side, settle
 
 MAX_EDITS = 30
 
+# How many characters make a line's opening. This changes the cost and not the result.
+_OPENING = 16
+
 
 def edit_join(lines: DataFrame, edits: int, crowd: int = 32) -> DataFrame:
     """Pairs ``(earlier, later, distance)`` of ids whose lines are at most ``edits`` apart.
@@ -82,10 +85,13 @@ def banded_distance(a: Column, b: Column, edits: int) -> Column:
 def _join_sides(lines: DataFrame, edits: int, crowd: int) -> tuple[DataFrame, DataFrame, Column]:
     """The index entries under two names, and the condition under which two of them match."""
     entries = _entries(lines, edits, crowd)
+    openings = F.col("earlier.opening"), F.col("later.opening")
+    shared = F.bit_count(openings[0].bitwiseAND(openings[1]))
     plausible = (
         (F.col("earlier.id") < F.col("later.id"))
         & (F.col("earlier.indexed") | F.col("later.indexed"))
         & (F.bit_count(F.col("earlier.parity").bitwiseXOR(F.col("later.parity"))) <= 4 * edits)
+        & (F.greatest(*map(F.bit_count, openings)) - shared <= edits)
     )
     verified = banded_distance(F.col("later.line"), F.col("earlier.line"), edits) <= edits
     match = (F.col("earlier.key") == F.col("later.key")) & F.when(plausible, verified)
@@ -112,6 +118,7 @@ def _entries(lines: DataFrame, edits: int, crowd: int) -> DataFrame:
         lines.join(wanted, "id")
         .withColumn("codes", _code_points(F.col("line")))
         .withColumn("parity", _bigram_parity(codes))
+        .withColumn("opening", _opening_characters(codes))
         .withColumn("projections", F.when(in_crowd, _projections(codes, edits)))
         .drop("codes")
     )
@@ -119,7 +126,7 @@ def _entries(lines: DataFrame, edits: int, crowd: int) -> DataFrame:
     return (
         sketched.select("*", F.inline("keys"))
         .withColumn("part", part)
-        .select(F.xxhash64("key", "part").alias("key"), "id", "indexed", "parity", "line")
+        .select(F.xxhash64("key", "part").alias("key"), "id", "indexed", "parity", "opening", "line")
     )
 
 
@@ -173,6 +180,19 @@ def _bigram_parity(codes: Column) -> Column:
     return F.aggregate(bits, F.lit(0).cast("long"), lambda word, bit: word.bitwiseXOR(bit))
 
 
+def _opening_characters(codes: Column) -> Column:
+    """A word in which each of the first characters sets a bit. An edit clears one at most.
+
+    It tells short lines apart, which have too few pairs of characters to differ in their parity.
+    """
+    one = F.lit(1).cast("long")
+    return F.aggregate(
+        F.slice(codes, 1, _OPENING),
+        F.lit(0).cast("long"),
+        lambda word, code: word.bitwiseOR(F.call_function("shiftleft", one, code)),
+    )
+
+
 def _code_points(line: Column) -> Column:
     characters = F.array_remove(F.split(line, ""), "")
     return F.transform(characters, lambda character: F.ascii(character))

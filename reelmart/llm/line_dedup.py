@@ -11,15 +11,14 @@ from reelmart.llm.staging import settle
 def dedup_lines(
     docs: DataFrame,
     edits: int = 2,
-    min_length: int = 16,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
     """Drop every line that is at most ``edits`` character edits from an earlier line of the input.
 
-    Lines end at line feeds and are ordered by document id, then by position. A line of fewer than
-    ``min_length`` characters matches only its equals, since a few edits make it another line.
-    Lines without a word always stay.
+    Lines end at line feeds and are ordered by document id, then by position. The allowance is
+    the same at every length, so "No." goes after "Go.". Lines without a word always stay, and match
+    no other line.
 
     Returns ``(doc_id, text, n_lines, removed_lines)``: what is left, and the numbers, from 0, of
     the lines that went. Lines of any length count in full, and a null or empty text has none. Rows
@@ -34,7 +33,7 @@ def dedup_lines(
         .groupBy("line")
         .agg(F.min(F.struct("doc_id", "number")).alias("id"))
     )
-    repeats = near_repeats(firsts.where(F.length("line") >= min_length), edits)
+    repeats = near_repeats(firsts, edits)
     originals = settle(
         firsts.join(repeats, "id", "left_anti")
         .groupBy("id.doc_id")

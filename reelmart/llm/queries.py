@@ -104,7 +104,10 @@ def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document without the lines that are at most two edits from an earlier line."""
+    """Each document without the lines that are at most two edits from an earlier line.
+
+    That holds however short a line is. Blank lines always stay, and match no other line.
+    """
     deduplicated = dedup_lines(table(spark, data_dir, "documents"), edits=2)
     return deduplicated.select(
         "doc_id", "n_lines", _count("removed_lines").alias("n_removed"), "text"

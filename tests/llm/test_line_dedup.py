@@ -62,7 +62,7 @@ def test_the_first_of_equal_or_close_lines_stays(spark, spread_out):
         "",
     ]
     assert sorted(dedup_lines(untidy(documents(spark, texts))).collect()) == [
-        (0, "All rights reserved 2024.\nGo.\n\n \nNo.", 6, [3]),
+        (0, "All rights reserved 2024.\nGo.\n\n ", 6, [3, 5]),
         (1, "\nAll rights reserved 1999.\n", 5, [0, 3]),
         (2, f"{long}\n{long}xyz", 3, [1]),
         (3, "", 1, [0]),
@@ -71,5 +71,16 @@ def test_the_first_of_equal_or_close_lines_stays(spark, spread_out):
     ]
 
 
+def test_short_lines_have_the_same_allowance_as_long_ones(spark):
+    texts = [
+        "Page 12 of 40\nAll rights kept\n \nx\nHome",
+        "Page 13 of 40\nPage 27 of 40\nPage 38 of 41\nAll rights kept.\nyz\nHi\nHope!",
+    ]
+    assert sorted(dedup_lines(documents(spark, texts)).collect()) == [
+        (0, texts[0], 5, []),
+        (1, "Page 38 of 41", 7, [0, 1, 3, 4, 5, 6]),
+    ]
+
+
 def test_no_documents(spark):
     assert dedup_lines(documents(spark, [])).collect() == []

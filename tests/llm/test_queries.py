@@ -85,11 +85,12 @@ def test_repeated_lines(result, column):
     for number, text in enumerate(column("documents", "text")):
         lines, kept = text.split("\n"), []
         for line in lines:
-            lengths = range(max(16, len(line) - 2), len(line) + 3) if len(line) >= 16 else ()
+            lengths = range(len(line) - 2, len(line) + 3)
             near = any(within_edits(line, other, 2) for length in lengths for other in seen[length])
             if not words_of(line) or not (near or line in seen[len(line)]):
                 kept.append(line)
-            seen[len(line)].add(line)
+            if words_of(line):
+                seen[len(line)].add(line)
         expected.append((number, len(lines), len(lines) - len(kept), "\n".join(kept)))
     assert result(queries.repeated_lines) == expected
 
