@@ -4,9 +4,10 @@ import random
 from fractions import Fraction
 
 import pytest
+from pyspark.sql import functions as F
 
 from reelmart.llm import metric_join
-from reelmart.llm.jaccard_join import jaccard_join
+from reelmart.llm.jaccard_join import _islands, jaccard_join
 from tests.compare import assert_rows
 from tests.llm.brute_force import all_pairs
 from tests.llm.corpora import ODD_TEXTS, documents, edited, failing_once, prose, untidy
@@ -61,6 +62,43 @@ def test_a_tight_family_is_linked_without_comparing_pairs(spark, monkeypatch):
     assert_rows(links, [(node, 0, 998) for node in range(500)])
 
 
+def test_chance_phrases_do_not_chain_unrelated_families_into_one_island(spark):
+    texts = [list(range(100 * family, 100 * family + 30)) for family in range(100)]
+    sets = [(node, [*texts[node // 2], -1 - (node + 1) // 2]) for node in range(200)]
+    sets += enumerate(texts, 200)
+    sets = spark.createDataFrame(sets, "node long, shingles array<long>")
+    islands = sets.join(_islands(sets, Fraction(3, 4)), "node").groupBy("region")
+    assert_rows(
+        islands.agg(F.sort_array(F.collect_list("node"))).drop("region"),
+        [([2 * family, 2 * family + 1, 200 + family],) for family in range(100)],
+    )
+
+
+def test_a_loose_family_is_never_on_disk_many_times_over(spark, monkeypatch):
+    generator = random.Random(4)
+    base = prose(generator, 150)
+    texts = [" ".join(edited(generator, base, generator.randrange(1, 6))) for _ in range(300)]
+    stored, waves = [], []
+    settle, link_tiles = metric_join.settle, metric_join._link_tiles
+
+    def settle_counted(rows):
+        settled = settle(rows)
+        if "shingles" in rows.columns:
+            stored.append(settled.count())
+        return settled
+
+    def link_counted(tiles, threshold):
+        waves.append(tiles.count())
+        return link_tiles(tiles, threshold)
+
+    monkeypatch.setattr(metric_join, "settle", settle_counted)
+    monkeypatch.setattr(metric_join, "_link_tiles", link_counted)
+    monkeypatch.setattr(metric_join, "_TASKS_PER_WAVE", 50)
+    assert_rows(jaccard_join(documents(spark, texts), leaf_size=2), all_pairs(texts))
+    assert sum(stored) < 20 * len(texts)
+    assert len(waves) > 1 and max(waves) < 8 * len(texts)
+
+
 def test_no_documents(spark):
     assert_rows(jaccard_join(documents(spark, [])), [])
     with pytest.raises(ValueError, match="threshold"):
