@@ -99,6 +99,19 @@ def test_a_loose_family_is_never_on_disk_many_times_over(spark, monkeypatch):
     assert len(waves) > 1 and max(waves) < 8 * len(texts)
 
 
+def test_no_list_of_documents_is_broadcast(spark, monkeypatch):
+    columns, broadcast = set(), F.broadcast
+
+    def broadcast_noted(rows):
+        columns.update(rows.columns)
+        return broadcast(rows)
+
+    monkeypatch.setattr(F, "broadcast", broadcast_noted)
+    texts = ["a b c d e f g h", "a b c d e f g", "another text"]
+    assert_rows(jaccard_join(documents(spark, texts)), all_pairs(texts))
+    assert not columns & {"node", "doc_id"}
+
+
 def test_no_documents(spark):
     assert_rows(jaccard_join(documents(spark, [])), [])
     with pytest.raises(ValueError, match="threshold"):

@@ -7,14 +7,15 @@ from unittest.mock import Mock
 import pytest
 from pyspark.sql import functions as F
 
-from reelmart.operators.joins import splittable_join
+from reelmart.operators.components import connected_components
+from reelmart.operators.joins import possible_matches, splittable_join
 from reelmart.plans.catalog import queries
 from reelmart.plans.export import Export
 from reelmart.reports.charts import daily_chart
 from reelmart.reports.selection import Selection
 from reelmart.session import scratch_path, shared_folder
 from reelmart.star import build_distributors, build_facts, with_dates, with_distributor
-from tests.compare import executed_plan
+from tests.compare import executed_plan, rows_of
 
 
 @pytest.fixture
@@ -131,6 +132,20 @@ def test_a_place_shared_by_a_third_of_the_chart_is_split(lopsided):
     assert max(count for _, count in rows_per_task.collect()) < 6_000
 
 
+def test_size_estimates_do_not_multiply_from_pass_to_pass(spark):
+    labels = connected_components(spark.range(200).selectExpr("id a", "id + 1 b"), 50)
+    assert labels.select("component").distinct().count() == 1
+    estimate = labels._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    assert int(str(estimate)) < 10**30
+
+
+def test_possible_matches_keep_every_match_and_few_other_rows(spark):
+    rows = spark.range(5000).selectExpr("nullif(id, 0) a", "nullif(string(id % 7), '0') b")
+    wanted = rows.where("a IS NULL OR a % 50 = 0")
+    passed = rows_of(possible_matches(rows, wanted.union(wanted), ["a", "b"], words=32))
+    assert set(rows_of(wanted)) <= set(passed) and len(set(passed)) == len(passed) < 300
+
+
 def test_intermediate_data_goes_to_the_folder_that_the_session_names(spark):
     assert scratch_path(spark, "x").startswith(spark.conf.get("spark.checkpoint.dir") + "/")
 
