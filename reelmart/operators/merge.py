@@ -1,22 +1,30 @@
 """Newest-wins upsert into a stored table."""
 
+import math
+import re
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelmart.functions import ColumnOrName
 from reelmart.functions.dates import parse_day
-from reelmart.operators.dedup import one_per_key
+from reelmart.operators.dedup import one_per_key, precedence
 from reelmart.schemas import widen
-from reelmart.session import checkpoint
+from reelmart.session import checkpoint, no_rows
 from reelmart.sources.stored import FILE, PART, StoredTable
 
 BUCKETS = 8
 
 # Dates outside these years are stored with the undated rows, which bounds the number of months.
 _YEARS = (1900, 2099)
+# About what one value takes in a compressed shuffle.
+_VALUE_BYTES = 8
+# Fewer rows are not worth a task and a file of their own, even if cores are idle.
+_FEW_ROWS = 20_000
+# To find crowded keys, so many rows are drawn for each task that a batch fills.
+_DRAWS = 100
 
 
 @dataclass(frozen=True)
@@ -54,14 +62,52 @@ class _Layout:
     def parts_of(self, rows: DataFrame) -> list[int]:
         return sorted(self.with_part(rows).agg(F.collect_set(PART)).first()[0])
 
-    def arrange(self, rows: DataFrame) -> DataFrame:
-        """Gather each part into few files; adaptive execution shares a large one among tasks.
+    def order(self) -> list[str]:
+        """The order of the stored rows.
 
         The date sorts last. A title's days then lie side by side, where they compress well and
         later totals per title shrink before their shuffle.
         """
-        order = sorted(self.keys, key=lambda name: name == self.monthly_by)
-        return self.with_part(rows).hint("rebalance", PART).sortWithinPartitions(PART, *order)
+        return [PART, *sorted(self.keys, key=lambda name: name == self.monthly_by)]
+
+    def arrange(self, rows: DataFrame) -> DataFrame:
+        """Gather each part into few files; adaptive execution shares a large one among tasks."""
+        return self.with_part(rows).hint("rebalance", PART).sortWithinPartitions(*self.order())
+
+    def size_up(self, rows: DataFrame, order_by: Sequence[str]) -> tuple[DataFrame, dict[int, int]]:
+        """Reduce the keys that would crowd a task to their best row, and count each part's rows."""
+        code = F.xxhash64(*self.keys)
+        drawn = F.when(F.rand(0) * _rows_per_task(rows) < _DRAWS, code)
+        frequent = F.collect_list(F.when(F.col("count") > _DRAWS / 4, F.col("code")))
+        parts = (
+            self.with_part(rows)
+            .select(PART, drawn.alias("code"))
+            .groupBy(PART, "code")
+            .count()
+            .groupBy(PART)
+            .agg(F.sum("count").alias("rows"), frequent.alias("crowded"))
+            .collect()
+        )
+        if crowded := [key for part in parts for key in part.crowded]:
+            reduced = one_per_key(rows.where(code.isin(crowded)), self.keys, order_by)
+            rows = rows.where(~code.isin(crowded)).union(reduced)
+        return rows, {part[PART]: part.rows for part in parts}
+
+    def best_rows(self, rows: DataFrame, order_by: Sequence[str], count: int) -> DataFrame:
+        """Each key's best of about ``count`` rows, ready to be stored.
+
+        One shuffle into ranges of the stored order serves both the choice and the files. A range
+        has a bounded number of rows, whatever the session's number of shuffle partitions.
+        """
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        tasks = max(1, math.ceil(count / _rows_per_task(rows)), min(cores, count // _FEW_ROWS))
+        values = [name for name in rows.columns if name not in self.keys]
+        ranking = map(F.desc_nulls_last, precedence(rows, self.keys, order_by, values) or self.keys)
+        place = F.row_number().over(Window.partitionBy(*self.order()).orderBy(*ranking))
+        # Spark drops a key that it knows to be constant from the window, and then shuffles again.
+        opaque = {name: F.when(F.spark_partition_id() >= 0, F.col(name)) for name in self.keys}
+        dealt = self.with_part(rows.withColumns(opaque)).repartitionByRange(tasks, *self.order())
+        return dealt.withColumn("_place", place).where("_place = 1").drop("_place")
 
 
 def merge(
@@ -85,7 +131,7 @@ def merge(
     The table is stored by the month of the key column ``monthly_by``, or else in ``buckets`` by the
     hash of the key. Only the parts that the batch touches are read, and only the files in which a
     row really changes are rewritten; new keys go to new files. Each task reduces its copies of a
-    key before the shuffle.
+    dominant key before the shuffle.
 
     ``afresh`` disregards what is stored, which is also the way to change keys or layout.
     """
@@ -93,7 +139,9 @@ def merge(
         raise ValueError(f"{monthly_by} must be part of the key, or rows could change month")
     layout, before = _Layout(list(keys), monthly_by, buckets), table.prepare()
     if afresh or not before.version:
-        total = table.replace(layout.arrange(one_per_key(batch, keys, order_by)), asdict(layout))
+        batch, sizes = layout.size_up(batch, order_by)
+        best = layout.best_rows(batch, order_by, sum(sizes.values()))
+        total = table.replace(best, asdict(layout))
         return MergeResult(inserted=total, updated=0, total=total)
     if before.origin != asdict(layout):
         raise ValueError(f"{table.path} is laid out as {before.origin}, not {asdict(layout)}")
@@ -117,12 +165,11 @@ def merge(
     updated = sum(row.matched for row in by_file if row[FILE])
     stale = {row[FILE]: row[PART] for row in by_file if row[FILE] and row.changes}
     if inserted or stale or schema != before.schema:
-        winners = compared.where("_wins")
-        rows = _survivors(table, stale, winners, keys).unionByName(
-            winners, allowMissingColumns=True
-        )
-        arranged = layout.arrange(rows.select(*schema.names))
-        table.exchange(list(stale), arranged, before, before.rows + inserted)
+        rewritten = _rows_in(table, stale)
+        rows = rewritten.unionByName(compared.where("_wins"), allowMissingColumns=True)
+        count = rewritten.count() + inserted + updated
+        best = layout.best_rows(rows.select(*schema.names, "_wins"), ["_wins"], count)
+        table.exchange(list(stale), best.drop("_wins"), before, before.rows + inserted)
     return MergeResult(inserted, updated, before.rows + inserted, tuple(parts))
 
 
@@ -188,12 +235,12 @@ def _compare(
     )
 
 
-def _survivors(
-    table: StoredTable, stale: dict[str, int], winners: DataFrame, keys: Sequence[str]
-) -> DataFrame:
-    """The rows of the ``stale`` files that no winner replaces."""
-    replaced = winners.where(F.isnotnull(FILE)).select(F.struct(*keys).alias("_key"))
-    return _rows_in(table, stale).join(replaced, F.struct(*keys) == F.col("_key"), "left_anti")
+def _rows_per_task(rows: DataFrame) -> int:
+    """How many such rows make a shuffle partition of the size that the session advises."""
+    advised = rows.sparkSession.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    number, unit = re.match(r"\s*(\d+)([kmgtp]?)", advised.lower()).groups()
+    size = int(number) * 1024 ** "bkmgtp".index(unit or "b")
+    return math.ceil(size / (_VALUE_BYTES * len(rows.columns)))
 
 
 def _rows_in(table: StoredTable, files: dict[str, int]) -> DataFrame:

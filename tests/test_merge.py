@@ -118,6 +118,32 @@ def test_a_dominant_key_is_reduced_before_the_shuffle(spark):
     assert "partial_max" in below_the_shuffle
 
 
+def test_rows_are_shuffled_once_on_their_way_into_files(table, monkeypatch, spread_out):
+    plans, write = [], StoredTable._write
+
+    def write_noted(self, rows, before):
+        plans.append(executed_plan(rows))
+        return write(self, rows, before)
+
+    monkeypatch.setattr(StoredTable, "_write", write_noted)
+    upsert(table, [(JANUARY, "a", 1, 1), (JANUARY, "a", 2, 2), (JANUARY, "b", 1, 1)])
+    upsert(table, [(JANUARY, "b", 3, 3)])
+    assert [plan.count("- Exchange ") for plan in plans] == [1, 1]
+    assert_rows(table.read(), [(JANUARY, "a", 2, 2), (JANUARY, "b", 3, 3)])
+
+
+def test_a_key_that_would_crowd_a_task_is_reduced_first(spark, table, configure):
+    configure({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k"})
+    batch = spark.range(2000).selectExpr(
+        f"'{JANUARY}' date", "if(id < 9, string(id), NULL) title", "id revenue", "id % 3 stamp"
+    )
+    reduced, sizes = merging._Layout(KEYS, "date", 1).size_up(batch, ["stamp"])
+    assert (reduced.count(), sizes) == (10, {202401: 2000})
+    merge(table, batch, KEYS, ["stamp"], monthly_by="date")
+    others = [(JANUARY, str(n), n, n % 3) for n in range(9)]
+    assert_rows(table.read(), [(JANUARY, None, 1997, 2), *others])
+
+
 @pytest.mark.parametrize("renames", range(8))
 def test_a_stop_at_any_step_leaves_the_old_rows_or_the_new(table, stopping_after, renames):
     old = [(JANUARY, "a", 1, 1), (JANUARY, "b", 1, 1)]
