@@ -8,6 +8,9 @@ from pyspark.sql.types import StructType
 
 from reelmart.schemas import widen
 
+# A CSV file whose values may span lines can't be split, so one task has to read all of it.
+CSV_ROWS_PER_FILE = 200_000
+
 # Left to its defaults, Spark's CSV code trims values, escapes quotes with backslashes, drops NUL
 # characters beside quotes and ends a record at any line break.
 FORMAT_OPTIONS = {
@@ -23,6 +26,7 @@ FORMAT_OPTIONS = {
         "charToEscapeQuoteEscaping": '"',
         "lineSep": "\n",
         "multiLine": True,
+        "maxRecordsPerFile": CSV_ROWS_PER_FILE,
         "ignoreLeadingWhiteSpace": False,
         "ignoreTrailingWhiteSpace": False,
     },

@@ -41,6 +41,16 @@ def test_appended_values_come_back_unchanged(spark, tmp_path, file_format):
     assert_rows(table.read(), [*rows, ("only a", None, 5)])
 
 
+def test_a_large_csv_append_is_read_back_by_several_tasks(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "1m"})
+    rows = spark.range(450_000, numPartitions=1)
+    table = FileTable(spark, tmp_path, "csv", rows.schema)
+    table.append(rows)
+    per_task = table.read().selectExpr("spark_partition_id() task", "id").groupBy("task")
+    assert_rows(per_task.count().drop("task"), [(200_000,), (200_000,), (50_000,)])
+    assert table.read().distinct().count() == 450_000
+
+
 @pytest.mark.parametrize("folder", ["", "missing"])
 def test_an_unknown_format_is_rejected_whether_or_not_the_target_exists(spark, tmp_path, folder):
     with pytest.raises(ValueError, match="unknown format"):
