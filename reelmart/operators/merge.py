@@ -130,8 +130,8 @@ def merge(
 
     The table is stored by the month of the key column ``monthly_by``, or else in ``buckets`` by the
     hash of the key. Only the parts that the batch touches are read, and only the files in which a
-    row really changes are rewritten; new keys go to new files. Each task reduces its copies of a
-    dominant key before the shuffle.
+    row really changes are rewritten; new keys go to new files. Rows of a part that the table lacks
+    skip the comparison. Each task reduces its copies of a dominant key before the shuffle.
 
     ``afresh`` disregards what is stored, which is also the way to change keys or layout.
     """
@@ -147,11 +147,15 @@ def merge(
         raise ValueError(f"{table.path} is laid out as {before.origin}, not {asdict(layout)}")
 
     schema = widen(before.schema, batch.schema)
-    parts = layout.parts_of(batch)
     ties = batch.columns if incoming_wins_ties else []
     ranked = [name for name in dict.fromkeys([*order_by, *ties, *schema.names]) if name not in keys]
     deciding = [name for name in ranked if name in order_by or not incoming_wins_ties]
-    compared = checkpoint(_compare(batch, table.read_with_files(parts), keys, ranked, deciding))
+    aligned = no_rows(batch.sparkSession, schema).unionByName(batch, allowMissingColumns=True)
+    batch, sizes = layout.size_up(aligned, ranked)
+    parts, new_parts = sorted(sizes), sorted(sizes.keys() - table.parts())
+    placed, is_new = layout.with_part(batch), F.col(PART).isin(new_parts)
+    fresh, contested = (placed.where(side).drop(PART) for side in (is_new, ~is_new))
+    compared = checkpoint(_compare(contested, table.read_with_files(parts), keys, ranked, deciding))
 
     by_file = (
         layout.with_part(compared)
@@ -161,16 +165,19 @@ def merge(
     )
     if any(row[PART] not in parts for row in by_file):
         raise RuntimeError("the batch changed while it was merged; checkpoint it first")
-    inserted = sum(row.matched for row in by_file if not row[FILE])
+    unmatched = sum(row.matched for row in by_file if not row[FILE])
+    unmatched += sum(sizes[part] for part in new_parts)
     updated = sum(row.matched for row in by_file if row[FILE])
     stale = {row[FILE]: row[PART] for row in by_file if row[FILE] and row.changes}
-    if inserted or stale or schema != before.schema:
+    total = before.rows
+    if unmatched or stale or schema != before.schema:
+        incoming = fresh.unionByName(compared.where("_wins"), allowMissingColumns=True)
         rewritten = _rows_in(table, stale)
-        rows = rewritten.unionByName(compared.where("_wins"), allowMissingColumns=True)
-        count = rewritten.count() + inserted + updated
-        best = layout.best_rows(rows.select(*schema.names, "_wins"), ["_wins"], count)
-        table.exchange(list(stale), best.drop("_wins"), before, before.rows + inserted)
-    return MergeResult(inserted, updated, before.rows + inserted, tuple(parts))
+        rows = incoming.unionByName(rewritten, allowMissingColumns=True).drop(FILE)
+        held = rewritten.count()
+        best = layout.best_rows(rows, ["_wins", *ranked], held + unmatched + updated)
+        total = table.exchange(list(stale), best.drop("_wins"), before, held)
+    return MergeResult(total - before.rows, updated, total, tuple(parts))
 
 
 def compact(table: StoredTable) -> int:
@@ -201,14 +208,13 @@ def retract(table: StoredTable, leaves: Column, replacements: DataFrame) -> None
     before = table.prepare()
     layout = _Layout(**before.origin)
     leaving = layout.with_part(table.read_with_files().where(leaves))
-    by_file = leaving.groupBy(PART, FILE).agg(F.count("*").alias("rows")).collect()
-    if not by_file:
+    stale = dict(leaving.select(FILE, PART).distinct().collect())
+    if not stale:
         return
-    stale = {row[FILE]: row[PART] for row in by_file}
-    kept = _rows_in(table, stale).where(~leaves.eqNullSafe(True)).drop(FILE)
+    rewritten = _rows_in(table, stale)
+    kept = rewritten.where(~leaves.eqNullSafe(True)).drop(FILE)
     rows = kept.unionByName(replacements, allowMissingColumns=True)
-    total = before.rows - sum(row.rows for row in by_file) + replacements.count()
-    table.exchange(list(stale), layout.arrange(rows), before, total)
+    table.exchange(list(stale), layout.arrange(rows), before, rewritten.count())
 
 
 def _compare(

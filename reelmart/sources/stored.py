@@ -54,6 +54,10 @@ class StoredTable:
         self._folder.finish()
         return self.describe()
 
+    def parts(self) -> set[int]:
+        """The parts that have a folder. All others have no rows."""
+        return {part for root in self._folder.locations()[0] for part in root.partitions(PART)}
+
     def read(self, parts: Collection[int] | None = None) -> DataFrame:
         """The current rows, or those of some parts. A missing table is an error."""
         return self.read_with_files(parts).drop(FILE)
@@ -84,14 +88,16 @@ class StoredTable:
         return count
 
     def exchange(
-        self, files: Sequence[str], rows: DataFrame, before: Description, total: int
-    ) -> None:
-        """Put ``rows`` in the place of some files of a table in parts, leaving ``total`` rows.
+        self, files: Sequence[str], rows: DataFrame, before: Description, held: int
+    ) -> int:
+        """Put ``rows`` in the place of some files of a table in parts, which ``held`` so many rows.
 
-        It fails if the table is no longer as described in ``before``.
+        Returns the new number of rows. It fails if the table is no longer as in ``before``.
         """
-        staged, _ = self._write(rows, before)
+        staged, count = self._write(rows, before)
+        total = before.rows - held + count
         self._folder.extend(staged, _description(rows, total, before.origin), files)
+        return total
 
     def _write(self, rows: DataFrame, before: Description) -> tuple[StoragePath, int]:
         staged, in_parts = self._folder.stage(), PART in rows.columns

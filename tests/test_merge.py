@@ -144,6 +144,27 @@ def test_a_key_that_would_crowd_a_task_is_reduced_first(spark, table, configure)
     assert_rows(table.read(), [(JANUARY, None, 1997, 2), *others])
 
 
+@pytest.fixture
+def compared(monkeypatch):
+    """The numbers of incoming and of stored rows that each merge sorts and shuffles to compare."""
+    counts, compare = [], merging._compare
+
+    def compare_counted(batch, stored, *rest):
+        counts.append((batch.count(), stored.count()))
+        return compare(batch, stored, *rest)
+
+    monkeypatch.setattr(merging, "_compare", compare_counted)
+    return counts
+
+
+def test_the_rows_of_a_new_month_skip_the_comparison(table, compared):
+    upsert(table, [(JANUARY, "a", 1, 1)])
+    batch = [(JANUARY, "a", 2, 2), (FEBRUARY, "a", 4, 2), (FEBRUARY, None, None, 2)]
+    assert upsert(table, [*batch, (FEBRUARY, "a", 3, 2), (FEBRUARY, None, 9, 1)]) == (2, 1, 3)
+    assert compared == [(1, 1)]
+    assert_rows(table.read(), batch)
+
+
 @pytest.mark.parametrize("renames", range(8))
 def test_a_stop_at_any_step_leaves_the_old_rows_or_the_new(table, stopping_after, renames):
     old = [(JANUARY, "a", 1, 1), (JANUARY, "b", 1, 1)]
