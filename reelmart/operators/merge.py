@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from reelmart.functions import ColumnOrName
 from reelmart.functions.dates import parse_day
 from reelmart.operators.dedup import one_per_key, precedence
+from reelmart.operators.joins import possible_matches
 from reelmart.schemas import widen
 from reelmart.session import checkpoint, no_rows
 from reelmart.sources.stored import FILE, PART, StoredTable
@@ -155,7 +156,8 @@ def merge(
     parts, new_parts = sorted(sizes), sorted(sizes.keys() - table.parts())
     placed, is_new = layout.with_part(batch), F.col(PART).isin(new_parts)
     fresh, contested = (placed.where(side).drop(PART) for side in (is_new, ~is_new))
-    compared = checkpoint(_compare(contested, table.read_with_files(parts), keys, ranked, deciding))
+    rivals = possible_matches(table.read_with_files(parts), contested, keys)
+    compared = checkpoint(_compare(contested, rivals, keys, ranked, deciding))
 
     by_file = (
         layout.with_part(compared)

@@ -165,6 +165,14 @@ def test_the_rows_of_a_new_month_skip_the_comparison(table, compared):
     assert_rows(table.read(), batch)
 
 
+def test_stored_rows_that_the_batch_lacks_skip_the_comparison(table, compared):
+    others = [(JANUARY, str(n), n, 1) for n in range(100)]
+    upsert(table, [*others, (JANUARY, None, 1, 1)])
+    assert upsert(table, [(JANUARY, None, 2, 2)]) == (0, 1, 101)
+    assert compared == [(1, 1)]
+    assert_rows(table.read(), [*others, (JANUARY, None, 2, 2)])
+
+
 @pytest.mark.parametrize("renames", range(8))
 def test_a_stop_at_any_step_leaves_the_old_rows_or_the_new(table, stopping_after, renames):
     old = [(JANUARY, "a", 1, 1), (JANUARY, "b", 1, 1)]
