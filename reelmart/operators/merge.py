@@ -193,10 +193,11 @@ def runners_up(
 ) -> DataFrame:
     """For the keys of the ``leaving`` rows, the rows that a merge of ``history`` would have kept.
 
-    Only history in the parts of these keys is joined, and only that of the keys is ranked.
+    The history is filtered as it is read, so little more than that of these keys is shuffled.
     """
     layout = _Layout(**table.describe().origin)
     nearby = layout.with_part(history).where(F.col(PART).isin(layout.parts_of(leaving))).drop(PART)
+    nearby = possible_matches(nearby, leaving, layout.keys)
     key = F.struct(*layout.keys)
     versions = nearby.join(leaving.select(key.alias("_key")), key == F.col("_key"), "left_semi")
     return one_per_key(versions, layout.keys, order_by)

@@ -173,6 +173,17 @@ def test_stored_rows_that_the_batch_lacks_skip_the_comparison(table, compared):
     assert_rows(table.read(), [*others, (JANUARY, None, 2, 2)])
 
 
+def test_history_is_narrowed_to_the_leaving_keys_before_its_shuffle(spark, table, spread_out):
+    upsert(table, [(JANUARY, "7", 0, 999), (JANUARY, None, 0, 999)])
+    history = spark.range(200).selectExpr(
+        f"'{JANUARY}' date", "string(nullif(id % 100, 0)) title", "id revenue", "id stamp"
+    )
+    restored = merging.runners_up(table, table.read(), history, ["stamp"])
+    assert_rows(restored, [(JANUARY, "7", 107, 107), (JANUARY, None, 100, 100)])
+    before_the_shuffle = executed_plan(restored).split("Range (")[0].split("Exchange")[-1]
+    assert "BroadcastHashJoin" in before_the_shuffle
+
+
 @pytest.mark.parametrize("renames", range(8))
 def test_a_stop_at_any_step_leaves_the_old_rows_or_the_new(table, stopping_after, renames):
     old = [(JANUARY, "a", 1, 1), (JANUARY, "b", 1, 1)]
