@@ -2,8 +2,10 @@
 
 import math
 import re
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -71,13 +73,22 @@ class _Layout:
         """
         return [PART, *sorted(self.keys, key=lambda name: name == self.monthly_by)]
 
+    def group_hash(self) -> Column:
+        """A hash that a title's days in one month share. In buckets, each key has its own."""
+        columns = {name: F.col(name) for name in self.keys}
+        if self.monthly_by:
+            # This cuts the dd out of yyyy-MM-dd. Other texts keep their ends, and so stay apart.
+            date = F.col(self.monthly_by).cast("string")
+            columns[self.monthly_by] = F.overlay(date, F.lit(""), pos=9, len=2)
+        return F.xxhash64(*columns.values())
+
     def arrange(self, rows: DataFrame) -> DataFrame:
         """Gather each part into few files; adaptive execution shares a large one among tasks."""
         return self.with_part(rows).hint("rebalance", PART).sortWithinPartitions(*self.order())
 
     def size_up(self, rows: DataFrame, order_by: Sequence[str]) -> tuple[DataFrame, dict[int, int]]:
-        """Reduce the keys that would crowd a task to their best row, and count each part's rows."""
-        code = F.xxhash64(*self.keys)
+        """Reduce groups that would crowd a task to one row per key, and count each part's rows."""
+        code = self.group_hash()
         drawn = F.when(F.rand(0) * _rows_per_task(rows) < _DRAWS, code)
         frequent = F.collect_list(F.when(F.col("count") > _DRAWS / 4, F.col("code")))
         parts = (
@@ -94,21 +105,30 @@ class _Layout:
             rows = rows.where(~code.isin(crowded)).union(reduced)
         return rows, {part[PART]: part.rows for part in parts}
 
-    def best_rows(self, rows: DataFrame, order_by: Sequence[str], count: int) -> DataFrame:
-        """Each key's best of about ``count`` rows, ready to be stored.
+    def deal(self, rows: DataFrame, sizes: Mapping[int, int]) -> DataFrame:
+        """Shuffle rows to a ``_task`` each, given at most how many rows every part has.
 
-        One shuffle into ranges of the stored order serves both the choice and the files. A range
-        has a bounded number of rows, whatever the session's number of shuffle partitions.
+        The parts are lined up and cut into equal stretches, and a group's hash gives it a place
+        within its part. A range shuffle would read all rows once more to find such cuts. A task has
+        a bounded number of rows, whatever the session's number of shuffle partitions.
         """
-        cores = rows.sparkSession.sparkContext.defaultParallelism
+        count, cores = sum(sizes.values()), rows.sparkSession.sparkContext.defaultParallelism
         tasks = max(1, math.ceil(count / _rows_per_task(rows)), min(cores, count // _FEW_ROWS))
+        lengths = {part: size for part, size in sorted(sizes.items()) if size}
+        starts = dict(zip(lengths, accumulate(lengths.values(), initial=0)))
+        place = _of_part(starts) + F.pmod(self.group_hash(), _of_part(lengths))
+        task = F.coalesce(F.floor(place / (count // tasks + 1)), F.lit(0)).cast("int")
+        return self.with_part(rows).withColumn("_task", task).repartitionById(tasks, "_task")
+
+    def best_rows(
+        self, rows: DataFrame, order_by: Sequence[str], sizes: Mapping[int, int]
+    ) -> DataFrame:
+        """Each key's best row, ready to be stored. One shuffle serves the choice and the files."""
         values = [name for name in rows.columns if name not in self.keys]
         ranking = map(F.desc_nulls_last, precedence(rows, self.keys, order_by, values) or self.keys)
-        place = F.row_number().over(Window.partitionBy(*self.order()).orderBy(*ranking))
-        # Spark drops a key that it knows to be constant from the window, and then shuffles again.
-        opaque = {name: F.when(F.spark_partition_id() >= 0, F.col(name)) for name in self.keys}
-        dealt = self.with_part(rows.withColumns(opaque)).repartitionByRange(tasks, *self.order())
-        return dealt.withColumn("_place", place).where("_place = 1").drop("_place")
+        place = F.row_number().over(Window.partitionBy(*self.order(), "_task").orderBy(*ranking))
+        placed = self.deal(rows, sizes).withColumn("_place", place)
+        return placed.where("_place = 1").drop("_place", "_task")
 
 
 def merge(
@@ -141,7 +161,7 @@ def merge(
     layout, before = _Layout(list(keys), monthly_by, buckets), table.prepare()
     if afresh or not before.version:
         batch, sizes = layout.size_up(batch, order_by)
-        best = layout.best_rows(batch, order_by, sum(sizes.values()))
+        best = layout.best_rows(batch, order_by, sizes)
         total = table.replace(best, asdict(layout))
         return MergeResult(inserted=total, updated=0, total=total)
     if before.origin != asdict(layout):
@@ -154,31 +174,36 @@ def merge(
     aligned = no_rows(batch.sparkSession, schema).unionByName(batch, allowMissingColumns=True)
     batch, sizes = layout.size_up(aligned, ranked)
     parts, new_parts = sorted(sizes), sorted(sizes.keys() - table.parts())
-    placed, is_new = layout.with_part(batch), F.col(PART).isin(new_parts)
-    fresh, contested = (placed.where(side).drop(PART) for side in (is_new, ~is_new))
+    is_new = F.col(PART).isin(new_parts)
+    fresh = layout.with_part(batch).where(is_new).drop(PART)
+    # The comparison reduces crowded keys by itself, without a scan of their own.
+    contested = layout.with_part(aligned).where(~is_new).drop(PART)
     rivals = possible_matches(table.read_with_files(parts), contested, keys)
     compared = checkpoint(_compare(contested, rivals, keys, ranked, deciding))
 
     by_file = (
         layout.with_part(compared)
         .groupBy(PART, FILE)
-        .agg(F.count("*").alias("matched"), F.bool_or("_wins").alias("changes"))
+        .agg(F.count("*").alias("matched"), F.count_if("_wins").alias("changes"))
         .collect()
     )
     if any(row[PART] not in parts for row in by_file):
         raise RuntimeError("the batch changed while it was merged; checkpoint it first")
-    unmatched = sum(row.matched for row in by_file if not row[FILE])
-    unmatched += sum(sizes[part] for part in new_parts)
+    to_write = Counter({part: sizes[part] for part in new_parts})
+    for row in by_file:
+        to_write[row[PART]] += row.changes
     updated = sum(row.matched for row in by_file if row[FILE])
     stale = {row[FILE]: row[PART] for row in by_file if row[FILE] and row.changes}
     total = before.rows
-    if unmatched or stale or schema != before.schema:
+    if to_write.total() or schema != before.schema:
         incoming = fresh.unionByName(compared.where("_wins"), allowMissingColumns=True)
         rewritten = _rows_in(table, stale)
         rows = incoming.unionByName(rewritten, allowMissingColumns=True).drop(FILE)
-        held = rewritten.count()
-        best = layout.best_rows(rows, ["_wins", *ranked], held + unmatched + updated)
-        total = table.exchange(list(stale), best.drop("_wins"), before, held)
+        held = dict(rewritten.groupBy(FILE).count().collect())
+        for file, count in held.items():
+            to_write[stale[file]] += count
+        best = layout.best_rows(rows, ["_wins", *ranked], to_write)
+        total = table.exchange(list(stale), best.drop("_wins"), before, sum(held.values()))
     return MergeResult(total - before.rows, updated, total, tuple(parts))
 
 
@@ -244,6 +269,12 @@ def _compare(
     )
 
 
+def _of_part(numbers: Mapping[int, int]) -> Column:
+    """The number given for each row's part, or null if there is none."""
+    entries = ", ".join(f"{part}, {number}" for part, number in numbers.items())
+    return F.expr(f"map({entries})").cast("map<bigint, bigint>")[F.col(PART)]
+
+
 def _rows_per_task(rows: DataFrame) -> int:
     """How many such rows make a shuffle partition of the size that the session advises."""
     advised = rows.sparkSession.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")

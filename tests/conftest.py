@@ -60,6 +60,23 @@ def spread_out(configure):
     )
 
 
+@pytest.fixture
+def counting(spark):
+    """Wrap rows so that an accumulator counts each time that Spark reads one of them."""
+
+    def wrap(rows):
+        reads = spark.sparkContext.accumulator(0)
+
+        def counted(batches):
+            for batch in batches:
+                reads.add(len(batch))
+                yield batch
+
+        return rows.mapInArrow(counted, rows.schema), reads
+
+    return wrap
+
+
 def _generated(name: str) -> str:
     if "TEST_DATA_DIR" not in os.environ:
         pytest.fail(f"set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)

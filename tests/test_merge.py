@@ -144,6 +144,50 @@ def test_a_key_that_would_crowd_a_task_is_reduced_first(spark, table, configure)
     assert_rows(table.read(), [(JANUARY, None, 1997, 2), *others])
 
 
+@pytest.mark.parametrize("monthly_by", ["date", None])
+def test_a_first_batch_is_read_once_to_count_and_once_to_store(
+    spark, table, configure, counting, monthly_by
+):
+    configure({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k"})
+    # The malformed dates are made up for the test.
+    dates = [JANUARY, "2024-01-06", FEBRUARY, "2024-02-30", "1500-03-01", "bad", "", None]
+    keys = [(date, title) for date in dates for title in [None, "", *map(str, range(40))]]
+    winners = [(*key, None, 2) for key in keys]
+    rows = [*winners, *((*key, 7, 1) for key in keys), *winners]
+    batch, reads = counting(spark.createDataFrame(rows, LAYOUT))
+    merge(table, batch, KEYS, ["stamp"], monthly_by=monthly_by)
+    assert reads.value == 2 * len(rows)
+    assert_rows(table.read(), winners)
+
+
+def test_a_rewritten_month_is_shared_among_tasks_by_title(table, configure):
+    configure({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k"})
+    old = [(f"2024-01-{day}", str(n), n, 1) for n in range(600) for day in range(18, 22)]
+    new = [(date, title, None, 2) for date, title, *_ in old[::4]]
+    upsert(table, old)
+    assert upsert(table, new) == (0, 600, 2400)
+    titles = [pq.ParquetFile(file).read()["title"].to_pylist() for file in files_of(table)]
+    assert max(map(len, titles)) < 600 == sum(len(set(held)) for held in titles)
+    assert_rows(table.read(), [*new, *(set(old) - set(old[::4]))])
+
+
+@pytest.mark.parametrize("date", ["concat('2024-01-', 10 + id % 19)", "concat('no date at ', id)"])
+def test_a_dominant_title_crowds_no_task(spark, configure, date):
+    configure({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k"})
+    batch = spark.range(4000).selectExpr(
+        f"{date} date", "if(id % 5 = 0, 'Major', string(id)) title", "id revenue", "1 stamp"
+    )
+    layout = merging._Layout(KEYS, "date", 1)
+    tasks = layout.deal(*layout.size_up(batch, ["stamp"])).groupBy(F.spark_partition_id()).count()
+    assert max(count for _, count in tasks.collect()) < 400
+
+
+def test_rows_of_an_uncounted_part_are_kept(spark):
+    rows = [(JANUARY, "a", 1, 1), (FEBRUARY, "a", 2, 2), (FEBRUARY, "a", 3, 1)]
+    batch, layout = spark.createDataFrame(rows, LAYOUT), merging._Layout(KEYS, "date", 1)
+    assert_rows(layout.best_rows(batch, ["stamp"], {202401: 100_000}).drop(PART), rows[:2])
+
+
 @pytest.fixture
 def compared(monkeypatch):
     """The numbers of incoming and of stored rows that each merge sorts and shuffles to compare."""
