@@ -41,10 +41,10 @@ def merge_loads(
         withdrawals.repair(stamp, bronze.read().where(is_due), keys, order_by)
     loads = withdrawals.admitted(bronze.read(after=None if afresh else cursor).where(is_due))
 
-    watermark = loads.agg(F.max(STAMP)).first()[0]
-    if watermark is None and not afresh:
+    if not afresh and loads.isEmpty():
         return {"inserted": 0, "updated": 0, "total": silver.describe().rows}
     layout = {"monthly_by": job.get("monthly_by"), "buckets": job.get("buckets", BUCKETS)}
-    result = merge(silver, loads, keys, order_by, afresh=afresh, **layout)
+    result = merge(silver, loads, keys, order_by, afresh=afresh, highest_of=[STAMP], **layout)
+    (watermark,) = result.highest
     counts = {"inserted": result.inserted, "updated": result.updated, "total": result.total}
     return {"watermark": watermark, "landing": landing, **counts}

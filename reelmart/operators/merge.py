@@ -35,12 +35,14 @@ class MergeResult:
     """What a merge did. A matched key counts as updated even if the stored row stays.
 
     ``parts`` are the months or buckets of the batch, or None if the whole table was written.
+    ``highest`` has the batch's highest value, or None, for each column in ``highest_of``.
     """
 
     inserted: int
     updated: int
     total: int
     parts: tuple[int, ...] | None = None
+    highest: tuple = ()
 
 
 def stored_month(day: ColumnOrName) -> Column:
@@ -86,24 +88,31 @@ class _Layout:
         """Gather each part into few files; adaptive execution shares a large one among tasks."""
         return self.with_part(rows).hint("rebalance", PART).sortWithinPartitions(*self.order())
 
-    def size_up(self, rows: DataFrame, order_by: Sequence[str]) -> tuple[DataFrame, dict[int, int]]:
-        """Reduce groups that would crowd a task to one row per key, and count each part's rows."""
+    def size_up(self, rows: DataFrame, order_by: Sequence[str], *highest_of: str) -> tuple:
+        """Reduce groups that would crowd a task to one row per key, and count each part's rows.
+
+        Returns the rows, the counts and, from the same pass, each named column's highest value.
+        """
         code = self.group_hash()
         drawn = F.when(F.rand(0) * _rows_per_task(rows) < _DRAWS, code)
         frequent = F.collect_list(F.when(F.col("count") > _DRAWS / 4, F.col("code")))
+        tracked = {f"highest_{name}": F.col(name) for name in highest_of}
+        maxima = [F.max(name).alias(name) for name in tracked]
         parts = (
             self.with_part(rows)
-            .select(PART, drawn.alias("code"))
+            .withColumns(tracked)
+            .select(PART, drawn.alias("code"), *tracked)
             .groupBy(PART, "code")
-            .count()
+            .agg(F.count("*").alias("count"), *maxima)
             .groupBy(PART)
-            .agg(F.sum("count").alias("rows"), frequent.alias("crowded"))
+            .agg(F.sum("count").alias("rows"), frequent.alias("crowded"), *maxima)
             .collect()
         )
         if crowded := [key for part in parts for key in part.crowded]:
             reduced = one_per_key(rows.where(code.isin(crowded)), self.keys, order_by)
             rows = rows.where(~code.isin(crowded)).union(reduced)
-        return rows, {part[PART]: part.rows for part in parts}
+        highest = (max({part[name] for part in parts} - {None}, default=None) for name in tracked)
+        return rows, {part[PART]: part.rows for part in parts}, *highest
 
     def deal(self, rows: DataFrame, sizes: Mapping[int, int]) -> DataFrame:
         """Shuffle rows to a ``_task`` each, given at most how many rows every part has.
@@ -141,6 +150,7 @@ def merge(
     buckets: int = BUCKETS,
     incoming_wins_ties: bool = False,
     afresh: bool = False,
+    highest_of: Sequence[str] = (),
 ) -> MergeResult:
     """Upsert ``batch``: per key, the whole row with the highest ``order_by`` values stays.
 
@@ -155,15 +165,16 @@ def merge(
     skip the comparison. Each task reduces its copies of a dominant key before the shuffle.
 
     ``afresh`` disregards what is stored, which is also the way to change keys or layout.
+    ``highest_of`` names columns whose highest value in the batch is reported, at no further scan.
     """
     if monthly_by and monthly_by not in keys:
         raise ValueError(f"{monthly_by} must be part of the key, or rows could change month")
     layout, before = _Layout(list(keys), monthly_by, buckets), table.prepare()
     if afresh or not before.version:
-        batch, sizes = layout.size_up(batch, order_by)
+        batch, sizes, *highest = layout.size_up(batch, order_by, *highest_of)
         best = layout.best_rows(batch, order_by, sizes)
         total = table.replace(best, asdict(layout))
-        return MergeResult(inserted=total, updated=0, total=total)
+        return MergeResult(inserted=total, updated=0, total=total, highest=tuple(highest))
     if before.origin != asdict(layout):
         raise ValueError(f"{table.path} is laid out as {before.origin}, not {asdict(layout)}")
 
@@ -172,7 +183,7 @@ def merge(
     ranked = [name for name in dict.fromkeys([*order_by, *ties, *schema.names]) if name not in keys]
     deciding = [name for name in ranked if name in order_by or not incoming_wins_ties]
     aligned = no_rows(batch.sparkSession, schema).unionByName(batch, allowMissingColumns=True)
-    batch, sizes = layout.size_up(aligned, ranked)
+    batch, sizes, *highest = layout.size_up(aligned, ranked, *highest_of)
     parts, new_parts = sorted(sizes), sorted(sizes.keys() - table.parts())
     is_new = F.col(PART).isin(new_parts)
     fresh = layout.with_part(batch).where(is_new).drop(PART)
@@ -204,7 +215,7 @@ def merge(
             to_write[stale[file]] += count
         best = layout.best_rows(rows, ["_wins", *ranked], to_write)
         total = table.exchange(list(stale), best.drop("_wins"), before, sum(held.values()))
-    return MergeResult(total - before.rows, updated, total, tuple(parts))
+    return MergeResult(total - before.rows, updated, total, tuple(parts), tuple(highest))
 
 
 def compact(table: StoredTable) -> int:

@@ -232,6 +232,29 @@ def test_later_deliveries_are_merged_alone_and_backdated_ones_are_not_lost(wareh
     assert_rows(latest.select("id"), [("r7",), ("r8",), ("r0",)])
 
 
+def test_the_watermark_takes_no_scan_of_its_own(warehouse, tmp_path, monkeypatch, counting):
+    # The lines without a date and a title are made up for the test.
+    deliver(tmp_path / "feed", 300, "r7,,,9,1,Acme", "r7,,,9,1,Acme")
+    deliver(tmp_path / "feed", 400, "r7,,,1,1,Acme")
+    warehouse.run("bronze_revenues")
+    loads, reads = counting(warehouse.read("bronze_revenues"))
+    monkeypatch.setattr(LoadTable, "read", lambda *_, **__: loads)
+    by_revenue = warehouse.with_settings("silver_revenues", order_by=["revenue"])
+    counts = by_revenue.run("silver_revenues")["silver_revenues"]
+    assert (counts["watermark"], counts["total"]) == (400, 6)
+    assert warehouse.read("silver_revenues").where(f"{STAMP} = 400").isEmpty()
+    assert reads.value == 2 * 9
+
+
+def test_runs_without_due_loads_move_no_watermark(warehouse):
+    warehouse.run("bronze_revenues")
+    early = warehouse.with_settings("silver_revenues", up_to=99)
+    first, second = (early.run("silver_revenues")["silver_revenues"] for _ in range(2))
+    assert second == {"inserted": 0, "updated": 0, "total": 0}
+    assert first == {"watermark": None, "landing": 1, **second}
+    assert warehouse.run("silver_revenues")["silver_revenues"]["watermark"] == 200
+
+
 def land(warehouse, **settings):
     changed = warehouse.with_settings("bronze_revenues", **settings)
     return changed.run("bronze_revenues")["bronze_revenues"]
