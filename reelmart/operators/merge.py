stream_upsert: pick a batch's late rows in one scan

Symptom: A merge scanned the whole batch twice for its rows of already stored months, for the Bloom filter and for the comparison.
Evidence: On 3 million revenue rows, each of these two passes read 2,128,710 rows to find the same 79,574.
Fix: Checkpoint those rows when they are under a quarter of the batch; a larger share is still read in place.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1605 -> 1385 s, shuffle 3.35 -> 3.40 GB, spill 0.00 -> 0.00 GB, read 7.71 -> 5.18 GB, longest task 14 -> 20 s, peak JVM execution memory of a task 604 -> 604 MB; at 6 GB of input CPU 7235 -> 6648 s, shuffle 20.00 -> 20.48 GB, spill 0.00 -> 0.00 GB, read 46.73 -> 32.14 GB, longest task 27 -> 28 s, peak JVM execution memory of a task 839 -> 839 MB; with hot keys, at 1 GB of input CPU 1483 -> 1238 s, shuffle 3.40 -> 3.45 GB, spill 0.00 -> 0.00 GB, read 7.79 -> 5.21 GB, longest task 20 -> 15 s, peak JVM execution memory of a task 604 -> 604 MB.

@@ -28,6 +28,8 @@ _VALUE_BYTES = 8
 _FEW_ROWS = 20_000
 # To find crowded keys, so many rows are drawn for each task that a batch fills.
 _DRAWS = 100
+# A checkpoint is uncompressed, and written as well as read, so only a small one beats another scan.
+_SMALL_SHARE = 0.25
 
 
 @dataclass(frozen=True)
@@ -189,6 +191,9 @@ def merge(
     fresh = layout.with_part(batch).where(is_new).drop(PART)
     # The comparison reduces crowded keys by itself, without a scan of their own.
     contested = layout.with_part(aligned).where(~is_new).drop(PART)
+    if sum(sizes[part] for part in sizes.keys() - new_parts) < _SMALL_SHARE * sum(sizes.values()):
+        # These few late rows are needed twice, and finding them takes a scan of the whole batch.
+        contested = checkpoint(contested)
     rivals = possible_matches(table.read_with_files(parts), contested, keys)
     compared = checkpoint(_compare(contested, rivals, keys, ranked, deciding))
 

@@ -209,6 +209,31 @@ def test_the_rows_of_a_new_month_skip_the_comparison(table, compared):
     assert_rows(table.read(), batch)
 
 
+def test_a_few_late_rows_are_picked_from_their_batch_once(spark, table, counting):
+    stored = [(JANUARY, "a", 1, 5), (JANUARY, None, 1, 5), (None, None, 1, 5)]
+    upsert(table, stored)
+    winners = [(JANUARY, None, None, 6), (None, None, 2, 5), (JANUARY, "", 3, 1)]
+    new = [(FEBRUARY, str(n), n, 6) for n in range(40)]
+    rows = [(JANUARY, "a", 9, 4), *winners, *new, *winners]
+    batch, reads = counting(spark.createDataFrame(rows, LAYOUT))
+    result = merge(table, batch, KEYS, ["stamp"], monthly_by="date")
+    assert (result.inserted, result.updated, reads.value) == (41, 3, 3 * len(rows))
+    assert_rows(table.read(), [stored[0], *winners, *new])
+
+
+def test_a_batch_mostly_for_stored_months_is_not_copied(table, monkeypatch):
+    upsert(table, [(JANUARY, "a", 1, 1)])
+    kept, checkpoint = [], merging.checkpoint
+
+    def checkpoint_counted(rows):
+        kept.append(rows.count())
+        return checkpoint(rows)
+
+    monkeypatch.setattr(merging, "checkpoint", checkpoint_counted)
+    assert upsert(table, [(JANUARY, "a", 2, 2)] * 9 + [(FEBRUARY, "a", 1, 2)]) == (1, 1, 2)
+    assert kept == [1]
+
+
 def test_stored_rows_that_the_batch_lacks_skip_the_comparison(table, compared):
     others = [(JANUARY, str(n), n, 1) for n in range(100)]
     upsert(table, [*others, (JANUARY, None, 1, 1)])
